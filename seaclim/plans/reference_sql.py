@@ -1,0 +1,3 @@
+"""DuckDB SQL stating what each query returns, used by the tests as an independent check."""
+
+REFERENCE_SQL: dict[str, str] = {}

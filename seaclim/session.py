@@ -17,6 +17,7 @@ DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
     # percentile buffers are object aggregates; keep them in the hash map longer
     # before the sort-based fallback kicks in
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
