@@ -3,13 +3,11 @@
 All statistics are exact aggregates over long-form values ``(variable, depth,
 lat, lon, <time>, value)`` with ``value`` NULL where missing.
 
-Composite in one pass: the phase of each row (from a broadcast month lookup)
-turns into conditional inputs ``when(phase = p, value)``; one ``groupBy(cell,
-month)`` then computes the strict all-time statistics and the per-phase ones in
-the same aggregate, so the data is scanned and shuffled once for all phases.
-Partial aggregation runs map-side, which also absorbs hot cells: their rows are
-spread over many tasks before the shuffle, and the exact percentile buffer is a
-value->count map.
+Composite in one pass: the phase of each row comes from a broadcast month
+lookup; one ``groupBy(cell, month)`` gathers the group's values with their phase
+codes and every statistic of every phase (strict all-time ones included) is
+computed from that gathered group, so the data is scanned and shuffled once for
+all phases. Quantiles are exact order statistics (see ``functions.exact``).
 """
 
 from __future__ import annotations
@@ -17,7 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seaclim.functions.missing import QUANTILES, STATS, missing_to_null, quantiles, stat_columns, strict
+from seaclim.functions.exact import add_array_stats, quantile_of_sorted, sorted_values
+from seaclim.functions.missing import QUANTILES, STATS, complete, missing_to_null, strict
 from seaclim.functions.timeutil import utc_month
 from seaclim.operators.phases import CLASS_PHASES, PHASES
 from seaclim.sources.tables import SCHEMAS, conform
@@ -45,19 +44,39 @@ def _phase_value(phase: str) -> Column:
     return F.when(F.col("phase") == phase, F.col("value"))
 
 
+# Phase codes carried with each value inside the per-group arrays.
+PHASE_CODES = {p: i + 1 for i, p in enumerate(CLASS_PHASES)}
+
+
+def _phase_code() -> Column:
+    code = F.lit(None).cast("byte")
+    for p, i in PHASE_CODES.items():
+        code = F.when(F.col("phase") == p, F.lit(i).cast("byte")).otherwise(code)
+    return code
+
+
 def composite_wide(values: DataFrame, time_col: str) -> DataFrame:
     """One row per (cell, month) with ``{phase}_{stat}`` columns for all four phases.
 
     ``values`` carries a ``phase`` column (NULL for rows of unindexed months:
     they count in 'alltime' only). 'alltime' mean, std and quantiles are NULL
     when any value of the month is missing; phase statistics skip missing
-    values.
+    values. One aggregate gathers each (cell, month) group's values with their
+    phase codes; all statistics of all phases come from that one pass.
     """
-    v = F.col("value")
-    aggs = stat_columns(v, prefix="alltime_", strict_mode=True)
+    rows = values.withColumn("month", utc_month(time_col)).withColumn("pc", _phase_code())
+    packed = (rows.groupBy(*CELL, "month")
+              .agg(F.collect_list(F.struct("value", "pc")).alias("__h"),
+                   F.count(F.lit(1)).alias("__rows")))
+    packed = packed.withColumn("__v_alltime", sorted_values(F.col("__h")))
+    for p, code in PHASE_CODES.items():
+        packed = packed.withColumn(f"__v_{p}", sorted_values(F.col("__h"), lambda e, c=code: e["pc"] == c))
+    packed = packed.drop("__h")
+    full = F.size("__v_alltime") == F.col("__rows")
+    packed = add_array_stats(packed, "__v_alltime", "alltime_", guard=full)
     for p in CLASS_PHASES:
-        aggs += stat_columns(_phase_value(p), prefix=f"{p}_")
-    return values.withColumn("month", utc_month(time_col)).groupBy(*CELL, "month").agg(*aggs)
+        packed = add_array_stats(packed, f"__v_{p}", f"{p}_")
+    return packed.drop("__rows", "__v_alltime", *[f"__v_{p}" for p in CLASS_PHASES])
 
 
 def densify_months(wide: DataFrame, keys: list[str] = CELL) -> DataFrame:
@@ -81,7 +100,7 @@ def stack_phases(wide: DataFrame, keys: list[str] = CELL) -> DataFrame:
     out = wide.select(*keys, "month", F.explode(rows).alias("r"))
     return out.select(keys[0], "r.phase", "month", *keys[1:],
                       *[F.col(f"r.{s}").cast("double").alias(s) for s in STATS],
-                      F.col("r.n_values").cast("long").alias("n_values"))
+                      F.coalesce(F.col("r.n_values"), F.lit(0)).cast("long").alias("n_values"))
 
 
 def composite_stats(values: DataFrame, time_col: str) -> DataFrame:
@@ -102,11 +121,11 @@ def quantile_stats(values: DataFrame, time_col: str = "month_time",
                    skip_missing: bool = False) -> DataFrame:
     """Monthly 5th percentile, median and 95th percentile per cell (exact)."""
     v = F.col("value")
-    q = quantiles(v) if skip_missing else strict(quantiles(v), v)
-    return (values.withColumn("month", utc_month(time_col)).groupBy(*CELL, "month")
-            .agg(q.alias("q"))
-            .select("variable", "month", "depth", "lat", "lon",
-                    *[F.col("q").getItem(i).alias(n) for i, (n, _) in enumerate(QUANTILES)]))
+    grouped = (values.withColumn("month", utc_month(time_col)).groupBy(*CELL, "month")
+               .agg(F.array_sort(F.collect_list(v)).alias("__v"), complete(v).alias("__full")))
+    guard = None if skip_missing else F.col("__full")
+    out = add_array_stats(grouped, "__v", "", guard=guard)
+    return out.select("variable", "month", "depth", "lat", "lon", *[n for n, _ in QUANTILES])
 
 
 def mean_climatology(values: DataFrame, time_col: str = "month_time") -> DataFrame:
@@ -119,7 +138,8 @@ def mean_climatology(values: DataFrame, time_col: str = "month_time") -> DataFra
 
 def all_time_stats(values: DataFrame) -> DataFrame:
     """Seven statistics of each cell's whole record, missing values skipped."""
-    return values.groupBy(*CELL).agg(*stat_columns(F.col("value")))
+    grouped = values.groupBy(*CELL).agg(F.array_sort(F.collect_list("value")).alias("__v"))
+    return add_array_stats(grouped, "__v", "").drop("__v")
 
 
 def time_of_extremes(values: DataFrame, time_col: str = "obs_time") -> DataFrame:
@@ -141,7 +161,8 @@ def quantile_depth_mean(values: DataFrame, q: float = 0.95) -> DataFrame:
     """Strict q-quantile over time at each depth, then the strict mean over depths."""
     v = F.col("value")
     per_depth = (values.filter(F.col("depth").isNotNull()).groupBy(*CELL)
-                 .agg(strict(F.percentile(v, F.lit(q)), v).alias("qv")))
+                 .agg(F.array_sort(F.collect_list(v)).alias("__v"), complete(v).alias("__full"))
+                 .select(*CELL, F.when(F.col("__full"), quantile_of_sorted(F.col("__v"), q)).alias("qv")))
     qv = F.col("qv")
     return (per_depth.groupBy("variable", "lat", "lon")
             .agg(strict(F.avg(qv), qv).alias("q95_depth_mean"), F.count(F.lit(1)).alias("n_depths")))

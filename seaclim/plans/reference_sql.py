@@ -1,3 +1,534 @@
-"""DuckDB SQL stating what each query returns, used by the tests as an independent check."""
+"""DuckDB SQL stating what each query returns, used by the tests as an independent check.
 
-REFERENCE_SQL: dict[str, str] = {}
+Each statement runs over the input tables registered as views under their own
+names. Calendar fields are taken in UTC with ``timezone('UTC', ts)``. Shared
+building blocks are written once below and prefixed to the statements.
+"""
+
+# Current decoded value per observation key: latest ingested_at, then larger raw.
+CURRENT_CTE = """
+cand AS (
+  SELECT d.variable, d.obs_time, d.depth, d.lat, d.lon, d.grid, d.raw, d.ingested_at, d.source_file,
+         CASE WHEN d.raw IS NOT NULL AND d.raw <> e.fill_value AND d.raw BETWEEN e.valid_min AND e.valid_max
+              THEN CAST(d.raw AS DOUBLE) * e.scale_factor + e.add_offset END AS value
+  FROM ocean_daily d JOIN var_encoding e ON d.variable = e.variable),
+cur AS (
+  SELECT variable, obs_time, depth, lat, lon, grid, value, ingested_at, source_file FROM (
+    SELECT *, row_number() OVER (PARTITION BY variable, obs_time, depth, lat, lon
+                                 ORDER BY ingested_at DESC, raw DESC NULLS LAST, source_file DESC) AS rn
+    FROM cand) WHERE rn = 1)"""
+
+# Phase of every distinct index month: thresholds +-0.5 inclusive, runs of >= 5
+# consecutive calendar months (a missing month breaks a run).
+PHASE_CTE = """
+idx AS (SELECT DISTINCT datetime, oni FROM climate_index),
+fl AS (SELECT datetime, oni, year(datetime) * 12 + month(datetime) AS serial,
+              coalesce(oni >= 0.5, false) AS warm, coalesce(oni <= -0.5, false) AS cold FROM idx),
+kd AS (SELECT *, CASE WHEN warm THEN 'w' WHEN cold THEN 'c' END AS kind FROM fl),
+rn AS (SELECT *, CASE WHEN kind IS NOT NULL
+                      THEN serial - row_number() OVER (PARTITION BY kind ORDER BY serial) END AS run_id FROM kd),
+rl AS (SELECT *, CASE WHEN kind IS NOT NULL THEN count(*) OVER (PARTITION BY kind, run_id) END AS run_length
+       FROM rn),
+ph AS (SELECT datetime, CAST(date_trunc('month', datetime) AS DATE) AS month_start,
+              CAST(year(datetime) AS INTEGER) AS year, CAST(month(datetime) AS INTEGER) AS month, oni, warm, cold,
+              CAST(run_length AS INTEGER) AS run_length, kind, run_id,
+              CASE WHEN warm AND run_length >= 5 THEN 'el_nino'
+                   WHEN cold AND run_length >= 5 THEN 'la_nina' ELSE 'neutral' END AS phase FROM rl)"""
+
+# Monthly product, exact repeats once, NaN as NULL.
+MONTHLY_CTE = """
+mv AS (SELECT DISTINCT month_time, variable, depth, lat, lon,
+              CASE WHEN isnan(value) THEN NULL ELSE CAST(value AS DOUBLE) END AS value FROM ocean_monthly)"""
+
+
+def _with(*ctes: str) -> str:
+    return "WITH " + ",".join(ctes) + "\n"
+
+
+def _stats(v: str, strict: bool) -> str:
+    def g(expr: str) -> str:
+        return f"CASE WHEN count({v}) = count(*) THEN {expr} END" if strict else expr
+    return f"""{g(f'avg({v})')} AS mean, {g(f'stddev_pop({v})')} AS std, min({v}) AS min, max({v}) AS max,
+       {g(f'quantile_cont({v}, 0.5)')} AS median, {g(f'quantile_cont({v}, 0.05)')} AS quantile_05,
+       {g(f'quantile_cont({v}, 0.95)')} AS quantile_95, count({v}) AS n_values"""
+
+
+def _composite(values_cte: str, time_col: str) -> str:
+    return f"""{values_cte},
+v AS (SELECT x.variable, x.depth, x.lat, x.lon, CAST(month(timezone('UTC', x.{time_col})) AS INTEGER) AS month,
+             x.value, p.phase
+      FROM src x LEFT JOIN ph p ON p.month_start = CAST(date_trunc('month', timezone('UTC', x.{time_col})) AS DATE)),
+cells AS (SELECT DISTINCT variable, depth, lat, lon FROM v),
+grid AS (SELECT c.*, CAST(m.month AS INTEGER) AS month, q.phase FROM cells c
+         JOIN range(1, 13) m(month) ON true
+         JOIN (VALUES ('alltime'), ('el_nino'), ('la_nina'), ('neutral')) q(phase) ON true),
+st AS (SELECT variable, depth, lat, lon, month, 'alltime' AS phase, {_stats('value', True)}
+       FROM v GROUP BY ALL
+       UNION ALL
+       SELECT variable, depth, lat, lon, month, phase, {_stats('value', False)}
+       FROM v WHERE phase IS NOT NULL GROUP BY ALL)
+SELECT g.variable, g.phase, g.month, g.depth, g.lat, g.lon, s.mean, s.std, s.min, s.max, s.median,
+       s.quantile_05, s.quantile_95, coalesce(s.n_values, 0) AS n_values
+FROM grid g LEFT JOIN st s ON g.variable = s.variable AND g.depth IS NOT DISTINCT FROM s.depth
+     AND g.lat = s.lat AND g.lon = s.lon AND g.month = s.month AND g.phase = s.phase"""
+
+
+COMPOSITE_STATS_DAILY = ("WITH " + CURRENT_CTE + "," + PHASE_CTE + ","
+                         + _composite("src AS (SELECT * FROM cur)", "obs_time"))
+
+COMPOSITE_STATS_MONTHLY = ("WITH " + MONTHLY_CTE + "," + PHASE_CTE + ","
+                           + _composite("src AS (SELECT * FROM mv)", "month_time"))
+
+MONTHLY_BASE_STATS = _with(MONTHLY_CTE) + """
+SELECT variable, CAST(month(timezone('UTC', month_time)) AS INTEGER) AS month, depth, lat, lon,
+       CASE WHEN count(value) = count(*) THEN avg(value) END AS mean,
+       CASE WHEN count(value) = count(*) THEN stddev_pop(value) END AS std,
+       min(value) AS min, max(value) AS max
+FROM mv GROUP BY ALL"""
+
+MONTHLY_QUANTILES = _with(MONTHLY_CTE) + """
+SELECT variable, CAST(month(timezone('UTC', month_time)) AS INTEGER) AS month, depth, lat, lon,
+       CASE WHEN count(value) = count(*) THEN quantile_cont(value, 0.05) END AS quantile_05,
+       CASE WHEN count(value) = count(*) THEN quantile_cont(value, 0.5) END AS median,
+       CASE WHEN count(value) = count(*) THEN quantile_cont(value, 0.95) END AS quantile_95
+FROM mv GROUP BY ALL"""
+
+MONTHLY_MEAN_CLIMATOLOGY = _with(MONTHLY_CTE) + """
+SELECT variable, CAST(month(timezone('UTC', month_time)) AS INTEGER) AS month, depth, lat, lon,
+       avg(value) AS clim_mean, count(value) AS n_years
+FROM mv GROUP BY ALL"""
+
+ALL_TIME_CELL_STATS = _with(CURRENT_CTE) + f"""
+SELECT variable, depth, lat, lon, {_stats('value', False)} FROM cur GROUP BY ALL"""
+
+TIME_OF_EXTREMES = _with(CURRENT_CTE) + """
+SELECT variable, CAST(month(timezone('UTC', obs_time)) AS INTEGER) AS month, depth, lat, lon,
+       max(value) AS max_value, min(obs_time) FILTER (WHERE value = mx) AS time_of_max,
+       min(value) AS min_value, min(obs_time) FILTER (WHERE value = mn) AS time_of_min
+FROM (SELECT *, max(value) OVER w AS mx, min(value) OVER w AS mn FROM cur
+      WINDOW w AS (PARTITION BY variable, month(timezone('UTC', obs_time)), depth, lat, lon))
+GROUP BY ALL"""
+
+QUANTILE_DEPTH_MEAN = _with(CURRENT_CTE) + """
+, q AS (SELECT variable, depth, lat, lon,
+               CASE WHEN count(value) = count(*) THEN quantile_cont(value, 0.95) END AS q95
+        FROM cur WHERE depth IS NOT NULL GROUP BY ALL)
+SELECT variable, lat, lon, CASE WHEN count(q95) = count(*) THEN avg(q95) END AS q95_depth_mean,
+       count(*) AS n_depths
+FROM q GROUP BY ALL"""
+
+SUBAREA_MIN_MAX_STRICT = _with(CURRENT_CTE) + """
+SELECT variable, depth, lat, lon,
+       CASE WHEN count(value) = count(*) THEN min(value) END AS min_value,
+       CASE WHEN count(value) = count(*) THEN max(value) END AS max_value, count(*) AS n_times
+FROM cur WHERE lat BETWEEN -5 AND 5 AND lon BETWEEN 190 AND 240 GROUP BY ALL"""
+
+CELL_DEPTH_TIME_MEAN = _with(CURRENT_CTE) + """
+SELECT variable, lat, lon, avg(value) AS mean_value, count(value) AS n_values
+FROM cur WHERE depth IS NOT NULL GROUP BY ALL"""
+
+COMPOSITE_MEAN_DIFFERENCE = _with(CURRENT_CTE, PHASE_CTE) + """
+, v AS (SELECT c.*, p.phase FROM cur c
+        LEFT JOIN ph p ON p.month_start = CAST(date_trunc('month', timezone('UTC', c.obs_time)) AS DATE))
+SELECT variable, depth, lat, lon, avg(value) FILTER (WHERE phase = 'el_nino') AS mean_el_nino,
+       avg(value) FILTER (WHERE phase = 'la_nina') AS mean_la_nina,
+       avg(value) FILTER (WHERE phase = 'el_nino') - avg(value) FILTER (WHERE phase = 'la_nina') AS difference
+FROM v GROUP BY ALL"""
+
+PHASE_STAT_DIFFERENCE = "WITH comp AS (" + COMPOSITE_STATS_DAILY + ")\n" + """
+SELECT e.variable, e.month, e.depth, e.lat, e.lon,
+       e.mean - l.mean AS mean_diff, e.std - l.std AS std_diff, e.min - l.min AS min_diff,
+       e.max - l.max AS max_diff, e.median - l.median AS median_diff,
+       e.quantile_05 - l.quantile_05 AS quantile_05_diff, e.quantile_95 - l.quantile_95 AS quantile_95_diff
+FROM comp e JOIN comp l ON e.variable = l.variable AND e.month = l.month
+     AND e.depth IS NOT DISTINCT FROM l.depth AND e.lat = l.lat AND e.lon = l.lon
+WHERE e.phase = 'el_nino' AND l.phase = 'la_nina'"""
+
+MONTHLY_VS_DAILY_CLIMATOLOGY = _with(CURRENT_CTE, MONTHLY_CTE) + """
+, mc AS (SELECT variable, CAST(month(timezone('UTC', month_time)) AS INTEGER) AS month, depth, lat, lon,
+                avg(value) AS monthly_clim FROM mv GROUP BY ALL),
+dc AS (SELECT variable, CAST(month(timezone('UTC', obs_time)) AS INTEGER) AS month, depth, lat, lon,
+              avg(value) AS daily_clim FROM cur
+       WHERE year(timezone('UTC', obs_time)) BETWEEN 1993 AND 2022 GROUP BY ALL)
+SELECT mc.variable, mc.month, mc.depth, mc.lat, mc.lon, monthly_clim, daily_clim,
+       monthly_clim - daily_clim AS difference
+FROM mc JOIN dc ON mc.variable = dc.variable AND mc.month = dc.month
+     AND mc.depth IS NOT DISTINCT FROM dc.depth AND mc.lat = dc.lat AND mc.lon = dc.lon"""
+
+DECODE_DAILY_VALUES = """
+SELECT d.obs_time, d.variable, d.grid, d.depth, d.lat, d.lon, d.raw, d.ingested_at, d.source_file,
+       CASE WHEN s.status = 'ok' THEN CAST(d.raw AS DOUBLE) * e.scale_factor + e.add_offset END AS value, s.status
+FROM ocean_daily d LEFT JOIN var_encoding e ON d.variable = e.variable,
+LATERAL (SELECT CASE WHEN e.variable IS NULL THEN 'unknown_variable'
+                     WHEN d.grid <> e.grid OR (d.depth IS NULL) = e.has_depth THEN 'bad_shape'
+                     WHEN d.raw IS NULL THEN 'null'
+                     WHEN d.raw = e.fill_value THEN 'fill'
+                     WHEN d.raw < e.valid_min OR d.raw > e.valid_max THEN 'out_of_range'
+                     ELSE 'ok' END AS status) s"""
+
+DAILY_CURRENT_VALUES = _with(CURRENT_CTE) + "SELECT * FROM cur"
+
+DUPLICATE_KEY_CHECK = """
+SELECT variable, obs_time, depth, lat, lon, count(*) AS n_rows, count(DISTINCT ingested_at) AS n_versions,
+       count(DISTINCT raw) + max(CASE WHEN raw IS NULL THEN 1 ELSE 0 END) AS n_raw_values,
+       count(DISTINCT (grid, raw, tile_id, source_file, ingested_at)) = 1 AS exact_repeats
+FROM ocean_daily GROUP BY variable, obs_time, depth, lat, lon HAVING count(*) > 1"""
+
+MISSING_COUNT = _with(CURRENT_CTE, MONTHLY_CTE) + """
+SELECT 'daily' AS source, variable, count(*) AS n_rows, count(*) - count(value) AS n_missing,
+       (count(*) - count(value)) / count(*) AS missing_share FROM cur GROUP BY variable
+UNION ALL
+SELECT 'monthly', variable, count(*), count(*) - count(value), (count(*) - count(value)) / count(*)
+FROM mv GROUP BY variable"""
+
+PERIOD_LENGTH_CHECK = _with(CURRENT_CTE) + """
+, d AS (SELECT DISTINCT variable, CAST(timezone('UTC', obs_time) AS DATE) AS day FROM cur)
+SELECT variable, count(*) AS n_days, min(day) AS first_date, max(day) AS last_date,
+       CAST(date_diff('day', min(day), max(day)) + 1 - count(*) AS BIGINT) AS n_gap_days,
+       CAST(11322 AS BIGINT) AS expected_days,
+       count(*) = 11322 AND min(day) = DATE '1993-01-01' AND max(day) = DATE '2023-12-31' AS complete
+FROM d GROUP BY variable"""
+
+VALUE_RANGE_CHECK = _with(CURRENT_CTE) + """
+SELECT variable, min(value) AS min_value, max(value) AS max_value, count(*) FILTER (WHERE value < 0) AS n_negative,
+       count(value) AS n_values FROM cur GROUP BY variable"""
+
+FIRST_TIME_STEPS = _with(CURRENT_CTE) + """
+, days AS (SELECT DISTINCT CAST(timezone('UTC', obs_time) AS DATE) AS day FROM cur ORDER BY day LIMIT 366)
+SELECT variable, obs_time, depth, lat, lon, value FROM cur
+WHERE CAST(timezone('UTC', obs_time) AS DATE) IN (SELECT day FROM days)"""
+
+EVENT_DAY_VALUES = _with(CURRENT_CTE, PHASE_CTE) + """
+SELECT c.variable, c.obs_time, c.depth, c.lat, c.lon, c.value, p.phase FROM cur c
+JOIN ph p ON p.month_start = CAST(date_trunc('month', timezone('UTC', c.obs_time)) AS DATE)
+WHERE p.phase = 'el_nino'"""
+
+ENSO_PHASE_MONTHS = _with(PHASE_CTE) + """
+SELECT datetime, month_start, year, month, oni, warm, cold, run_length, phase FROM ph"""
+
+ENSO_EVENT_RUNS = _with(PHASE_CTE) + """
+SELECT phase, min(datetime) AS run_start, max(datetime) AS run_end, CAST(count(*) AS INTEGER) AS n_months,
+       CASE WHEN phase = 'el_nino' THEN max(oni) ELSE min(oni) END AS peak_oni, avg(oni) AS mean_oni
+FROM ph WHERE phase <> 'neutral' GROUP BY phase, kind, run_id"""
+
+ENSO_PHASE_TOTALS = _with(PHASE_CTE) + """
+, inside AS (SELECT * FROM ph WHERE datetime BETWEEN DATE '1993-01-01' AND DATE '2022-12-31')
+SELECT q.phase, count(i.datetime) AS n_months,
+       count(i.datetime) / (SELECT count(*) FROM inside) AS share,
+       CASE WHEN q.phase = 'neutral' THEN 0 ELSE count(DISTINCT i.run_id) END AS n_events
+FROM (VALUES ('el_nino'), ('la_nina'), ('neutral')) q(phase) LEFT JOIN inside i ON i.phase = q.phase
+GROUP BY q.phase"""
+
+DAILY_PHASE_CALENDAR = _with(PHASE_CTE) + """
+SELECT CAST(d.day AS DATE) AS date, CAST(date_trunc('month', d.day) AS DATE) AS month_start, p.phase
+FROM range(DATE '1993-01-01', DATE '2024-01-01', INTERVAL 1 DAY) d(day)
+LEFT JOIN ph p ON p.month_start = CAST(date_trunc('month', d.day) AS DATE)"""
+
+PHASE_SAMPLE_COUNTS = _with(PHASE_CTE) + """
+, days AS (SELECT DISTINCT CAST(timezone('UTC', obs_time) AS DATE) AS day FROM ocean_daily),
+c AS (SELECT CAST(month(d.day) AS INTEGER) AS month, p.phase, count(*) AS n FROM days d
+      JOIN ph p ON p.month_start = CAST(date_trunc('month', d.day) AS DATE) GROUP BY ALL)
+SELECT CAST(m.month AS INTEGER) AS month, q.phase, coalesce(c.n, 0) AS n_days
+FROM range(1, 13) m(month) JOIN (VALUES ('el_nino'), ('la_nina'), ('neutral')) q(phase) ON true
+LEFT JOIN c ON c.month = m.month AND c.phase = q.phase"""
+
+_YEARS = range(1993, 2023)
+_YEAR_COLS = ", ".join(f'max(oni) FILTER (WHERE year = {y} AND ph.phase = q.phase) AS "{y}"' for y in _YEARS)
+
+ENSO_EVENT_HEATMAP = _with(PHASE_CTE) + f"""
+SELECT q.phase, CAST(m.month AS INTEGER) AS month, {_YEAR_COLS}
+FROM (VALUES ('el_nino'), ('la_nina')) q(phase) JOIN range(1, 13) m(month) ON true
+LEFT JOIN ph ON ph.month = m.month
+GROUP BY q.phase, m.month"""
+
+PHASE_PARTITION_CHECK = _with(PHASE_CTE) + """
+, units AS (
+  SELECT 'month' AS unit, CAST(d AS DATE) AS month_start
+  FROM range(DATE '1993-01-01', DATE '2024-01-01', INTERVAL 1 MONTH) r(d)
+  UNION ALL
+  SELECT 'day', CAST(date_trunc('month', day) AS DATE) FROM
+    (SELECT DISTINCT CAST(timezone('UTC', obs_time) AS DATE) AS day FROM ocean_daily)
+  WHERE day BETWEEN DATE '1993-01-01' AND DATE '2023-12-31')
+SELECT unit, count(*) FILTER (WHERE phase = 'el_nino') AS n_el_nino,
+       count(*) FILTER (WHERE phase = 'la_nina') AS n_la_nina,
+       count(*) FILTER (WHERE phase = 'neutral') AS n_neutral,
+       count(*) FILTER (WHERE phase IS NULL) AS n_unlabelled, count(*) AS n_total, CAST(0 AS BIGINT) AS balance
+FROM units u LEFT JOIN ph p ON p.month_start = u.month_start GROUP BY unit"""
+
+MONTHLY_ANOMALY = _with(MONTHLY_CTE) + """
+SELECT variable, month_time, depth, lat, lon, value,
+       avg(value) OVER (PARTITION BY variable, depth, lat, lon, month(timezone('UTC', month_time))) AS clim,
+       value - avg(value) OVER (PARTITION BY variable, depth, lat, lon, month(timezone('UTC', month_time))) AS anomaly
+FROM mv"""
+
+PHASE_ANOMALY = _with(MONTHLY_CTE, PHASE_CTE) + """
+, v AS (SELECT m.*, p.phase FROM mv m
+        JOIN ph p ON p.month_start = CAST(date_trunc('month', timezone('UTC', m.month_time)) AS DATE))
+SELECT variable, month_time, depth, lat, lon, phase, value,
+       avg(value) OVER w AS phase_clim, value - avg(value) OVER w AS anomaly
+FROM v WINDOW w AS (PARTITION BY variable, depth, lat, lon, month(timezone('UTC', month_time)), phase)"""
+
+NINO34_BOX_SERIES = _with(MONTHLY_CTE) + """
+, a AS (SELECT month_time,
+               value - avg(value) OVER (PARTITION BY variable, depth, lat, lon,
+                                        month(timezone('UTC', month_time))) AS anomaly
+        FROM mv WHERE variable = 'temp' AND depth = (SELECT depth FROM depth_levels WHERE depth_idx = 0)
+          AND lat BETWEEN -5 AND 5 AND lon BETWEEN 190 AND 240)
+SELECT month_time, CAST(year(timezone('UTC', month_time)) AS INTEGER) AS year,
+       CAST(month(timezone('UTC', month_time)) AS INTEGER) AS month, avg(anomaly) AS box_anomaly,
+       count(anomaly) AS n_cells
+FROM a GROUP BY month_time"""
+
+NINO34_HEATMAP = "WITH s AS (" + NINO34_BOX_SERIES + ")\nSELECT CAST(m.month AS INTEGER) AS month, " + ", ".join(
+    f'max(box_anomaly) FILTER (WHERE year = {y}) AS "{y}"' for y in _YEARS) + """
+FROM range(1, 13) m(month) LEFT JOIN s ON s.month = m.month GROUP BY m.month"""
+
+# Point in ring (boundary inclusive) by counting edge crossings of a ray.
+_RING_EDGES = """
+edges AS (
+  SELECT region_id, region_name,
+         vertices[i].lon AS x1, vertices[i].lat AS y1,
+         vertices[CASE WHEN i = len(vertices) THEN 1 ELSE i + 1 END].lon AS x2,
+         vertices[CASE WHEN i = len(vertices) THEN 1 ELSE i + 1 END].lat AS y2
+  FROM region_polygon, range(1, len(vertices) + 1) r(i)),
+cells AS (SELECT DISTINCT lat, lon FROM ocean_monthly),
+hits AS (
+  SELECT e.region_id, e.region_name, c.lat, c.lon,
+         sum(CASE WHEN (e.y1 > c.lat) <> (e.y2 > c.lat)
+                   AND c.lon < (e.x2 - e.x1) * (c.lat - e.y1) / (e.y2 - e.y1) + e.x1 THEN 1 ELSE 0 END) AS crossings,
+         bool_or(abs((e.x2 - e.x1) * (c.lat - e.y1) - (e.y2 - e.y1) * (c.lon - e.x1)) <= 1e-9
+                 AND c.lon BETWEEN least(e.x1, e.x2) - 1e-9 AND greatest(e.x1, e.x2) + 1e-9
+                 AND c.lat BETWEEN least(e.y1, e.y2) - 1e-9 AND greatest(e.y1, e.y2) + 1e-9) AS on_edge
+  FROM edges e JOIN cells c ON true GROUP BY ALL),
+rc AS (SELECT region_id, region_name, lat, lon FROM hits WHERE crossings % 2 = 1 OR on_edge)"""
+
+REGION_CELLS = "WITH " + _RING_EDGES + "\nSELECT * FROM rc"
+
+REGION_WEIGHTED_MEAN = "WITH " + MONTHLY_CTE + "," + _RING_EDGES + """
+SELECT rc.region_id, mv.variable, mv.month_time, mv.depth,
+       sum(value * cos(radians(mv.lat))) / sum(CASE WHEN value IS NOT NULL THEN cos(radians(mv.lat)) END)
+         AS weighted_mean,
+       count(value) AS n_cells
+FROM mv JOIN rc ON rc.lat = mv.lat AND rc.lon = mv.lon GROUP BY ALL"""
+
+_GRID = "CASE WHEN variable IN ('u', 'v') THEN 'u' ELSE 't' END"
+
+ZONAL_MEAN_AT_LATITUDE = _with(MONTHLY_CTE) + f"""
+, lats AS (SELECT DISTINCT {_GRID} AS grid, lat FROM ocean_monthly),
+pick AS (SELECT grid, arg_min(lat, (round(abs(lat + 20), 9), -lat)) AS lat FROM lats GROUP BY grid)
+SELECT variable, month_time, depth, any_value(mv.lat) AS lat_used, avg(value) AS zonal_mean,
+       count(value) AS n_lon
+FROM mv JOIN pick p ON p.grid = {_GRID} AND p.lat = mv.lat GROUP BY variable, month_time, depth"""
+
+NEAREST_POINT_SERIES = f"""
+WITH m AS (SELECT *, {_GRID} AS grid FROM ocean_monthly),
+plat AS (SELECT grid, arg_min(lat, (round(abs(lat + 1), 9), -lat)) AS lat FROM m GROUP BY grid),
+plon AS (SELECT m.grid, m.lat, arg_min(m.lon, (round(abs(m.lon - 181), 9), -m.lon)) AS lon
+         FROM m JOIN plat USING (grid, lat) GROUP BY m.grid, m.lat)
+SELECT DISTINCT month_time, variable, depth, m.lat, m.lon, value
+FROM m JOIN plon p ON p.grid = m.grid AND p.lat = m.lat AND p.lon = m.lon"""
+
+SELECT_VARIABLES = """
+SELECT month_time, variable, depth, lat, lon, value, tile_id, source_file FROM ocean_monthly
+WHERE variable IN ('temp', 'salt')"""
+
+DEPTH_LEVEL_SELECT = """
+SELECT m.month_time, m.variable, m.depth, d.depth_idx, m.lat, m.lon, m.value
+FROM ocean_monthly m JOIN depth_levels d ON d.depth = m.depth WHERE d.depth_idx = 0"""
+
+BOX_SELECT = """
+SELECT month_time, variable, depth, lat, lon, value FROM ocean_monthly
+WHERE lat BETWEEN -5 AND 5 AND lon BETWEEN 190 AND 240
+  AND year(timezone('UTC', month_time)) BETWEEN 2005 AND 2006"""
+
+STRIDED_DECIMATION = f"""
+WITH m AS (SELECT *, CASE WHEN {_GRID} = 'u' THEN 0.05 ELSE 0 END AS off FROM ocean_monthly)
+SELECT month_time, variable, m.depth, lat, lon, value FROM m LEFT JOIN depth_levels d ON d.depth = m.depth
+WHERE CAST(round((lat - off + 74.95) / 0.1) AS BIGINT) % 100 = 0
+  AND CAST(round((lon - off - 0.05) / 0.1) AS BIGINT) % 100 = 0
+  AND (m.depth IS NULL OR d.depth_idx % 2 = 0)"""
+
+TEMP_SALT_PAIRS = _with(MONTHLY_CTE) + """
+SELECT t.month_time, t.depth, t.lat, t.lon, t.value AS temp, s.value AS salt, -t.depth AS neg_depth
+FROM mv t JOIN mv s ON t.month_time = s.month_time AND t.depth = s.depth AND t.lat = s.lat AND t.lon = s.lon
+WHERE t.variable = 'temp' AND s.variable = 'salt' AND t.value IS NOT NULL AND s.value IS NOT NULL"""
+
+CURRENT_SPEED = _with(MONTHLY_CTE) + """
+SELECT u.month_time, u.depth, u.lat, u.lon, u.value AS u, v.value AS v, sqrt(u.value * u.value + v.value * v.value) AS speed
+FROM mv u JOIN mv v ON u.month_time = v.month_time AND u.depth IS NOT DISTINCT FROM v.depth
+     AND u.lat = v.lat AND u.lon = v.lon
+WHERE u.variable = 'u' AND v.variable = 'v'"""
+
+BLOCK_MEAN_TIME = _with(MONTHLY_CTE) + """
+, b AS (SELECT *, CAST((row_number() OVER (PARTITION BY variable, depth, lat, lon ORDER BY month_time) - 1) // 3
+                       AS INTEGER) AS block FROM mv)
+SELECT variable, depth, lat, lon, block, make_timestamp(CAST(round(avg(epoch_us(month_time))) AS BIGINT)) AS block_time,
+       avg(value) AS block_mean
+FROM b GROUP BY variable, depth, lat, lon, block HAVING count(*) = 3"""
+
+BLOCK_MEAN_SPACE = _with(MONTHLY_CTE) + """
+, b AS (SELECT *, CAST(floor(round((lat + 74.95) / 0.1) / 10) AS INTEGER) AS bj,
+               CAST(floor(round((lon - 0.05) / 0.1) / 10) AS INTEGER) AS bi FROM mv WHERE variable = 'mld')
+SELECT month_time, bj, bi, -74.95 + 0.1 * (10 * bj + 4.5) AS block_lat, 0.05 + 0.1 * (10 * bi + 4.5) AS block_lon,
+       avg(value) AS block_mean, count(value) AS n_cells
+FROM b GROUP BY month_time, bj, bi"""
+
+INTERP_LINEAR = _with(MONTHLY_CTE) + """
+, s AS (SELECT variable, depth, lat, lon, epoch(month_time) AS t0, value AS v0,
+               lead(epoch(month_time)) OVER w AS t1, lead(value) OVER w AS v1
+        FROM mv WINDOW w AS (PARTITION BY variable, depth, lat, lon ORDER BY month_time)),
+d AS (SELECT s.*, g.day * 86400 + 43200 AS t FROM s,
+      LATERAL (SELECT * FROM range(CAST(ceil((t0 - 43200) / 86400) AS BIGINT),
+                                   CAST(CASE WHEN t1 IS NULL THEN floor((t0 - 43200) / 86400)
+                                             ELSE ceil((t1 - 43200) / 86400) - 1 END AS BIGINT) + 1) r(day)) g)
+SELECT variable, depth, lat, lon, make_timestamp(CAST(t AS BIGINT) * 1000000) AS target_time,
+       CASE WHEN t = t0 THEN v0 ELSE v0 + (v1 - v0) * (t - t0) / (t1 - t0) END AS value
+FROM d"""
+
+CATALOG_SEARCH = """
+SELECT path, file_id, lower(trim(variable)) AS variable, time_period, year, month FROM (
+  SELECT *, row_number() OVER (PARTITION BY path ORDER BY modified_at DESC, file_id DESC) AS rn
+  FROM file_catalog WHERE lower(trim(variable)) IN ('temp') AND time_period IN ('daily'))
+WHERE rn = 1"""
+
+CATALOG_UNIQUE_VALUES = """
+WITH v AS (SELECT DISTINCT 'variable' AS column_name, lower(trim(variable)) AS value FROM file_catalog
+           UNION SELECT 'time_period', time_period FROM file_catalog
+           UNION SELECT 'source', source FROM file_catalog
+           UNION SELECT 'domain', domain FROM file_catalog)
+SELECT column_name, value,
+       CAST(row_number() OVER (PARTITION BY column_name ORDER BY CAST(value AS BLOB)) AS INTEGER) AS position
+FROM v WHERE value IS NOT NULL"""
+
+CATALOG_LATEST_LISTING = """
+SELECT path, file_id, lower(trim(variable)) AS variable, time_period, source, domain, tile_id, year, month,
+       file_bytes, modified_at, n_listings FROM (
+  SELECT *, row_number() OVER (PARTITION BY path ORDER BY modified_at DESC, file_id DESC) AS rn,
+         count(*) OVER (PARTITION BY path) AS n_listings FROM file_catalog)
+WHERE rn = 1"""
+
+CATALOG_HIT_ROWS = """
+SELECT * FROM ocean_daily WHERE source_file IN (
+  SELECT path FROM file_catalog WHERE lower(trim(variable)) = 'temp' AND time_period IN ('daily', 'hourly'))"""
+
+FILE_PERIOD_FROM_NAME = r"""
+WITH n AS (SELECT path, year, month, regexp_extract(path, '([^/]*)$', 1) AS name FROM file_catalog),
+p AS (SELECT *,
+        CASE WHEN regexp_matches(name, '_(\d{4})_(\d{2})\.') THEN CAST(regexp_extract(name, '_(\d{4})_(\d{2})\.', 1) AS INTEGER)
+             WHEN regexp_matches(name, '_(\d{4})(\d{2})_') THEN CAST(regexp_extract(name, '_(\d{4})(\d{2})_', 1) AS INTEGER)
+             WHEN regexp_matches(name, '_month_(\d{4})\.') THEN CAST(regexp_extract(name, '_month_(\d{4})\.', 1) AS INTEGER)
+        END AS name_year,
+        CASE WHEN regexp_matches(name, '_(\d{4})_(\d{2})\.') THEN CAST(regexp_extract(name, '_(\d{4})_(\d{2})\.', 2) AS INTEGER)
+             WHEN regexp_matches(name, '_(\d{4})(\d{2})_') THEN CAST(regexp_extract(name, '_(\d{4})(\d{2})_', 2) AS INTEGER)
+        END AS name_month FROM n)
+SELECT path, any_value(name_year) AS name_year, any_value(name_month) AS name_month,
+       bool_and(year IS NOT DISTINCT FROM name_year AND month IS NOT DISTINCT FROM name_month) AS agrees
+FROM p GROUP BY path"""
+
+PATH_DISCOVERY = """
+SELECT path, CAST(row_number() OVER (ORDER BY CAST(path AS BLOB)) AS INTEGER) AS position FROM (
+  SELECT DISTINCT path FROM file_catalog
+  WHERE ends_with(path, '.nc') AND contains(path, '_temp_') AND contains(path, '1995'))"""
+
+BASE_STORE_FLOAT32 = _with(CURRENT_CTE) + """
+SELECT obs_time, depth, lat, lon, CAST(value AS FLOAT) AS value FROM cur WHERE variable = 'temp'"""
+
+RELAYOUT_TIME_MAJOR = _with(CURRENT_CTE) + """
+, r AS (SELECT d.depth_idx, c.*,
+               CAST(round((c.lat - CASE WHEN c.grid = 'u' THEN 0.05 ELSE 0 END + 74.95) / 0.1) AS INTEGER) AS lat_idx,
+               CAST(round((c.lon - CASE WHEN c.grid = 'u' THEN 0.05 ELSE 0 END - 0.05) / 0.1) AS INTEGER) AS lon_idx
+        FROM cur c LEFT JOIN depth_levels d ON d.depth = c.depth WHERE c.variable = 'temp')
+SELECT depth_idx, CAST(floor(lat_idx / 120) AS INTEGER) AS tile_lat, CAST(floor(lon_idx / 120) AS INTEGER) AS tile_lon,
+       lat_idx, lon_idx, obs_time, depth, lat, lon, value FROM r"""
+
+COMPRESSED_REWRITE = "SELECT month_time, variable, depth, lat, lon, value, tile_id, source_file FROM ocean_monthly"
+
+STAT_ORDER_CHECK = "WITH comp AS (" + COMPOSITE_STATS_DAILY + ")\n" + """
+, j AS (SELECT c.*, a.max AS all_max, a.min AS all_min FROM comp c JOIN comp a
+        ON a.phase = 'alltime' AND a.variable = c.variable AND a.month = c.month
+       AND a.depth IS NOT DISTINCT FROM c.depth AND a.lat = c.lat AND a.lon = c.lon),
+k AS (SELECT *, CASE
+    WHEN list_sort(list_filter([min, quantile_05, median, quantile_95, max], lambda x: x IS NOT NULL))
+         <> list_filter([min, quantile_05, median, quantile_95, max], lambda x: x IS NOT NULL) THEN 'quantile_order'
+    WHEN list_sort(list_filter([min, mean, max], lambda x: x IS NOT NULL))
+         <> list_filter([min, mean, max], lambda x: x IS NOT NULL) THEN 'mean_range'
+    WHEN std < 0 THEN 'std_sign'
+    WHEN phase <> 'alltime' AND max > all_max THEN 'phase_max'
+    WHEN phase <> 'alltime' AND min < all_min THEN 'phase_min' END AS rule FROM j)
+SELECT variable, phase, month, depth, lat, lon, rule FROM k WHERE rule IS NOT NULL"""
+
+PHASE_IDENTITY_CHECK = "WITH comp AS (" + COMPOSITE_STATS_DAILY + ")\n" + """
+, l AS (UNPIVOT comp ON mean, std, min, max, median, quantile_05, quantile_95 INTO NAME stat VALUE val),
+w AS (SELECT variable, stat, month, depth, lat, lon,
+             max(val) FILTER (WHERE phase = 'el_nino') AS e, max(val) FILTER (WHERE phase = 'la_nina') AS la,
+             max(val) FILTER (WHERE phase = 'neutral') AS n
+      FROM l GROUP BY ALL)
+SELECT variable, stat, count(*) FILTER (WHERE e IS NOT NULL AND la IS NOT NULL AND n IS NOT NULL) AS n_cells,
+       count(*) FILTER (WHERE e = la AND la = n) AS n_all_equal,
+       count(*) FILTER (WHERE e IS NOT NULL AND la IS NOT NULL AND n IS NOT NULL AND (e = la OR la = n OR e = n))
+         AS n_any_two_equal,
+       CASE WHEN count(*) FILTER (WHERE e IS NOT NULL AND la IS NOT NULL AND n IS NOT NULL) > 0 THEN
+         count(*) FILTER (WHERE e IS NOT NULL AND la IS NOT NULL AND n IS NOT NULL AND (e = la OR la = n OR e = n))
+         / count(*) FILTER (WHERE e IS NOT NULL AND la IS NOT NULL AND n IS NOT NULL) END AS share_any_two
+FROM w GROUP BY variable, stat"""
+
+REFERENCE_SQL: dict[str, str] = {
+    "composite_stats_daily": COMPOSITE_STATS_DAILY,
+    "composite_stats_monthly": COMPOSITE_STATS_MONTHLY,
+    "monthly_base_stats": MONTHLY_BASE_STATS,
+    "monthly_quantiles": MONTHLY_QUANTILES,
+    "monthly_mean_climatology": MONTHLY_MEAN_CLIMATOLOGY,
+    "all_time_cell_stats": ALL_TIME_CELL_STATS,
+    "time_of_extremes": TIME_OF_EXTREMES,
+    "quantile_depth_mean": QUANTILE_DEPTH_MEAN,
+    "subarea_min_max_strict": SUBAREA_MIN_MAX_STRICT,
+    "cell_depth_time_mean": CELL_DEPTH_TIME_MEAN,
+    "composite_mean_difference": COMPOSITE_MEAN_DIFFERENCE,
+    "phase_stat_difference": PHASE_STAT_DIFFERENCE,
+    "monthly_vs_daily_climatology": MONTHLY_VS_DAILY_CLIMATOLOGY,
+    "decode_daily_values": DECODE_DAILY_VALUES,
+    "daily_current_values": DAILY_CURRENT_VALUES,
+    "stream_ingest_daily": DAILY_CURRENT_VALUES,
+    "duplicate_key_check": DUPLICATE_KEY_CHECK,
+    "missing_count": MISSING_COUNT,
+    "period_length_check": PERIOD_LENGTH_CHECK,
+    "value_range_check": VALUE_RANGE_CHECK,
+    "first_time_steps": FIRST_TIME_STEPS,
+    "event_day_values": EVENT_DAY_VALUES,
+    "enso_phase_months": ENSO_PHASE_MONTHS,
+    "enso_event_runs": ENSO_EVENT_RUNS,
+    "enso_phase_totals": ENSO_PHASE_TOTALS,
+    "daily_phase_calendar": DAILY_PHASE_CALENDAR,
+    "phase_sample_counts": PHASE_SAMPLE_COUNTS,
+    "enso_event_heatmap": ENSO_EVENT_HEATMAP,
+    "phase_partition_check": PHASE_PARTITION_CHECK,
+    "monthly_anomaly": MONTHLY_ANOMALY,
+    "phase_anomaly": PHASE_ANOMALY,
+    "nino34_box_series": NINO34_BOX_SERIES,
+    "nino34_heatmap": NINO34_HEATMAP,
+    "region_cells": REGION_CELLS,
+    "region_weighted_mean": REGION_WEIGHTED_MEAN,
+    "zonal_mean_at_latitude": ZONAL_MEAN_AT_LATITUDE,
+    "nearest_point_series": NEAREST_POINT_SERIES,
+    "select_variables": SELECT_VARIABLES,
+    "depth_level_select": DEPTH_LEVEL_SELECT,
+    "box_select": BOX_SELECT,
+    "strided_decimation": STRIDED_DECIMATION,
+    "temp_salt_pairs": TEMP_SALT_PAIRS,
+    "current_speed": CURRENT_SPEED,
+    "block_mean_time": BLOCK_MEAN_TIME,
+    "block_mean_space": BLOCK_MEAN_SPACE,
+    "interp_linear": INTERP_LINEAR,
+    "catalog_search": CATALOG_SEARCH,
+    "catalog_unique_values": CATALOG_UNIQUE_VALUES,
+    "catalog_latest_listing": CATALOG_LATEST_LISTING,
+    "catalog_hit_rows": CATALOG_HIT_ROWS,
+    "file_period_from_name": FILE_PERIOD_FROM_NAME,
+    "path_discovery": PATH_DISCOVERY,
+    "base_store_float32": BASE_STORE_FLOAT32,
+    "relayout_time_major": RELAYOUT_TIME_MAJOR,
+    "relayout_resume_levels": RELAYOUT_TIME_MAJOR,
+    "compressed_rewrite": COMPRESSED_REWRITE,
+    "stat_order_check": STAT_ORDER_CHECK,
+    "phase_identity_check": PHASE_IDENTITY_CHECK,
+}
