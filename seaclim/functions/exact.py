@@ -1,4 +1,4 @@
-"""Exact statistics of a group's sorted values, computed with array functions.
+"""Exact quantiles from ranked rows.
 
 Spark's ``percentile`` interpolates as ``(h - p) * a + (p - l) * b``, which is not
 exact when both bracketing values are equal (the median of ``[x, x]`` can come
@@ -7,66 +7,50 @@ value itself, so quantiles here take the order statistics ``a = v[floor(p)]``,
 ``b = v[ceil(p)]`` of the sorted values (``p = q * (n - 1)``) and return
 ``a + (b - a) * (p - floor(p))``, which is exactly ``a`` when ``a == b``.
 
-The values of a group are gathered into one array. Groups are (cell, calendar
-month) or (cell) series, whose size is bounded by the length of the record and
-its sampling rate, not by the size of the grid; partial collection runs
-map-side before the shuffle.
+Rows are ranked within their group by a window (one shuffle on the group key,
+then a sort within partitions) and the bracketing order statistics are picked
+by a plain aggregate, so everything stays in code-generated built-in
+expressions. A group's rows meet in one task; groups are (cell, calendar month)
+or (cell) series, bounded by the record length and sampling rate rather than by
+the size of the grid.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seaclim.functions.missing import QUANTILES
 
 
-def sorted_values(entries: Column, keep=None, field: str = "value") -> Column:
-    """Sorted non-NULL ``field`` values of the array of structs ``entries``
-    (optionally only entries where ``keep(entry)`` holds)."""
-    def cond(e):
-        c = e[field].isNotNull()
-        return c & keep(e) if keep is not None else c
-    return F.array_sort(F.transform(F.filter(entries, cond), lambda e: e[field]))
+def ranked(df: DataFrame, group: list[str], rank_col: str, count_col: str,
+           value: str = "value") -> DataFrame:
+    """Add the 0-based rank of ``value`` within ``group`` (non-NULL values first, in
+    ascending order) and the group's count of non-NULL values."""
+    v = F.col(value)
+    w = Window.partitionBy(*group).orderBy(v.asc_nulls_last())
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return (df.withColumn(rank_col, F.row_number().over(w) - 1)
+            .withColumn(count_col, F.count(v).over(whole)))
 
 
-def _at(arr: Column, i: Column) -> Column:
-    return F.element_at(arr, (i + 1).cast("int"))
+def quantile_columns(v: Column, rank_col: str, count_col: str, prefix: str,
+                     cond: Column | None = None, guard: Column | None = None,
+                     levels=QUANTILES) -> list[Column]:
+    """Aggregate columns ``{prefix}{quantile}`` from ranked rows (see ``ranked``).
 
-
-def quantile_of_sorted(arr: Column, q: float) -> Column:
-    """Linear-interpolation quantile of a sorted array (NULL when empty)."""
-    n = F.size(arr)
-    pos = F.lit(q) * (n - 1)
-    lo = F.floor(pos)
-    hi = F.ceil(pos)
-    a, b = _at(arr, lo), _at(arr, hi)
-    return F.when(n > 0, a + (b - a) * (pos - lo))
-
-
-def add_array_stats(df: DataFrame, arr: str, prefix: str, guard: Column | None = None) -> DataFrame:
-    """Add ``{prefix}{mean,std,min,max,median,quantile_05,quantile_95,n_values}`` from
-    the sorted array column ``arr``. With ``guard``, mean, std and quantiles are
-    NULL where the guard is false; min and max never are.
-
-    Mean and variance are two passes over the array (the mean is a column by
-    the time the second pass reads it), so each element is visited twice.
+    The two order statistics bracketing ``q * (n - 1)`` are picked with
+    ``max(when(rank = k, value))``; ``cond`` restricts the rows (a phase), and
+    ``guard`` (an aggregate condition) turns the result NULL where it fails.
     """
-    a = F.col(arr)
-    n = F.size(a)
-    mean_col = f"{prefix}mean"
-    df = df.withColumn(mean_col, F.when(n > 0, F.aggregate(a, F.lit(0.0), lambda s, x: s + x) / n))
-    m = F.col(mean_col)
-    var = F.aggregate(a, F.lit(0.0), lambda s, x: s + (x - m) * (x - m)) / n
-    g = (lambda c: F.when(guard, c)) if guard is not None else (lambda c: c)
-    cols = {
-        f"{prefix}std": g(F.when(n > 0, F.sqrt(var))),
-        f"{prefix}min": F.when(n > 0, F.element_at(a, 1)),
-        f"{prefix}max": F.when(n > 0, F.element_at(a, -1)),
-        **{f"{prefix}{name}": g(quantile_of_sorted(a, q)) for name, q in QUANTILES},
-        f"{prefix}n_values": n.cast("long"),
-    }
-    df = df.withColumns(cols)
-    if guard is not None:
-        df = df.withColumn(mean_col, g(m))
-    return df
+    k, n = F.col(rank_col), F.col(count_col)
+    out = []
+    for name, q in levels:
+        pos = F.lit(q) * (n - 1)
+        sel = v.isNotNull() if cond is None else (cond & v.isNotNull())
+        a = F.max(F.when(sel & (k == F.floor(pos)), v))
+        b = F.max(F.when(sel & (k == F.ceil(pos)), v))
+        frac = F.max(F.when(sel, pos - F.floor(pos)))
+        val = a + (b - a) * frac
+        out.append((F.when(guard, val) if guard is not None else val).alias(prefix + name))
+    return out

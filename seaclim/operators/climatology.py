@@ -4,10 +4,10 @@ All statistics are exact aggregates over long-form values ``(variable, depth,
 lat, lon, <time>, value)`` with ``value`` NULL where missing.
 
 Composite in one pass: the phase of each row comes from a broadcast month
-lookup; one ``groupBy(cell, month)`` gathers the group's values with their phase
-codes and every statistic of every phase (strict all-time ones included) is
-computed from that gathered group, so the data is scanned and shuffled once for
-all phases. Quantiles are exact order statistics (see ``functions.exact``).
+lookup; rows are ranked per (cell, month) and per (cell, month, phase) and one
+aggregate per (cell, month) computes every statistic of every phase (strict
+all-time ones included), so the data is scanned and shuffled once for all
+phases. Quantiles are exact order statistics (see ``functions.exact``).
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seaclim.functions.exact import add_array_stats, quantile_of_sorted, sorted_values
+from seaclim.functions.exact import quantile_columns, ranked
 from seaclim.functions.missing import QUANTILES, STATS, complete, missing_to_null, strict
 from seaclim.functions.timeutil import utc_month
 from seaclim.operators.phases import CLASS_PHASES, PHASES
@@ -44,39 +44,38 @@ def _phase_value(phase: str) -> Column:
     return F.when(F.col("phase") == phase, F.col("value"))
 
 
-# Phase codes carried with each value inside the per-group arrays.
-PHASE_CODES = {p: i + 1 for i, p in enumerate(CLASS_PHASES)}
-
-
-def _phase_code() -> Column:
-    code = F.lit(None).cast("byte")
-    for p, i in PHASE_CODES.items():
-        code = F.when(F.col("phase") == p, F.lit(i).cast("byte")).otherwise(code)
-    return code
-
-
 def composite_wide(values: DataFrame, time_col: str) -> DataFrame:
     """One row per (cell, month) with ``{phase}_{stat}`` columns for all four phases.
 
     ``values`` carries a ``phase`` column (NULL for rows of unindexed months:
     they count in 'alltime' only). 'alltime' mean, std and quantiles are NULL
     when any value of the month is missing; phase statistics skip missing
-    values. One aggregate gathers each (cell, month) group's values with their
-    phase codes; all statistics of all phases come from that one pass.
+    values.
+
+    Rows are ranked within (cell, month) and within (cell, month, phase) by two
+    windows over the same hash partitioning; the aggregate that follows reuses
+    that partitioning (no further shuffle) and computes moments, extremes and
+    exact quantiles of all phases with built-in, code-generated expressions.
     """
-    rows = values.withColumn("month", utc_month(time_col)).withColumn("pc", _phase_code())
-    packed = (rows.groupBy(*CELL, "month")
-              .agg(F.collect_list(F.struct("value", "pc")).alias("__h"),
-                   F.count(F.lit(1)).alias("__rows")))
-    packed = packed.withColumn("__v_alltime", sorted_values(F.col("__h")))
-    for p, code in PHASE_CODES.items():
-        packed = packed.withColumn(f"__v_{p}", sorted_values(F.col("__h"), lambda e, c=code: e["pc"] == c))
-    packed = packed.drop("__h")
-    full = F.size("__v_alltime") == F.col("__rows")
-    packed = add_array_stats(packed, "__v_alltime", "alltime_", guard=full)
+    v = F.col("value")
+    group = [*CELL, "month"]
+    rows = values.withColumn("month", utc_month(time_col))
+    rows = ranked(rows, group, "__k_all", "__n_all")
+    rows = ranked(rows, [*group, "phase"], "__k_ph", "__n_ph")
+    aggs = _moment_columns(v, "alltime_", strict_mode=True)
+    aggs += quantile_columns(v, "__k_all", "__n_all", "alltime_", guard=complete(v))
     for p in CLASS_PHASES:
-        packed = add_array_stats(packed, f"__v_{p}", f"{p}_")
-    return packed.drop("__rows", "__v_alltime", *[f"__v_{p}" for p in CLASS_PHASES])
+        in_phase = F.col("phase") == p
+        aggs += _moment_columns(F.when(in_phase, v), f"{p}_")
+        aggs += quantile_columns(v, "__k_ph", "__n_ph", f"{p}_", cond=in_phase)
+    return rows.groupBy(*group).agg(*aggs)
+
+
+def _moment_columns(v: Column, prefix: str, strict_mode: bool = False) -> list[Column]:
+    guard = (lambda a: strict(a, v)) if strict_mode else (lambda a: a)
+    return [guard(F.avg(v)).alias(prefix + "mean"), guard(F.stddev_pop(v)).alias(prefix + "std"),
+            F.min(v).alias(prefix + "min"), F.max(v).alias(prefix + "max"),
+            F.count(v).alias(prefix + "n_values")]
 
 
 def densify_months(wide: DataFrame, keys: list[str] = CELL) -> DataFrame:
@@ -121,11 +120,11 @@ def quantile_stats(values: DataFrame, time_col: str = "month_time",
                    skip_missing: bool = False) -> DataFrame:
     """Monthly 5th percentile, median and 95th percentile per cell (exact)."""
     v = F.col("value")
-    grouped = (values.withColumn("month", utc_month(time_col)).groupBy(*CELL, "month")
-               .agg(F.array_sort(F.collect_list(v)).alias("__v"), complete(v).alias("__full")))
-    guard = None if skip_missing else F.col("__full")
-    out = add_array_stats(grouped, "__v", "", guard=guard)
-    return out.select("variable", "month", "depth", "lat", "lon", *[n for n, _ in QUANTILES])
+    group = [*CELL, "month"]
+    rows = ranked(values.withColumn("month", utc_month(time_col)), group, "__k", "__n")
+    guard = None if skip_missing else complete(v)
+    return (rows.groupBy(*group).agg(*quantile_columns(v, "__k", "__n", "", guard=guard))
+            .select("variable", "month", "depth", "lat", "lon", *[n for n, _ in QUANTILES]))
 
 
 def mean_climatology(values: DataFrame, time_col: str = "month_time") -> DataFrame:
@@ -138,8 +137,9 @@ def mean_climatology(values: DataFrame, time_col: str = "month_time") -> DataFra
 
 def all_time_stats(values: DataFrame) -> DataFrame:
     """Seven statistics of each cell's whole record, missing values skipped."""
-    grouped = values.groupBy(*CELL).agg(F.array_sort(F.collect_list("value")).alias("__v"))
-    return add_array_stats(grouped, "__v", "").drop("__v")
+    v = F.col("value")
+    rows = ranked(values, CELL, "__k", "__n")
+    return rows.groupBy(*CELL).agg(*_moment_columns(v, ""), *quantile_columns(v, "__k", "__n", ""))
 
 
 def time_of_extremes(values: DataFrame, time_col: str = "obs_time") -> DataFrame:
@@ -160,9 +160,9 @@ def time_of_extremes(values: DataFrame, time_col: str = "obs_time") -> DataFrame
 def quantile_depth_mean(values: DataFrame, q: float = 0.95) -> DataFrame:
     """Strict q-quantile over time at each depth, then the strict mean over depths."""
     v = F.col("value")
-    per_depth = (values.filter(F.col("depth").isNotNull()).groupBy(*CELL)
-                 .agg(F.array_sort(F.collect_list(v)).alias("__v"), complete(v).alias("__full"))
-                 .select(*CELL, F.when(F.col("__full"), quantile_of_sorted(F.col("__v"), q)).alias("qv")))
+    rows = ranked(values.filter(F.col("depth").isNotNull()), CELL, "__k", "__n")
+    per_depth = rows.groupBy(*CELL).agg(
+        *[c.alias("qv") for c in quantile_columns(v, "__k", "__n", "", guard=complete(v), levels=[("q", q)])])
     qv = F.col("qv")
     return (per_depth.groupBy("variable", "lat", "lon")
             .agg(strict(F.avg(qv), qv).alias("q95_depth_mean"), F.count(F.lit(1)).alias("n_depths")))
