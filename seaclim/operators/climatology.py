@@ -4,10 +4,16 @@ All statistics are exact aggregates over long-form values ``(variable, depth,
 lat, lon, <time>, value)`` with ``value`` NULL where missing.
 
 Composite in one pass: the phase of each row comes from a broadcast month
-lookup; rows are ranked per (cell, month) and per (cell, month, phase) and one
-aggregate per (cell, month) computes every statistic of every phase (strict
-all-time ones included), so the data is scanned and shuffled once for all
-phases. Quantiles are exact order statistics (see ``functions.exact``).
+lookup and one aggregate per (cell, month) computes every statistic of every
+phase (strict all-time ones included) with phase-conditional inputs, so the
+data is scanned and shuffled once for all phases.
+
+Quantiles are exact (``percentile``, linear interpolation at q*(n-1)). Its
+buffer is a value -> count map that is built map-side and merged after the
+shuffle, so a group's footprint in one task is bounded by its number of
+distinct values, not its row count: a heavily sampled cell (the station cell
+holds a tenth of all daily rows) is pre-aggregated before it is shuffled, and
+packed 16-bit daily values have at most 65536 distinct values per group.
 """
 
 from __future__ import annotations
@@ -15,8 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seaclim.functions.exact import quantile_columns, ranked
-from seaclim.functions.missing import QUANTILES, STATS, complete, missing_to_null, strict
+from seaclim.functions.missing import QUANTILES, STATS, missing_to_null, strict
 from seaclim.functions.timeutil import utc_month
 from seaclim.operators.phases import CLASS_PHASES, PHASES
 from seaclim.sources.tables import SCHEMAS, conform
@@ -52,23 +57,28 @@ def composite_wide(values: DataFrame, time_col: str) -> DataFrame:
     when any value of the month is missing; phase statistics skip missing
     values.
 
-    Rows are ranked within (cell, month) and within (cell, month, phase) by two
-    windows over the same hash partitioning; the aggregate that follows reuses
-    that partitioning (no further shuffle) and computes moments, extremes and
-    exact quantiles of all phases with built-in, code-generated expressions.
+    A single hash aggregate (partial before the shuffle, final after it) on
+    (cell, month) computes moments, extremes and exact quantiles of all phases;
+    each phase sees ``when(phase = p, value)``, so no row is copied per phase.
     """
     v = F.col("value")
-    group = [*CELL, "month"]
     rows = values.withColumn("month", utc_month(time_col))
-    rows = ranked(rows, group, "__k_all", "__n_all")
-    rows = ranked(rows, [*group, "phase"], "__k_ph", "__n_ph")
     aggs = _moment_columns(v, "alltime_", strict_mode=True)
-    aggs += quantile_columns(v, "__k_all", "__n_all", "alltime_", guard=complete(v))
+    aggs += _quantile_columns(v, "alltime_", strict_mode=True)
     for p in CLASS_PHASES:
-        in_phase = F.col("phase") == p
-        aggs += _moment_columns(F.when(in_phase, v), f"{p}_")
-        aggs += quantile_columns(v, "__k_ph", "__n_ph", f"{p}_", cond=in_phase)
-    return rows.groupBy(*group).agg(*aggs)
+        pv = F.when(F.col("phase") == p, v)
+        aggs += _moment_columns(pv, f"{p}_")
+        aggs += _quantile_columns(pv, f"{p}_")
+    return rows.groupBy(*CELL, "month").agg(*aggs)
+
+
+def _quantile_columns(v: Column, prefix: str, strict_mode: bool = False,
+                      levels=QUANTILES) -> list[Column]:
+    """Exact quantile columns ``{prefix}{name}``; strict ones are NULL when a value is missing."""
+    arr = F.percentile(v, F.array(*[F.lit(q) for _, q in levels]))
+    if strict_mode:
+        arr = strict(arr, v)
+    return [arr.getItem(i).alias(prefix + name) for i, (name, _) in enumerate(levels)]
 
 
 def _moment_columns(v: Column, prefix: str, strict_mode: bool = False) -> list[Column]:
@@ -119,11 +129,8 @@ def base_stats(values: DataFrame, time_col: str = "month_time") -> DataFrame:
 def quantile_stats(values: DataFrame, time_col: str = "month_time",
                    skip_missing: bool = False) -> DataFrame:
     """Monthly 5th percentile, median and 95th percentile per cell (exact)."""
-    v = F.col("value")
-    group = [*CELL, "month"]
-    rows = ranked(values.withColumn("month", utc_month(time_col)), group, "__k", "__n")
-    guard = None if skip_missing else complete(v)
-    return (rows.groupBy(*group).agg(*quantile_columns(v, "__k", "__n", "", guard=guard))
+    return (values.withColumn("month", utc_month(time_col)).groupBy(*CELL, "month")
+            .agg(*_quantile_columns(F.col("value"), "", strict_mode=not skip_missing))
             .select("variable", "month", "depth", "lat", "lon", *[n for n, _ in QUANTILES]))
 
 
@@ -138,8 +145,7 @@ def mean_climatology(values: DataFrame, time_col: str = "month_time") -> DataFra
 def all_time_stats(values: DataFrame) -> DataFrame:
     """Seven statistics of each cell's whole record, missing values skipped."""
     v = F.col("value")
-    rows = ranked(values, CELL, "__k", "__n")
-    return rows.groupBy(*CELL).agg(*_moment_columns(v, ""), *quantile_columns(v, "__k", "__n", ""))
+    return values.groupBy(*CELL).agg(*_moment_columns(v, ""), *_quantile_columns(v, ""))
 
 
 def time_of_extremes(values: DataFrame, time_col: str = "obs_time") -> DataFrame:
@@ -160,9 +166,8 @@ def time_of_extremes(values: DataFrame, time_col: str = "obs_time") -> DataFrame
 def quantile_depth_mean(values: DataFrame, q: float = 0.95) -> DataFrame:
     """Strict q-quantile over time at each depth, then the strict mean over depths."""
     v = F.col("value")
-    rows = ranked(values.filter(F.col("depth").isNotNull()), CELL, "__k", "__n")
-    per_depth = rows.groupBy(*CELL).agg(
-        *[c.alias("qv") for c in quantile_columns(v, "__k", "__n", "", guard=complete(v), levels=[("q", q)])])
+    per_depth = values.filter(F.col("depth").isNotNull()).groupBy(*CELL).agg(
+        *_quantile_columns(v, "", strict_mode=True, levels=[("qv", q)]))
     qv = F.col("qv")
     return (per_depth.groupBy("variable", "lat", "lon")
             .agg(strict(F.avg(qv), qv).alias("q95_depth_mean"), F.count(F.lit(1)).alias("n_depths")))

@@ -60,16 +60,29 @@ def value_range(values: DataFrame) -> DataFrame:
                  F.count(F.when(v < 0, 1)).alias("n_negative"), F.count(v).alias("n_values")))
 
 
+# Two statistics count as identical when they differ by at most this share of the
+# larger magnitude: interpolated quantiles and moments of equal data can differ
+# in the last bits depending on the order of floating-point operations.
+IDENTITY_RTOL = 1e-12
+
+
+def _same(a: Column, b: Column) -> Column:
+    return F.abs(a - b) <= F.lit(IDENTITY_RTOL) * F.greatest(F.abs(a), F.abs(b))
+
+
 def phase_identity(wide: DataFrame) -> DataFrame:
-    """Per (variable, stat): how often the three phase values are all, or any two, equal."""
+    """Per (variable, stat): how often the three phase values are all, or any two, equal.
+
+    Equality allows for floating-point rounding (``IDENTITY_RTOL``).
+    """
     rows = F.array(*[F.struct(F.lit(s).alias("stat"),
                               *[F.col(f"{p}_{s}").cast("double").alias(p) for p in CLASS_PHASES])
                      for s in STATS])
     long = wide.select("variable", F.explode(rows).alias("r")).select("variable", "r.*")
     e, la, n = F.col("el_nino"), F.col("la_nina"), F.col("neutral")
     full = e.isNotNull() & la.isNotNull() & n.isNotNull()
-    all_eq = full & (e == la) & (la == n)
-    any_two = full & ((e == la) | (la == n) | (e == n))
+    all_eq = full & _same(e, la) & _same(la, n)
+    any_two = full & (_same(e, la) | _same(la, n) | _same(e, n))
     return (long.groupBy("variable", "stat")
             .agg(F.count(F.when(full, 1)).alias("n_cells"),
                  F.count(F.when(all_eq, 1)).alias("n_all_equal"),

@@ -464,11 +464,11 @@ w AS (SELECT variable, stat, month, depth, lat, lon,
              max(val) FILTER (WHERE phase = 'neutral') AS n
       FROM l GROUP BY ALL)
 SELECT variable, stat, count(*) FILTER (WHERE e IS NOT NULL AND la IS NOT NULL AND n IS NOT NULL) AS n_cells,
-       count(*) FILTER (WHERE e = la AND la = n) AS n_all_equal,
-       count(*) FILTER (WHERE e IS NOT NULL AND la IS NOT NULL AND n IS NOT NULL AND (e = la OR la = n OR e = n))
+       count(*) FILTER (WHERE abs(e - la) <= 1e-12 * greatest(abs(e), abs(la)) AND abs(la - n) <= 1e-12 * greatest(abs(la), abs(n))) AS n_all_equal,
+       count(*) FILTER (WHERE e IS NOT NULL AND la IS NOT NULL AND n IS NOT NULL AND (abs(e - la) <= 1e-12 * greatest(abs(e), abs(la)) OR abs(la - n) <= 1e-12 * greatest(abs(la), abs(n)) OR abs(e - n) <= 1e-12 * greatest(abs(e), abs(n))))
          AS n_any_two_equal,
        CASE WHEN count(*) FILTER (WHERE e IS NOT NULL AND la IS NOT NULL AND n IS NOT NULL) > 0 THEN
-         count(*) FILTER (WHERE e IS NOT NULL AND la IS NOT NULL AND n IS NOT NULL AND (e = la OR la = n OR e = n))
+         count(*) FILTER (WHERE e IS NOT NULL AND la IS NOT NULL AND n IS NOT NULL AND (abs(e - la) <= 1e-12 * greatest(abs(e), abs(la)) OR abs(la - n) <= 1e-12 * greatest(abs(la), abs(n)) OR abs(e - n) <= 1e-12 * greatest(abs(e), abs(n))))
          / count(*) FILTER (WHERE e IS NOT NULL AND la IS NOT NULL AND n IS NOT NULL) END AS share_any_two
 FROM w GROUP BY variable, stat"""
 
