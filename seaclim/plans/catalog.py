@@ -45,3 +45,56 @@ def catalog_hit_rows(spark: SparkSession, root: str, variables=("temp",),
     daily = t.ocean_daily
     return (daily.join(hits, daily["source_file"] == hits["path"], "left_semi")
             .select(*DAILY_COLUMNS))
+
+
+# DuckDB SQL stating what the queries above return, over the input tables as views.
+
+CATALOG_SEARCH_SQL = """
+SELECT path, file_id, lower(trim(variable)) AS variable, time_period, year, month FROM (
+  SELECT *, row_number() OVER (PARTITION BY path ORDER BY modified_at DESC, file_id DESC) AS rn
+  FROM file_catalog WHERE lower(trim(variable)) IN ('temp') AND time_period IN ('daily'))
+WHERE rn = 1"""
+
+
+CATALOG_UNIQUE_VALUES_SQL = """
+WITH v AS (SELECT DISTINCT 'variable' AS column_name, lower(trim(variable)) AS value FROM file_catalog
+           UNION SELECT 'time_period', time_period FROM file_catalog
+           UNION SELECT 'source', source FROM file_catalog
+           UNION SELECT 'domain', domain FROM file_catalog)
+SELECT column_name, value,
+       CAST(row_number() OVER (PARTITION BY column_name ORDER BY CAST(value AS BLOB)) AS INTEGER) AS position
+FROM v WHERE value IS NOT NULL"""
+
+
+CATALOG_LATEST_LISTING_SQL = """
+SELECT path, file_id, lower(trim(variable)) AS variable, time_period, source, domain, tile_id, year, month,
+       file_bytes, modified_at, n_listings FROM (
+  SELECT *, row_number() OVER (PARTITION BY path ORDER BY modified_at DESC, file_id DESC) AS rn,
+         count(*) OVER (PARTITION BY path) AS n_listings FROM file_catalog)
+WHERE rn = 1"""
+
+
+CATALOG_HIT_ROWS_SQL = """
+SELECT * FROM ocean_daily WHERE source_file IN (
+  SELECT path FROM file_catalog WHERE lower(trim(variable)) = 'temp' AND time_period IN ('daily', 'hourly'))"""
+
+
+FILE_PERIOD_FROM_NAME_SQL = r"""
+WITH n AS (SELECT path, year, month, regexp_extract(path, '([^/]*)$', 1) AS name FROM file_catalog),
+p AS (SELECT *,
+        CASE WHEN regexp_matches(name, '_(\d{4})_(\d{2})\.') THEN CAST(regexp_extract(name, '_(\d{4})_(\d{2})\.', 1) AS INTEGER)
+             WHEN regexp_matches(name, '_(\d{4})(\d{2})_') THEN CAST(regexp_extract(name, '_(\d{4})(\d{2})_', 1) AS INTEGER)
+             WHEN regexp_matches(name, '_month_(\d{4})\.') THEN CAST(regexp_extract(name, '_month_(\d{4})\.', 1) AS INTEGER)
+        END AS name_year,
+        CASE WHEN regexp_matches(name, '_(\d{4})_(\d{2})\.') THEN CAST(regexp_extract(name, '_(\d{4})_(\d{2})\.', 2) AS INTEGER)
+             WHEN regexp_matches(name, '_(\d{4})(\d{2})_') THEN CAST(regexp_extract(name, '_(\d{4})(\d{2})_', 2) AS INTEGER)
+        END AS name_month FROM n)
+SELECT path, any_value(name_year) AS name_year, any_value(name_month) AS name_month,
+       bool_and(year IS NOT DISTINCT FROM name_year AND month IS NOT DISTINCT FROM name_month) AS agrees
+FROM p GROUP BY path"""
+
+
+PATH_DISCOVERY_SQL = """
+SELECT path, CAST(row_number() OVER (ORDER BY CAST(path AS BLOB)) AS INTEGER) AS position FROM (
+  SELECT DISTINCT path FROM file_catalog
+  WHERE ends_with(path, '.nc') AND contains(path, '_temp_') AND contains(path, '1995'))"""

@@ -16,6 +16,7 @@ from seaclim.plans.outputs import write_parquet
 from seaclim.plans.stats import daily_current
 from seaclim.session import run_dir, table_dir
 from seaclim.sources.tables import Tables
+from seaclim.plans.sql_parts import CURRENT_CTE, MONTHLY_CTE, PHASE_CTE, with_ctes
 
 CURATED_PARTITIONS = ["variable", "obs_year"]
 
@@ -111,3 +112,61 @@ def event_day_values(spark: SparkSession, root: str, phase: str = "el_nino") ->
     t = Tables(spark, root)
     cur = daily_current(spark, root).select("variable", "obs_time", "depth", "lat", "lon", "value")
     return with_phase(cur, "obs_time", t.climate_index, how="inner").filter(F.col("phase") == phase)
+
+
+# DuckDB SQL stating what the queries above return, over the input tables as views.
+
+DECODE_DAILY_VALUES_SQL = """
+SELECT d.obs_time, d.variable, d.grid, d.depth, d.lat, d.lon, d.raw, d.ingested_at, d.source_file,
+       CASE WHEN s.status = 'ok' THEN CAST(d.raw AS DOUBLE) * e.scale_factor + e.add_offset END AS value, s.status
+FROM ocean_daily d LEFT JOIN var_encoding e ON d.variable = e.variable,
+LATERAL (SELECT CASE WHEN e.variable IS NULL THEN 'unknown_variable'
+                     WHEN d.grid <> e.grid OR (d.depth IS NULL) = e.has_depth THEN 'bad_shape'
+                     WHEN d.raw IS NULL THEN 'null'
+                     WHEN d.raw = e.fill_value THEN 'fill'
+                     WHEN d.raw < e.valid_min OR d.raw > e.valid_max THEN 'out_of_range'
+                     ELSE 'ok' END AS status) s"""
+
+
+DAILY_CURRENT_VALUES_SQL = with_ctes(CURRENT_CTE) + "SELECT * FROM cur"
+
+
+DUPLICATE_KEY_CHECK_SQL = """
+SELECT variable, obs_time, depth, lat, lon, count(*) AS n_rows, count(DISTINCT ingested_at) AS n_versions,
+       count(DISTINCT raw) + max(CASE WHEN raw IS NULL THEN 1 ELSE 0 END) AS n_raw_values,
+       count(DISTINCT (grid, raw, tile_id, source_file, ingested_at)) = 1 AS exact_repeats
+FROM ocean_daily GROUP BY variable, obs_time, depth, lat, lon HAVING count(*) > 1"""
+
+
+MISSING_COUNT_SQL = with_ctes(CURRENT_CTE, MONTHLY_CTE) + """
+SELECT 'daily' AS source, variable, count(*) AS n_rows, count(*) - count(value) AS n_missing,
+       (count(*) - count(value)) / count(*) AS missing_share FROM cur GROUP BY variable
+UNION ALL
+SELECT 'monthly', variable, count(*), count(*) - count(value), (count(*) - count(value)) / count(*)
+FROM mv GROUP BY variable"""
+
+
+PERIOD_LENGTH_CHECK_SQL = with_ctes(CURRENT_CTE) + """
+, d AS (SELECT DISTINCT variable, CAST(timezone('UTC', obs_time) AS DATE) AS day FROM cur)
+SELECT variable, count(*) AS n_days, min(day) AS first_date, max(day) AS last_date,
+       CAST(date_diff('day', min(day), max(day)) + 1 - count(*) AS BIGINT) AS n_gap_days,
+       CAST(11322 AS BIGINT) AS expected_days,
+       count(*) = 11322 AND min(day) = DATE '1993-01-01' AND max(day) = DATE '2023-12-31' AS complete
+FROM d GROUP BY variable"""
+
+
+VALUE_RANGE_CHECK_SQL = with_ctes(CURRENT_CTE) + """
+SELECT variable, min(value) AS min_value, max(value) AS max_value, count(*) FILTER (WHERE value < 0) AS n_negative,
+       count(value) AS n_values FROM cur GROUP BY variable"""
+
+
+FIRST_TIME_STEPS_SQL = with_ctes(CURRENT_CTE) + """
+, days AS (SELECT DISTINCT CAST(timezone('UTC', obs_time) AS DATE) AS day FROM cur ORDER BY day LIMIT 366)
+SELECT variable, obs_time, depth, lat, lon, value FROM cur
+WHERE CAST(timezone('UTC', obs_time) AS DATE) IN (SELECT day FROM days)"""
+
+
+EVENT_DAY_VALUES_SQL = with_ctes(CURRENT_CTE, PHASE_CTE) + """
+SELECT c.variable, c.obs_time, c.depth, c.lat, c.lon, c.value, p.phase FROM cur c
+JOIN ph p ON p.month_start = CAST(date_trunc('month', timezone('UTC', c.obs_time)) AS DATE)
+WHERE p.phase = 'el_nino'"""

@@ -20,6 +20,7 @@ from seaclim.plans.outputs import RunLog, write_parquet
 from seaclim.plans.stats import composite_daily_wide, read_composite, write_composite_daily
 from seaclim.session import run_dir
 from seaclim.sources.tables import SCHEMAS, Tables, conform
+from seaclim.plans.stats import COMPOSITE_STATS_DAILY_SQL
 
 DELIVERY_KEY = ["phase", "variable", "month", "depth", "lat", "lon"]
 DELIVERY_COLUMNS = [*DELIVERY_KEY, *STATS]
@@ -128,3 +129,39 @@ def job_run_log(spark: SparkSession, root: str) -> DataFrame:
     relayout(spark, root, "temp", 0, 51, log=log)
     deliver(spark, composite, log=log)
     return log.table().filter(F.col("run_id") == log.run_id)
+
+
+# DuckDB SQL stating what the queries above return, over the input tables as views.
+
+COMPRESSED_REWRITE_SQL = "SELECT month_time, variable, depth, lat, lon, value, tile_id, source_file FROM ocean_monthly"
+
+
+STAT_ORDER_CHECK_SQL = "WITH comp AS (" + COMPOSITE_STATS_DAILY_SQL + ")\n" + """
+, j AS (SELECT c.*, a.max AS all_max, a.min AS all_min FROM comp c JOIN comp a
+        ON a.phase = 'alltime' AND a.variable = c.variable AND a.month = c.month
+       AND a.depth IS NOT DISTINCT FROM c.depth AND a.lat = c.lat AND a.lon = c.lon),
+k AS (SELECT *, CASE
+    WHEN list_sort(list_filter([min, quantile_05, median, quantile_95, max], lambda x: x IS NOT NULL))
+         <> list_filter([min, quantile_05, median, quantile_95, max], lambda x: x IS NOT NULL) THEN 'quantile_order'
+    WHEN list_sort(list_filter([min, mean, max], lambda x: x IS NOT NULL))
+         <> list_filter([min, mean, max], lambda x: x IS NOT NULL) THEN 'mean_range'
+    WHEN std < 0 THEN 'std_sign'
+    WHEN phase <> 'alltime' AND max > all_max THEN 'phase_max'
+    WHEN phase <> 'alltime' AND min < all_min THEN 'phase_min' END AS rule FROM j)
+SELECT variable, phase, month, depth, lat, lon, rule FROM k WHERE rule IS NOT NULL"""
+
+
+PHASE_IDENTITY_CHECK_SQL = "WITH comp AS (" + COMPOSITE_STATS_DAILY_SQL + ")\n" + """
+, l AS (UNPIVOT comp ON mean, std, min, max, median, quantile_05, quantile_95 INTO NAME stat VALUE val),
+w AS (SELECT variable, stat, month, depth, lat, lon,
+             max(val) FILTER (WHERE phase = 'el_nino') AS e, max(val) FILTER (WHERE phase = 'la_nina') AS la,
+             max(val) FILTER (WHERE phase = 'neutral') AS n
+      FROM l GROUP BY ALL)
+SELECT variable, stat, count(*) FILTER (WHERE e IS NOT NULL AND la IS NOT NULL AND n IS NOT NULL) AS n_cells,
+       count(*) FILTER (WHERE abs(e - la) <= 1e-12 * greatest(abs(e), abs(la)) AND abs(la - n) <= 1e-12 * greatest(abs(la), abs(n))) AS n_all_equal,
+       count(*) FILTER (WHERE e IS NOT NULL AND la IS NOT NULL AND n IS NOT NULL AND (abs(e - la) <= 1e-12 * greatest(abs(e), abs(la)) OR abs(la - n) <= 1e-12 * greatest(abs(la), abs(n)) OR abs(e - n) <= 1e-12 * greatest(abs(e), abs(n))))
+         AS n_any_two_equal,
+       CASE WHEN count(*) FILTER (WHERE e IS NOT NULL AND la IS NOT NULL AND n IS NOT NULL) > 0 THEN
+         count(*) FILTER (WHERE e IS NOT NULL AND la IS NOT NULL AND n IS NOT NULL AND (abs(e - la) <= 1e-12 * greatest(abs(e), abs(la)) OR abs(la - n) <= 1e-12 * greatest(abs(la), abs(n)) OR abs(e - n) <= 1e-12 * greatest(abs(e), abs(n))))
+         / count(*) FILTER (WHERE e IS NOT NULL AND la IS NOT NULL AND n IS NOT NULL) END AS share_any_two
+FROM w GROUP BY variable, stat"""

@@ -20,6 +20,7 @@ from seaclim.plans.outputs import RunLog, write_parquet
 from seaclim.plans.stats import daily_current
 from seaclim.session import run_dir, table_dir
 from seaclim.sources.tables import Tables
+from seaclim.plans.sql_parts import CURRENT_CTE, with_ctes
 
 TILE = 120
 LAYOUT_COLUMNS = ["depth_idx", "tile_lat", "tile_lon", "lat_idx", "lon_idx", "obs_time", "depth",
@@ -98,3 +99,18 @@ def cell_series_nested(spark: SparkSession, root: str, variable: str = "temp") -
     return (cur.groupBy("depth", "lat", "lon")
             .agg(F.array_sort(F.collect_list(F.struct("obs_time", "value"))).alias("series"),
                  F.count(F.lit(1)).alias("n_times"), F.count(v).alias("n_values")))
+
+
+# DuckDB SQL stating what the queries above return, over the input tables as views.
+
+BASE_STORE_FLOAT32_SQL = with_ctes(CURRENT_CTE) + """
+SELECT obs_time, depth, lat, lon, CAST(value AS FLOAT) AS value FROM cur WHERE variable = 'temp'"""
+
+
+RELAYOUT_TIME_MAJOR_SQL = with_ctes(CURRENT_CTE) + """
+, r AS (SELECT d.depth_idx, c.*,
+               CAST(round((c.lat - CASE WHEN c.grid = 'u' THEN 0.05 ELSE 0 END + 74.95) / 0.1) AS INTEGER) AS lat_idx,
+               CAST(round((c.lon - CASE WHEN c.grid = 'u' THEN 0.05 ELSE 0 END - 0.05) / 0.1) AS INTEGER) AS lon_idx
+        FROM cur c LEFT JOIN depth_levels d ON d.depth = c.depth WHERE c.variable = 'temp')
+SELECT depth_idx, CAST(floor(lat_idx / 120) AS INTEGER) AS tile_lat, CAST(floor(lon_idx / 120) AS INTEGER) AS tile_lon,
+       lat_idx, lon_idx, obs_time, depth, lat, lon, value FROM r"""

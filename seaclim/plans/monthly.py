@@ -17,6 +17,7 @@ from seaclim.operators.phases import with_phase
 from seaclim.plans.phases import YEARS
 from seaclim.session import run_dir
 from seaclim.sources.tables import SCHEMAS, Tables, conform
+from seaclim.plans.sql_parts import GRID_SQL, MONTHLY_CTE, PHASE_CTE, RING_EDGES_CTE, with_ctes
 
 MONTHLY_COLUMNS = ["month_time", "variable", "depth", "lat", "lon", "value", "tile_id", "source_file"]
 NINO34 = {"lat_range": (-5.0, 5.0), "lon_range": (190.0, 240.0)}
@@ -173,3 +174,131 @@ def block_mean_space(spark: SparkSession, root: str, variable: str = "mld",
 def interp_linear(spark: SparkSession, root: str) -> DataFrame:
     """Each monthly series interpolated linearly to daily noon times."""
     return rs.interp_daily(monthly_values(Tables(spark, root).ocean_monthly))
+
+
+# DuckDB SQL stating what the queries above return, over the input tables as views.
+
+MONTHLY_ANOMALY_SQL = with_ctes(MONTHLY_CTE) + """
+SELECT variable, month_time, depth, lat, lon, value,
+       avg(value) OVER (PARTITION BY variable, depth, lat, lon, month(timezone('UTC', month_time))) AS clim,
+       value - avg(value) OVER (PARTITION BY variable, depth, lat, lon, month(timezone('UTC', month_time))) AS anomaly
+FROM mv"""
+
+
+PHASE_ANOMALY_SQL = with_ctes(MONTHLY_CTE, PHASE_CTE) + """
+, v AS (SELECT m.*, p.phase FROM mv m
+        JOIN ph p ON p.month_start = CAST(date_trunc('month', timezone('UTC', m.month_time)) AS DATE))
+SELECT variable, month_time, depth, lat, lon, phase, value,
+       avg(value) OVER w AS phase_clim, value - avg(value) OVER w AS anomaly
+FROM v WINDOW w AS (PARTITION BY variable, depth, lat, lon, month(timezone('UTC', month_time)), phase)"""
+
+
+NINO34_BOX_SERIES_SQL = with_ctes(MONTHLY_CTE) + """
+, a AS (SELECT month_time,
+               value - avg(value) OVER (PARTITION BY variable, depth, lat, lon,
+                                        month(timezone('UTC', month_time))) AS anomaly
+        FROM mv WHERE variable = 'temp' AND depth = (SELECT depth FROM depth_levels WHERE depth_idx = 0)
+          AND lat BETWEEN -5 AND 5 AND lon BETWEEN 190 AND 240)
+SELECT month_time, CAST(year(timezone('UTC', month_time)) AS INTEGER) AS year,
+       CAST(month(timezone('UTC', month_time)) AS INTEGER) AS month, avg(anomaly) AS box_anomaly,
+       count(anomaly) AS n_cells
+FROM a GROUP BY month_time"""
+
+
+NINO34_HEATMAP_SQL = "WITH s AS (" + NINO34_BOX_SERIES_SQL + ")\nSELECT CAST(m.month AS INTEGER) AS month, " + ", ".join(
+    f'max(box_anomaly) FILTER (WHERE year = {y}) AS "{y}"' for y in YEARS) + """
+FROM range(1, 13) m(month) LEFT JOIN s ON s.month = m.month GROUP BY m.month"""
+
+
+REGION_CELLS_SQL = "WITH " + RING_EDGES_CTE + "\nSELECT * FROM rc"
+
+
+REGION_WEIGHTED_MEAN_SQL = "WITH " + MONTHLY_CTE + "," + RING_EDGES_CTE + """
+SELECT rc.region_id, mv.variable, mv.month_time, mv.depth,
+       sum(value * cos(radians(mv.lat))) / sum(CASE WHEN value IS NOT NULL THEN cos(radians(mv.lat)) END)
+         AS weighted_mean,
+       count(value) AS n_cells
+FROM mv JOIN rc ON rc.lat = mv.lat AND rc.lon = mv.lon GROUP BY ALL"""
+
+
+ZONAL_MEAN_AT_LATITUDE_SQL = with_ctes(MONTHLY_CTE) + f"""
+, lats AS (SELECT DISTINCT {GRID_SQL} AS grid, lat FROM ocean_monthly),
+pick AS (SELECT grid, arg_min(lat, (round(abs(lat + 20), 9), -lat)) AS lat FROM lats GROUP BY grid)
+SELECT variable, month_time, depth, any_value(mv.lat) AS lat_used, avg(value) AS zonal_mean,
+       count(value) AS n_lon
+FROM mv JOIN pick p ON p.grid = {GRID_SQL} AND p.lat = mv.lat GROUP BY variable, month_time, depth"""
+
+
+NEAREST_POINT_SERIES_SQL = f"""
+WITH m AS (SELECT *, {GRID_SQL} AS grid FROM ocean_monthly),
+plat AS (SELECT grid, arg_min(lat, (round(abs(lat + 1), 9), -lat)) AS lat FROM m GROUP BY grid),
+plon AS (SELECT m.grid, m.lat, arg_min(m.lon, (round(abs(m.lon - 181), 9), -m.lon)) AS lon
+         FROM m JOIN plat USING (grid, lat) GROUP BY m.grid, m.lat)
+SELECT DISTINCT month_time, variable, depth, m.lat, m.lon, value
+FROM m JOIN plon p ON p.grid = m.grid AND p.lat = m.lat AND p.lon = m.lon"""
+
+
+SELECT_VARIABLES_SQL = """
+SELECT month_time, variable, depth, lat, lon, value, tile_id, source_file FROM ocean_monthly
+WHERE variable IN ('temp', 'salt')"""
+
+
+DEPTH_LEVEL_SELECT_SQL = """
+SELECT m.month_time, m.variable, m.depth, d.depth_idx, m.lat, m.lon, m.value
+FROM ocean_monthly m JOIN depth_levels d ON d.depth = m.depth WHERE d.depth_idx = 0"""
+
+
+BOX_SELECT_SQL = """
+SELECT month_time, variable, depth, lat, lon, value FROM ocean_monthly
+WHERE lat BETWEEN -5 AND 5 AND lon BETWEEN 190 AND 240
+  AND year(timezone('UTC', month_time)) BETWEEN 2005 AND 2006"""
+
+
+STRIDED_DECIMATION_SQL = f"""
+WITH m AS (SELECT *, CASE WHEN {GRID_SQL} = 'u' THEN 0.05 ELSE 0 END AS off FROM ocean_monthly)
+SELECT month_time, variable, m.depth, lat, lon, value FROM m LEFT JOIN depth_levels d ON d.depth = m.depth
+WHERE CAST(round((lat - off + 74.95) / 0.1) AS BIGINT) % 100 = 0
+  AND CAST(round((lon - off - 0.05) / 0.1) AS BIGINT) % 100 = 0
+  AND (m.depth IS NULL OR d.depth_idx % 2 = 0)"""
+
+
+TEMP_SALT_PAIRS_SQL = with_ctes(MONTHLY_CTE) + """
+SELECT t.month_time, t.depth, t.lat, t.lon, t.value AS temp, s.value AS salt, -t.depth AS neg_depth
+FROM mv t JOIN mv s ON t.month_time = s.month_time AND t.depth = s.depth AND t.lat = s.lat AND t.lon = s.lon
+WHERE t.variable = 'temp' AND s.variable = 'salt' AND t.value IS NOT NULL AND s.value IS NOT NULL"""
+
+
+CURRENT_SPEED_SQL = with_ctes(MONTHLY_CTE) + """
+SELECT u.month_time, u.depth, u.lat, u.lon, u.value AS u, v.value AS v, sqrt(u.value * u.value + v.value * v.value) AS speed
+FROM mv u JOIN mv v ON u.month_time = v.month_time AND u.depth IS NOT DISTINCT FROM v.depth
+     AND u.lat = v.lat AND u.lon = v.lon
+WHERE u.variable = 'u' AND v.variable = 'v'"""
+
+
+BLOCK_MEAN_TIME_SQL = with_ctes(MONTHLY_CTE) + """
+, b AS (SELECT *, CAST((row_number() OVER (PARTITION BY variable, depth, lat, lon ORDER BY month_time) - 1) // 3
+                       AS INTEGER) AS block FROM mv)
+SELECT variable, depth, lat, lon, block, make_timestamp(CAST(round(avg(epoch_us(month_time))) AS BIGINT)) AS block_time,
+       avg(value) AS block_mean
+FROM b GROUP BY variable, depth, lat, lon, block HAVING count(*) = 3"""
+
+
+BLOCK_MEAN_SPACE_SQL = with_ctes(MONTHLY_CTE) + """
+, b AS (SELECT *, CAST(floor(round((lat + 74.95) / 0.1) / 10) AS INTEGER) AS bj,
+               CAST(floor(round((lon - 0.05) / 0.1) / 10) AS INTEGER) AS bi FROM mv WHERE variable = 'mld')
+SELECT month_time, bj, bi, -74.95 + 0.1 * (10 * bj + 4.5) AS block_lat, 0.05 + 0.1 * (10 * bi + 4.5) AS block_lon,
+       avg(value) AS block_mean, count(value) AS n_cells
+FROM b GROUP BY month_time, bj, bi"""
+
+
+INTERP_LINEAR_SQL = with_ctes(MONTHLY_CTE) + """
+, s AS (SELECT variable, depth, lat, lon, epoch(month_time) AS t0, value AS v0,
+               lead(epoch(month_time)) OVER w AS t1, lead(value) OVER w AS v1
+        FROM mv WINDOW w AS (PARTITION BY variable, depth, lat, lon ORDER BY month_time)),
+d AS (SELECT s.*, g.day * 86400 + 43200 AS t FROM s,
+      LATERAL (SELECT * FROM range(CAST(ceil((t0 - 43200) / 86400) AS BIGINT),
+                                   CAST(CASE WHEN t1 IS NULL THEN floor((t0 - 43200) / 86400)
+                                             ELSE ceil((t1 - 43200) / 86400) - 1 END AS BIGINT) + 1) r(day)) g)
+SELECT variable, depth, lat, lon, make_timestamp(CAST(t AS BIGINT) * 1000000) AS target_time,
+       CASE WHEN t = t0 THEN v0 ELSE v0 + (v1 - v0) * (t - t0) / (t1 - t0) END AS value
+FROM d"""

@@ -11,6 +11,7 @@ from seaclim.functions.timeutil import utc_date
 from seaclim.operators import phases as ph
 from seaclim.session import run_dir
 from seaclim.sources.tables import Tables
+from seaclim.plans.sql_parts import PHASE_CTE, with_ctes
 
 YEARS = range(1993, 2023)
 
@@ -92,3 +93,65 @@ def phase_partition_check(spark: SparkSession, root: str, start: date = date(199
     return out.withColumn("balance", F.col("n_el_nino") + F.col("n_la_nina") + F.col("n_neutral")
                           + F.col("n_unlabelled") - F.col("n_total"))
 
+
+# DuckDB SQL stating what the queries above return, over the input tables as views.
+
+ENSO_PHASE_MONTHS_SQL = with_ctes(PHASE_CTE) + """
+SELECT datetime, month_start, year, month, oni, warm, cold, run_length, phase FROM ph"""
+
+
+ENSO_EVENT_RUNS_SQL = with_ctes(PHASE_CTE) + """
+SELECT phase, min(datetime) AS run_start, max(datetime) AS run_end, CAST(count(*) AS INTEGER) AS n_months,
+       CASE WHEN phase = 'el_nino' THEN max(oni) ELSE min(oni) END AS peak_oni, avg(oni) AS mean_oni
+FROM ph WHERE phase <> 'neutral' GROUP BY phase, kind, run_id"""
+
+
+ENSO_PHASE_TOTALS_SQL = with_ctes(PHASE_CTE) + """
+, inside AS (SELECT * FROM ph WHERE datetime BETWEEN DATE '1993-01-01' AND DATE '2022-12-31')
+SELECT q.phase, count(i.datetime) AS n_months,
+       count(i.datetime) / (SELECT count(*) FROM inside) AS share,
+       CASE WHEN q.phase = 'neutral' THEN 0 ELSE count(DISTINCT i.run_id) END AS n_events
+FROM (VALUES ('el_nino'), ('la_nina'), ('neutral')) q(phase) LEFT JOIN inside i ON i.phase = q.phase
+GROUP BY q.phase"""
+
+
+DAILY_PHASE_CALENDAR_SQL = with_ctes(PHASE_CTE) + """
+SELECT CAST(d.day AS DATE) AS date, CAST(date_trunc('month', d.day) AS DATE) AS month_start, p.phase
+FROM range(DATE '1993-01-01', DATE '2024-01-01', INTERVAL 1 DAY) d(day)
+LEFT JOIN ph p ON p.month_start = CAST(date_trunc('month', d.day) AS DATE)"""
+
+
+PHASE_SAMPLE_COUNTS_SQL = with_ctes(PHASE_CTE) + """
+, days AS (SELECT DISTINCT CAST(timezone('UTC', obs_time) AS DATE) AS day FROM ocean_daily),
+c AS (SELECT CAST(month(d.day) AS INTEGER) AS month, p.phase, count(*) AS n FROM days d
+      JOIN ph p ON p.month_start = CAST(date_trunc('month', d.day) AS DATE) GROUP BY ALL)
+SELECT CAST(m.month AS INTEGER) AS month, q.phase, coalesce(c.n, 0) AS n_days
+FROM range(1, 13) m(month) JOIN (VALUES ('el_nino'), ('la_nina'), ('neutral')) q(phase) ON true
+LEFT JOIN c ON c.month = m.month AND c.phase = q.phase"""
+
+
+
+
+_YEAR_COLS = ", ".join(f'max(oni) FILTER (WHERE year = {y} AND ph.phase = q.phase) AS "{y}"' for y in YEARS)
+
+
+ENSO_EVENT_HEATMAP_SQL = with_ctes(PHASE_CTE) + f"""
+SELECT q.phase, CAST(m.month AS INTEGER) AS month, {_YEAR_COLS}
+FROM (VALUES ('el_nino'), ('la_nina')) q(phase) JOIN range(1, 13) m(month) ON true
+LEFT JOIN ph ON ph.month = m.month
+GROUP BY q.phase, m.month"""
+
+
+PHASE_PARTITION_CHECK_SQL = with_ctes(PHASE_CTE) + """
+, units AS (
+  SELECT 'month' AS unit, CAST(d AS DATE) AS month_start
+  FROM range(DATE '1993-01-01', DATE '2024-01-01', INTERVAL 1 MONTH) r(d)
+  UNION ALL
+  SELECT 'day', CAST(date_trunc('month', day) AS DATE) FROM
+    (SELECT DISTINCT CAST(timezone('UTC', obs_time) AS DATE) AS day FROM ocean_daily)
+  WHERE day BETWEEN DATE '1993-01-01' AND DATE '2023-12-31')
+SELECT unit, count(*) FILTER (WHERE phase = 'el_nino') AS n_el_nino,
+       count(*) FILTER (WHERE phase = 'la_nina') AS n_la_nina,
+       count(*) FILTER (WHERE phase = 'neutral') AS n_neutral,
+       count(*) FILTER (WHERE phase IS NULL) AS n_unlabelled, count(*) AS n_total, CAST(0 AS BIGINT) AS balance
+FROM units u LEFT JOIN ph p ON p.month_start = u.month_start GROUP BY unit"""

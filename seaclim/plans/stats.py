@@ -17,6 +17,7 @@ from seaclim.functions.timeutil import utc_year
 from seaclim.plans.outputs import RunLog, write_parquet
 from seaclim.session import run_dir
 from seaclim.sources.tables import Tables
+from seaclim.plans.sql_parts import CURRENT_CTE, MONTHLY_CTE, PHASE_CTE, composite_sql, stats_sql, with_ctes
 
 COMPOSITE_COLUMNS = ["variable", "phase", "month", "depth", "lat", "lon", "mean", "std", "min",
                      "max", "median", "quantile_05", "quantile_95", "n_values"]
@@ -133,3 +134,100 @@ def monthly_vs_daily_climatology(spark: SparkSession, root: str, first_year: int
     joined = monthly.join(daily, cond, "inner")
     return joined.select(*[monthly[k] for k in keys], "monthly_clim", "daily_clim",
                          (F.col("monthly_clim") - F.col("daily_clim")).alias("difference"))
+
+
+# DuckDB SQL stating what the queries above return, over the input tables as views.
+
+COMPOSITE_STATS_DAILY_SQL = ("WITH " + CURRENT_CTE + "," + PHASE_CTE + ","
+                         + composite_sql("src AS (SELECT * FROM cur)", "obs_time"))
+
+
+COMPOSITE_STATS_MONTHLY_SQL = ("WITH " + MONTHLY_CTE + "," + PHASE_CTE + ","
+                           + composite_sql("src AS (SELECT * FROM mv)", "month_time"))
+
+
+MONTHLY_BASE_STATS_SQL = with_ctes(MONTHLY_CTE) + """
+SELECT variable, CAST(month(timezone('UTC', month_time)) AS INTEGER) AS month, depth, lat, lon,
+       CASE WHEN count(value) = count(*) THEN avg(value) END AS mean,
+       CASE WHEN count(value) = count(*) THEN stddev_pop(value) END AS std,
+       min(value) AS min, max(value) AS max
+FROM mv GROUP BY ALL"""
+
+
+MONTHLY_QUANTILES_SQL = with_ctes(MONTHLY_CTE) + """
+SELECT variable, CAST(month(timezone('UTC', month_time)) AS INTEGER) AS month, depth, lat, lon,
+       CASE WHEN count(value) = count(*) THEN quantile_cont(value, 0.05) END AS quantile_05,
+       CASE WHEN count(value) = count(*) THEN quantile_cont(value, 0.5) END AS median,
+       CASE WHEN count(value) = count(*) THEN quantile_cont(value, 0.95) END AS quantile_95
+FROM mv GROUP BY ALL"""
+
+
+MONTHLY_MEAN_CLIMATOLOGY_SQL = with_ctes(MONTHLY_CTE) + """
+SELECT variable, CAST(month(timezone('UTC', month_time)) AS INTEGER) AS month, depth, lat, lon,
+       avg(value) AS clim_mean, count(value) AS n_years
+FROM mv GROUP BY ALL"""
+
+
+ALL_TIME_CELL_STATS_SQL = with_ctes(CURRENT_CTE) + f"""
+SELECT variable, depth, lat, lon, {stats_sql('value', False)} FROM cur GROUP BY ALL"""
+
+
+TIME_OF_EXTREMES_SQL = with_ctes(CURRENT_CTE) + """
+SELECT variable, CAST(month(timezone('UTC', obs_time)) AS INTEGER) AS month, depth, lat, lon,
+       max(value) AS max_value, min(obs_time) FILTER (WHERE value = mx) AS time_of_max,
+       min(value) AS min_value, min(obs_time) FILTER (WHERE value = mn) AS time_of_min
+FROM (SELECT *, max(value) OVER w AS mx, min(value) OVER w AS mn FROM cur
+      WINDOW w AS (PARTITION BY variable, month(timezone('UTC', obs_time)), depth, lat, lon))
+GROUP BY ALL"""
+
+
+QUANTILE_DEPTH_MEAN_SQL = with_ctes(CURRENT_CTE) + """
+, q AS (SELECT variable, depth, lat, lon,
+               CASE WHEN count(value) = count(*) THEN quantile_cont(value, 0.95) END AS q95
+        FROM cur WHERE depth IS NOT NULL GROUP BY ALL)
+SELECT variable, lat, lon, CASE WHEN count(q95) = count(*) THEN avg(q95) END AS q95_depth_mean,
+       count(*) AS n_depths
+FROM q GROUP BY ALL"""
+
+
+SUBAREA_MIN_MAX_STRICT_SQL = with_ctes(CURRENT_CTE) + """
+SELECT variable, depth, lat, lon,
+       CASE WHEN count(value) = count(*) THEN min(value) END AS min_value,
+       CASE WHEN count(value) = count(*) THEN max(value) END AS max_value, count(*) AS n_times
+FROM cur WHERE lat BETWEEN -5 AND 5 AND lon BETWEEN 190 AND 240 GROUP BY ALL"""
+
+
+CELL_DEPTH_TIME_MEAN_SQL = with_ctes(CURRENT_CTE) + """
+SELECT variable, lat, lon, avg(value) AS mean_value, count(value) AS n_values
+FROM cur WHERE depth IS NOT NULL GROUP BY ALL"""
+
+
+COMPOSITE_MEAN_DIFFERENCE_SQL = with_ctes(CURRENT_CTE, PHASE_CTE) + """
+, v AS (SELECT c.*, p.phase FROM cur c
+        LEFT JOIN ph p ON p.month_start = CAST(date_trunc('month', timezone('UTC', c.obs_time)) AS DATE))
+SELECT variable, depth, lat, lon, avg(value) FILTER (WHERE phase = 'el_nino') AS mean_el_nino,
+       avg(value) FILTER (WHERE phase = 'la_nina') AS mean_la_nina,
+       avg(value) FILTER (WHERE phase = 'el_nino') - avg(value) FILTER (WHERE phase = 'la_nina') AS difference
+FROM v GROUP BY ALL"""
+
+
+PHASE_STAT_DIFFERENCE_SQL = "WITH comp AS (" + COMPOSITE_STATS_DAILY_SQL + ")\n" + """
+SELECT e.variable, e.month, e.depth, e.lat, e.lon,
+       e.mean - l.mean AS mean_diff, e.std - l.std AS std_diff, e.min - l.min AS min_diff,
+       e.max - l.max AS max_diff, e.median - l.median AS median_diff,
+       e.quantile_05 - l.quantile_05 AS quantile_05_diff, e.quantile_95 - l.quantile_95 AS quantile_95_diff
+FROM comp e JOIN comp l ON e.variable = l.variable AND e.month = l.month
+     AND e.depth IS NOT DISTINCT FROM l.depth AND e.lat = l.lat AND e.lon = l.lon
+WHERE e.phase = 'el_nino' AND l.phase = 'la_nina'"""
+
+
+MONTHLY_VS_DAILY_CLIMATOLOGY_SQL = with_ctes(CURRENT_CTE, MONTHLY_CTE) + """
+, mc AS (SELECT variable, CAST(month(timezone('UTC', month_time)) AS INTEGER) AS month, depth, lat, lon,
+                avg(value) AS monthly_clim FROM mv GROUP BY ALL),
+dc AS (SELECT variable, CAST(month(timezone('UTC', obs_time)) AS INTEGER) AS month, depth, lat, lon,
+              avg(value) AS daily_clim FROM cur
+       WHERE year(timezone('UTC', obs_time)) BETWEEN 1993 AND 2022 GROUP BY ALL)
+SELECT mc.variable, mc.month, mc.depth, mc.lat, mc.lon, monthly_clim, daily_clim,
+       monthly_clim - daily_clim AS difference
+FROM mc JOIN dc ON mc.variable = dc.variable AND mc.month = dc.month
+     AND mc.depth IS NOT DISTINCT FROM dc.depth AND mc.lat = dc.lat AND mc.lon = dc.lon"""
