@@ -10,6 +10,7 @@ TABLES = ["ocean_daily", "ocean_monthly", "climate_index", "var_encoding", "file
 
 
 def data_dir(name: str) -> str:
+    """A data set folder (sf0.001, sf0.01, sf0.1, odd) under ``TEST_DATA_DIR``."""
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
@@ -28,3 +29,10 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     return con
+
+
+def write_tables(spark, folder: str, **frames) -> str:
+    """Write small DataFrames as ``<folder>/<name>.parquet`` tables; returns ``folder``."""
+    for name, df in frames.items():
+        df.coalesce(1).write.mode("overwrite").parquet(f"{folder}/{name}.parquet")
+    return folder
