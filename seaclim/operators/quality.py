@@ -131,13 +131,19 @@ def table_differences(left: DataFrame, right: DataFrame, keys: list[str], value_
     ``left`` is the expected table, ``right`` the one checked. One full outer
     join on null-safe keys.
     """
-    lt = left.select(*keys, F.struct(*value_cols).alias("__l"), F.lit(True).alias("__in_l"))
-    rt = right.select(*keys, F.struct(*value_cols).alias("__r"), F.lit(True).alias("__in_r"))
-    cond = [lt[k].eqNullSafe(rt[k]) for k in keys]
+    # keys renamed per side, so tables sharing lineage (a table against a copy
+    # derived from it) join without ambiguity
+    lk = {k: f"__l_{k}" for k in keys}
+    rk = {k: f"__r_{k}" for k in keys}
+    lt = left.select(*[F.col(k).alias(lk[k]) for k in keys], F.struct(*value_cols).alias("__l"),
+                     F.lit(True).alias("__in_l"))
+    rt = right.select(*[F.col(k).alias(rk[k]) for k in keys], F.struct(*value_cols).alias("__r"),
+                      F.lit(True).alias("__in_r"))
+    cond = [F.col(lk[k]).eqNullSafe(F.col(rk[k])) for k in keys]
     j = lt.join(rt, cond, "full_outer")
-    finding = (F.when(rt["__in_r"].isNull(), F.lit(left_name))
-               .when(lt["__in_l"].isNull(), F.lit(right_name))
-               .when(~lt["__l"].eqNullSafe(rt["__r"]), F.lit("value_mismatch")))
+    finding = (F.when(F.col("__in_r").isNull(), F.lit(left_name))
+               .when(F.col("__in_l").isNull(), F.lit(right_name))
+               .when(~F.col("__l").eqNullSafe(F.col("__r")), F.lit("value_mismatch")))
     return (j.select(finding.alias("finding"),
-                     *[F.coalesce(lt[k], rt[k]).alias(k) for k in keys])
+                     *[F.coalesce(F.col(lk[k]), F.col(rk[k])).alias(k) for k in keys])
             .filter(F.col("finding").isNotNull()))
