@@ -63,3 +63,24 @@ def stat_columns(v: Column, prefix: str = "", strict_rows: Column | None = None,
     cols += [qcol.getItem(i).alias(prefix + name) for i, (name, _) in enumerate(QUANTILES)]
     cols.append(F.count(v).alias(prefix + "n_values"))
     return cols
+
+
+def _strict_reducer(agg):
+    return lambda v: strict(agg(v), v)
+
+
+# Named reducers for ``reduce_by``: the plain names propagate missing values
+# (NULL if any value of the group is missing), the ``nan`` names skip them.
+# min and max always skip missing values.
+REDUCERS = {
+    "mean": _strict_reducer(F.avg),
+    "nanmean": F.avg,
+    "std": _strict_reducer(F.stddev_pop),
+    "nanstd": F.stddev_pop,
+    "median": _strict_reducer(F.median),
+    "nanmedian": F.median,
+    "min": F.min,
+    "max": F.max,
+    "sum": F.sum,
+    "count": F.count,
+}

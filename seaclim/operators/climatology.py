@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seaclim.functions.missing import QUANTILES, STATS, missing_to_null, strict
+from seaclim.functions.missing import QUANTILES, REDUCERS, STATS, missing_to_null, strict
 from seaclim.functions.timeutil import utc_month
 from seaclim.operators.phases import CLASS_PHASES, PHASES
 from seaclim.sources.tables import SCHEMAS, conform
@@ -31,13 +31,14 @@ MONTHLY_KEY = ["variable", "month_time", "depth", "lat", "lon"]
 STAT_FIELDS = [*STATS, "n_values"]
 
 
-def monthly_values(monthly: DataFrame, by_cell: bool = True) -> DataFrame:
+def monthly_values(monthly: DataFrame, by_cell: bool = False) -> DataFrame:
     """Monthly product with NaN turned into NULL and exact repeats once.
 
-    Rows equal in the key are copies, so one per key is kept. With ``by_cell``
-    the rows are hash-partitioned by cell first: the de-duplication, windows per
-    series and aggregates per (cell, ...) that follow all reuse that partitioning
-    and the whole query shuffles once.
+    Rows equal in the key are copies, so one per key is kept. The de-duplication
+    is an aggregate with a map-side partial step, so copies are dropped before
+    any shuffle however many there are. ``by_cell`` hash-partitions rows by cell
+    first instead, which lets the windows and aggregates per cell that follow
+    reuse one shuffle; use it only where copies are known to be few.
     """
     m = conform(monthly, SCHEMAS["ocean_monthly"], "ocean_monthly")
     if by_cell:
@@ -200,3 +201,28 @@ def phase_stat_difference(wide: DataFrame) -> DataFrame:
     return wide.select("variable", "month", "depth", "lat", "lon",
                        *[(F.col(f"el_nino_{s}") - F.col(f"la_nina_{s}")).cast("double").alias(f"{s}_diff")
                          for s in STATS])
+
+
+def reduce_by(values: DataFrame, keys: list[str], funcs: list[str], value: str = "value") -> DataFrame:
+    """Aggregate ``value`` by ``keys`` with named reducers, one column ``{func}_{value}`` each.
+
+    Names are those of ``functions.missing.REDUCERS`` plus ``argmax`` / ``argmin``
+    (time of the largest / smallest value, earliest on ties; needs a ``time``
+    column). Everything is one hash aggregate with partial aggregation.
+    """
+    v = F.col(value)
+    cols = []
+    for name in funcs:
+        if name in ("argmax", "argmin"):
+            t = F.unix_micros(F.col("time"))
+            if name == "argmax":
+                pick = F.max(F.when(v.isNotNull(), F.struct(v.alias("v"), (-t).alias("t"))))
+                cols.append(F.timestamp_micros(-pick["t"]).alias(f"{name}_{value}"))
+            else:
+                pick = F.min(F.when(v.isNotNull(), F.struct(v.alias("v"), t.alias("t"))))
+                cols.append(F.timestamp_micros(pick["t"]).alias(f"{name}_{value}"))
+        elif name in REDUCERS:
+            cols.append(REDUCERS[name](v).alias(f"{name}_{value}"))
+        else:
+            raise ValueError(f"unknown reducer {name!r}; known: {sorted(REDUCERS)} argmax argmin")
+    return values.groupBy(*keys).agg(*cols)

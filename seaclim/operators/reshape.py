@@ -58,3 +58,15 @@ def unpivot_names(wide: DataFrame, keys: list[str] = WIDE_KEY) -> DataFrame:
                        F.regexp_extract("name", NAME_PATTERN, 1).alias("stat"),
                        F.regexp_extract("name", NAME_PATTERN, 3).alias("phase"),
                        *keys, F.col("value").cast("double").alias("value"))
+
+
+def matching_columns(df: DataFrame, prefixes=(), keyword: str | None = None) -> list[str]:
+    """Columns whose name starts with one of ``prefixes`` or contains ``keyword``."""
+    return [c for c in df.columns
+            if any(c.startswith(p) for p in prefixes) or (keyword is not None and keyword in c)]
+
+
+def select_matching(df: DataFrame, keys: list[str] = WIDE_KEY, prefixes=(),
+                    keyword: str | None = None) -> DataFrame:
+    """The key columns plus the statistic columns picked by prefix or keyword."""
+    return df.select(*keys, *[c for c in matching_columns(df, prefixes, keyword) if c not in keys])

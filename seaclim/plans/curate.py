@@ -86,7 +86,7 @@ def duplicate_key_check(spark: SparkSession, root: str) -> DataFrame:
 def missing_count(spark: SparkSession, root: str) -> DataFrame:
     """Missing values per variable in the curated daily values and the monthly product."""
     daily = quality.missing_share(daily_current(spark, root), "daily")
-    monthly = quality.missing_share(monthly_values(Tables(spark, root).ocean_monthly, by_cell=False),
+    monthly = quality.missing_share(monthly_values(Tables(spark, root).ocean_monthly),
                                     "monthly")
     return daily.unionByName(monthly)
 

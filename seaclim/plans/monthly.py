@@ -69,7 +69,7 @@ def region_cells(spark: SparkSession, root: str) -> DataFrame:
 def region_weighted_mean(spark: SparkSession, root: str) -> DataFrame:
     """cos(lat)-weighted regional mean per variable, month and depth."""
     t = Tables(spark, root)
-    out = rg.weighted_region_mean(monthly_values(t.ocean_monthly, by_cell=False), t.region_polygon)
+    out = rg.weighted_region_mean(monthly_values(t.ocean_monthly), t.region_polygon)
     return out.select("region_id", "variable", "month_time", "depth", "weighted_mean", "n_cells")
 
 
@@ -168,7 +168,7 @@ def block_mean_space(spark: SparkSession, root: str, variable: str = "mld",
                      block: int = 10) -> DataFrame:
     """Coarsen a 2-D variable to block x block cells per time step."""
     m = Tables(spark, root).ocean_monthly.filter(F.col("variable") == variable)
-    return rs.block_mean_space(monthly_values(m, by_cell=False), block)
+    return rs.block_mean_space(monthly_values(m), block)
 
 
 def interp_linear(spark: SparkSession, root: str) -> DataFrame:

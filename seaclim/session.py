@@ -39,9 +39,9 @@ def build_session(master: str = "local[*]", app: str = "seaclim",
 def work_root(spark: SparkSession) -> str:
     """Shared folder for job outputs: the session's ``spark.checkpoint.dir``.
 
-    On a cluster this names storage every executor can reach. Only when the
-    setting is absent (local runs, tests) a fresh folder is made and registered
-    as the checkpoint directory.
+    On a cluster this names storage every executor can reach, and it must be
+    set. Only a local-mode session without the setting (a laptop run) gets a
+    fresh folder of its own, registered as the checkpoint directory.
     """
     root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
@@ -51,6 +51,8 @@ def work_root(spark: SparkSession) -> str:
         if current:
             root = os.path.dirname(current.rstrip("/"))
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
         root = tempfile.mkdtemp(prefix="seaclim-")
         spark.conf.set("spark.checkpoint.dir", root)
     if not spark.sparkContext.getCheckpointDir():

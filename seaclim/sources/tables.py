@@ -114,3 +114,17 @@ class Tables:
         if name in SCHEMAS:
             return read_table(self.spark, self.root, name)
         raise AttributeError(name)
+
+
+INDEX_CSV_SCHEMA = "datetime date, oni double"
+
+
+def read_index_csv(spark: SparkSession, path: str) -> DataFrame:
+    """A monthly index delivered as a header CSV (``datetime,oni``), as the index table.
+
+    ``month`` and ``year`` are derived from ``datetime``; an empty ``oni`` field
+    is NULL.
+    """
+    raw = spark.read.schema(INDEX_CSV_SCHEMA).option("header", True).csv(path)
+    return conform(raw.withColumn("month", F.month("datetime")).withColumn("year", F.year("datetime")),
+                   SCHEMAS["climate_index"], "climate_index")
