@@ -45,27 +45,41 @@ def upsert_curated(spark: SparkSession, incoming: DataFrame, table: str) -> Data
     version, so rerunning a batch, or running batches in any order, converges
     to the same table), staged under the table folder, then swapped in with a
     dynamic partition overwrite. The touched-partition list is bounded by
-    variables x years.
+    variables x years. The first load of a table has nothing to merge with and
+    is written in place directly.
+
+    Files are laid out with a rebalance on the partition columns rather than a
+    plain repartition: adaptive execution splits a large (variable, year)
+    partition over several writer tasks and merges small ones, so a year of a
+    variable never lands in one task.
     """
     rows = incoming.withColumn("obs_year", utc_year("obs_time"))
     touched = rows.select("variable", "obs_year").distinct()
     try:
         existing = spark.read.parquet(f"{table}/data")
-        existing = existing.join(F.broadcast(touched), CURATED_PARTITIONS, "left_semi")
-        merged = merge_current(existing, rows)
     except Exception as err:
         if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
             raise
-        merged = reduce_current(rows)
-    merged = merged.withColumn("obs_year", utc_year("obs_time"))
+        existing = None
+    if existing is None:
+        merged = reduce_current(rows).withColumn("obs_year", utc_year("obs_time"))
+        _write_partitions(merged, f"{table}/data")
+        return spark.read.parquet(f"{table}/data")
+    existing = existing.join(F.broadcast(touched), CURATED_PARTITIONS, "left_semi")
+    merged = merge_current(existing, rows).withColumn("obs_year", utc_year("obs_time"))
     stage = f"{table}/staging/{run_dir(spark, 'stage').rsplit('/', 1)[-1]}"
     write_parquet(merged, stage, CURATED_PARTITIONS)
-    (spark.read.parquet(stage).repartition(*CURATED_PARTITIONS)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*CURATED_PARTITIONS).parquet(f"{table}/data"))
+    _write_partitions(spark.read.parquet(stage), f"{table}/data")
     return spark.read.parquet(f"{table}/data")
 
 
+def _write_partitions(df: DataFrame, path: str) -> None:
+    """Replace the (variable, year) partitions present in ``df`` at ``path``."""
+    (df.hint("rebalance", *CURATED_PARTITIONS)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*CURATED_PARTITIONS).parquet(path))
+
+
 def curated_table(spark: SparkSession, root: str) -> str:
     return table_dir(spark, root, "daily_current")
 
