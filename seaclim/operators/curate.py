@@ -99,6 +99,38 @@ def current_values(daily: DataFrame, encoding: DataFrame) -> DataFrame:
     return reduce_current(candidate_rows(daily, encoding)).select(*CURRENT_COLUMNS)
 
 
+# Packing of the "current row" ordering into one exact decimal: microseconds of
+# ingested_at, shifted left by 17 bits, plus the rank of raw (0 for NULL, raw +
+# 32769 otherwise, so 1..65536). Comparing packed numbers compares
+# (ingested_at, raw) with NULL raw lowest, for any ingested_at.
+RAW_SLOTS = 131072
+RAW_SHIFT = 32769
+
+
+def latest_values(daily: DataFrame, encoding: DataFrame) -> DataFrame:
+    """Current decoded value per observation key: ``(variable, obs_time, depth, lat, lon, value)``.
+
+    The same choice as ``current_values`` (latest ``ingested_at``, then larger
+    ``raw``) for jobs that need only the value. Rows that tie on both carry the
+    same raw value, so the value does not depend on the remaining tie-breaks.
+    The ordering is packed into one ``decimal(38,0)``, so the reduction is a
+    code-generated hash aggregate over fixed-width buffers that combines
+    map-side, and the scan reads neither file names nor grid labels. Decoding
+    happens after the reduction through a broadcast of the encoding table;
+    variables without an encoding are dropped there.
+    """
+    daily = conform(daily, SCHEMAS["ocean_daily"], "ocean_daily")
+    raw = F.col("raw")
+    rank = F.when(raw.isNull(), F.lit(0)).otherwise(raw.cast("int") + F.lit(RAW_SHIFT))
+    version = (F.unix_micros("ingested_at").cast("decimal(38,0)") * F.lit(RAW_SLOTS) + rank) \
+        .cast("decimal(38,0)")
+    latest = daily.groupBy(*KEY).agg(F.max(version).alias("__version"))
+    slot = F.pmod(F.col("__version"), F.lit(RAW_SLOTS).cast("decimal(38,0)")).cast("int")
+    picked = latest.withColumn("raw", F.when(slot > 0, (slot - F.lit(RAW_SHIFT)).cast("short")))
+    return (picked.join(_encoding(encoding), "variable", "inner")
+            .select(*KEY, F.when(_usable(raw), _physical(raw)).alias("value")))
+
+
 def merge_current(existing: DataFrame, incoming: DataFrame) -> DataFrame:
     """Upsert: reduce the union of an existing curated table (with ``raw``) and new rows."""
     cols = [*KEY, "grid", "raw", "value", "ingested_at", "source_file"]

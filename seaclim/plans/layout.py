@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from seaclim.functions.grid import lat_index, lon_index
 from seaclim.functions.sizing import small_side
 from seaclim.plans.outputs import RunLog, write_parquet
-from seaclim.plans.stats import daily_current
+from seaclim.plans.stats import daily_current, daily_current_rows
 from seaclim.session import run_dir, table_dir
 from seaclim.sources.tables import Tables
 from seaclim.plans.sql_parts import CURRENT_CTE, with_ctes
@@ -30,7 +30,7 @@ LAYOUT_COLUMNS = ["depth_idx", "tile_lat", "tile_lon", "lat_idx", "lon_idx", "ob
 def time_major_rows(spark: SparkSession, root: str, variable: str) -> DataFrame:
     """Current values of ``variable`` with level, cell and tile indices."""
     t = Tables(spark, root)
-    cur = daily_current(spark, root).filter(F.col("variable") == variable)
+    cur = daily_current_rows(spark, root).filter(F.col("variable") == variable)
     levels = small_side(t.depth_levels.select("depth", "depth_idx"))
     rows = cur.join(levels, "depth", "left")
     g = F.col("grid")

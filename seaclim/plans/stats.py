@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seaclim.operators import climatology as clim
-from seaclim.operators.curate import current_values
+from seaclim.operators.curate import current_values, latest_values
 from seaclim.operators.phases import with_phase
 from seaclim.functions.timeutil import utc_year
 from seaclim.plans.outputs import RunLog, write_parquet
@@ -24,7 +24,13 @@ COMPOSITE_COLUMNS = ["variable", "phase", "month", "depth", "lat", "lon", "mean"
 
 
 def daily_current(spark: SparkSession, root: str) -> DataFrame:
-    """Current decoded daily values of the folder's tables."""
+    """Current decoded value per observation key: ``(variable, obs_time, depth, lat, lon, value)``."""
+    t = Tables(spark, root)
+    return latest_values(t.ocean_daily, t.var_encoding)
+
+
+def daily_current_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Current daily rows with their grid, ingestion time and source file."""
     t = Tables(spark, root)
     return current_values(t.ocean_daily, t.var_encoding)
 

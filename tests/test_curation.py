@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
-from seaclim.operators.curate import current_values, decode_values
+from seaclim.operators.curate import current_values, decode_values, latest_values
 from seaclim.plans.curate import upsert_curated
 from seaclim.operators.curate import candidate_rows
 
@@ -70,3 +70,27 @@ def test_upsert_in_batches_equals_one_pass_and_reruns_change_nothing(spark, tmp_
     assert batched == whole
     assert spark.read.parquet(f"{table}/data").groupBy("variable", "obs_time", "lat", "lon").count() \
         .filter(F.col("count") > 1).count() == 0
+
+
+def test_latest_values_pick_the_same_value_as_the_full_current_row(spark):
+    rows = [
+        row("temp", 100, datetime(2001, 1, 2)),
+        row("temp", 200, datetime(2001, 5, 2)),
+        row("temp", 5, datetime(2001, 1, 2), lon=180.15),
+        row("temp", None, datetime(2001, 1, 2), lon=180.15),
+        row("temp", 7, datetime(2001, 1, 2), lon=180.25),
+        row("temp", None, datetime(2002, 1, 2), lon=180.25),
+        row("temp", -32767, datetime(1960, 1, 2), lon=180.35),       # ingested before 1970
+        row("temp", 32767, datetime(1960, 1, 2), lon=180.35),
+        row("temp", 3, datetime(1960, 1, 2, 0, 0, 0, 1), lon=180.45),  # one microsecond later wins
+        row("temp", 9, datetime(1960, 1, 2), lon=180.45),
+        row("temp", -3000, datetime(2001, 1, 2), lon=180.55, f="b.nc"),  # equal version, other file
+        row("temp", -3000, datetime(2001, 1, 2), lon=180.55, f="a.nc"),
+        row("mld", 40, datetime(2001, 1, 2)),
+        row("salt", 1, datetime(2001, 1, 2)),
+    ]
+    enc = encoding(spark)
+    full = {(r.variable, r.lon): r.value for r in current_values(daily(spark, rows), enc).collect()}
+    compact = {(r.variable, r.lon): r.value for r in latest_values(daily(spark, rows), enc).collect()}
+    assert compact == full
+    assert compact[("temp", 180.45)] == 10.03 and compact[("temp", 180.35)] is None
