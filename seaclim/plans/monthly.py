@@ -73,6 +73,22 @@ def region_weighted_mean(spark: SparkSession, root: str) -> DataFrame:
     return out.select("region_id", "variable", "month_time", "depth", "weighted_mean", "n_cells")
 
 
+def region_depth_max(spark: SparkSession, root: str) -> DataFrame:
+    """Largest regional weighted mean over the depth levels of each 3-D variable, per region and month.
+
+    The regional profile is reduced to its maximum and the shallowest depth
+    where it occurs; a second small aggregate over the regional means, which
+    are already one row per (region, variable, month, depth).
+    """
+    means = region_weighted_mean(spark, root).filter(F.col("depth").isNotNull())
+    w = F.col("weighted_mean")
+    top = F.max(F.when(w.isNotNull(), F.struct(w.alias("w"), (-F.col("depth")).alias("d"))))
+    return (means.groupBy("region_id", "variable", "month_time")
+            .agg(top.alias("top"), F.count(w).alias("n_levels"))
+            .select("region_id", "variable", "month_time", F.col("top.w").alias("max_weighted_mean"),
+                    (-F.col("top.d")).alias("depth_of_max"), "n_levels"))
+
+
 def _monthly_clean(monthly: DataFrame) -> DataFrame:
     return conform(monthly, SCHEMAS["ocean_monthly"], "ocean_monthly").withColumn(
         "value", missing_to_null("value"))
@@ -221,6 +237,13 @@ SELECT rc.region_id, mv.variable, mv.month_time, mv.depth,
 FROM mv JOIN rc ON rc.lat = mv.lat AND rc.lon = mv.lon GROUP BY ALL"""
 
 
+REGION_DEPTH_MAX_SQL = "WITH rw AS (" + REGION_WEIGHTED_MEAN_SQL + """)
+SELECT region_id, variable, month_time, max(weighted_mean) AS max_weighted_mean,
+       arg_max(depth, (weighted_mean, -depth)) FILTER (WHERE weighted_mean IS NOT NULL) AS depth_of_max,
+       count(weighted_mean) AS n_levels
+FROM rw WHERE depth IS NOT NULL GROUP BY region_id, variable, month_time"""
+
+
 ZONAL_MEAN_AT_LATITUDE_SQL = with_ctes(MONTHLY_CTE) + f"""
 , lats AS (SELECT DISTINCT {GRID_SQL} AS grid, lat FROM ocean_monthly),
 pick AS (SELECT grid, arg_min(lat, (round(abs(lat + 20), 9), -lat)) AS lat FROM lats GROUP BY grid)

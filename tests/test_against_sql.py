@@ -48,6 +48,7 @@ PAIRS = {
     "nino34_heatmap": (monthly.nino34_heatmap, monthly.NINO34_HEATMAP_SQL),
     "region_cells": (monthly.region_cells, monthly.REGION_CELLS_SQL),
     "region_weighted_mean": (monthly.region_weighted_mean, monthly.REGION_WEIGHTED_MEAN_SQL),
+    "region_depth_max": (monthly.region_depth_max, monthly.REGION_DEPTH_MAX_SQL),
     "zonal_mean_at_latitude": (monthly.zonal_mean_at_latitude, monthly.ZONAL_MEAN_AT_LATITUDE_SQL),
     "nearest_point_series": (monthly.nearest_point_series, monthly.NEAREST_POINT_SERIES_SQL),
     "select_variables": (monthly.select_variables, monthly.SELECT_VARIABLES_SQL),
