@@ -114,22 +114,26 @@ def nearest_point_series(spark: SparkSession, root: str, lat0: float = -1.0,
 
 def point_climatology_check(spark: SparkSession, root: str, lat0: float = -1.0,
                             lon0: float = 181.0, variable: str = "temp") -> DataFrame:
-    """Delivered all-time monthly mean at one point against a direct recomputation."""
-    from seaclim.plans.stats import composite_stats_monthly
+    """Delivered all-time monthly mean at one point against a direct recomputation.
+
+    The composite is computed per cell, so the delivered value at the point is
+    the composite of the point's rows alone: the monthly product is cut to the
+    chosen cell before the composite runs, not after.
+    """
+    from seaclim.operators.climatology import composite_stats
     t = Tables(spark, root)
     m = conform(t.ocean_monthly, SCHEMAS["ocean_monthly"], "ocean_monthly")
     cell = sel.nearest_cells(m, lat0, lon0).filter(F.col("grid") == grid_of(F.lit(variable)))
     at = sel.at_cells(m.filter(F.col("variable") == variable), cell)
     top = at.agg(F.min("depth").alias("depth"))
-    point = at.join(F.broadcast(top), "depth", "left_semi").dropDuplicates(MONTHLY_KEY) \
-        .withColumn("value", missing_to_null("value"))
+    # one row: the shallowest level present at the chosen cell
+    surface = at.join(F.broadcast(top), "depth", "left_semi")
+    point = monthly_values(surface)
     v = F.col("value")
     recomputed = (point.groupBy(utc_month("month_time").alias("month"), "lat", "lon", "depth")
                   .agg(F.when(F.count(v) == F.count(F.lit(1)), F.avg(v)).alias("recomputed")))
-    delivered = (composite_stats_monthly(spark, root)
-                 .filter((F.col("variable") == variable) & (F.col("phase") == "alltime"))
-                 .join(F.broadcast(recomputed.select("lat", "lon", "depth").distinct()),
-                       ["lat", "lon", "depth"], "left_semi")
+    delivered = (composite_stats(with_phase(point, "month_time", t.climate_index), "month_time")
+                 .filter(F.col("phase") == "alltime")
                  .select("month", "lat", "lon", "depth", F.col("mean").alias("delivered")))
     j = delivered.join(recomputed, ["month", "lat", "lon", "depth"], "full_outer")
     diff = F.abs(F.col("delivered") - F.col("recomputed"))
