@@ -118,6 +118,74 @@ def composite_stats(values: DataFrame, time_col: str) -> DataFrame:
     return stack_phases(densify_months(composite_wide(values, time_col)))
 
 
+def _stat_columns(v: Column, strict_mode) -> list[Column]:
+    """The seven statistics and ``n_values`` of ``v``; ``strict_mode`` is a bool or a
+    boolean column (per group) saying whether mean, std and quantiles become NULL
+    when a value is missing."""
+    def guard(a: Column) -> Column:
+        if isinstance(strict_mode, bool):
+            return strict(a, v) if strict_mode else a
+        return F.when(strict_mode, strict(a, v)).otherwise(a)
+    arr = guard(F.percentile(v, F.array(*[F.lit(q) for _, q in QUANTILES])))
+    return [guard(F.avg(v)).alias("mean"), guard(F.stddev_pop(v)).alias("std"),
+            F.min(v).alias("min"), F.max(v).alias("max"),
+            *[arr.getItem(i).alias(name) for i, (name, _) in enumerate(QUANTILES)],
+            F.count(v).alias("n_values")]
+
+
+def densify_month_phase(long: DataFrame, keys: list[str] = CELL) -> DataFrame:
+    """All 12 months x 4 phases per cell from long (cell, month, phase) statistics rows.
+
+    Like ``densify_months``: a cell's at most 48 rows are gathered into a map and
+    the full (month, phase) grid is looked up in it.
+    """
+    stat_cols = [*STATS, "n_values"]
+    packed = long.groupBy(*keys).agg(F.map_from_entries(F.collect_list(
+        F.struct(F.struct("month", "phase"), F.struct(*stat_cols)))).alias("by_key"))
+    grid = F.array(*[F.struct(F.lit(m).alias("month"), F.lit(p).alias("phase"))
+                     for m in range(1, 13) for p in PHASES])
+    dense = packed.select(*keys, "by_key", F.explode(grid).alias("k"))
+    hit = F.element_at(F.col("by_key"), F.col("k"))
+    return dense.select(keys[0], F.col("k.phase").alias("phase"), F.col("k.month").alias("month"),
+                        *keys[1:], *[hit[c].cast("double").alias(c) for c in STATS],
+                        F.coalesce(hit["n_values"], F.lit(0)).cast("long").alias("n_values"))
+
+
+def composite_stats_grouping_sets(values: DataFrame, time_col: str) -> DataFrame:
+    """Same rows as ``composite_stats``, computed with GROUPING SETS.
+
+    One scan: each row is expanded into its (cell, month) and its (cell, month,
+    phase) grouping set, and one aggregate computes both; ``grouping(phase)``
+    tells the all-time rows (strict) from the phase rows. Rows of unindexed
+    months form a phase-NULL group that is dropped. Compared with the
+    phase-filtered form it doubles the rows entering the aggregate but keeps one
+    set of buffers per group.
+    """
+    rows = values.withColumn("month", utc_month(time_col))
+    all_time = F.grouping("phase") == 1
+    out = (rows.groupingSets([[*CELL, "month"], [*CELL, "month", "phase"]], *CELL, "month", "phase")
+           .agg(*_stat_columns(F.col("value"), all_time), all_time.alias("__all")))
+    label = F.when(F.col("__all"), F.lit("alltime")).otherwise(F.col("phase"))
+    long = out.withColumn("phase", label).filter(F.col("phase").isNotNull()).drop("__all")
+    return densify_month_phase(long)
+
+
+def composite_stats_per_phase(values: DataFrame, time_col: str) -> DataFrame:
+    """Same rows as ``composite_stats``, as four separate aggregations (all time and
+    one per phase), each reading the input again; kept as the baseline the
+    one-pass forms are measured against."""
+    rows = values.withColumn("month", utc_month(time_col))
+    parts = [rows.groupBy(*CELL, "month").agg(*_stat_columns(F.col("value"), True))
+             .withColumn("phase", F.lit("alltime"))]
+    for p in CLASS_PHASES:
+        parts.append(rows.filter(F.col("phase") == p).groupBy(*CELL, "month")
+                     .agg(*_stat_columns(F.col("value"), False)).withColumn("phase", F.lit(p)))
+    long = parts[0]
+    for part in parts[1:]:
+        long = long.unionByName(part)
+    return densify_month_phase(long)
+
+
 def base_stats(values: DataFrame, time_col: str = "month_time") -> DataFrame:
     """Monthly mean, std (strict: NULL if any value missing), min, max (skip missing)."""
     v = F.col("value")

@@ -119,3 +119,30 @@ def test_strict_min_max_and_phase_difference(spark):
     assert mm[0.1].min_value == 2.0
     diff = {r.lon: r for r in clim.phase_mean_difference(df).collect()}
     assert diff[0.0].difference == 2.0 and diff[0.1].difference is None
+
+
+@pytest.mark.parametrize("form", [clim.composite_stats_grouping_sets, clim.composite_stats_per_phase])
+def test_other_composite_forms_give_the_same_rows(spark, form):
+    rnd = random.Random(7)
+    rows = []
+    for lon in (180.05, 180.15):
+        for day in range(1, 29, 3):
+            for month in (1, 2, 7):
+                phase = {1: "el_nino", 2: None, 7: "la_nina"}[month] if lon < 180.1 else "neutral"
+                value = rnd.choice([None, float("nan"), rnd.uniform(-2, 30), 4.0])
+                rows.append(("temp", 2.5, -0.05, lon, datetime(2001, month, day, 12), value, phase))
+    values = spark.createDataFrame(rows, SCHEMA).withColumn(
+        "value", F.when(~F.isnan("value"), F.col("value")))
+    one_pass = clim.composite_stats(values, "obs_time")
+    other = form(values, "obs_time").select(*one_pass.columns)
+    key = ["variable", "phase", "month", "depth", "lat", "lon"]
+    a = {tuple(r[k] for k in key): r for r in one_pass.collect()}
+    b = {tuple(r[k] for k in key): r for r in other.collect()}
+    assert a.keys() == b.keys() and len(a) == 2 * 48
+    for k in a:
+        for c in one_pass.columns:
+            x, y = a[k][c], b[k][c]
+            if isinstance(x, float) and isinstance(y, float):
+                assert x == pytest.approx(y, rel=1e-12, abs=1e-12), (k, c)
+            else:
+                assert x == y, (k, c)
