@@ -48,8 +48,13 @@ def composite_daily_wide(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_composite_daily(spark: SparkSession, root: str, log: RunLog | None = None) -> str:
-    """Compute the daily composite in one pass and write it partitioned by variable and phase."""
-    result = clim.stack_phases(composite_daily_wide(spark, root))
+    """Compute the daily composite in one pass and write it partitioned by variable and phase.
+
+    The rows are rebalanced on the partition columns before the write, so each
+    (variable, phase) folder gets files of the advisory partition size instead
+    of one small file from every task.
+    """
+    result = clim.stack_phases(composite_daily_wide(spark, root)).hint("rebalance", "variable", "phase")
     return write_parquet(result, run_dir(spark, "composite_stats_daily"), ["variable", "phase"],
                          log=log, job="statistics", product="composite_stats_daily")
 
