@@ -81,9 +81,17 @@ def region_cells(cells: DataFrame, regions: DataFrame) -> DataFrame:
 
 def weighted_region_mean(values: DataFrame, regions: DataFrame,
                          time_col: str = "month_time") -> DataFrame:
-    """cos(lat)-weighted mean over each region's cells with a value, per variable, time, depth."""
+    """cos(lat)-weighted mean over each region's cells with a value, per variable, time, depth.
+
+    The polygon test runs once per distinct cell (the bridge table), not once
+    per value row: a cell has a row for every month, depth and variable. The
+    values then meet the bridge in an equi-join on (lat, lon), which adaptive
+    execution broadcasts while the bridge is small and shuffles when it grows
+    with the grid.
+    """
     v = F.col("value")
     w = F.when(v.isNotNull(), cos_lat(F.col("lat")))
-    inside = assign_regions(values, regions)
+    bridge = region_cells(values, regions).select("region_id", "lat", "lon")
+    inside = values.join(bridge, ["lat", "lon"], "inner")
     return (inside.groupBy("region_id", "variable", time_col, "depth")
             .agg((F.sum(v * w) / F.sum(w)).alias("weighted_mean"), F.count(v).alias("n_cells")))
