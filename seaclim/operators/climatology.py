@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seaclim.functions.missing import QUANTILES, REDUCERS, STATS, missing_to_null, strict
+from seaclim.functions.missing import QUANTILES, REDUCERS, STATS, complete, missing_to_null, strict
 from seaclim.functions.timeutil import utc_month
 from seaclim.operators.phases import CLASS_PHASES, PHASES
 from seaclim.sources.tables import SCHEMAS, conform
@@ -73,6 +73,63 @@ def composite_wide(values: DataFrame, time_col: str) -> DataFrame:
     return rows.groupBy(*CELL, "month").agg(*aggs)
 
 
+def value_counts(rows: DataFrame, keys: list[str], extra: tuple[str, ...] = ()) -> DataFrame:
+    """Rows per (keys, extra, value) over non-missing values: the value histogram of each group.
+
+    Grouping on the value as well spreads one large group over all tasks; each
+    group keeps at most one row per distinct value.
+    """
+    v = F.col("value")
+    return (rows.filter(v.isNotNull()).groupBy(*keys, *extra, "value")
+            .agg(F.count(F.lit(1)).alias("__n")))
+
+
+def weighted_quantiles(v: Column, alias: str, levels=QUANTILES) -> Column:
+    """Exact quantile array of ``v`` over a value histogram (``__n`` rows per value)."""
+    return F.percentile(v, F.array(*[F.lit(q) for _, q in levels]), F.col("__n")).alias(alias)
+
+
+def join_on_keys(left: DataFrame, right: DataFrame, keys: list[str], right_cols: list[str]) -> DataFrame:
+    """``left`` with ``right_cols`` of ``right`` joined on ``keys`` (NULL equals NULL, left join)."""
+    same = [left[k].eqNullSafe(right[k]) for k in keys]
+    return left.join(right, same, "left").select(*[left[c] for c in left.columns],
+                                                 *[right[c] for c in right_cols])
+
+
+def composite_wide_histogram(values: DataFrame, time_col: str) -> DataFrame:
+    """Same result as ``composite_wide``, with quantiles from value histograms.
+
+    For data where one group can be far larger than the others (the daily
+    table's station cell). ``composite_wide`` merges, per group, one partial
+    percentile buffer from every task that saw the group, so a group holding a
+    large share of all rows makes that merge one long task. Here the rows are
+    first counted per (cell, month, phase, value), which spreads a large group
+    over all tasks by value, and each group's exact quantiles come from
+    ``percentile`` weighted by those counts: at most one row per distinct value
+    reaches the group's task. Moments come from a hash aggregate with
+    fixed-size buffers; both are joined per (cell, month). The price is a
+    second shuffle of about the input's size.
+    """
+    v = F.col("value")
+    rows = values.withColumn("month", utc_month(time_col))
+    keys = [*CELL, "month"]
+    aggs = _moment_columns(v, "alltime_", strict_mode=True)
+    for p in CLASS_PHASES:
+        aggs += _moment_columns(F.when(F.col("phase") == p, v), f"{p}_")
+    moments = rows.groupBy(*keys).agg(*aggs, complete(v).alias("__complete"))
+    qaggs = [weighted_quantiles(v, "alltime_q")]
+    qaggs += [weighted_quantiles(F.when(F.col("phase") == p, v), f"{p}_q") for p in CLASS_PHASES]
+    quants = value_counts(rows, keys, ("phase",)).groupBy(*keys).agg(*qaggs)
+    joined = join_on_keys(moments, quants, keys, [f"{p}_q" for p in PHASES])
+    out = []
+    for p in PHASES:
+        arr = F.col(f"{p}_q")
+        if p == "alltime":
+            arr = F.when(F.col("__complete"), arr)
+        out += [arr.getItem(i).alias(f"{p}_{name}") for i, (name, _) in enumerate(QUANTILES)]
+    return joined.select(*[c for c in moments.columns if c != "__complete"], *out)
+
+
 def _quantile_columns(v: Column, prefix: str, strict_mode: bool = False,
                       levels=QUANTILES) -> list[Column]:
     """Exact quantile columns ``{prefix}{name}``; strict ones are NULL when a value is missing."""
@@ -211,10 +268,21 @@ def mean_climatology(values: DataFrame, time_col: str = "month_time") -> DataFra
             .select("variable", "month", "depth", "lat", "lon", "clim_mean", "n_years"))
 
 
-def all_time_stats(values: DataFrame) -> DataFrame:
-    """Seven statistics of each cell's whole record, missing values skipped."""
+def all_time_stats(values: DataFrame, skew_safe: bool = True) -> DataFrame:
+    """Seven statistics of each cell's whole record, missing values skipped.
+
+    ``skew_safe`` takes the quantiles from value histograms (see
+    ``composite_wide_histogram``): a cell's whole record is the largest group
+    there is, and the heavily sampled station cell is its extreme case.
+    """
     v = F.col("value")
-    return values.groupBy(*CELL).agg(*_moment_columns(v, ""), *_quantile_columns(v, ""))
+    if not skew_safe:
+        return values.groupBy(*CELL).agg(*_moment_columns(v, ""), *_quantile_columns(v, ""))
+    moments = values.groupBy(*CELL).agg(*_moment_columns(v, ""))
+    quants = value_counts(values, CELL).groupBy(*CELL).agg(weighted_quantiles(v, "__q"))
+    joined = join_on_keys(moments, quants, CELL, ["__q"])
+    return joined.select(*moments.columns, *[F.col("__q").getItem(i).alias(name)
+                                             for i, (name, _) in enumerate(QUANTILES)])
 
 
 def time_of_extremes(values: DataFrame, time_col: str = "obs_time") -> DataFrame:
@@ -233,10 +301,17 @@ def time_of_extremes(values: DataFrame, time_col: str = "obs_time") -> DataFrame
 
 
 def quantile_depth_mean(values: DataFrame, q: float = 0.95) -> DataFrame:
-    """Strict q-quantile over time at each depth, then the strict mean over depths."""
+    """Strict q-quantile over time at each depth, then the strict mean over depths.
+
+    The per-depth quantile comes from value histograms, as a cell-depth's whole
+    record is a large group (see ``composite_wide_histogram``).
+    """
     v = F.col("value")
-    per_depth = values.filter(F.col("depth").isNotNull()).groupBy(*CELL).agg(
-        *_quantile_columns(v, "", strict_mode=True, levels=[("qv", q)]))
+    rows = values.filter(F.col("depth").isNotNull())
+    full = rows.groupBy(*CELL).agg(complete(v).alias("__complete"))
+    quants = value_counts(rows, CELL).groupBy(*CELL).agg(weighted_quantiles(v, "__q", [("qv", q)]))
+    per_depth = join_on_keys(full, quants, CELL, ["__q"]).select(
+        *CELL, F.when(F.col("__complete"), F.col("__q").getItem(0)).alias("qv"))
     qv = F.col("qv")
     return (per_depth.groupBy("variable", "lat", "lon")
             .agg(strict(F.avg(qv), qv).alias("q95_depth_mean"), F.count(F.lit(1)).alias("n_depths")))

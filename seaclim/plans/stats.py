@@ -44,7 +44,7 @@ def phased_daily(spark: SparkSession, root: str) -> DataFrame:
 
 def composite_daily_wide(spark: SparkSession, root: str) -> DataFrame:
     """Dense wide composite of the daily data: one row per (cell, month), all phases."""
-    return clim.densify_months(clim.composite_wide(phased_daily(spark, root), "obs_time"))
+    return clim.densify_months(clim.composite_wide_histogram(phased_daily(spark, root), "obs_time"))
 
 
 def write_composite_daily(spark: SparkSession, root: str, log: RunLog | None = None) -> str:

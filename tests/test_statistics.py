@@ -146,3 +146,38 @@ def test_other_composite_forms_give_the_same_rows(spark, form):
                 assert x == pytest.approx(y, rel=1e-12, abs=1e-12), (k, c)
             else:
                 assert x == y, (k, c)
+
+
+def _odd_values(spark):
+    rnd = random.Random(11)
+    rows = []
+    for lon in (180.05, 180.15, 180.25):
+        for day in range(1, 29, 2):
+            for month in (1, 2, 7):
+                phase = {1: "el_nino", 2: None, 7: "la_nina"}[month] if lon < 180.2 else "neutral"
+                for _ in range(3 if lon == 180.05 else 1):  # one heavily sampled cell
+                    value = rnd.choice([None, float("nan"), float(rnd.randint(-5, 5)), -0.0, 4.0])
+                    rows.append(("temp", 2.5, -0.05, lon, datetime(2001, month, day, 12), value, phase))
+    rows.append(("mld", None, -0.05, 180.05, datetime(2001, 1, 1, 12), 30.0, "el_nino"))
+    return spark.createDataFrame(rows, SCHEMA).withColumn("value", F.when(~F.isnan("value"), F.col("value")))
+
+
+def _same_rows(a, b, key):
+    ra = {tuple(r[k] for k in key): r for r in a.collect()}
+    rb = {tuple(r[k] for k in key): r for r in b.select(*a.columns).collect()}
+    assert ra.keys() == rb.keys()
+    for k in ra:
+        for c in a.columns:
+            x, y = ra[k][c], rb[k][c]
+            if isinstance(x, float) and isinstance(y, float):
+                assert x == pytest.approx(y, rel=1e-12, abs=1e-12), (k, c)
+            else:
+                assert x == y, (k, c)
+
+
+def test_histogram_quantiles_equal_direct_ones(spark):
+    values = _odd_values(spark)
+    key = ["variable", "depth", "lat", "lon", "month"]
+    _same_rows(clim.composite_wide(values, "obs_time"), clim.composite_wide_histogram(values, "obs_time"), key)
+    key = ["variable", "depth", "lat", "lon"]
+    _same_rows(clim.all_time_stats(values, skew_safe=False), clim.all_time_stats(values), key)
