@@ -32,11 +32,14 @@ def _stream_location(spark: SparkSession, source: str) -> tuple[str, str | None]
 
 
 def start_ingest(spark: SparkSession, source: str, encoding: DataFrame, table: str,
-                 checkpoint: str, max_files_per_trigger: int = 1, available_now: bool = True):
+                 checkpoint: str, max_files_per_trigger: int = 512, available_now: bool = True):
     """Start the ingest query; returns the ``StreamingQuery``.
 
     ``available_now`` processes everything present and stops (scheduled runs);
-    otherwise the query keeps polling for new files every minute.
+    otherwise the query keeps polling for new files every minute. Each
+    micro-batch rewrites the (variable, year) partitions it touches, so batches
+    of many files (``max_files_per_trigger``) keep the rewrite work close to
+    linear in the data; a file covers one variable, year and tile.
     """
     folder, name = _stream_location(spark, source)
     reader = spark.readStream.schema(SCHEMAS["ocean_daily"]).option("maxFilesPerTrigger",

@@ -37,14 +37,14 @@ def test_stream_in_pieces_with_restart_equals_batch(spark, tmp_path):
     # first run sees half of the files, then stops
     for p in paths[:3]:
         (src / p.rsplit("/", 1)[-1]).write_bytes(open(p, "rb").read())
-    start_ingest(spark, str(src), t.var_encoding, table, checkpoint).awaitTermination()
+    start_ingest(spark, str(src), t.var_encoding, table, checkpoint, max_files_per_trigger=1).awaitTermination()
     first = spark.read.parquet(f"{table}/data").count()
 
     # restart from the checkpoint after the rest arrived; then once more with nothing new
     for p in paths[3:]:
         (src / p.rsplit("/", 1)[-1]).write_bytes(open(p, "rb").read())
-    start_ingest(spark, str(src), t.var_encoding, table, checkpoint).awaitTermination()
-    start_ingest(spark, str(src), t.var_encoding, table, checkpoint).awaitTermination()
+    start_ingest(spark, str(src), t.var_encoding, table, checkpoint, max_files_per_trigger=1).awaitTermination()
+    start_ingest(spark, str(src), t.var_encoding, table, checkpoint, max_files_per_trigger=1).awaitTermination()
 
     got = spark.read.parquet(f"{table}/data").select(*CURRENT_COLUMNS)
     want = current_values(t.ocean_daily, t.var_encoding).select(*CURRENT_COLUMNS)
