@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from seaclim.session import run_dir
 from seaclim.sources import catalog as cat
 from seaclim.sources.tables import SCHEMAS, Tables
 
@@ -32,6 +34,21 @@ def path_discovery(spark: SparkSession, root: str, extension: str = ".nc",
     return cat.discover(Tables(spark, root).file_catalog, extension, search_string, search_string2)
 
 
+def source_path_csv(spark: SparkSession, root: str, extension: str = ".nc",
+                    search_string: str = "_temp_", search_string2: str | None = "1995") -> DataFrame:
+    """Export the discovered source paths as one header CSV (position, path); return it read back.
+
+    The list has one line per catalogued file, a few thousand for the whole
+    collection, and one file is the product.
+    """
+    paths = path_discovery(spark, root, extension, search_string, search_string2)
+    out = run_dir(spark, "source_path_csv")
+    (paths.select("position", "path").orderBy("position").coalesce(1)
+     .write.option("header", True).csv(out))
+    back = spark.read.schema("position int, path string").option("header", True).csv(out)
+    return back.select("path", F.col("position").cast("int").alias("position"))
+
+
 def catalog_hit_rows(spark: SparkSession, root: str, variables=("temp",),
                      time_periods=("daily", "hourly")) -> DataFrame:
     """Daily rows of every file the catalogue search returns.
@@ -98,3 +115,7 @@ PATH_DISCOVERY_SQL = """
 SELECT path, CAST(row_number() OVER (ORDER BY CAST(path AS BLOB)) AS INTEGER) AS position FROM (
   SELECT DISTINCT path FROM file_catalog
   WHERE ends_with(path, '.nc') AND contains(path, '_temp_') AND contains(path, '1995'))"""
+
+
+# the exported file holds exactly the discovered list
+SOURCE_PATH_CSV_SQL = PATH_DISCOVERY_SQL

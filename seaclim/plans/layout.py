@@ -20,6 +20,7 @@ from seaclim.plans.outputs import RunLog, write_parquet
 from seaclim.plans.stats import daily_current, daily_current_rows
 from seaclim.session import run_dir, table_dir
 from seaclim.sources.tables import Tables
+from seaclim.plans.monthly import BLOCK_MEAN_SPACE_SQL
 from seaclim.plans.sql_parts import CURRENT_CTE, with_ctes
 
 TILE = 120
@@ -101,6 +102,41 @@ def cell_series_nested(spark: SparkSession, root: str, variable: str = "temp") -
                  F.count(F.lit(1)).alias("n_times"), F.count(v).alias("n_values")))
 
 
+# coarse blocks per tile side in the time-major layout of the coarsened data set
+COARSE_TILE = 12
+COARSE_COLUMNS = ["month_time", "bj", "bi", "block_lat", "block_lon", "block_mean", "n_cells"]
+
+
+def coarsened_two_layouts(spark: SparkSession, root: str, variable: str = "mld",
+                          block: int = 10) -> DataFrame:
+    """Coarsen a 2-D variable to ``block`` x ``block`` cells and write it in two layouts.
+
+    Space-major: files hold whole time steps, range-partitioned and sorted by
+    time, then block row and column (maps of one month read few files).
+    Time-major: files hold tiles of ``COARSE_TILE`` x ``COARSE_TILE`` blocks
+    with each block's full series together, sorted by block then time (series
+    of one place read few files). Both are range-partitioned on their full sort
+    key, so no tile or time step is forced into one task. Returns both layouts
+    read back, with a ``layout`` column; they hold the same rows.
+    """
+    from seaclim.operators.climatology import monthly_values
+    from seaclim.operators.resample import block_mean_space
+    m = Tables(spark, root).ocean_monthly.filter(F.col("variable") == variable)
+    coarse = block_mean_space(monthly_values(m), block)
+    out = run_dir(spark, f"coarsened_{variable}")
+    space = ["month_time", "bj", "bi"]
+    coarse.repartitionByRange(*space).sortWithinPartitions(*space).write.parquet(f"{out}/space_major")
+    tiles = (coarse.withColumn("tile_j", F.floor(F.col("bj") / COARSE_TILE).cast("int"))
+             .withColumn("tile_i", F.floor(F.col("bi") / COARSE_TILE).cast("int")))
+    order = ["tile_j", "tile_i", "bj", "bi", "month_time"]
+    tiles.repartitionByRange(*order).sortWithinPartitions(*order).write.parquet(f"{out}/time_major")
+    space_major = spark.read.parquet(f"{out}/space_major").select(F.lit("space_major").alias("layout"),
+                                                                  *COARSE_COLUMNS)
+    time_major = spark.read.parquet(f"{out}/time_major").select(F.lit("time_major").alias("layout"),
+                                                                *COARSE_COLUMNS)
+    return space_major.unionByName(time_major)
+
+
 # DuckDB SQL stating what the queries above return, over the input tables as views.
 
 BASE_STORE_FLOAT32_SQL = with_ctes(CURRENT_CTE) + """
@@ -114,3 +150,8 @@ RELAYOUT_TIME_MAJOR_SQL = with_ctes(CURRENT_CTE) + """
         FROM cur c LEFT JOIN depth_levels d ON d.depth = c.depth WHERE c.variable = 'temp')
 SELECT depth_idx, CAST(floor(lat_idx / 120) AS INTEGER) AS tile_lat, CAST(floor(lon_idx / 120) AS INTEGER) AS tile_lon,
        lat_idx, lon_idx, obs_time, depth, lat, lon, value FROM r"""
+
+
+# both layouts hold exactly the coarsened rows
+COARSENED_TWO_LAYOUTS_SQL = ("SELECT 'space_major' AS layout, * FROM (" + BLOCK_MEAN_SPACE_SQL + ")\nUNION ALL\n"
+                             + "SELECT 'time_major' AS layout, * FROM (" + BLOCK_MEAN_SPACE_SQL + ")")

@@ -66,6 +66,8 @@ PAIRS = {
     "catalog_hit_rows": (catalog.catalog_hit_rows, catalog.CATALOG_HIT_ROWS_SQL),
     "file_period_from_name": (catalog.file_period_from_name, catalog.FILE_PERIOD_FROM_NAME_SQL),
     "path_discovery": (catalog.path_discovery, catalog.PATH_DISCOVERY_SQL),
+    "source_path_csv": (catalog.source_path_csv, catalog.SOURCE_PATH_CSV_SQL),
+    "coarsened_two_layouts": (layout.coarsened_two_layouts, layout.COARSENED_TWO_LAYOUTS_SQL),
     "base_store_float32": (layout.base_store_float32, layout.BASE_STORE_FLOAT32_SQL),
     "relayout_time_major": (layout.relayout_time_major, layout.RELAYOUT_TIME_MAJOR_SQL),
     "relayout_resume_levels": (layout.relayout_resume_levels, layout.RELAYOUT_TIME_MAJOR_SQL),

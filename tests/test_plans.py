@@ -43,3 +43,29 @@ def test_quantiles_use_the_partially_aggregated_percentile(spark):
     assert plan.count("percentile(value") >= 2
     assert "Window" not in plan
     assert df.filter(F.col("median").isNotNull()).count() > 0
+
+
+def test_histogram_composite_reads_daily_data_once(spark):
+    root = data_dir("sf0.001")
+    wide = clim.composite_wide_histogram(stats.phased_daily(spark, root), "obs_time")
+    wide.collect()
+    final = plan_text(wide).split("== Initial Plan ==")[0]
+    assert final.count("ocean_daily.parquet") == 1
+    assert "ReusedExchange" in final
+    assert "BatchEvalPython" not in final and "ArrowEvalPython" not in final
+
+
+def test_coarsened_layouts_sort_each_file_by_its_key(spark):
+    from seaclim.plans import layout
+    both = layout.coarsened_two_layouts(spark, data_dir("sf0.001")).withColumn(
+        "file", F.input_file_name()).toPandas()
+    keys = {"space_major": ["month_time", "bj", "bi"], "time_major": ["tile_j", "tile_i", "bj", "bi", "month_time"]}
+    both["tile_j"] = both["bj"] // layout.COARSE_TILE
+    both["tile_i"] = both["bi"] // layout.COARSE_TILE
+    for name, key in keys.items():
+        part = both[both["layout"] == name]
+        assert len(part) == len(both) / 2 and len(part) > 0
+        assert (part["file"].str.len() > 0).all()
+        for _, rows in part.groupby("file", sort=False):
+            ordered = rows.sort_values(key, kind="stable")
+            assert list(rows.index) == list(ordered.index), name
