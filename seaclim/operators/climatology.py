@@ -300,23 +300,34 @@ def time_of_extremes(values: DataFrame, time_col: str = "obs_time") -> DataFrame
                     F.timestamp_micros(F.col("lo.t")).alias("time_of_min")))
 
 
-def quantile_depth_mean(values: DataFrame, q: float = 0.95) -> DataFrame:
+def quantile_depth_mean(values: DataFrame, q: float = 0.95, skew_safe: bool = True) -> DataFrame:
     """Strict q-quantile over time at each depth, then the strict mean over depths.
 
-    The per-depth quantile comes from value histograms, as a cell-depth's whole
-    record is a large group (see ``composite_wide_histogram``).
+    ``skew_safe`` takes the per-depth quantile from value histograms, as a
+    cell-depth's whole record is a large group (see ``composite_wide_histogram``).
     """
     v = F.col("value")
     rows = values.filter(F.col("depth").isNotNull())
-    full = rows.groupBy(*CELL).agg(complete(v).alias("__complete"))
-    quants = value_counts(rows, CELL).groupBy(*CELL).agg(weighted_quantiles(v, "__q", [("qv", q)]))
-    per_depth = join_on_keys(full, quants, CELL, ["__q"]).select(
-        *CELL, F.when(F.col("__complete"), F.col("__q").getItem(0)).alias("qv"))
+    if skew_safe:
+        full = rows.groupBy(*CELL).agg(complete(v).alias("__complete"))
+        quants = (value_counts(rows, CELL).groupBy(*CELL)
+                  .agg(weighted_quantiles(v, "__q", [("qv", q)])))
+        per_depth = join_on_keys(full, quants, CELL, ["__q"]).select(
+            *CELL, F.when(F.col("__complete"), F.col("__q").getItem(0)).alias("qv"))
+    else:
+        per_depth = rows.groupBy(*CELL).agg(
+            *_quantile_columns(v, "", strict_mode=True, levels=[("qv", q)]))
     qv = F.col("qv")
     return (per_depth.groupBy("variable", "lat", "lon")
             .agg(strict(F.avg(qv), qv).alias("q95_depth_mean"), F.count(F.lit(1)).alias("n_depths")))
 
 
+def largest_cell_rows(daily: DataFrame) -> int:
+    """Rows of the most sampled cell: a key-only count per cell, one number to the driver."""
+    top = daily.groupBy(*CELL).agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()[0]
+    return int(top or 0)
+
+
 def strict_min_max(values: DataFrame) -> DataFrame:
     """Min and max over all time per cell, NULL when any value of the cell is missing."""
     v = F.col("value")

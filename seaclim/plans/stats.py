@@ -42,19 +42,40 @@ def phased_daily(spark: SparkSession, root: str) -> DataFrame:
     return with_phase(values, "obs_time", t.climate_index)
 
 
-def composite_daily_wide(spark: SparkSession, root: str) -> DataFrame:
-    """Dense wide composite of the daily data: one row per (cell, month), all phases."""
-    return clim.densify_months(clim.composite_wide_histogram(phased_daily(spark, root), "obs_time"))
+# Rows of one cell above which exact quantiles of daily data are taken from value
+# histograms. Below it a group's partial percentile buffers are merged in one
+# task within seconds; above it that merge would hold up the stage, and the
+# histogram form spreads the cell over all tasks at the price of one more
+# shuffle (about 1.4 times the cost on data without such cells).
+HOT_CELL_ROWS = 10_000_000
 
 
-def write_composite_daily(spark: SparkSession, root: str, log: RunLog | None = None) -> str:
+def has_hot_cells(spark: SparkSession, root: str, hot_cell_rows: int = HOT_CELL_ROWS) -> bool:
+    """Whether any cell of the daily table has more than ``hot_cell_rows`` rows (key columns only)."""
+    return clim.largest_cell_rows(Tables(spark, root).ocean_daily) > hot_cell_rows
+
+
+def composite_daily_wide(spark: SparkSession, root: str, hot_cell_rows: int = HOT_CELL_ROWS) -> DataFrame:
+    """Dense wide composite of the daily data: one row per (cell, month), all phases.
+
+    Quantiles come from value histograms when the daily table has a cell above
+    ``hot_cell_rows`` rows, else from direct percentile buffers; both give the
+    same rows.
+    """
+    form = clim.composite_wide_histogram if has_hot_cells(spark, root, hot_cell_rows) else clim.composite_wide
+    return clim.densify_months(form(phased_daily(spark, root), "obs_time"))
+
+
+def write_composite_daily(spark: SparkSession, root: str, log: RunLog | None = None,
+                          hot_cell_rows: int = HOT_CELL_ROWS) -> str:
     """Compute the daily composite in one pass and write it partitioned by variable and phase.
 
     The rows are rebalanced on the partition columns before the write, so each
     (variable, phase) folder gets files of the advisory partition size instead
     of one small file from every task.
     """
-    result = clim.stack_phases(composite_daily_wide(spark, root)).hint("rebalance", "variable", "phase")
+    result = clim.stack_phases(composite_daily_wide(spark, root, hot_cell_rows)).hint(
+        "rebalance", "variable", "phase")
     return write_parquet(result, run_dir(spark, "composite_stats_daily"), ["variable", "phase"],
                          log=log, job="statistics", product="composite_stats_daily")
 
@@ -63,9 +84,9 @@ def read_composite(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*COMPOSITE_COLUMNS)
 
 
-def composite_stats_daily(spark: SparkSession, root: str) -> DataFrame:
+def composite_stats_daily(spark: SparkSession, root: str, hot_cell_rows: int = HOT_CELL_ROWS) -> DataFrame:
     """Seven statistics per variable, phase, calendar month and cell from daily data."""
-    return read_composite(spark, write_composite_daily(spark, root))
+    return read_composite(spark, write_composite_daily(spark, root, hot_cell_rows=hot_cell_rows))
 
 
 def composite_stats_monthly(spark: SparkSession, root: str) -> DataFrame:
@@ -91,9 +112,10 @@ def monthly_mean_climatology(spark: SparkSession, root: str) -> DataFrame:
     return clim.mean_climatology(clim.monthly_values(Tables(spark, root).ocean_monthly))
 
 
-def all_time_cell_stats(spark: SparkSession, root: str) -> DataFrame:
-    """Statistics of each cell's whole daily record."""
-    out = clim.all_time_stats(daily_current(spark, root))
+def all_time_cell_stats(spark: SparkSession, root: str, hot_cell_rows: int = HOT_CELL_ROWS) -> DataFrame:
+    """Statistics of each cell's whole daily record (histogram quantiles if a cell is hot)."""
+    out = clim.all_time_stats(daily_current(spark, root),
+                              skew_safe=has_hot_cells(spark, root, hot_cell_rows))
     return out.select("variable", "depth", "lat", "lon", "mean", "std", "min", "max", "median",
                       "quantile_05", "quantile_95", "n_values")
 
@@ -103,9 +125,10 @@ def time_of_extremes(spark: SparkSession, root: str) -> DataFrame:
     return clim.time_of_extremes(daily_current(spark, root))
 
 
-def quantile_depth_mean(spark: SparkSession, root: str) -> DataFrame:
+def quantile_depth_mean(spark: SparkSession, root: str, hot_cell_rows: int = HOT_CELL_ROWS) -> DataFrame:
     """95th percentile over time per depth, averaged over the depths of each cell."""
-    return clim.quantile_depth_mean(daily_current(spark, root))
+    return clim.quantile_depth_mean(daily_current(spark, root),
+                                    skew_safe=has_hot_cells(spark, root, hot_cell_rows))
 
 
 def subarea_min_max_strict(spark: SparkSession, root: str, lat_range=(-5.0, 5.0),
