@@ -45,7 +45,8 @@ def upsert_curated(spark: SparkSession, incoming: DataFrame, table: str) -> Data
     version, so rerunning a batch, or running batches in any order, converges
     to the same table), staged under the table folder, then swapped in with a
     dynamic partition overwrite. The touched-partition list is bounded by
-    variables x years. The first load of a table has nothing to merge with and
+    variables x years; broadcasting it lets dynamic partition pruning cut the
+    scan of the existing table down to those partitions. The first load of a table has nothing to merge with and
     is written in place directly.
 
     Files are laid out with a rebalance on the partition columns rather than a
