@@ -7,6 +7,8 @@ table) are written under the session's work root and returned as read back.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,9 +52,21 @@ def phased_daily(spark: SparkSession, root: str) -> DataFrame:
 HOT_CELL_ROWS = 10_000_000
 
 
+# Largest cell size per (session, input folder). It only picks between two
+# methods that give the same rows, so a value gone stale (new files added to the
+# folder) can cost time but never change a result.
+_LARGEST_CELL: dict[tuple[str, str], int] = {}
+
+
 def has_hot_cells(spark: SparkSession, root: str, hot_cell_rows: int = HOT_CELL_ROWS) -> bool:
-    """Whether any cell of the daily table has more than ``hot_cell_rows`` rows (key columns only)."""
-    return clim.largest_cell_rows(Tables(spark, root).ocean_daily) > hot_cell_rows
+    """Whether any cell of the daily table has more than ``hot_cell_rows`` rows.
+
+    Counted once per session and folder with a key-only aggregate.
+    """
+    key = (spark.sparkContext.applicationId, os.path.abspath(root))
+    if key not in _LARGEST_CELL:
+        _LARGEST_CELL[key] = clim.largest_cell_rows(Tables(spark, root).ocean_daily)
+    return _LARGEST_CELL[key] > hot_cell_rows
 
 
 def composite_daily_wide(spark: SparkSession, root: str, hot_cell_rows: int = HOT_CELL_ROWS) -> DataFrame:
