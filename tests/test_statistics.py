@@ -181,3 +181,12 @@ def test_histogram_quantiles_equal_direct_ones(spark):
     _same_rows(clim.composite_wide(values, "obs_time"), clim.composite_wide_histogram(values, "obs_time"), key)
     key = ["variable", "depth", "lat", "lon"]
     _same_rows(clim.all_time_stats(values, skew_safe=False), clim.all_time_stats(values), key)
+
+
+@pytest.mark.parametrize("form", [clim.composite_stats_grouping_sets, clim.composite_stats_per_phase])
+def test_other_composite_forms_agree_on_the_odd_tables(spark, form):
+    import os
+    from seaclim.plans.stats import phased_daily
+    values = phased_daily(spark, os.path.join(os.environ["TEST_DATA_DIR"], "odd"))
+    key = ["variable", "phase", "month", "depth", "lat", "lon"]
+    _same_rows(clim.composite_stats(values, "obs_time"), form(values, "obs_time"), key)
