@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from seaclim.operators import climatology as clim
 from seaclim.operators.curate import current_values, latest_values
 from seaclim.operators.phases import with_phase
-from seaclim.functions.timeutil import utc_year
+from seaclim.operators.selection import year_range
 from seaclim.plans.outputs import RunLog, write_parquet
 from seaclim.session import run_dir
 from seaclim.sources.tables import Tables
@@ -174,7 +174,8 @@ def monthly_vs_daily_climatology(spark: SparkSession, root: str, first_year: int
     t = Tables(spark, root)
     monthly = clim.mean_climatology(clim.monthly_values(t.ocean_monthly)).select(
         *clim.CELL, "month", F.col("clim_mean").alias("monthly_clim"))
-    daily = daily_current(spark, root).filter(utc_year("obs_time").between(first_year, last_year))
+    # a timestamp range rather than year(obs_time), so Parquet row groups outside it are skipped
+    daily = year_range(daily_current(spark, root), "obs_time", first_year, last_year)
     daily = clim.mean_climatology(daily, "obs_time").select(
         *clim.CELL, "month", F.col("clim_mean").alias("daily_clim"))
     keys = ["variable", "month", "depth", "lat", "lon"]
