@@ -119,51 +119,43 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, width: int = 5, ba
     rank = rows.groupBy("doc_id").agg(F.sum("n").alias("rank"))
     sets = stored(docs.join(rank, "doc_id").select("doc_id", "rank", shingle_column(width)("text").alias("shingles")),
                   "shingle_sets")
-    links = _links(rows.join(sets.select("doc_id", "rank"), "doc_id").select("bucket", "doc_id", "rank"),
+    found = _connected(rows.join(sets.select("doc_id", "rank"), "doc_id").select("bucket", "doc_id", "rank"),
                    sets, similarity)
 
-    found = connected_components(links).withColumnsRenamed({"node": "class_id"})
     return (signed.select("doc_id", "n_shingles", "set_hash")
             .join(classes, ["set_hash", "n_shingles"], "left").join(found, "class_id", "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "class_id", "doc_id").alias("component_id"))
             .withColumn("kept", F.expr("doc_id = component_id")))
 
 
-def _links(rows: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """Confirmed links ``(a, b)`` that connect all similar texts of each bucket.
-
-    ``head`` is a text that a row's text is known to be connected with: the highest-ranking
-    one that it is linked to, or itself. Texts of one head need no comparison.
+def _connected(rows: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Components ``(class_id, component)`` of the texts that share a bucket and are similar.
+    Texts of one component need no comparison.
     """
-    rows = rows.withColumn("head", F.col("doc_id"))
+    rows = rows.withColumn("component", F.col("doc_id"))
     links, hubs = None, 1
     best = Window.partitionBy("bucket").orderBy(F.desc("rank"), "doc_id")
     while True:
         hub = (rows.withColumn("place", F.row_number().over(best)).filter(F.col("place") <= hubs)
-               .select("bucket", F.col("doc_id").alias("hub"), F.col("head").alias("hub_head")))
-        pairs = (rows.join(hub, "bucket").filter("head <> hub_head")
+               .select("bucket", F.col("doc_id").alias("hub"), F.col("component").alias("hub_component")))
+        pairs = (rows.join(hub, "bucket").filter("component <> hub_component")
                  .select(F.least("doc_id", "hub").alias("a"), F.greatest("doc_id", "hub").alias("b")).distinct())
-        a, b = (sets.select(F.col("doc_id").alias(x), F.col("rank").alias(f"rank_{x}"),
-                            F.col("shingles").alias(f"set_{x}")) for x in "ab")
+        a, b = (sets.select(F.col("doc_id").alias(x), F.col("shingles").alias(f"set_{x}")) for x in "ab")
         common = F.size(F.array_intersect("set_a", "set_b"))
         new = stored(pairs.join(a, "a").join(b, "b")
                      .filter(similar(similarity, common, F.size("set_a"), F.size("set_b")))
-                     .select("a", "rank_a", "b", "rank_b"), "links")
+                     .select("a", "b"), "links")
         links = new if links is None else links.union(new)
-        # A hub has been compared with its whole bucket; the others go on while they have several heads.
-        other = F.struct(F.col("rank_b").alias("rank"), (-F.col("b")).alias("id"))
-        heads = (links.union(links.select("b", "rank_b", "a", "rank_a"))
-                 .groupBy(F.col("a").alias("doc_id"), F.col("rank_a").alias("own")).agg(F.max(other).alias("top"))
-                 .select("doc_id", F.when(F.col("top") > F.struct(F.col("own").alias("rank"), (-F.col("doc_id")).alias("id")),
-                                          -F.col("top.id")).otherwise(F.col("doc_id")).alias("linked")))
-        rest = (rows.drop("head").join(hub.select("bucket", F.col("hub").alias("doc_id")), ["bucket", "doc_id"], "left_anti")
-                .join(heads, "doc_id", "left")
-                .select("bucket", "doc_id", "rank", F.coalesce("linked", "doc_id").alias("head")))
-        several = (rest.groupBy("bucket").agg(F.min("head").alias("lo"), F.max("head").alias("hi"))
+        # A hub has been compared with its whole bucket; the others go on while they lie in several components.
+        found = connected_components(links).withColumnRenamed("node", "doc_id")
+        rest = (rows.drop("component").join(hub.select("bucket", F.col("hub").alias("doc_id")), ["bucket", "doc_id"], "left_anti")
+                .join(found, "doc_id", "left")
+                .select("bucket", "doc_id", "rank", F.coalesce("component", "doc_id").alias("component")))
+        several = (rest.groupBy("bucket").agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
                    .filter("lo < hi").select("bucket"))
         rows = stored(rest.join(several, "bucket"), "open_buckets")
         if rows.isEmpty():
-            return links.select("a", "b")
+            return found.withColumnRenamed("doc_id", "class_id")
         hubs *= 4
 
 
