@@ -27,6 +27,7 @@ from seaclim.llm.tables import read, stored
 
 BANDS = 40
 MISS = 1e-6
+SKETCH = 8  # 64-bit words
 
 
 def rows_per_band(similarity: float, bands: int = BANDS, miss: float = MISS) -> int:
@@ -78,11 +79,20 @@ def signature(width: int, bands: int, rows: int):
 
 
 def shingle_column(width: int):
-    """Column function: the shingle set of a text as an array of hashes."""
+    """Column function: the shingle set of a text as an array of hashes, and its odd sketch.
 
-    @F.pandas_udf("array<long>")
-    def shingles(texts: pd.Series) -> pd.Series:
-        return pd.Series([shingle_set(t, width).view(np.int64) for t in texts], dtype=object)
+    Bit i of the sketch tells whether an odd number of hashes end in i. Each member that only one of two
+    sets has changes one bit, so sketches never differ in more bits than the sets do in members.
+    """
+
+    @F.pandas_udf("shingles array<long>, sketch array<long>")
+    def shingles(texts: pd.Series) -> pd.DataFrame:
+        out = []
+        for text in texts:
+            s = shingle_set(text, width)
+            odd = np.bincount((s & np.uint64(64 * SKETCH - 1)).astype(int), minlength=64 * SKETCH) & 1
+            out.append((s.view(np.int64), np.packbits(odd.astype(bool)).view(np.int64)))
+        return pd.DataFrame(out, columns=["shingles", "sketch"])
 
     return shingles
 
@@ -117,9 +127,10 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, width: int = 5, ba
 
     # The text that shares buckets with most others is the likeliest original: it makes the best hub.
     rank = rows.groupBy("doc_id").agg(F.sum("n").alias("rank"))
-    sets = stored(docs.join(rank, "doc_id").select("doc_id", "rank", shingle_column(width)("text").alias("shingles")),
-                  "shingle_sets")
-    found = _connected(rows.join(sets.select("doc_id", "rank"), "doc_id").select("bucket", "doc_id", "rank"),
+    sets = stored(docs.join(rank, "doc_id").select("doc_id", "rank", shingle_column(width)("text").alias("s"))
+                  .select("doc_id", "rank", "s.*"), "shingle_sets")
+    found = _connected(rows.select("bucket", "doc_id").join(sets.select(
+        "doc_id", "rank", F.size("shingles").alias("size"), *(F.get("sketch", F.lit(i)).alias(f"s{i}") for i in range(SKETCH))), "doc_id"),
                    sets, similarity)
 
     return (signed.select("doc_id", "n_shingles", "set_hash")
@@ -130,15 +141,21 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, width: int = 5, ba
 
 def _connected(rows: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """Components ``(class_id, component)`` of the texts that share a bucket and are similar.
-    Texts of one component need no comparison.
+
+    Texts of one component need no comparison, nor do those whose sketches differ in more bits than
+    similar sets of their sizes differ in members.
     """
     rows = rows.withColumn("component", F.col("doc_id"))
     links, hubs = None, 1
     best = Window.partitionBy("bucket").orderBy(F.desc("rank"), "doc_id")
+    own = ["component", "size", *(f"s{i}" for i in range(SKETCH))]
+    apart = sum((F.bit_count(F.col(f"s{i}").bitwiseXOR(F.col(f"hub_s{i}"))) for i in range(SKETCH)), F.lit(0))
+    percent = round(similarity * 10_000)
+    close = apart * (10_000 + percent) <= (F.col("size") + F.col("hub_size")) * (10_000 - percent)
     while True:
         hub = (rows.withColumn("place", F.row_number().over(best)).filter(F.col("place") <= hubs)
-               .select("bucket", F.col("doc_id").alias("hub"), F.col("component").alias("hub_component")))
-        pairs = (rows.join(hub, "bucket").filter("component <> hub_component")
+               .select(F.col("bucket").alias("hub_bucket"), F.col("doc_id").alias("hub"), *(F.col(c).alias(f"hub_{c}") for c in own)))
+        pairs = (rows.join(hub, (F.col("bucket") == F.col("hub_bucket")) & (F.col("component") != F.col("hub_component")) & close)
                  .select(F.least("doc_id", "hub").alias("a"), F.greatest("doc_id", "hub").alias("b")).distinct())
         a, b = (sets.select(F.col("doc_id").alias(x), F.col("shingles").alias(f"set_{x}")) for x in "ab")
         common = F.size(F.array_intersect("set_a", "set_b"))
@@ -148,15 +165,15 @@ def _connected(rows: DataFrame, sets: DataFrame, similarity: float) -> DataFrame
         links = new if links is None else links.union(new)
         # A hub has been compared with its whole bucket; the others go on while they lie in several components.
         found = connected_components(links).withColumnRenamed("node", "doc_id")
-        rest = (rows.drop("component").join(hub.select("bucket", F.col("hub").alias("doc_id")), ["bucket", "doc_id"], "left_anti")
+        rest = (rows.drop("component").join(hub.select(F.col("hub_bucket").alias("bucket"), F.col("hub").alias("doc_id")), ["bucket", "doc_id"], "left_anti")
                 .join(found, "doc_id", "left")
-                .select("bucket", "doc_id", "rank", F.coalesce("component", "doc_id").alias("component")))
+                .withColumn("component", F.coalesce("component", "doc_id")))
         several = (rest.groupBy("bucket").agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
                    .filter("lo < hi").select("bucket"))
         rows = stored(rest.join(several, "bucket"), "open_buckets")
         if rows.isEmpty():
             return found.withColumnRenamed("doc_id", "class_id")
-        hubs *= 4
+        hubs *= 32
 
 
 def corpus_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
