@@ -1,27 +1,10 @@
-"""Size-checked broadcasts and distributed ordinal positions."""
+"""Distributed ordinal positions."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# A dimension table (encodings, depth levels, index months, regions) is
-# broadcast only while it has at most this many rows; beyond it the join is left
-# to a shuffle join.
-BROADCAST_MAX_ROWS = 1_000_000
-
-
-def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df`` as is.
-
-    The count runs one small job; the tables passed here are dimension tables
-    whose row count is bounded by the calendar or the variable list, and the
-    check guards against an input that is larger than promised.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def positions(df: DataFrame, order_col: str, name: str = "position",
               partition_col: str | None = None) -> DataFrame:
     """Number rows from 1 in ascending binary order of ``order_col``.

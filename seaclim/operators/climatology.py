@@ -268,16 +268,14 @@ def mean_climatology(values: DataFrame, time_col: str = "month_time") -> DataFra
             .select("variable", "month", "depth", "lat", "lon", "clim_mean", "n_years"))
 
 
-def all_time_stats(values: DataFrame, skew_safe: bool = True) -> DataFrame:
+def all_time_stats(values: DataFrame) -> DataFrame:
     """Seven statistics of each cell's whole record, missing values skipped.
 
-    ``skew_safe`` takes the quantiles from value histograms (see
+    The quantiles come from value histograms (see
     ``composite_wide_histogram``): a cell's whole record is the largest group
     there is, and the heavily sampled station cell is its extreme case.
     """
     v = F.col("value")
-    if not skew_safe:
-        return values.groupBy(*CELL).agg(*_moment_columns(v, ""), *_quantile_columns(v, ""))
     moments = values.groupBy(*CELL).agg(*_moment_columns(v, ""))
     quants = value_counts(values, CELL).groupBy(*CELL).agg(weighted_quantiles(v, "__q"))
     joined = join_on_keys(moments, quants, CELL, ["__q"])
@@ -300,32 +298,31 @@ def time_of_extremes(values: DataFrame, time_col: str = "obs_time") -> DataFrame
                     F.timestamp_micros(F.col("lo.t")).alias("time_of_min")))
 
 
-def quantile_depth_mean(values: DataFrame, q: float = 0.95, skew_safe: bool = True) -> DataFrame:
+def quantile_depth_mean(values: DataFrame, q: float = 0.95) -> DataFrame:
     """Strict q-quantile over time at each depth, then the strict mean over depths.
 
-    ``skew_safe`` takes the per-depth quantile from value histograms, as a
+    The per-depth quantile comes from value histograms, as a
     cell-depth's whole record is a large group (see ``composite_wide_histogram``).
     """
     v = F.col("value")
     rows = values.filter(F.col("depth").isNotNull())
-    if skew_safe:
-        full = rows.groupBy(*CELL).agg(complete(v).alias("__complete"))
-        quants = (value_counts(rows, CELL).groupBy(*CELL)
-                  .agg(weighted_quantiles(v, "__q", [("qv", q)])))
-        per_depth = join_on_keys(full, quants, CELL, ["__q"]).select(
-            *CELL, F.when(F.col("__complete"), F.col("__q").getItem(0)).alias("qv"))
-    else:
-        per_depth = rows.groupBy(*CELL).agg(
-            *_quantile_columns(v, "", strict_mode=True, levels=[("qv", q)]))
+    full = rows.groupBy(*CELL).agg(complete(v).alias("__complete"))
+    quants = value_counts(rows, CELL).groupBy(*CELL).agg(weighted_quantiles(v, "__q", [("qv", q)]))
+    per_depth = join_on_keys(full, quants, CELL, ["__q"]).select(
+        *CELL, F.when(F.col("__complete"), F.col("__q").getItem(0)).alias("qv"))
     qv = F.col("qv")
     return (per_depth.groupBy("variable", "lat", "lon")
             .agg(strict(F.avg(qv), qv).alias("q95_depth_mean"), F.count(F.lit(1)).alias("n_depths")))
 
 
-def largest_cell_rows(daily: DataFrame) -> int:
-    """Rows of the most sampled cell: a key-only count per cell, one number to the driver."""
-    top = daily.groupBy(*CELL).agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()[0]
-    return int(top or 0)
+def latest_runs(stored: DataFrame) -> DataFrame:
+    """Rows of the latest ``run_time`` of each (variable, phase, kind), exact repeats once.
+
+    The latest runs are one small row per product; the statistics are joined to them, not sorted.
+    """
+    product = ["variable", "phase", "kind"]
+    latest = stored.groupBy(*product).agg(F.max("run_time").alias("run_time"))
+    return stored.join(latest, [*product, "run_time"], "left_semi").distinct()
 
 
 def strict_min_max(values: DataFrame) -> DataFrame:

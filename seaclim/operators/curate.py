@@ -18,7 +18,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seaclim.functions.sizing import small_side
 from seaclim.sources.tables import SCHEMAS, conform
 
 KEY = ["variable", "obs_time", "depth", "lat", "lon"]
@@ -30,9 +29,9 @@ DECODED_COLUMNS = ["obs_time", "variable", "grid", "depth", "lat", "lon", "raw",
 
 def _encoding(encoding: DataFrame) -> DataFrame:
     enc = conform(encoding, SCHEMAS["var_encoding"], "var_encoding")
-    return small_side(enc.select(
+    return enc.select(
         "variable", "scale_factor", "add_offset", "fill_value", "valid_min", "valid_max",
-        F.col("grid").alias("enc_grid"), "has_depth", F.lit(True).alias("known")))
+        F.col("grid").alias("enc_grid"), "has_depth", F.lit(True).alias("known"))
 
 
 def _physical(raw: Column) -> Column:

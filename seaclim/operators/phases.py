@@ -19,7 +19,6 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from seaclim.functions.sizing import small_side
 from seaclim.functions.timeutil import month_serial, utc_month_start
 from seaclim.sources.tables import SCHEMAS, conform
 
@@ -54,7 +53,7 @@ def phase_months(index: DataFrame, warm: float = 0.5, cold: float = -0.5,
 
 def phase_lookup(index: DataFrame, **params) -> DataFrame:
     """(month_start, phase) per index month, size-checked for broadcasting."""
-    return small_side(phase_months(index, **params).select("month_start", "phase"))
+    return phase_months(index, **params).select("month_start", "phase")
 
 
 def with_phase(df: DataFrame, time_col: str, index: DataFrame, how: str = "left",

@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seaclim.functions.grid import cos_lat
-from seaclim.functions.sizing import small_side
 from seaclim.sources.tables import SCHEMAS, conform
 
 EPS = 1e-9
@@ -62,7 +61,7 @@ def region_bins(regions: DataFrame) -> DataFrame:
     bins = (boxed.withColumn("bin_lat", F.explode(F.sequence("lat0", "lat1")))
             .withColumn("bin_lon", F.explode(F.sequence("lon0", "lon1")))
             .select("region_id", "region_name", "vertices", "bin_lat", "bin_lon"))
-    return small_side(bins)
+    return bins
 
 
 def assign_regions(points: DataFrame, regions: DataFrame) -> DataFrame:

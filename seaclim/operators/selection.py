@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from seaclim.functions.grid import grid_of, lat_index, lon_index, nearest_key, speed
 from seaclim.functions.missing import missing_to_null
-from seaclim.functions.sizing import small_side
 from seaclim.functions.timeutil import utc_date
 
 MONTHLY_KEY = ["variable", "month_time", "depth", "lat", "lon"]
@@ -28,7 +27,7 @@ def select_variables(df: DataFrame, variables) -> DataFrame:
 
 def depth_level(df: DataFrame, levels: DataFrame, k: int) -> DataFrame:
     """Rows at the depth of level position ``k``, with ``depth_idx`` added."""
-    level = small_side(levels.filter(F.col("depth_idx") == k).select("depth", "depth_idx"))
+    level = levels.filter(F.col("depth_idx") == k).select("depth", "depth_idx")
     return df.join(level, "depth", "inner")
 
 
@@ -71,7 +70,7 @@ def strided(df: DataFrame, levels: DataFrame, k: int) -> DataFrame:
     """Every k-th grid row and column and every second depth level (2-D rows by the
     horizontal test only)."""
     g = grid_of(F.col("variable"))
-    idx = small_side(levels.select("depth", "depth_idx"))
+    idx = levels.select("depth", "depth_idx")
     joined = df.join(idx, "depth", "left")
     keep = (((lat_index(F.col("lat"), g) % k) == 0) & ((lon_index(F.col("lon"), g) % k) == 0)
             & (F.col("depth").isNull() | (F.col("depth_idx") % 2 == 0)))

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,41 +41,61 @@ def decode_daily_values(spark: SparkSession, root: str) -> DataFrame:
                           "ingested_at", "source_file", "value", "status")
 
 
+SWAP_SCHEMA = "stage string, done boolean"
+
+
+def _read_if_there(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Parquet folder ``path``, or no rows if nothing was written yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def upsert_curated(spark: SparkSession, incoming: DataFrame, table: str) -> DataFrame:
-    """Merge decoded candidate rows into the curated table at ``table``.
-
-    Only the (variable, year) partitions the batch touches are rewritten: their
-    current rows are merged with the batch (the reduction keeps the latest
-    version, so rerunning a batch, or running batches in any order, converges
-    to the same table), staged under the table folder, then swapped in with a
-    dynamic partition overwrite. The touched-partition list is bounded by
-    variables x years; broadcasting it lets dynamic partition pruning cut the
-    scan of the existing table down to those partitions. The first load of a table has nothing to merge with and
-    is written in place directly.
-
-    Files are laid out with a rebalance on the partition columns rather than a
-    plain repartition: adaptive execution splits a large (variable, year)
-    partition over several writer tasks and merges small ones, so a year of a
-    variable never lands in one task.
+    """Merge a batch of candidate rows into the curated table at ``table``; returns the table.
+
+    Only the (variable, year) partitions that the batch touches are read and rewritten: at most
+    variables x years literals prune the scan. Their current rows are merged with the batch and
+    staged, the staged folder is noted, the partitions are swapped in, and the swap is noted as
+    done. A run that was stopped in between leaves a noted swap that the next run finishes first,
+    so no row is lost. The merge keeps the latest version of a key, so rerunning a batch, or
+    running batches in any order, converges to the same table.
+
+    Files are laid out by a rebalance on the partition columns: a large (variable, year) is split
+    over several writers and small ones are merged.
     """
     rows = incoming.withColumn("obs_year", utc_year("obs_time"))
-    touched = rows.select("variable", "obs_year").distinct()
-    try:
-        existing = spark.read.parquet(f"{table}/data")
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-            raise
-        existing = None
-    if existing is None:
-        merged = reduce_current(rows).withColumn("obs_year", utc_year("obs_time"))
-        _write_partitions(merged, f"{table}/data")
-        return spark.read.parquet(f"{table}/data")
-    existing = existing.join(F.broadcast(touched), CURATED_PARTITIONS, "left_semi")
-    merged = merge_current(existing, rows).withColumn("obs_year", utc_year("obs_time"))
-    stage = f"{table}/staging/{run_dir(spark, 'stage').rsplit('/', 1)[-1]}"
-    write_parquet(merged, stage, CURATED_PARTITIONS)
-    _write_partitions(spark.read.parquet(stage), f"{table}/data")
-    return spark.read.parquet(f"{table}/data")
+    schema = reduce_current(rows).withColumn("obs_year", utc_year("obs_time")).schema
+    finish_swaps(spark, table, schema)
+    touched = rows.select("variable", "obs_year").distinct().collect()
+    if touched:
+        years = {}
+        for variable, year in touched:
+            years.setdefault(variable, []).append(year)
+        own = reduce(or_, ((F.col("variable") == v) & F.col("obs_year").isin(y) for v, y in years.items()))
+        existing = _read_if_there(spark, f"{table}/data", schema).filter(own)
+        merged = merge_current(existing, rows).withColumn("obs_year", utc_year("obs_time"))
+        stage = f"{table}/staging/{run_dir(spark, 'stage').rsplit('/', 1)[-1]}"
+        write_parquet(merged.hint("rebalance", *CURATED_PARTITIONS), stage, CURATED_PARTITIONS)
+        _note_swap(spark, table, stage, done=False)
+        finish_swaps(spark, table, schema)
+    return _read_if_there(spark, f"{table}/data", schema)
+
+
+def finish_swaps(spark: SparkSession, table: str, schema) -> None:
+    """Swap in every staged folder that is noted and not yet done, oldest first."""
+    noted = (_read_if_there(spark, f"{table}/swaps", SWAP_SCHEMA).groupBy("stage").agg(F.max("done").alias("done"))
+             .filter("not done").orderBy("stage").collect())
+    for stage, _ in noted:
+        _write_partitions(spark.read.schema(schema).parquet(stage), f"{table}/data")
+        _note_swap(spark, table, stage, done=True)
+
+
+def _note_swap(spark: SparkSession, table: str, stage: str, done: bool) -> None:
+    spark.createDataFrame([(stage, done)], SWAP_SCHEMA).coalesce(1).write.mode("append").parquet(f"{table}/swaps")
 
 
 def _write_partitions(df: DataFrame, path: str) -> None:
@@ -89,8 +113,7 @@ def daily_current_values(spark: SparkSession, root: str) -> DataFrame:
     """Upsert the folder's daily rows into its curated table and return the table."""
     t = Tables(spark, root)
     table = curated_table(spark, root)
-    upsert_curated(spark, candidate_rows(t.ocean_daily, t.var_encoding), table)
-    return spark.read.parquet(f"{table}/data").select(*CURRENT_COLUMNS)
+    return upsert_curated(spark, candidate_rows(t.ocean_daily, t.var_encoding), table).select(*CURRENT_COLUMNS)
 
 
 def duplicate_key_check(spark: SparkSession, root: str) -> DataFrame:

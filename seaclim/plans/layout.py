@@ -11,11 +11,12 @@ contiguous range of tiles and cells.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seaclim.functions.grid import lat_index, lon_index
-from seaclim.functions.sizing import small_side
 from seaclim.plans.outputs import RunLog, write_parquet
 from seaclim.plans.stats import daily_current, daily_current_rows
 from seaclim.session import run_dir, table_dir
@@ -32,7 +33,7 @@ def time_major_rows(spark: SparkSession, root: str, variable: str) -> DataFrame:
     """Current values of ``variable`` with level, cell and tile indices."""
     t = Tables(spark, root)
     cur = daily_current_rows(spark, root).filter(F.col("variable") == variable)
-    levels = small_side(t.depth_levels.select("depth", "depth_idx"))
+    levels = t.depth_levels.select("depth", "depth_idx")
     rows = cur.join(levels, "depth", "left")
     g = F.col("grid")
     rows = (rows.withColumn("lat_idx", lat_index(F.col("lat"), g))
@@ -57,11 +58,11 @@ def relayout(spark: SparkSession, root: str, variable: str = "temp", level_start
     order = ["depth_idx", "tile_lat", "tile_lon", "lat_idx", "lon_idx", "obs_time"]
     laid = rows.filter(in_range).repartitionByRange(*order).sortWithinPartitions(*order)
     path = table_dir(spark, root, f"time_major_{variable}")
+    started = datetime.now(timezone.utc)
     laid.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
         .partitionBy("depth_idx").parquet(path)
     if log is not None:
-        from datetime import datetime, timezone
-        log.record("layout", f"time_major_{variable}", path, datetime.now(timezone.utc), variable)
+        log.record("layout", f"time_major_{variable}", path, started, variable)
     return path
 
 
@@ -92,8 +93,8 @@ def base_store_float32(spark: SparkSession, root: str, variable: str = "temp") -
 def cell_series_nested(spark: SparkSession, root: str, variable: str = "temp") -> DataFrame:
     """Each cell's full time series of ``variable`` as one time-ordered array.
 
-    A cell's series is bounded by the record length and sampling rate (it does
-    not grow with the grid), so gathering it per cell is bounded.
+    One row holds a cell's whole record, so this is for cells sampled at a steady rate;
+    for long records read the time-major layout, which keeps a series together over many rows.
     """
     cur = daily_current(spark, root).filter(F.col("variable") == variable)
     v = F.col("value")

@@ -59,12 +59,12 @@ def enso_event_heatmap(spark: SparkSession, root: str) -> DataFrame:
     return ph.event_heatmap(ph.phase_months(Tables(spark, root).climate_index), YEARS)
 
 
-def heatmap_csv_export(spark: SparkSession, root: str) -> DataFrame:
-    """Write the warm-event month x year table as one header CSV; return it read back as text."""
-    table = enso_event_heatmap(spark, root).filter(F.col("phase") == "el_nino").drop("phase")
+def heatmap_csv_export(spark: SparkSession, root: str, phase: str = "el_nino") -> DataFrame:
+    """Write the month x year table of a phase as one header CSV; return it read back as text."""
+    table = enso_event_heatmap(spark, root).filter(F.col("phase") == phase).drop("phase")
     text = table.select(F.col("month").cast("string").alias("month"),
                         *[F.col(str(y)).cast("string").alias(str(y)) for y in YEARS])
-    out = run_dir(spark, "heatmap_csv_export")
+    out = run_dir(spark, f"heatmap_csv_export_{phase}")
     # 12 rows: one output file is the product, not a bottleneck
     text.orderBy(F.col("month").cast("int")).coalesce(1).write.option("header", True).csv(out)
     schema = ", ".join(["month string"] + [f"`{y}` string" for y in YEARS])
@@ -72,6 +72,11 @@ def heatmap_csv_export(spark: SparkSession, root: str) -> DataFrame:
     return back.select(*[F.coalesce(F.col(f"`{c}`"), F.lit("")).alias(c) for c in back.columns])
 
 
+def cold_event_csv_export(spark: SparkSession, root: str) -> DataFrame:
+    """Write the cold-event month x year table as one header CSV; return it read back as text."""
+    return heatmap_csv_export(spark, root, "la_nina")
+
+
 def phase_partition_check(spark: SparkSession, root: str, start: date = date(1993, 1, 1),
                           end: date = date(2023, 12, 31)) -> DataFrame:
     """Do the phases partition the period's months and observed days?"""

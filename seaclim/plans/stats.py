@@ -7,8 +7,6 @@ table) are written under the session's work root and returned as read back.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,51 +42,22 @@ def phased_daily(spark: SparkSession, root: str) -> DataFrame:
     return with_phase(values, "obs_time", t.climate_index)
 
 
-# Rows of one cell above which exact quantiles of daily data are taken from value
-# histograms. Below it a group's partial percentile buffers are merged in one
-# task within seconds; above it that merge would hold up the stage, and the
-# histogram form spreads the cell over all tasks at the price of one more
-# shuffle (about 1.4 times the cost on data without such cells).
-HOT_CELL_ROWS = 10_000_000
-
-
-# Largest cell size per (session, input folder). It only picks between two
-# methods that give the same rows, so a value gone stale (new files added to the
-# folder) can cost time but never change a result.
-_LARGEST_CELL: dict[tuple[str, str], int] = {}
-
-
-def has_hot_cells(spark: SparkSession, root: str, hot_cell_rows: int = HOT_CELL_ROWS) -> bool:
-    """Whether any cell of the daily table has more than ``hot_cell_rows`` rows.
-
-    Counted once per session and folder with a key-only aggregate.
-    """
-    key = (spark.sparkContext.applicationId, os.path.abspath(root))
-    if key not in _LARGEST_CELL:
-        _LARGEST_CELL[key] = clim.largest_cell_rows(Tables(spark, root).ocean_daily)
-    return _LARGEST_CELL[key] > hot_cell_rows
-
-
-def composite_daily_wide(spark: SparkSession, root: str, hot_cell_rows: int = HOT_CELL_ROWS) -> DataFrame:
+def composite_daily_wide(spark: SparkSession, root: str) -> DataFrame:
     """Dense wide composite of the daily data: one row per (cell, month), all phases.
 
-    Quantiles come from value histograms when the daily table has a cell above
-    ``hot_cell_rows`` rows, else from direct percentile buffers; both give the
-    same rows.
+    Quantiles come from value histograms, so that a heavily sampled cell is spread over all tasks.
     """
-    form = clim.composite_wide_histogram if has_hot_cells(spark, root, hot_cell_rows) else clim.composite_wide
-    return clim.densify_months(form(phased_daily(spark, root), "obs_time"))
+    return clim.densify_months(clim.composite_wide_histogram(phased_daily(spark, root), "obs_time"))
 
 
-def write_composite_daily(spark: SparkSession, root: str, log: RunLog | None = None,
-                          hot_cell_rows: int = HOT_CELL_ROWS) -> str:
+def write_composite_daily(spark: SparkSession, root: str, log: RunLog | None = None) -> str:
     """Compute the daily composite in one pass and write it partitioned by variable and phase.
 
     The rows are rebalanced on the partition columns before the write, so each
     (variable, phase) folder gets files of the advisory partition size instead
     of one small file from every task.
     """
-    result = clim.stack_phases(composite_daily_wide(spark, root, hot_cell_rows)).hint(
+    result = clim.stack_phases(composite_daily_wide(spark, root)).hint(
         "rebalance", "variable", "phase")
     return write_parquet(result, run_dir(spark, "composite_stats_daily"), ["variable", "phase"],
                          log=log, job="statistics", product="composite_stats_daily")
@@ -98,9 +67,9 @@ def read_composite(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*COMPOSITE_COLUMNS)
 
 
-def composite_stats_daily(spark: SparkSession, root: str, hot_cell_rows: int = HOT_CELL_ROWS) -> DataFrame:
+def composite_stats_daily(spark: SparkSession, root: str) -> DataFrame:
     """Seven statistics per variable, phase, calendar month and cell from daily data."""
-    return read_composite(spark, write_composite_daily(spark, root, hot_cell_rows=hot_cell_rows))
+    return read_composite(spark, write_composite_daily(spark, root))
 
 
 def composite_stats_monthly(spark: SparkSession, root: str) -> DataFrame:
@@ -126,23 +95,32 @@ def monthly_mean_climatology(spark: SparkSession, root: str) -> DataFrame:
     return clim.mean_climatology(clim.monthly_values(Tables(spark, root).ocean_monthly))
 
 
-def all_time_cell_stats(spark: SparkSession, root: str, hot_cell_rows: int = HOT_CELL_ROWS) -> DataFrame:
-    """Statistics of each cell's whole daily record (histogram quantiles if a cell is hot)."""
-    out = clim.all_time_stats(daily_current(spark, root),
-                              skew_safe=has_hot_cells(spark, root, hot_cell_rows))
+def all_time_cell_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Statistics of each cell's whole daily record (quantiles from value histograms)."""
+    out = clim.all_time_stats(daily_current(spark, root))
     return out.select("variable", "depth", "lat", "lon", "mean", "std", "min", "max", "median",
                       "quantile_05", "quantile_95", "n_values")
 
 
+def cell_max_over_depth_month(spark: SparkSession, root: str) -> DataFrame:
+    """Largest monthly climatology value of each horizontal cell over all depths and calendar months."""
+    return (monthly_mean_climatology(spark, root).filter("depth is not null").groupBy("variable", "lat", "lon")
+            .agg(F.max("clim_mean").alias("max_clim")))
+
+
+def composite_run_selection(spark: SparkSession, root: str) -> DataFrame:
+    """Stored statistics of the latest run of each variable, phase and kind, so that reruns never mix."""
+    return clim.latest_runs(Tables(spark, root).stored_stats)
+
+
 def time_of_extremes(spark: SparkSession, root: str) -> DataFrame:
     """When each cell reached its largest and smallest daily value, per calendar month."""
     return clim.time_of_extremes(daily_current(spark, root))
 
 
-def quantile_depth_mean(spark: SparkSession, root: str, hot_cell_rows: int = HOT_CELL_ROWS) -> DataFrame:
+def quantile_depth_mean(spark: SparkSession, root: str) -> DataFrame:
     """95th percentile over time per depth, averaged over the depths of each cell."""
-    return clim.quantile_depth_mean(daily_current(spark, root),
-                                    skew_safe=has_hot_cells(spark, root, hot_cell_rows))
+    return clim.quantile_depth_mean(daily_current(spark, root))
 
 
 def subarea_min_max_strict(spark: SparkSession, root: str, lat_range=(-5.0, 5.0),
@@ -280,3 +258,14 @@ SELECT mc.variable, mc.month, mc.depth, mc.lat, mc.lon, monthly_clim, daily_clim
        monthly_clim - daily_clim AS difference
 FROM mc JOIN dc ON mc.variable = dc.variable AND mc.month = dc.month
      AND mc.depth IS NOT DISTINCT FROM dc.depth AND mc.lat = dc.lat AND mc.lon = dc.lon"""
+
+
+CELL_MAX_OVER_DEPTH_MONTH_SQL = f"""
+SELECT variable, lat, lon, max(clim_mean) AS max_clim FROM ({MONTHLY_MEAN_CLIMATOLOGY_SQL})
+WHERE depth IS NOT NULL GROUP BY ALL"""
+
+
+COMPOSITE_RUN_SELECTION_SQL = """
+SELECT DISTINCT * FROM stored_stats s
+WHERE run_time = (SELECT max(run_time) FROM stored_stats l
+                  WHERE l.variable = s.variable AND l.phase = s.phase AND l.kind = s.kind)"""

@@ -61,8 +61,12 @@ def work_root(spark: SparkSession) -> str:
 
 
 def dataset_tag(source_dir: str) -> str:
-    """Short stable name for an input folder, so tables of different inputs never mix."""
-    return hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:12]
+    """Short stable name for an input folder, so tables of different inputs never mix.
+
+    A URI names the same folder from everywhere; only a plain path depends on the working folder.
+    """
+    name = source_dir.rstrip("/") if ":/" in source_dir else os.path.abspath(source_dir)
+    return hashlib.sha1(name.encode()).hexdigest()[:12]
 
 
 def table_dir(spark: SparkSession, source_dir: str, name: str) -> str:

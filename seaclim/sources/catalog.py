@@ -18,7 +18,7 @@ SEARCH_COLUMNS = ("variable", "time_period", "source", "domain")
 
 def normal_variable(c: Column | str = "variable") -> Column:
     c = F.col(c) if isinstance(c, str) else c
-    return F.lower(F.trim(c))
+    return F.lower(F.regexp_replace(c, r"(?U)^\s+|\s+$", ""))
 
 
 def latest_listing(catalog: DataFrame) -> DataFrame:

@@ -74,6 +74,18 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("kind", T.StringType()),
         T.StructField("vertices", T.ArrayType(VERTEX)),
     ]),
+    "stored_stats": T.StructType([
+        T.StructField("run_time", T.TimestampType()),
+        T.StructField("kind", T.StringType()),
+        T.StructField("variable", T.StringType()),
+        T.StructField("phase", T.StringType()),
+        T.StructField("month", T.IntegerType()),
+        T.StructField("depth", T.DoubleType()),
+        T.StructField("lat", T.DoubleType()),
+        T.StructField("lon", T.DoubleType()),
+        T.StructField("stat", T.StringType()),
+        T.StructField("value", T.FloatType()),
+    ]),
     "depth_levels": T.StructType([
         T.StructField("depth_idx", T.IntegerType()),
         T.StructField("depth", T.DoubleType()),

@@ -6,7 +6,7 @@ import pytest
 from seaclim.session import build_session
 
 TABLES = ["ocean_daily", "ocean_monthly", "climate_index", "var_encoding", "file_catalog",
-          "region_polygon", "depth_levels"]
+          "region_polygon", "depth_levels", "stored_stats"]
 
 
 def data_dir(name: str) -> str:

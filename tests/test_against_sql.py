@@ -40,6 +40,8 @@ PAIRS = {
     "enso_phase_totals": (phases.enso_phase_totals, phases.ENSO_PHASE_TOTALS_SQL),
     "daily_phase_calendar": (phases.daily_phase_calendar, phases.DAILY_PHASE_CALENDAR_SQL),
     "phase_sample_counts": (phases.phase_sample_counts, phases.PHASE_SAMPLE_COUNTS_SQL),
+    "cell_max_over_depth_month": (stats.cell_max_over_depth_month, stats.CELL_MAX_OVER_DEPTH_MONTH_SQL),
+    "composite_run_selection": (stats.composite_run_selection, stats.COMPOSITE_RUN_SELECTION_SQL),
     "enso_event_heatmap": (phases.enso_event_heatmap, phases.ENSO_EVENT_HEATMAP_SQL),
     "phase_partition_check": (phases.phase_partition_check, phases.PHASE_PARTITION_CHECK_SQL),
     "monthly_anomaly": (monthly.monthly_anomaly, monthly.MONTHLY_ANOMALY_SQL),
@@ -95,14 +97,3 @@ def test_headline_queries_at_larger_scale(spark, name):
     root = data_dir("sf0.01")
     problem = diff(fn(spark, root).toPandas(), duck(root).execute(sql).df(), rel=1e-9, abs_=1e-9)
     assert problem is None, f"{name}: {problem}"
-
-
-@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-@pytest.mark.parametrize("name", ["composite_stats_daily", "all_time_cell_stats", "quantile_depth_mean"])
-def test_histogram_quantile_path_matches_sql(spark, folder, name):
-    fn, sql = PAIRS[name]
-    root = data_dir(folder)
-    got = fn(spark, root, hot_cell_rows=0).toPandas()
-    want = duck(root).execute(sql).df()
-    problem = diff(got, want, rel=1e-9, abs_=1e-9)
-    assert problem is None, f"{name} on {folder} with histogram quantiles: {problem}"

@@ -2,11 +2,14 @@
 
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
-from seaclim.operators.curate import current_values, decode_values, latest_values
+from seaclim.operators.curate import CURRENT_COLUMNS, candidate_rows, current_values, decode_values, latest_values
 from seaclim.plans.curate import upsert_curated
-from seaclim.operators.curate import candidate_rows
+from seaclim.sources.tables import Tables
+
+from .conftest import data_dir
 
 DAILY = ("obs_time timestamp, variable string, grid string, depth double, lat double, lon double, "
          "raw smallint, tile_id bigint, source_file string, ingested_at timestamp")
@@ -94,3 +97,38 @@ def test_latest_values_pick_the_same_value_as_the_full_current_row(spark):
     compact = {(r.variable, r.lon): r.value for r in latest_values(daily(spark, rows), enc).collect()}
     assert compact == full
     assert compact[("temp", 180.45)] == 10.03 and compact[("temp", 180.35)] is None
+
+
+def test_a_stopped_swap_is_finished_by_the_next_run(spark, tmp_path, monkeypatch):
+    from seaclim.plans import curate
+    t = Tables(spark, data_dir("sf0.001"))
+    rows = candidate_rows(t.ocean_daily, t.var_encoding)
+    early, late = (rows.filter(f"pmod(hash(obs_time), 2) = {i}") for i in range(2))
+    table = str(tmp_path / "curated")
+    # A first batch of unknown variables leaves an empty table.
+    assert upsert_curated(spark, rows.limit(0), table).count() == 0
+    upsert_curated(spark, early, table)
+
+    def stopped(df, path):
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(curate, "_write_partitions", stopped)
+    with pytest.raises(KeyboardInterrupt):
+        upsert_curated(spark, late, table)
+    monkeypatch.undo()
+    got = upsert_curated(spark, rows.limit(0), table).select(*CURRENT_COLUMNS)
+    want = current_values(t.ocean_daily, t.var_encoding).select(*CURRENT_COLUMNS)
+    assert got.count() == want.count() and got.exceptAll(want).count() == 0
+
+
+def test_white_space_around_catalogue_variables_does_not_matter(spark):
+    from seaclim.sources.catalog import normal_variable
+    names = spark.createDataFrame([("temp\t",), (" Temp\n",), ("temp",)], "variable string")
+    assert [r[0] for r in names.select(normal_variable()).distinct().collect()] == ["temp"]
+
+
+def test_a_uri_names_the_same_tables_from_every_folder(tmp_path, monkeypatch):
+    from seaclim.session import dataset_tag
+    before = dataset_tag("s3a://bucket/data")
+    monkeypatch.chdir(tmp_path)
+    assert dataset_tag("s3a://bucket/data/") == before

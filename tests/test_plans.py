@@ -71,12 +71,3 @@ def test_coarsened_layouts_sort_each_file_by_its_key(spark):
             assert list(rows.index) == list(ordered.index), name
 
 
-def test_largest_cell_count_matches_a_direct_count(spark):
-    from seaclim.sources.tables import Tables
-    from .conftest import duck
-    root = data_dir("odd")
-    want = duck(root).execute(
-        "SELECT max(n) FROM (SELECT count(*) AS n FROM ocean_daily GROUP BY variable, depth, lat, lon)").fetchone()[0]
-    assert clim.largest_cell_rows(Tables(spark, root).ocean_daily) == want
-    assert stats.has_hot_cells(spark, root, hot_cell_rows=want - 1)
-    assert not stats.has_hot_cells(spark, root, hot_cell_rows=want)

@@ -179,8 +179,6 @@ def test_histogram_quantiles_equal_direct_ones(spark):
     values = _odd_values(spark)
     key = ["variable", "depth", "lat", "lon", "month"]
     _same_rows(clim.composite_wide(values, "obs_time"), clim.composite_wide_histogram(values, "obs_time"), key)
-    key = ["variable", "depth", "lat", "lon"]
-    _same_rows(clim.all_time_stats(values, skew_safe=False), clim.all_time_stats(values), key)
 
 
 @pytest.mark.parametrize("form", [clim.composite_stats_grouping_sets, clim.composite_stats_per_phase])
