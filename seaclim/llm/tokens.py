@@ -9,10 +9,11 @@ import numpy as np
 
 #: Unicode white space, as the tokenizer's own splitting pattern has it.
 BLANK = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-#: A word with the blank before it, or a run of blanks. Tokens never reach across these.
-UNIT = re.compile(f" ?[^{BLANK}]+|[{BLANK}]+(?![^{BLANK}])|[{BLANK}]+")
+#: A word with the blank before it, without the full stop or comma after it, or a run of blanks.
+#: Tokens never reach across these.
+UNIT = re.compile(fr" ?[^\W_]+(?=[.,{BLANK}]|$)| ?[^{BLANK}]+|[{BLANK}]+(?![^{BLANK}])|[{BLANK}]+")
 #: Distinct units whose ids are held at a time; bounds a task's memory.
-HELD = 400_000
+HELD = 1_000_000
 
 
 def tokenizer_json(path: str | None = None) -> str:
