@@ -39,32 +39,6 @@ def strict(agg: Column, v: Column, rows: Column | None = None) -> Column:
     return F.when(complete(v, rows), agg)
 
 
-def quantiles(v: Column) -> Column:
-    """Array of the three climatology quantiles (q05, median, q95), exact."""
-    return F.percentile(v, F.array(*[F.lit(q) for _, q in QUANTILES]))
-
-
-def stat_columns(v: Column, prefix: str = "", strict_rows: Column | None = None,
-                 strict_mode: bool = False) -> list[Column]:
-    """The seven statistics plus ``n_values`` of ``v`` as aggregate columns.
-
-    With ``strict_mode`` the mean, std and quantiles are NULL when any row of the
-    group lacks a value; min and max always skip missing values.
-    """
-    q = quantiles(v)
-    guard = (lambda a: strict(a, v, strict_rows)) if strict_mode else (lambda a: a)
-    cols = [
-        guard(F.avg(v)).alias(prefix + "mean"),
-        guard(F.stddev_pop(v)).alias(prefix + "std"),
-        F.min(v).alias(prefix + "min"),
-        F.max(v).alias(prefix + "max"),
-    ]
-    qcol = guard(q)
-    cols += [qcol.getItem(i).alias(prefix + name) for i, (name, _) in enumerate(QUANTILES)]
-    cols.append(F.count(v).alias(prefix + "n_values"))
-    return cols
-
-
 def _strict_reducer(agg):
     return lambda v: strict(agg(v), v)
 

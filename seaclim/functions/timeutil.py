@@ -31,20 +31,10 @@ def utc_year(ts: Column | str) -> Column:
     return F.year(utc_date(ts))
 
 
-def month_start(d: Column | str) -> Column:
-    """First day of the month of a date (or of the UTC date of a timestamp)."""
-    return F.trunc(_c(d), "month")
-
-
 def utc_month_start(ts: Column | str) -> Column:
     return F.trunc(utc_date(ts), "month")
 
 
-def noon_of(d: Column | str) -> Column:
-    """12:00 UTC on date ``d`` as a timestamp."""
-    return F.timestamp_seconds(F.unix_date(_c(d)).cast("long") * DAY + NOON)
-
-
 def month_serial(year: Column, month: Column) -> Column:
     """Months since year 0, so consecutive calendar months differ by one."""
     return year * 12 + month - 1

@@ -14,9 +14,11 @@ key; that pattern is never applied to gridded data.
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime, timezone
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seaclim.functions.timeutil import month_serial, utc_month_start
@@ -63,6 +65,24 @@ def with_phase(df: DataFrame, time_col: str, index: DataFrame, how: str = "left"
     return keyed.join(phase_lookup(index, **params), "month_start", how).drop("month_start")
 
 
+def in_phase(time_col: str, index: DataFrame, phase: str, **params) -> Column:
+    """Whether a time lies in a month of ``phase``, as ranges of constant times that reach the scan.
+
+    The index has one row a month; neighbouring months make one range.
+    """
+    months = sorted(r.month_start for r in phase_lookup(index, **params).filter(F.col("phase") == phase).collect())
+    ranges: list[list[datetime]] = []
+    for month in months:
+        begin = datetime(month.year, month.month, 1, tzinfo=timezone.utc)
+        end = datetime(month.year + month.month // 12, month.month % 12 + 1, 1, tzinfo=timezone.utc)
+        if ranges and ranges[-1][1] >= begin:
+            ranges[-1][1] = end
+        else:
+            ranges.append([begin, end])
+    t = F.col(time_col)
+    return reduce(or_, [(t >= F.lit(begin)) & (t < F.lit(end)) for begin, end in ranges], F.lit(False))
+
+
 def event_runs(phases: DataFrame) -> DataFrame:
     """One row per el_nino or la_nina event with start, end, length, peak, mean."""
     ev = phases.filter(F.col("phase").isin(*EVENT_PHASES))

@@ -8,7 +8,7 @@ with the data.
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,10 +25,18 @@ def select_variables(df: DataFrame, variables) -> DataFrame:
     return df.filter(F.col("variable").isin(*list(variables)))
 
 
+def level_depths(levels: DataFrame, first: int, stop: int) -> list[float]:
+    """Depths of the level positions ``first`` to ``stop - 1``.
+
+    The model has a few dozen levels, so their depths can stand in a filter, which then reaches the scan.
+    """
+    return [r.depth for r in levels.filter(F.col("depth_idx").between(first, stop - 1)).select("depth").distinct().collect()]
+
+
 def depth_level(df: DataFrame, levels: DataFrame, k: int) -> DataFrame:
     """Rows at the depth of level position ``k``, with ``depth_idx`` added."""
     level = levels.filter(F.col("depth_idx") == k).select("depth", "depth_idx")
-    return df.join(level, "depth", "inner")
+    return df.filter(F.col("depth").isin(level_depths(levels, k, k + 1))).join(level, "depth", "inner")
 
 
 def box(df: DataFrame, lat_range=(-5.0, 5.0), lon_range=(190.0, 240.0)) -> DataFrame:
@@ -77,15 +85,18 @@ def strided(df: DataFrame, levels: DataFrame, k: int) -> DataFrame:
     return joined.filter(keep).drop("depth_idx")
 
 
-def first_days(values: DataFrame, n: int, time_col: str = "obs_time") -> DataFrame:
-    """Rows whose UTC date is among the ``n`` earliest distinct dates.
+def first_days(values: DataFrame, observed: DataFrame, n: int, time_col: str = "obs_time") -> DataFrame:
+    """Rows of ``values`` whose UTC date is among the ``n`` earliest distinct dates of ``observed``.
 
-    The distinct dates are at most one per day of the record, and only the
-    ``n`` earliest are kept, so the semi-join side is bounded by ``n``.
+    The last of these dates is looked up first, from the times alone. It bounds the time by a
+    constant, so that ``values`` reads and reduces the chosen days only.
     """
-    dated = values.withColumn("__date", utc_date(time_col))
-    days = dated.select("__date").distinct().orderBy("__date").limit(n)
-    return dated.join(F.broadcast(days), "__date", "left_semi").drop("__date")
+    days = observed.select(utc_date(time_col).alias("day")).filter("day is not null").distinct().orderBy("day").limit(n)
+    last = days.agg(F.max("day")).first()[0]
+    if last is None:
+        return values.filter(F.lit(False))
+    end = datetime(last.year, last.month, last.day, tzinfo=timezone.utc) + timedelta(days=1)
+    return values.filter(F.col(time_col) < F.lit(end))
 
 
 def pair_variables(df: DataFrame, first: str, second: str, keys: list[str],

@@ -14,7 +14,7 @@ from seaclim.operators import quality
 from seaclim.operators.climatology import monthly_values
 from seaclim.operators.curate import (CURRENT_COLUMNS, candidate_rows, decode_values, merge_current,
                                       reduce_current)
-from seaclim.operators.phases import with_phase
+from seaclim.operators.phases import in_phase
 from seaclim.operators.selection import first_days
 from seaclim.plans.outputs import write_parquet
 from seaclim.plans.stats import daily_current
@@ -141,15 +141,15 @@ def value_range_check(spark: SparkSession, root: str) -> DataFrame:
 
 def first_time_steps(spark: SparkSession, root: str, n: int = 366) -> DataFrame:
     """Current values of the ``n`` earliest observed days."""
-    cur = daily_current(spark, root)
-    return first_days(cur, n).select("variable", "obs_time", "depth", "lat", "lon", "value")
+    t = Tables(spark, root)
+    known = t.ocean_daily.join(t.var_encoding, "variable", "left_semi")
+    return first_days(daily_current(spark, root), known, n).select("variable", "obs_time", "depth", "lat", "lon", "value")
 
 
 def event_day_values(spark: SparkSession, root: str, phase: str = "el_nino") -> DataFrame:
     """Current values on days whose month has the given phase."""
-    t = Tables(spark, root)
-    cur = daily_current(spark, root).select("variable", "obs_time", "depth", "lat", "lon", "value")
-    return with_phase(cur, "obs_time", t.climate_index, how="inner").filter(F.col("phase") == phase)
+    chosen = daily_current(spark, root).filter(in_phase("obs_time", Tables(spark, root).climate_index, phase))
+    return chosen.select("variable", "obs_time", "depth", "lat", "lon", "value", F.lit(phase).alias("phase"))
 
 
 # DuckDB SQL stating what the queries above return, over the input tables as views.

@@ -37,7 +37,7 @@ def combine_variable(spark: SparkSession, composite_path: str, variable: str,
 
 def combine_stats_wide(spark: SparkSession, root: str, variable: str = "temp") -> DataFrame:
     """One wide table per cell and month holding every statistic and phase of a variable."""
-    path = combine_variable(spark, write_composite_daily(spark, root), variable)
+    path = combine_variable(spark, write_composite_daily(spark, root, variable=variable), variable)
     return spark.read.parquet(path)
 
 
@@ -54,7 +54,15 @@ def stats_unpivot_names(spark: SparkSession, root: str) -> DataFrame:
 
 def expected_columns_check(spark: SparkSession, root: str) -> DataFrame:
     """Expected ``{stat}_{variable}_{phase}`` names absent from the combined wide tables."""
-    present = {v: set(spark.read.parquet(p).columns) for v, p in combine_all(spark, root).items()}
+    return missing_columns(spark, combine_all(spark, root))
+
+
+def missing_columns(spark: SparkSession, tables: dict[str, str]) -> DataFrame:
+    """Expected names that the stored wide table of their variable lacks; only schemas are read.
+
+    ``tables`` maps variables to folders; a variable without one lacks all its names.
+    """
+    present = {v: set(spark.read.parquet(p).columns) for v, p in tables.items()}
     missing = [(name, v) for name, v in rsh.expected_names() if name not in present.get(v, set())]
     return spark.createDataFrame(missing, "missing_name string, variable string")
 

@@ -16,9 +16,10 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seaclim.functions.grid import lat_index, lon_index
+from seaclim.functions.grid import grid_of, lat_index, lon_index
+from seaclim.operators.selection import level_depths
 from seaclim.plans.outputs import RunLog, write_parquet
-from seaclim.plans.stats import daily_current, daily_current_rows
+from seaclim.plans.stats import daily_current
 from seaclim.session import run_dir, table_dir
 from seaclim.sources.tables import Tables
 from seaclim.plans.monthly import BLOCK_MEAN_SPACE_SQL
@@ -27,15 +28,25 @@ from seaclim.plans.sql_parts import CURRENT_CTE, with_ctes
 TILE = 120
 LAYOUT_COLUMNS = ["depth_idx", "tile_lat", "tile_lon", "lat_idx", "lon_idx", "obs_time", "depth",
                   "lat", "lon", "value"]
+LAYOUT_SCHEMA = ("tile_lat int, tile_lon int, lat_idx int, lon_idx int, obs_time timestamp, depth double, lat double, "
+                 "lon double, value double, depth_idx int")
+LEVELS = 51
 
 
-def time_major_rows(spark: SparkSession, root: str, variable: str) -> DataFrame:
-    """Current values of ``variable`` with level, cell and tile indices."""
-    t = Tables(spark, root)
-    cur = daily_current_rows(spark, root).filter(F.col("variable") == variable)
-    levels = t.depth_levels.select("depth", "depth_idx")
-    rows = cur.join(levels, "depth", "left")
-    g = F.col("grid")
+def time_major_rows(spark: SparkSession, root: str, variable: str, level_start: int = 0,
+                    level_stop: int = LEVELS) -> DataFrame:
+    """Current values of ``variable`` in a range of levels, with level, cell and tile indices.
+
+    Rows without a level belong to the range that holds level 0. Only the range's depths are read and reduced.
+    """
+    levels = Tables(spark, root).depth_levels.select("depth", "depth_idx")
+    depth = F.col("depth")
+    if level_start <= 0 < level_stop:
+        wanted = depth.isNull() | ~depth.isin(level_depths(levels, level_stop, LEVELS))
+    else:
+        wanted = depth.isin(level_depths(levels, level_start, level_stop))
+    rows = daily_current(spark, root).filter((F.col("variable") == variable) & wanted).join(levels, "depth", "left")
+    g = grid_of(F.col("variable"))
     rows = (rows.withColumn("lat_idx", lat_index(F.col("lat"), g))
             .withColumn("lon_idx", lon_index(F.col("lon"), g))
             .withColumn("tile_lat", F.floor(F.col("lat_idx") / TILE).cast("int"))
@@ -44,19 +55,18 @@ def time_major_rows(spark: SparkSession, root: str, variable: str) -> DataFrame:
 
 
 def relayout(spark: SparkSession, root: str, variable: str = "temp", level_start: int = 0,
-             level_stop: int = 51, log: RunLog | None = None) -> str:
+             level_stop: int = LEVELS, log: RunLog | None = None) -> str:
     """Write levels ``[level_start, level_stop)`` of the time-major table of ``variable``.
 
     Only the depth_idx partitions written are replaced (dynamic partition
     overwrite); other levels stay as they are. Spark stages the new files and
     swaps partitions at commit, so a run killed midway leaves earlier levels
     intact and rerunning the same range converges to the same table.
-    2-D variables (no depth) form a single NULL level, written with every run.
+    2-D variables (no depth) form a single NULL level, written by the runs that include level 0.
     """
-    rows = time_major_rows(spark, root, variable)
-    in_range = F.col("depth_idx").between(level_start, level_stop - 1) | F.col("depth_idx").isNull()
+    rows = time_major_rows(spark, root, variable, level_start, level_stop)
     order = ["depth_idx", "tile_lat", "tile_lon", "lat_idx", "lon_idx", "obs_time"]
-    laid = rows.filter(in_range).repartitionByRange(*order).sortWithinPartitions(*order)
+    laid = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     path = table_dir(spark, root, f"time_major_{variable}")
     started = datetime.now(timezone.utc)
     laid.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
@@ -67,8 +77,7 @@ def relayout(spark: SparkSession, root: str, variable: str = "temp", level_start
 
 
 def read_layout(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).withColumn("depth_idx", F.col("depth_idx").cast("int")) \
-        .select(*LAYOUT_COLUMNS)
+    return spark.read.schema(LAYOUT_SCHEMA).parquet(path).select(*LAYOUT_COLUMNS)
 
 
 def relayout_time_major(spark: SparkSession, root: str, variable: str = "temp") -> DataFrame:
@@ -77,7 +86,7 @@ def relayout_time_major(spark: SparkSession, root: str, variable: str = "temp")
 
 
 def relayout_resume_levels(spark: SparkSession, root: str, variable: str = "temp",
-                           level_start: int = 0, level_stop: int = 51) -> DataFrame:
+                           level_start: int = 0, level_stop: int = LEVELS) -> DataFrame:
     """Re-lay one range of levels; return the table with all levels written so far."""
     return read_layout(spark, relayout(spark, root, variable, level_start, level_stop))
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seaclim.operators import climatology as clim
-from seaclim.operators.curate import current_values, latest_values
+from seaclim.operators.curate import latest_values
 from seaclim.operators.phases import with_phase
 from seaclim.operators.selection import year_range
 from seaclim.plans.outputs import RunLog, write_parquet
@@ -29,35 +29,33 @@ def daily_current(spark: SparkSession, root: str) -> DataFrame:
     return latest_values(t.ocean_daily, t.var_encoding)
 
 
-def daily_current_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Current daily rows with their grid, ingestion time and source file."""
-    t = Tables(spark, root)
-    return current_values(t.ocean_daily, t.var_encoding)
-
-
-def phased_daily(spark: SparkSession, root: str) -> DataFrame:
-    """Current daily values with the phase of their UTC month (NULL if unindexed)."""
+def phased_daily(spark: SparkSession, root: str, variable: str | None = None) -> DataFrame:
+    """Current daily values, of one variable if given, with the phase of their UTC month (NULL if unindexed)."""
     t = Tables(spark, root)
     values = daily_current(spark, root).select(*clim.CELL, "obs_time", "value")
+    if variable is not None:
+        values = values.filter(F.col("variable") == variable)
     return with_phase(values, "obs_time", t.climate_index)
 
 
-def composite_daily_wide(spark: SparkSession, root: str) -> DataFrame:
+def composite_daily_wide(spark: SparkSession, root: str, variable: str | None = None) -> DataFrame:
     """Dense wide composite of the daily data: one row per (cell, month), all phases.
 
     Quantiles come from value histograms, so that a heavily sampled cell is spread over all tasks.
     """
-    return clim.densify_months(clim.composite_wide_histogram(phased_daily(spark, root), "obs_time"))
+    return clim.densify_months(clim.composite_wide_histogram(phased_daily(spark, root, variable), "obs_time"))
 
 
-def write_composite_daily(spark: SparkSession, root: str, log: RunLog | None = None) -> str:
+def write_composite_daily(spark: SparkSession, root: str, log: RunLog | None = None, variable: str | None = None) -> str:
     """Compute the daily composite in one pass and write it partitioned by variable and phase.
 
+    With ``variable``, only that variable is read and computed.
+
     The rows are rebalanced on the partition columns before the write, so each
     (variable, phase) folder gets files of the advisory partition size instead
     of one small file from every task.
     """
-    result = clim.stack_phases(composite_daily_wide(spark, root)).hint(
+    result = clim.stack_phases(composite_daily_wide(spark, root, variable)).hint(
         "rebalance", "variable", "phase")
     return write_parquet(result, run_dir(spark, "composite_stats_daily"), ["variable", "phase"],
                          log=log, job="statistics", product="composite_stats_daily")

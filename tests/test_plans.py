@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from seaclim.operators import climatology as clim
-from seaclim.plans import monthly, stats
+from seaclim.plans import curate, layout, monthly, stats
 
 from .conftest import data_dir
 
@@ -29,6 +29,25 @@ def test_box_filter_reaches_the_scan(spark):
     assert "PushedFilters: [" in plan and "lat" in plan.split("PushedFilters: [", 1)[1].split("]", 1)[0]
 
 
+def pushed_to_scan(df) -> str:
+    """Filters of the last scan of gridded data in the plan."""
+    setting = "spark.sql.maxMetadataStringLength"
+    df.sparkSession.conf.set(setting, 100_000)
+    text = plan_text(df)
+    df.sparkSession.conf.unset(setting)
+    scans = [line for line in text.split("\n") if "ocean_" in line and "PushedFilters" in line]
+    return scans[-1].split("PushedFilters: [", 1)[1].split("ReadSchema", 1)[0]
+
+
+def test_selections_filter_the_scan_before_rows_are_reduced(spark):
+    root = data_dir("sf0.001")
+    assert "LessThan(obs_time" in pushed_to_scan(curate.first_time_steps(spark, root, 30))
+    assert "GreaterThanOrEqual(obs_time" in pushed_to_scan(curate.event_day_values(spark, root))
+    assert "depth" in pushed_to_scan(monthly.depth_level_select(spark, root)).replace("IsNotNull(depth)", "")
+    levels = pushed_to_scan(layout.time_major_rows(spark, root, "temp", 2, 9))
+    assert "EqualTo(variable,temp)" in levels and "depth" in levels.replace("IsNotNull(depth)", "")
+
+
 def test_projection_is_pruned_at_the_scan(spark):
     df = stats.monthly_mean_climatology(spark, data_dir("sf0.001"))
     schema = plan_text(df).split("ReadSchema: ", 1)[1].split("\n", 1)[0]
@@ -56,7 +75,6 @@ def test_histogram_composite_reads_daily_data_once(spark):
 
 
 def test_coarsened_layouts_sort_each_file_by_its_key(spark):
-    from seaclim.plans import layout
     both = layout.coarsened_two_layouts(spark, data_dir("sf0.001")).withColumn(
         "file", F.input_file_name()).toPandas()
     keys = {"space_major": ["month_time", "bj", "bi"], "time_major": ["tile_j", "tile_i", "bj", "bi", "month_time"]}

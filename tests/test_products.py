@@ -75,6 +75,28 @@ def test_expected_columns_are_all_present(spark):
     assert delivery.expected_columns_check(spark, data_dir(ROOT)).count() == 0
 
 
+def test_a_column_that_a_stored_table_lacks_is_reported(spark, tmp_path):
+    names = expected_names()
+    tables = {}
+    for variable in {v for _, v in names} - {"mld"}:
+        columns = [n for n, v in names if v == variable and n != "median_temp_la_nina"]
+        tables[variable] = str(tmp_path / variable)
+        spark.range(1).select(*[F.lit(1.0).alias(c) for c in columns]).write.parquet(tables[variable])
+    found = {tuple(r) for r in delivery.missing_columns(spark, tables).collect()}
+    assert found == {("median_temp_la_nina", "temp")} | {(n, v) for n, v in names if v == "mld"}
+
+
+def test_level_ranges_in_any_order_give_the_whole_layout(spark, tmp_path):
+    root = str(tmp_path / "copy")
+    for name in ("ocean_daily", "var_encoding", "depth_levels"):
+        spark.read.parquet(f"{data_dir(ROOT)}/{name}.parquet").write.parquet(f"{root}/{name}.parquet")
+    for first, stop in ((20, 51), (3, 20), (20, 51), (0, 3), (3, 20)):
+        resumed = layout.relayout_resume_levels(spark, root, level_start=first, level_stop=stop)
+    whole = layout.relayout_time_major(spark, data_dir(ROOT))
+    assert resumed.count() == whole.count() > 0
+    assert resumed.exceptAll(whole).isEmpty()
+
+
 def test_delivery_has_one_file_per_folder_and_round_trips(spark, composite):
     composite_path = stats.write_composite_daily(spark, data_dir(ROOT))
     path = delivery.deliver(spark, composite_path)
