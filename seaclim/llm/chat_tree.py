@@ -114,7 +114,7 @@ def read_back(branches: DataFrame, members: DataFrame, tokenizer: str | None = N
 
     ``loss_text`` joins all text under the loss mask, in order.
     """
-    definition = tokenizer_json(tokenizer)
+    table = token_bytes(tokenizer_json(tokenizer))
     whole = F.struct(F.lit(2**31 - 1).alias("place"), "branch", F.lit(0).alias("begin"),
                      (F.octet_length("token_ids") / 4).cast("int").alias("end"))
     parts = branches.select("branch", F.explode(F.concat(
@@ -128,8 +128,6 @@ def read_back(branches: DataFrame, members: DataFrame, tokenizer: str | None = N
                "x -> array(x.begin - part.begin, x.end - part.begin))").alias("loss")))).alias("pieces")))
 
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        table = token_bytes(definition)
-
         def text(ids: np.ndarray) -> str:
             return b"".join(map(table.__getitem__, ids.tolist())).decode("utf-8", "replace")
 
