@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+from itertools import batched, groupby
 
 import numpy as np
 
@@ -14,6 +15,8 @@ BLANK = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 UNIT = re.compile(fr" ?[^\W_]+(?=[.,{BLANK}]|$)| ?[^{BLANK}]+|[{BLANK}]+(?![^{BLANK}])|[{BLANK}]+")
 #: Distinct units whose ids are held at a time; bounds a task's memory.
 HELD = 1_000_000
+#: Distinct words encoded at a time.
+LINES = 10_000
 
 
 def tokenizer_json(path: str | None = None) -> str:
@@ -32,6 +35,7 @@ class Encoder(dict):
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
+        self.line_end = self._ids("\n")[0]
         self._forget()
 
     def _forget(self) -> None:
@@ -45,6 +49,27 @@ class Encoder(dict):
         self.new.append(unit)
         return number
 
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+
+    def _encode_new(self) -> None:
+        """Encode the new units: words as lines of one text, which costs less than a text each, and blanks alone."""
+        ids, sizes = [self.ids], []
+        for blank, units in groupby(self.new, str.isspace):
+            if blank:
+                own = [self._ids(unit) for unit in units]
+                ids += own
+                sizes += map(len, own)
+                continue
+            for words in batched(units, LINES):
+                lines = self._ids("\n".join([*words, ""]))
+                end = lines == self.line_end
+                ids.append(lines[~end])
+                sizes += (np.diff(np.flatnonzero(end), prepend=-1) - 1).tolist()
+        self.ids = np.concatenate(ids)
+        self.begin = np.append(self.begin, self.begin[-1] + np.cumsum(sizes))
+        self.new = []
+
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Ids of each text; none for NULL."""
         if len(self) > HELD:
@@ -54,10 +79,7 @@ class Encoder(dict):
             units = UNIT.findall(text or "")
             found.append(np.fromiter(map(self.__getitem__, units), np.int64, len(units)))
         if self.new:
-            ids = [x.ids for x in self.tokenizer.encode_batch_fast(self.new, add_special_tokens=False)]
-            self.ids = np.concatenate([self.ids, *(np.array(x, np.uint32) for x in ids)])
-            self.begin = np.append(self.begin, self.begin[-1] + np.cumsum([len(x) for x in ids]))
-            self.new = []
+            self._encode_new()
         out = []
         for units in found:
             n = self.begin[units + 1] - self.begin[units]

@@ -22,6 +22,7 @@ from seaclim.llm.packing import fill, pack_documents
 from seaclim.llm.repeated_text import without_repeats
 from seaclim.llm.search import bm25_top_k
 from seaclim.llm.suffixes import suffix_array
+from seaclim.llm.tokens import Encoder, tokenizer_json
 from seaclim.llm.warc import assemble_captures, parse_records, read_archives, write_archives
 
 # "clash" columns have the names of result columns, to show that inputs may carry them.
@@ -271,3 +272,13 @@ def test_search_is_exact(docs, empty, texts):
         assert [s for _, s in got[q]] == pytest.approx(best)
         assert [score[d] for d, _ in got[q]] == pytest.approx(best)
     assert bm25_top_k(docs, empty).count() == bm25_top_k(empty, docs).count() == 0
+
+
+def test_words_encoded_apart_have_the_ids_of_the_whole_text():
+    # Made-up texts with blanks, control characters and markup in odd places.
+    texts = ["a\n\n b \t\n c", "", None, "  x", "x  ", "don't 's  's.\x1c y \x1c", "\n", "<|endoftext|> </s>\r\n",
+             "é 中文。　字 \xa0x", "a" * 5000, "1,234.5, x."]
+    encoder = Encoder(tokenizer_json())
+    whole = encoder.tokenizer.encode_batch_fast([x or "" for x in texts], add_special_tokens=False)
+    for _ in range(2):
+        assert [x.tolist() for x in encoder.encode(texts)] == [x.ids for x in whole]
