@@ -55,7 +55,7 @@ def pack(docs: DataFrame, name: str, block_bytes: int = BLOCK_BYTES) -> DataFram
     packed = docs.mapInPandas(blocks, "block long, ids binary, ends binary, data binary")
     table = f"{name}_{uuid.uuid4().hex}"
     (packed.write.bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), "block")
-     .option("path", run_dir(spark, name)).saveAsTable(table))
+     .option("compression", "zstd").option("path", run_dir(spark, name)).saveAsTable(table))
     return spark.table(table)
 
 
