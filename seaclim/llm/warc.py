@@ -139,17 +139,19 @@ def assemble_captures(records: DataFrame) -> DataFrame:
 
     revisit = F.col("record_type") == "revisit"
     declared = F.nullif(F.regexp_extract("http_header", r"(?i)content-length:\s*(\d+)", 1), F.lit(""))
-    return (records.filter(F.col("record_type").isin("response", "revisit") & F.col("record_id").isNotNull())
-            .join(joined_record("request"), "record_id", "left").join(joined_record("metadata"), "record_id", "left")
-            .select(F.col("record_id").alias("capture_id"), "record_type", "refers_to", "target_uri", "payload",
-                    F.when(revisit, declared.cast("long"))
-                    .otherwise(F.octet_length("payload")).alias("payload_bytes"),
-                    F.when(revisit, F.regexp_replace("payload_digest", "^sha1:", "")).otherwise(F.sha1("payload"))
-                    .alias("payload_digest"), "request", "metadata"))
+    # Size and digest are taken before the joins, which then need not move payloads that nobody asks for.
+    captures = (records.filter(F.col("record_type").isin("response", "revisit") & F.col("record_id").isNotNull())
+                .select("record_id", "record_type", "refers_to", "target_uri", "payload",
+                        F.when(revisit, declared.cast("long"))
+                        .otherwise(F.octet_length("payload")).alias("payload_bytes"),
+                        F.when(revisit, F.regexp_replace("payload_digest", "^sha1:", "")).otherwise(F.sha1("payload"))
+                        .alias("payload_digest")))
+    return (captures.join(joined_record("request"), "record_id", "left")
+            .join(joined_record("metadata"), "record_id", "left").withColumnRenamed("record_id", "capture_id"))
 
 
 def archived_pages(spark: SparkSession, root: str) -> DataFrame:
-    """Write all pages to web archives, read them back and describe each capture."""
+    """Write all pages to web archives, read them back and describe each capture with its request and metadata."""
     path = run_dir(spark, "archives")
     write_archives(read(spark, root, "pages"), path)
     captures = assemble_captures(stored(read_archives(spark, path), "archive_records"))
@@ -158,4 +160,5 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
         return F.regexp_extract(column, r"^<urn:capture:(-?\d+):", 1).cast("long")
 
     return captures.select(page("capture_id").alias("page_id"), F.col("payload_bytes").cast("long"), "payload_digest",
-                           "record_type", page("refers_to").alias("refers_to"), F.col("target_uri").alias("url"))
+                           "record_type", page("refers_to").alias("refers_to"), F.col("target_uri").alias("url"),
+                           "request", "metadata")

@@ -23,7 +23,7 @@ from seaclim.llm.repeated_text import without_repeats
 from seaclim.llm.search import bm25_top_k
 from seaclim.llm.suffixes import suffix_array
 from seaclim.llm.tokens import Encoder, tokenizer_json
-from seaclim.llm.warc import assemble_captures, parse_records, read_archives, write_archives
+from seaclim.llm.warc import archived_pages, assemble_captures, parse_records, read_archives, write_archives
 
 # "clash" columns have the names of result columns, to show that inputs may carry them.
 DOCS = "doc_id long, text string, n_shingles string, length string, score string, keys string"
@@ -210,6 +210,16 @@ def test_archives_round_trip(spark, tmp_path):
     assert assemble_captures(read_archives(spark, str(tmp_path / "none"))).count() == 0
 
 
+def test_archived_pages_hold_their_request_and_metadata(spark, tmp_path):
+    pages = [(1, "http://a.example/x", "one"), (2, "http://b.example/y", "two")]
+    spark.createDataFrame(pages, "page_id long, url string, html string").write.parquet(str(tmp_path / "pages.parquet"))
+    got = {r.page_id: r for r in archived_pages(spark, str(tmp_path)).collect()}
+    assert set(got) == {1, 2}
+    for page_id, url, _ in pages:
+        assert got[page_id].request.http_header.startswith(f"GET {url} ")
+        assert got[page_id].metadata.fields == f"page: {page_id}\r\n"
+
+
 def test_damaged_archives_give_what_they_hold():
     good = b"WARC/1.1\r\nWARC-Type: metadata\r\nContent-Length: 2\r\n\r\nok\r\n\r\n"
     records = list(parse_records((b"noise\r\n\r\n" + good + good[:-5]).split(b"\r\n\r\n")))
