@@ -1,17 +1,23 @@
-"""Licence notices and licence texts found in documents.
-
-A document is compared whole, by paragraph and by line. Each such passage and each
-licence template is normalised to lower-case words, and their sets of neighbouring
-word pairs are compared by the Dice coefficient. Two sets can only reach a
-coefficient of t if their sizes differ by at most the factor (2 - t) / t, so a
-passage meets only the templates whose size lies within these bounds.
+"""Licence notices and licence texts found anywhere in documents.
+
+Documents and licence templates are read as lower-case words, and their sets of
+neighbouring word pairs are compared by the Dice coefficient. A passage may begin and
+end at any word. Widening one by a pair that the template has too never lowers its
+coefficient, so only passages from the start of one run of such pairs to the end of
+another are compared. A coefficient of t needs t / (2 - t) of the template's pairs, so
+one of any few more than the rest must occur: a document without any of these anchors
+is passed over. Where passages overlap, the one that has most pairs of its template counts.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seaclim.llm.contamination import shingles
 from seaclim.llm.tables import read
 
 MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
@@ -57,13 +63,59 @@ not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.
     ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
 ]
+#: Templates of fewer word pairs are notices: their last pair, the licence's name or version, must occur.
+NOTICE = 16
+WORD = r"[\p{L}\p{N}]"
+OTHER = r"[^\p{L}\p{N}]"
+
+
+def words(text: str) -> Column:
+    """The lower-case words of a text column, with punctuation as white space and one spelling of "license"."""
+    plain = F.lower(F.btrim(F.regexp_replace(text, f"{OTHER}+", " ")))
+    return F.split(F.replace(plain, F.lit("licence"), F.lit("license")), " ")
 
 
-def pairs(text: str) -> Column:
-    """The distinct pairs of neighbouring words of a text column, lower-cased, with punctuation as white space."""
-    words = F.split(F.btrim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")), " ")
-    return F.array_distinct(F.zip_with(F.slice(words, F.lit(1), F.size(words) - 1), F.slice(words, F.lit(2), F.size(words)),
-                                       lambda a, b: F.concat_ws(" ", a, b)))
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def template_table(spark: SparkSession, templates: list[tuple[str, str]], share: float) -> DataFrame:
+    """Templates as ``licence, known, anchors, length``: distinct pairs, those of which one must occur, number of pairs."""
+    table = (spark.createDataFrame(templates, "licence string, template string").select("licence", words("template").alias("w"))
+             .select("licence", "w", shingles("w", 2).alias("s")).withColumn("known", F.array_distinct("s")))
+    # Pairs of long words are rare in other texts.
+    weighed = F.array_distinct(F.zip_with("s", F.transform("w", lambda x, i: F.length(x) + F.length(F.get("w", i + 1))),
+                                          lambda h, n: F.struct(n.alias("n"), h.alias("h"))))
+    rare = F.transform(F.sort_array(F.filter(weighed, lambda x: x["h"].isNotNull()), asc=False), lambda x: x["h"])
+    enough = F.size("known") - F.ceil(F.size("known") * share - 1e-9).cast("int") + 1
+    return table.select("licence", "known", F.when(F.size("s") < NOTICE, F.slice("s", -1, 1)).otherwise(
+        F.slice(rare, F.lit(1), enough)).alias("anchors"), F.size("s").alias("length")).filter("length > 0")
+
+
+def passages_like(s: Column, t: Column, similarity: float) -> Column:
+    """Passages of the word pairs ``s`` that are similar to template ``t``: ``common, dice, first, last, licence``."""
+    factor = (2 - similarity) / similarity
+
+    def compared(first: Column, last: Column) -> Column:
+        def scored(own: Column) -> Column:
+            common = F.size(F.array_intersect(own, t["known"]))
+            dice = common * 2 / (F.size(F.array_distinct(own)) + F.size(t["known"]))
+            return F.struct(common.alias("common"), F.when(F.arrays_overlap(own, t["anchors"]), dice).alias("dice"),
+                            first.alias("first"), last.alias("last"), t["licence"].alias("licence"))
+        return let(F.slice(s, first + 1, last - first + 1), scored)
+
+    def between(hits: Column) -> Column:
+        starts = F.filter(hits, lambda x, i: F.coalesce(F.get(hits, i - 1) != x - 1, F.lit(True)))
+        ends = F.filter(hits, lambda x, i: F.coalesce(F.get(hits, i + 1) != x + 1, F.lit(True)))
+        longest = F.floor(t["length"] * factor).cast("int")
+        # A run and the gap behind it take two pairs at least, which bounds the runs in a passage.
+        return let(ends, lambda ends: F.flatten(F.transform(starts, lambda first, i: F.transform(
+            F.filter(F.slice(ends, i + 1, F.floor(longest / 2).cast("int") + 1), lambda last: last - first < longest),
+            lambda last: compared(first, last)))))
+
+    hits = F.filter(F.sequence(F.lit(0), F.size(s) - 1), lambda i: F.array_contains(t["known"], F.get(s, i)))
+    return F.filter(let(hits, between), lambda x: x["dice"] >= similarity)
 
 
 def licence_passages(docs: DataFrame, templates: list[tuple[str, str]] | None = None, similarity: float = 0.8,
@@ -71,24 +123,36 @@ def licence_passages(docs: DataFrame, templates: list[tuple[str, str]] | None =
     """The licences that each document states, as ``doc_id, licence, dice, passage``.
 
     One row per document and licence with the passage most like one of its templates (of equals the last in
-    binary order). A passage counts from a Dice coefficient of ``similarity``. Texts that are NULL, empty or
-    without two words state nothing; repeated rows count once; other columns are ignored.
+    binary order). A passage counts from a Dice coefficient of ``similarity``, and for one licence only. Texts
+    that are NULL, empty or without two words state nothing; repeated rows count once; other columns are ignored.
     """
-    spark = docs.sparkSession
-    factor = (2 - similarity) / similarity
-    known = spark.createDataFrame(templates or TEMPLATES, "licence string, template string").select(
-        "licence", pairs("template").alias("known")).withColumn("m", F.size("known"))
-    # A row for each passage size that a template admits; as many as the templates are long.
-    known = known.withColumn("n", F.explode(F.sequence(F.ceil(F.col("m") / factor), F.floor(F.col("m") * factor))))
-
-    text = F.col(text_col)
-    passages = docs.select(F.col(id_col).alias("doc_id"), F.explode(F.array_distinct(F.concat(
-        F.array(text), F.split(text, r"\n\s*\n"), F.split(text, "\n")))).alias("passage"))
-    found = (passages.select("doc_id", "passage", pairs("passage").alias("own")).withColumn("n", F.coalesce(F.size("own"), F.lit(0)).cast("long"))
-             .join(F.broadcast(known), "n"))
-    dice = F.size(F.array_intersect("own", "known")) * 2 / (F.col("n") + F.col("m"))
-    return (found.withColumn("dice", dice).filter(F.col("dice") >= similarity).groupBy("doc_id", "licence")
-            .agg(F.max(F.struct("dice", F.col("passage"))).alias("best")).select("doc_id", "licence", "best.*"))
+    share = similarity / (2 - similarity)
+    table = template_table(docs.sparkSession, templates or TEMPLATES, share)
+    anchors = table.select(F.explode("anchors").alias("h")).agg(F.collect_set("h")).scalar()
+    # One row with all templates, for the documents that hold an anchor.
+    known = table.agg(F.collect_list(F.struct("licence", "known", "anchors", "length")).alias("templates"),
+                      F.array_distinct(F.flatten(F.collect_list("known"))).alias("pairs"))
+    s = F.col("s")
+
+    def apart(found: Column) -> Column:
+        """Of overlapping passages the one with most pairs in common, then the most similar."""
+        return F.aggregate(found, F.slice(found, 1, 0), lambda kept, x: F.when(
+            F.exists(kept, lambda y: (y["first"] <= x["last"]) & (x["first"] <= y["last"])), kept)
+            .otherwise(F.concat(kept, F.array(x))))
+
+    likely = let(F.array_intersect(s, F.col("pairs")), lambda own: F.filter("templates", lambda t: F.arrays_overlap(own, t["anchors"]) & (
+        F.size(F.array_intersect(own, t["known"])) >= F.size(t["known"]) * share - 1e-9)))
+    found = let(F.sort_array(F.flatten(F.transform(likely, lambda t: passages_like(s, t, similarity))), asc=False), apart)
+    # The condition sits inside explode(): as a filter, Spark would compute the pairs anew for each use.
+    rows = (docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), words(text_col).alias("w"))
+            .select("doc_id", "text", shingles("w", 2).alias("s"))
+            .select("doc_id", "text", F.explode(F.when(F.arrays_overlap(s, anchors), F.array(s))).alias("s"))
+            .crossJoin(F.broadcast(known)).select("doc_id", "text", F.explode(found).alias("x")))
+    written = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(f"{WORD}+{OTHER}*"), F.lit(0)), F.col("x.first") + 1,
+                                   F.col("x.last") - F.col("x.first") + 2), "")
+    return (rows.select("doc_id", "x.licence", "x.dice", F.regexp_replace(written, rf"\s{OTHER}*$", "").alias("passage"))
+            .groupBy("doc_id", "licence").agg(F.max(F.struct("dice", "passage")).alias("best"))
+            .select("doc_id", "licence", "best.*"))
 
 
 def corpus_licences(spark: SparkSession, root: str) -> DataFrame:

@@ -16,7 +16,7 @@ from seaclim.llm.chat_tree import chat_branches, escaped, read_back, unescaped
 from seaclim.llm.contamination import contained_items
 from seaclim.llm.language_model import score_texts
 from seaclim.llm.languages import fit, language_column
-from seaclim.llm.licences import licence_passages
+from seaclim.llm.licences import MIT, licence_passages
 from seaclim.llm.near_duplicates import near_duplicates
 from seaclim.llm.packing import fill, pack_documents
 from seaclim.llm.repeated_text import without_repeats
@@ -266,6 +266,16 @@ def test_licences_by_passage(spark, docs, empty):
     assert licence_passages(docs).count() == licence_passages(empty).count() == 0
 
 
+def test_licences_inside_longer_texts(spark):
+    other = " ".join(f"word{i}" for i in range(80))
+    texts = {1: (f"{other}\n\n{MIT}\n\n{other}", "MIT"),
+             2: ("# Copyright 2020 Jane Doe. Released under the MIT License.", "MIT"),
+             3: (f"{other} is licensed under the MIT licence and {other}", "MIT")}
+    got = licence_passages(spark.createDataFrame([(i, t) for i, (t, _) in texts.items()], "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.licence) for r in got) == [(i, x) for i, (_, x) in texts.items()]
+    assert {r.doc_id: r.passage for r in got}[1] == MIT
+
+
 def test_search_is_exact(docs, empty, texts):
     tokens = {i: words_of(t) for i, t in texts}
     df = Counter(w for t in tokens.values() for w in set(t))
