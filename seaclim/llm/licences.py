@@ -40,28 +40,82 @@ IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR
 INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN
 ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF
 THIS SOFTWARE."""
-#: Licence identifiers with the texts and notices that announce them.
+BSD_2 = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
+following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of
+conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this
+list of conditions and the following disclaimer in the documentation and/or other materials provided with the
+distribution. """
+BSD_3 = BSD_2 + """3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote
+products derived from this software without specific prior written permission. """
+BSD_END = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES,
+INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE
+DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL,
+EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF
+USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT
+LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED
+OF THE POSSIBILITY OF SUCH DAMAGE."""
+#: The GNU licences: identifier, name, and versions with the date in the heading of its text.
+GNU = [
+    ("GPL", "GNU General Public License", [("2", "June 1991"), ("3", "29 June 2007")]),
+    ("LGPL", "GNU Lesser General Public License", [("2.1", "February 1999"), ("3", "29 June 2007")]),
+    ("AGPL", "GNU Affero General Public License", [("3", "19 November 2007")]),
+]
+CREATIVE_COMMONS = {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial",
+                    "BY-ND": "Attribution-NoDerivatives", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+                    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
+
+
+def _names() -> list[tuple[str, str]]:
+    """Licence identifiers with the names that notices give them, each ending in what tells it from others."""
+    names = [("MIT", "the MIT License"), ("MIT", "MIT"), ("ISC", "the ISC License"), ("Apache-2.0", "Apache 2.0"),
+             ("Apache-2.0", "the Apache License, Version 2.0"), ("Apache-2.0", "the Apache License 2.0"),
+             ("Apache-2.0", "the Apache 2.0 License"), ("BSD", "the BSD License"),
+             ("MPL-2.0", "the Mozilla Public License, version 2.0"), ("MPL-2.0", "the Mozilla Public License 2.0"),
+             ("MPL-2.0", "MPL 2.0"), ("CC0-1.0", "CC0 1.0"), ("CC0-1.0", "CC0"), ("Unlicense", "the Unlicense")]
+    for n in "23":
+        names += [(f"BSD-{n}-Clause", f"the BSD {n}-Clause License"), (f"BSD-{n}-Clause", f"the {n}-Clause BSD License")]
+    for short, name, versions in GNU:
+        names += [(short, f"the {name}"), (short, f"the {short}")]
+        for version, _ in versions:
+            own = f"{short}-{version if '.' in version else version + '.0'}"
+            for stated in (f"the {name}, version {version}", f"the {name} v{version}", f"the {short}v{version}",
+                           f"{short}v{version}", f"the {short} version {version}", own):
+                names += [(own, stated), (f"{own}-or-later", f"{stated} or later"),
+                          (f"{own}-or-later", f"{stated} or any later version")]
+    for short, name in CREATIVE_COMMONS.items():
+        for version in ("1.0", "2.0", "2.5", "3.0", "4.0"):
+            names += [(f"CC-{short}-{version}", f"CC {short} {version}"),
+                      (f"CC-{short}-{version}", f"a Creative Commons {name} {version}")]
+        names.append((f"CC-{short}-4.0", f"a Creative Commons {name} 4.0 International License"))
+    return names
+
+
+def _gnu_texts() -> list[tuple[str, str]]:
+    """The headings of the GNU licence texts, and the notice that their authors ask for."""
+    out = []
+    for short, name, versions in GNU:
+        for version, date in versions:
+            own = f"{short}-{version if '.' in version else version + '.0'}"
+            out += [(own, f"""{name} Version {version}, {date} Copyright (C) {date[-4:]} Free Software Foundation, Inc.
+Everyone is permitted to copy and distribute verbatim copies of this license document, but changing it is not allowed."""),
+                    (f"{own}-or-later", f"""This program is free software: you can redistribute it and/or modify it under the terms
+of the {name} as published by the Free Software Foundation, either version {version} of the License, or (at your option) any
+later version.""")]
+    return out
+
+
+#: Licence identifiers with the texts and notices that announce them. Long texts are known by their headings.
 TEMPLATES = [
-    ("MIT", MIT),
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "This project is licensed under the terms of the MIT license."),
-    ("ISC", ISC),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
+    ("MIT", MIT), ("ISC", ISC), ("BSD-2-Clause", BSD_2 + BSD_END), ("BSD-3-Clause", BSD_3 + BSD_END),
     ("Apache-2.0", """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
 compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"""),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0-or-later", """This program is free software: you can redistribute it and/or modify it under the terms of the GNU
-General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option)
-any later version."""),
-    ("GPL-2.0-or-later", """This program is free software; you can redistribute it and/or modify it under the terms of the GNU
-General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option)
-any later version."""),
+    ("Apache-2.0", """Apache License Version 2.0, January 2004 http://www.apache.org/licenses/ TERMS AND CONDITIONS FOR USE,
+REPRODUCTION, AND DISTRIBUTION"""),
     ("MPL-2.0", """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was
 not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."""),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
-    ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
+    *_gnu_texts(),
+    *((licence, f"{verb} {name}") for licence, name in _names()
+      for verb in ("Licensed under", "Released under", "Distributed under", "Licensed under the terms of")),
 ]
 #: Templates of fewer word pairs are notices: their last pair, the licence's name or version, must occur.
 NOTICE = 16

@@ -276,6 +276,22 @@ def test_licences_inside_longer_texts(spark):
     assert {r.doc_id: r.passage for r in got}[1] == MIT
 
 
+def test_each_notice_names_one_licence(spark):
+    gnu = "This program is free software; you can redistribute it and/or modify it under the terms of the GNU {}General " \
+          "Public License as published by the Free Software Foundation; either version {} of the License, or (at your " \
+          "option) any later version."
+    texts = [("Licensed under the MIT License.", "MIT"), ("Licensed under CC BY 4.0.", "CC-BY-4.0"),
+             ("Licensed under CC BY-SA 4.0.", "CC-BY-SA-4.0"), ("Licensed under CC BY-NC 4.0.", "CC-BY-NC-4.0"),
+             ("This work is licensed under the GNU General Public License, version 2.", "GPL-2.0"),
+             ("This work is licensed under the GNU General Public License, version 3.", "GPL-3.0"),
+             ("This work is licensed under a Creative Commons Attribution 4.0 International License.", "CC-BY-4.0"),
+             ("Released under the BSD 3-Clause License", "BSD-3-Clause"), ("Released under the AGPLv3.", "AGPL-3.0"),
+             (gnu.format("", 2), "GPL-2.0-or-later"), (gnu.format("Lesser ", 3), "LGPL-3.0-or-later"),
+             ("It was licensed under the old rules, version 3.", None)]
+    got = licence_passages(spark.createDataFrame([(i, t) for i, (t, _) in enumerate(texts)], "doc_id long, text string"))
+    assert sorted((r.doc_id, r.licence) for r in got.collect()) == [(i, x) for i, (_, x) in enumerate(texts) if x]
+
+
 def test_search_is_exact(docs, empty, texts):
     tokens = {i: words_of(t) for i, t in texts}
     df = Counter(w for t in tokens.values() for w in set(t))
