@@ -6,6 +6,10 @@ but the last return documents again.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +21,12 @@ from seaclim.llm.packing import pack_documents
 from seaclim.llm.repeated_text import without_repeats
 from seaclim.llm.tables import read, stored
 
+#: Shorter repeated passages stay: single sentences and phrases recur in texts of their own.
+LEAST_WORDS = 50
+#: Scripts without blanks between words; each of their letters counts as a word.
+UNSPACED = r"[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]"
+WORD = re.compile(rf"{UNSPACED}|(?!{UNSPACED})\w(?:(?!{UNSPACED})[\w'\u2019-])*")
+
 
 def identify_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop texts without a letter or in which no language holds half; name the language where it is NULL."""
@@ -30,16 +40,40 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> Dat
     return docs.join(near_duplicates(docs).filter("kept").select("doc_id"), "doc_id", "left_semi")
 
 
+def without_passages(text: str, starts: Sequence[int], lengths: Sequence[int]) -> str:
+    """``text`` without those of its UTF-8 byte spans that hold ``LEAST_WORDS`` whole words. No word is split."""
+    data = np.frombuffer(text.encode(), np.uint8)
+    places = np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))
+    begins, ends = np.array([m.span() for m in WORD.finditer(text)], np.int64).reshape(-1, 2).T
+    kept, at = [], 0
+    for start, length in zip(starts, lengths):
+        begin, end = np.searchsorted(places, start), np.searchsorted(places, start + length, "right") - 1
+        first, behind = np.searchsorted(begins, begin), np.searchsorted(ends, end, "right")
+        if behind - first >= LEAST_WORDS:
+            if first:
+                begin = max(begin, ends[first - 1])
+            if behind < len(begins):
+                end = min(end, begins[behind])
+            # The white space before the passage stays if there is none behind it to part the words.
+            if text[end:end + 1].strip():
+                begin += len(text[begin:end]) - len(text[begin:end].lstrip())
+            kept.append(text[at:begin])
+            at = end
+    return "".join(kept) + text[at:]
+
+
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Cut passages that an earlier document already has; drop documents of which nothing is left."""
+    """Cut passages of ``LEAST_WORDS`` words that an earlier document already has; drop documents of which nothing is left."""
 
     @F.pandas_udf("string")
-    def text(kept: pd.Series) -> pd.Series:
-        return kept.map(lambda x: x.decode("utf-8", "ignore"))
-
-    rest = without_repeats(docs).select("doc_id", F.size("starts").alias("__cuts"), text("kept").alias("__text"))
-    return (docs.drop("text", "n_chars").join(rest, "doc_id").filter("__cuts = 0 or trim(__text) <> ''")
-            .withColumn("text", F.col("__text")).withColumn("n_chars", F.length("__text").cast("long"))
+    def rest(text: pd.Series, starts: pd.Series, lengths: pd.Series) -> pd.Series:
+        return pd.Series([x if s is None else without_passages(x, s, n) for x, s, n in zip(text, starts, lengths)], dtype=object)
+
+    # So many words take up a byte each and one between them at least.
+    repeats = (without_repeats(docs).filter(F.exists("lengths", lambda n: n >= 2 * LEAST_WORDS - 1))
+               .select("doc_id", F.col("starts").alias("__starts"), F.col("lengths").alias("__lengths")))
+    return (docs.join(repeats, "doc_id", "left").withColumn("text", rest("text", "__starts", "__lengths"))
+            .filter("__starts is null or trim(text) <> ''").withColumn("n_chars", F.length("text").cast("long"))
             .select(docs.columns))
 
 
