@@ -28,16 +28,26 @@ UNSPACED = r"[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\
 WORD = re.compile(rf"{UNSPACED}|(?!{UNSPACED})\w(?:(?!{UNSPACED})[\w'\u2019-])*")
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """The distinct rows with a unique ``row_id`` that follows ``doc_id``; rows without a ``doc_id`` come last."""
+    order = [F.asc_nulls_last("doc_id"), F.asc("__hash")]
+    return (docs.withColumn("__hash", F.xxhash64(*docs.columns)).repartitionByRange(*order).distinct()
+            .sortWithinPartitions(*order).drop("__hash").withColumn("row_id", F.monotonically_increasing_id()))
+
+
 def identify_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop texts without a letter or in which no language holds half; name the language where it is NULL."""
-    found = docs.withColumn("__found", language_column(fit(docs))("text"))
+    """Drop texts without a letter or in which no language holds half; name the language where it is NULL.
+
+    Repeated rows are reduced to one, and each row gets the ``row_id`` that later stages know it by.
+    """
+    found = numbered(docs).withColumn("__found", language_column(fit(docs))("text"))
     return (found.filter((F.col("__found.lang") != UNKNOWN) & (F.col("__found.score") >= 0.5))
             .withColumn("lang", F.coalesce("lang", "__found.lang")).drop("__found"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep one document of each near-duplicate group, the one with the smallest id."""
-    return docs.join(near_duplicates(docs).filter("kept").select("doc_id"), "doc_id", "left_semi")
+    """Keep one document of each near-duplicate group, the first by ``row_id``."""
+    return docs.join(near_duplicates(docs, id_col="row_id").filter("kept").select(F.col("doc_id").alias("row_id")), "row_id", "left_semi")
 
 
 def without_passages(text: str, starts: Sequence[int], lengths: Sequence[int]) -> str:
@@ -70,21 +80,24 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> D
         return pd.Series([x if s is None else without_passages(x, s, n) for x, s, n in zip(text, starts, lengths)], dtype=object)
 
     # So many words take up a byte each and one between them at least.
-    repeats = (without_repeats(docs).filter(F.exists("lengths", lambda n: n >= 2 * LEAST_WORDS - 1))
-               .select("doc_id", F.col("starts").alias("__starts"), F.col("lengths").alias("__lengths")))
-    return (docs.join(repeats, "doc_id", "left").withColumn("text", rest("text", "__starts", "__lengths"))
+    repeats = (without_repeats(docs, id_col="row_id").filter(F.exists("lengths", lambda n: n >= 2 * LEAST_WORDS - 1))
+               .select(F.col("doc_id").alias("row_id"), F.col("starts").alias("__starts"), F.col("lengths").alias("__lengths")))
+    return (docs.join(repeats, "row_id", "left").withColumn("text", rest("text", "__starts", "__lengths"))
             .filter("__starts is null or trim(text) <> ''").withColumn("n_chars", F.length("text").cast("long"))
             .select(docs.columns))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that contain a benchmark item."""
-    return docs.join(contained_items(docs, read(spark, root, "benchmark")).select("doc_id"), "doc_id", "left_anti")
+    leaks = contained_items(docs, read(spark, root, "benchmark"), id_col="row_id").select(F.col("doc_id").alias("row_id"))
+    return docs.join(leaks, "row_id", "left_anti")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Pack what is left into training sequences."""
-    return pack_documents(docs)
+    # As text, since pandas turns whole numbers beside NULLs into floats.
+    packed = pack_documents(docs.withColumn("doc_id", F.col("doc_id").cast("string")))
+    return packed.withColumn("doc_id", F.col("doc_id").cast(docs.schema["doc_id"].dataType))
 
 
 STAGES = [

@@ -2,7 +2,8 @@
 
 import random
 
-from corpus_pipeline import drop_repeated_passages, without_passages
+from corpus_pipeline import STAGES, drop_repeated_passages, numbered, without_passages
+from seaclim.llm.tables import stored
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -15,7 +16,7 @@ def prose(seed, n):
 def test_only_long_repeated_passages_are_cut(spark, tmp_path):
     sentence, passage = prose(1, 20), prose(2, 60)
     texts = [f"{sentence} {passage}", f"{prose(3, 30)} {sentence} {prose(4, 30)}", f"{prose(5, 30)} {passage} {prose(6, 30)}", passage]
-    docs = spark.createDataFrame([(i, t, "en", "a", len(t)) for i, t in enumerate(texts)], COLUMNS)
+    docs = spark.createDataFrame([(i, t, "en", "a", len(t), i) for i, t in enumerate(texts)], COLUMNS + ", row_id long")
     got = {r.doc_id: r.text for r in drop_repeated_passages(spark, docs, str(tmp_path)).collect()}
     assert got == {0: texts[0], 1: texts[1], 2: f"{prose(5, 30)} {prose(6, 30)}"}
 
@@ -26,3 +27,17 @@ def test_passages_are_cut_at_words():
     assert without_passages(text, [1], [size - 3]) == "\u00e9t\u00e9 end"
     assert without_passages(text, [8], [200]) == text
     assert without_passages("\u5b57" * 60, [0], [180]) == ""
+
+
+def test_rows_without_or_with_repeated_ids_are_kept_once(spark, tmp_path):
+    a, b, c, d, leak = (prose(i, 80) for i in range(10, 15))
+    large = 2**60 + 1
+    rows = [(1, a), (1, a), (1, b), (None, c), (None, c), (None, a), (large, d), (None, leak), (1, leak)]
+    spark.createDataFrame([(0, leak)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    docs = stored(numbered(spark.createDataFrame([(i, t, "en", "a", len(t)) for i, t in rows], COLUMNS)), "rows")
+    assert docs.count() == docs.select("row_id").distinct().count() == 7
+    for name, stage in STAGES[1:-1]:
+        docs = stored(stage(spark, docs, str(tmp_path)), name)
+    assert {(r.doc_id, r.text) for r in docs.collect()} == {(1, a), (1, b), (None, c), (large, d)} and docs.count() == 4
+    packed = STAGES[-1][1](spark, docs, str(tmp_path)).filter("start = 0").collect()
+    assert sorted(r.doc_id or 0 for r in packed) == [0, 1, 1, large]
