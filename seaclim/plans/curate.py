@@ -2,12 +2,9 @@
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import or_
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from seaclim.functions.timeutil import utc_year
 from seaclim.operators import quality
@@ -19,7 +16,8 @@ from seaclim.operators.selection import first_days
 from seaclim.plans.outputs import write_parquet
 from seaclim.plans.stats import daily_current
 from seaclim.session import run_dir, table_dir
-from seaclim.sources.tables import Tables
+from seaclim.sources.tables import SCHEMAS, Tables
+from seaclim.sources.versions import VersionedTable
 from seaclim.plans.sql_parts import CURRENT_CTE, MONTHLY_CTE, PHASE_CTE, with_ctes
 
 CURATED_PARTITIONS = ["variable", "obs_year"]
@@ -41,68 +39,33 @@ def decode_daily_values(spark: SparkSession, root: str) -> DataFrame:
                           "ingested_at", "source_file", "value", "status")
 
 
-SWAP_SCHEMA = "stage string, done boolean"
-
+CURRENT_SCHEMA = T.StructType([
+    *[SCHEMAS["ocean_daily"][c] for c in ("variable", "obs_time", "depth", "lat", "lon", "grid", "raw")],
+    T.StructField("value", T.DoubleType()), SCHEMAS["ocean_daily"]["ingested_at"], SCHEMAS["ocean_daily"]["source_file"],
+    T.StructField("obs_year", T.IntegerType())])
 
-def _read_if_there(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Parquet folder ``path``, or no rows if nothing was written yet."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" not in str(err):
-            raise
-        return spark.createDataFrame([], schema)
 
+def current_table(spark: SparkSession, path: str) -> VersionedTable:
+    """The curated table at ``path``: one current row per observation key, partitioned by variable and year."""
+    return VersionedTable(spark, path, CURRENT_SCHEMA, CURATED_PARTITIONS)
 
-def upsert_curated(spark: SparkSession, incoming: DataFrame, table: str) -> DataFrame:
-    """Merge a batch of candidate rows into the curated table at ``table``; returns the table.
 
-    Only the (variable, year) partitions that the batch touches are read and rewritten: at most
-    variables x years literals prune the scan. Their current rows are merged with the batch and
-    staged, the staged folder is noted, the partitions are swapped in, and the swap is noted as
-    done. A run that was stopped in between leaves a noted swap that the next run finishes first,
-    so no row is lost. The merge keeps the latest version of a key, so rerunning a batch, or
-    running batches in any order, converges to the same table.
+def upsert_curated(spark: SparkSession, incoming: DataFrame, table: str) -> set[tuple]:
+    """Merge a batch of candidate rows into the curated table at ``table``; returns the partitions it changed.
 
-    Files are laid out by a rebalance on the partition columns: a large (variable, year) is split
-    over several writers and small ones are merged.
+    Only the (variable, year) partitions that the batch touches are read and written, once. Their current
+    rows are merged with the batch into new versions, which then replace the old ones in one commit. A run that
+    was stopped before leaves the table unchanged. The merge keeps the latest version of a key, so rerunning
+    a batch, or running batches in any order, converges to the same table.
     """
+    store = current_table(spark, table)
     rows = incoming.withColumn("obs_year", utc_year("obs_time"))
-    schema = reduce_current(rows).withColumn("obs_year", utc_year("obs_time")).schema
-    finish_swaps(spark, table, schema)
-    touched = rows.select("variable", "obs_year").distinct().collect()
-    if touched:
-        years = {}
-        for variable, year in touched:
-            years.setdefault(variable, []).append(year)
-        own = reduce(or_, ((F.col("variable") == v) & F.col("obs_year").isin(y) for v, y in years.items()))
-        existing = _read_if_there(spark, f"{table}/data", schema).filter(own)
-        merged = merge_current(existing, rows).withColumn("obs_year", utc_year("obs_time"))
-        stage = f"{table}/staging/{run_dir(spark, 'stage').rsplit('/', 1)[-1]}"
-        write_parquet(merged.hint("rebalance", *CURATED_PARTITIONS), stage, CURATED_PARTITIONS)
-        _note_swap(spark, table, stage, done=False)
-        finish_swaps(spark, table, schema)
-    return _read_if_there(spark, f"{table}/data", schema)
-
-
-def finish_swaps(spark: SparkSession, table: str, schema) -> None:
-    """Swap in every staged folder that is noted and not yet done, oldest first."""
-    noted = (_read_if_there(spark, f"{table}/swaps", SWAP_SCHEMA).groupBy("stage").agg(F.max("done").alias("done"))
-             .filter("not done").orderBy("stage").collect())
-    for stage, _ in noted:
-        _write_partitions(spark.read.schema(schema).parquet(stage), f"{table}/data")
-        _note_swap(spark, table, stage, done=True)
-
-
-def _note_swap(spark: SparkSession, table: str, stage: str, done: bool) -> None:
-    spark.createDataFrame([(stage, done)], SWAP_SCHEMA).coalesce(1).write.mode("append").parquet(f"{table}/swaps")
-
-
-def _write_partitions(df: DataFrame, path: str) -> None:
-    """Replace the (variable, year) partitions present in ``df`` at ``path``."""
-    (df.hint("rebalance", *CURATED_PARTITIONS)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*CURATED_PARTITIONS).parquet(path))
+    if store.partitions():  # the first load has nothing to merge with, whatever it touches
+        touched = {tuple(r) for r in rows.select(*CURATED_PARTITIONS).distinct().collect()}
+        merged = merge_current(store.read(touched), rows)
+    else:
+        merged = reduce_current(rows)
+    return store.replace(merged.withColumn("obs_year", utc_year("obs_time")))
 
 
 def curated_table(spark: SparkSession, root: str) -> str:
@@ -113,7 +76,8 @@ def daily_current_values(spark: SparkSession, root: str) -> DataFrame:
     """Upsert the folder's daily rows into its curated table and return the table."""
     t = Tables(spark, root)
     table = curated_table(spark, root)
-    return upsert_curated(spark, candidate_rows(t.ocean_daily, t.var_encoding), table).select(*CURRENT_COLUMNS)
+    upsert_curated(spark, candidate_rows(t.ocean_daily, t.var_encoding), table)
+    return current_table(spark, table).read().select(*CURRENT_COLUMNS)
 
 
 def duplicate_key_check(spark: SparkSession, root: str) -> DataFrame:

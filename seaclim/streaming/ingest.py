@@ -13,10 +13,12 @@ not in the streaming state store, so it does not grow in memory.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from seaclim.operators.curate import CURRENT_COLUMNS, candidate_rows
-from seaclim.plans.curate import upsert_curated
+from seaclim.plans.curate import current_table, upsert_curated
 from seaclim.session import table_dir
 from seaclim.sources.tables import SCHEMAS, Tables, table_path
 
@@ -31,30 +33,35 @@ def _stream_location(spark: SparkSession, source: str) -> tuple[str, str | None]
     return source, None
 
 
-def start_ingest(spark: SparkSession, source: str, encoding: DataFrame, table: str,
-                 checkpoint: str, max_files_per_trigger: int = 512, available_now: bool = True):
-    """Start the ingest query; returns the ``StreamingQuery``.
+def start_batches(spark: SparkSession, source: str, encoding: DataFrame, checkpoint: str,
+                  upsert: Callable[[DataFrame, int], None], max_files_per_trigger: int = 512, available_now: bool = True):
+    """Stream the decoded daily rows of ``source`` to ``upsert`` in micro-batches; returns the ``StreamingQuery``.
 
     ``available_now`` processes everything present and stops (scheduled runs);
     otherwise the query keeps polling for new files every minute. Each
     micro-batch rewrites the (variable, year) partitions it touches, so batches
     of many files (``max_files_per_trigger``) keep the rewrite work close to
-    linear in the data; a file covers one variable, year and tile.
+    linear in the data; a file covers one variable, year and tile. After a stop
+    the last batch may come again, so ``upsert`` must not count it twice.
     """
     folder, name = _stream_location(spark, source)
     reader = spark.readStream.schema(SCHEMAS["ocean_daily"]).option("maxFilesPerTrigger",
                                                                      max_files_per_trigger)
     if name:
         reader = reader.option("pathGlobFilter", name)
-    stream = reader.parquet(folder)
-    rows = candidate_rows(stream, encoding)
+    rows = candidate_rows(reader.parquet(folder), encoding)
+    writer = rows.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
+
+
+def start_ingest(spark: SparkSession, source: str, encoding: DataFrame, table: str, checkpoint: str, **options):
+    """Keep the curated table at ``table`` up to date (``options`` as in ``start_batches``)."""
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         upsert_curated(batch.sparkSession, batch, table)
 
-    writer = rows.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return start_batches(spark, source, encoding, checkpoint, upsert, **options)
 
 
 def stream_ingest_daily(spark: SparkSession, root: str) -> DataFrame:
@@ -64,4 +71,4 @@ def stream_ingest_daily(spark: SparkSession, root: str) -> DataFrame:
     query = start_ingest(spark, table_path(root, "ocean_daily"), t.var_encoding, table,
                          table_dir(spark, root, "stream_checkpoint"))
     query.awaitTermination()
-    return spark.read.parquet(f"{table}/data").select(*CURRENT_COLUMNS)
+    return current_table(spark, table).read().select(*CURRENT_COLUMNS)

@@ -6,7 +6,7 @@ The odd tables hold NULLs, NaNs, repeated rows and repeated keys.
 import pytest
 
 from seaclim.plans import catalog, curate, delivery, layout, monthly, phases, stats
-from seaclim.streaming import ingest
+from seaclim.streaming import ingest, monthly_means
 
 from .compare import diff
 from .conftest import data_dir, duck
@@ -29,6 +29,7 @@ PAIRS = {
     "decode_daily_values": (curate.decode_daily_values, curate.DECODE_DAILY_VALUES_SQL),
     "daily_current_values": (curate.daily_current_values, curate.DAILY_CURRENT_VALUES_SQL),
     "stream_ingest_daily": (ingest.stream_ingest_daily, curate.DAILY_CURRENT_VALUES_SQL),
+    "stream_monthly_means": (monthly_means.stream_monthly_means, monthly_means.STREAM_MONTHLY_MEANS_SQL),
     "duplicate_key_check": (curate.duplicate_key_check, curate.DUPLICATE_KEY_CHECK_SQL),
     "missing_count": (curate.missing_count, curate.MISSING_COUNT_SQL),
     "period_length_check": (curate.period_length_check, curate.PERIOD_LENGTH_CHECK_SQL),

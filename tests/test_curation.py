@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from seaclim.operators.curate import CURRENT_COLUMNS, candidate_rows, current_values, decode_values, latest_values
-from seaclim.plans.curate import upsert_curated
+from seaclim.plans.curate import current_table, upsert_curated
 from seaclim.sources.tables import Tables
+from seaclim.sources.versions import VersionedTable
 
 from .conftest import data_dir
 
@@ -69,9 +70,9 @@ def test_upsert_in_batches_equals_one_pass_and_reruns_change_nothing(spark, tmp_
     for chunk in (rows[:5], rows[5:9], rows[9:], rows[3:7]):
         upsert_curated(spark, candidate_rows(daily(spark, chunk), enc), table)
     cols = ["variable", "obs_time", "depth", "lat", "lon", "grid", "value", "ingested_at", "source_file"]
-    batched = {tuple(r) for r in spark.read.parquet(f"{table}/data").select(*cols).collect()}
+    batched = {tuple(r) for r in current_table(spark, table).read().select(*cols).collect()}
     assert batched == whole
-    assert spark.read.parquet(f"{table}/data").groupBy("variable", "obs_time", "lat", "lon").count() \
+    assert current_table(spark, table).read().groupBy("variable", "obs_time", "lat", "lon").count() \
         .filter(F.col("count") > 1).count() == 0
 
 
@@ -99,28 +100,46 @@ def test_latest_values_pick_the_same_value_as_the_full_current_row(spark):
     assert compact[("temp", 180.45)] == 10.03 and compact[("temp", 180.35)] is None
 
 
-def test_a_stopped_swap_is_finished_by_the_next_run(spark, tmp_path, monkeypatch):
-    from seaclim.plans import curate
+def test_a_stopped_run_leaves_the_table_as_it_was(spark, tmp_path, monkeypatch):
     t = Tables(spark, data_dir("sf0.001"))
     rows = candidate_rows(t.ocean_daily, t.var_encoding)
     early, late = (rows.filter(f"pmod(hash(obs_time), 2) = {i}") for i in range(2))
     table = str(tmp_path / "curated")
+    store = current_table(spark, table)
     # A first batch of unknown variables leaves an empty table.
-    assert upsert_curated(spark, rows.limit(0), table).count() == 0
+    assert upsert_curated(spark, rows.limit(0), table) == set()
+    assert store.read().count() == 0
     upsert_curated(spark, early, table)
+    before = store.read().count()
 
-    def stopped(df, path):
+    def stopped(self, run, written):
         raise KeyboardInterrupt
 
-    monkeypatch.setattr(curate, "_write_partitions", stopped)
+    monkeypatch.setattr(VersionedTable, "_commit", stopped)
     with pytest.raises(KeyboardInterrupt):
         upsert_curated(spark, late, table)
     monkeypatch.undo()
-    got = upsert_curated(spark, rows.limit(0), table).select(*CURRENT_COLUMNS)
+    assert store.read().count() == before and not store.superseded_runs()
+    changed = upsert_curated(spark, late, table)
+    assert changed == {tuple(r) for r in store.read().select("variable", "obs_year").distinct().collect()}
+    assert len(store.superseded_runs()) == 1
+    got = store.read().select(*CURRENT_COLUMNS)
     want = current_values(t.ocean_daily, t.var_encoding).select(*CURRENT_COLUMNS)
     assert got.count() == want.count() and got.exceptAll(want).count() == 0
 
 
+def test_a_batch_replaces_only_the_partitions_it_touches(spark, tmp_path):
+    table = str(tmp_path / "curated")
+    enc = encoding(spark)
+    old = (datetime(1999, 6, 1, 12), "temp", "t", 2.5, 0.05, 180.05, 4, 7, "b.nc", datetime(2000, 1, 1))
+    upsert_curated(spark, candidate_rows(daily(spark, [old, row("temp", 1, datetime(2001, 1, 2))]), enc), table)
+    before = current_table(spark, table).partitions()
+    assert upsert_curated(spark, candidate_rows(daily(spark, [row("temp", 2, datetime(2001, 2, 2))]), enc), table) == {("temp", 2001)}
+    after = current_table(spark, table).partitions()
+    assert before[("temp", 1999)] == after[("temp", 1999)] and before[("temp", 2001)] != after[("temp", 2001)]
+    assert sorted(r.value for r in current_table(spark, table).read().collect()) == [10.02, 10.04]
+
+
 def test_white_space_around_catalogue_variables_does_not_matter(spark):
     from seaclim.sources.catalog import normal_variable
     names = spark.createDataFrame([("temp\t",), (" Temp\n",), ("temp",)], "variable string")
