@@ -96,38 +96,51 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: list[str], right_cols:
                                                  *[right[c] for c in right_cols])
 
 
-def composite_wide_histogram(values: DataFrame, time_col: str) -> DataFrame:
-    """Same result as ``composite_wide``, with quantiles from value histograms.
-
-    For data where one group can be far larger than the others (the daily
-    table's station cell). ``composite_wide`` merges, per group, one partial
-    percentile buffer from every task that saw the group, so a group holding a
-    large share of all rows makes that merge one long task. Here the rows are
-    first counted per (cell, month, phase, value), which spreads a large group
-    over all tasks by value, and each group's exact quantiles come from
-    ``percentile`` weighted by those counts: at most one row per distinct value
-    reaches the group's task. Moments come from a hash aggregate with
-    fixed-size buffers; both are joined per (cell, month). The price is a
-    second shuffle of about the input's size.
+def composite_wide_packed(packed: DataFrame, time_col: str, encoding: DataFrame) -> DataFrame:
+    """Same result as ``composite_wide``, from packed whole numbers (``raw``, NULL where missing).
+
+    Rows are first counted per (cell, month, phase, packed value), which spreads a heavily sampled cell over all
+    tasks; at most one row per distinct value reaches the task of its group. All seven statistics of every phase come
+    from these counts in one aggregate. Sums and squares stay whole numbers until the end, so they are exact and do not
+    depend on the order of the rows: groups of equal samples have equal statistics.
     """
-    v = F.col("value")
-    rows = values.withColumn("month", utc_month(time_col))
     keys = [*CELL, "month"]
-    aggs = _moment_columns(v, "alltime_", strict_mode=True)
-    for p in CLASS_PHASES:
-        aggs += _moment_columns(F.when(F.col("phase") == p, v), f"{p}_")
-    moments = rows.groupBy(*keys).agg(*aggs, complete(v).alias("__complete"))
-    qaggs = [weighted_quantiles(v, "alltime_q")]
-    qaggs += [weighted_quantiles(F.when(F.col("phase") == p, v), f"{p}_q") for p in CLASS_PHASES]
-    quants = value_counts(rows, keys, ("phase",)).groupBy(*keys).agg(*qaggs)
-    joined = join_on_keys(moments, quants, keys, [f"{p}_q" for p in PHASES])
+    counts = (packed.withColumn("month", utc_month(time_col)).groupBy(*keys, "phase", "raw")
+              .agg(F.count(F.lit(1)).alias("n")))
+    raw, n = F.col("raw").cast("long"), F.col("n")
+    levels = F.array(*[F.lit(q) for _, q in QUANTILES])
+    aggs = [(F.count_if(raw.isNull()) == 0).alias("__complete")]
+    for p in PHASES:
+        mine = raw.isNotNull() if p == "alltime" else raw.isNotNull() & (F.col("phase") == p)
+        r = F.when(mine, raw)
+        aggs += [F.sum(F.when(mine, n)).alias(f"{p}_n"), F.sum(r * n).alias(f"{p}_s"), F.sum(r * r * n).alias(f"{p}_ss"),
+                 F.min(r).alias(f"{p}_lo"), F.max(r).alias(f"{p}_hi"), F.percentile(r, levels, n).alias(f"{p}_q")]
+    scales = encoding.select("variable", F.col("scale_factor").alias("__scale"), F.col("add_offset").alias("__offset"))
+    groups = counts.groupBy(*keys).agg(*aggs).join(scales, "variable")
+    scale = F.col("__scale")
+
+    def physical(c: Column) -> Column:
+        return c * scale + F.col("__offset")
+
     out = []
     for p in PHASES:
-        arr = F.col(f"{p}_q")
-        if p == "alltime":
-            arr = F.when(F.col("__complete"), arr)
-        out += [arr.getItem(i).alias(f"{p}_{name}") for i, (name, _) in enumerate(QUANTILES)]
-    return joined.select(*[c for c in moments.columns if c != "__complete"], *out)
+        def kept(c: Column) -> Column:
+            return F.when(F.col("__complete"), c) if p == "alltime" else c
+
+        size, total, squares = (F.col(f"{p}_{x}") for x in ("n", "s", "ss"))
+        exact = "decimal(38,0)"
+        spread = (size.cast("decimal(18,0)") * squares.cast("decimal(19,0)")).cast(exact) - (
+            total.cast("decimal(18,0)") * total.cast("decimal(18,0)")).cast(exact)
+        # The levels lie evenly around the median, so a negative scale turns them around.
+        q = F.when(scale < 0, F.reverse(f"{p}_q")).otherwise(F.col(f"{p}_q"))
+        quantiles = [q[i] for i in range(len(QUANTILES))]
+        ends = [physical(F.col(f"{p}_{x}")) for x in ("lo", "hi")]
+        out += [kept(physical(total / size)).alias(f"{p}_mean"),
+                kept(F.sqrt(spread.cast("double")) / size * F.abs(scale)).alias(f"{p}_std"),
+                F.least(*ends).alias(f"{p}_min"), F.greatest(*ends).alias(f"{p}_max"),
+                *[kept(physical(q)).alias(f"{p}_{name}") for (name, _), q in zip(QUANTILES, quantiles)],
+                F.coalesce(size, F.lit(0)).alias(f"{p}_n_values")]
+    return groups.select(*keys, *out)
 
 
 def _quantile_columns(v: Column, prefix: str, strict_mode: bool = False,
@@ -272,7 +285,7 @@ def all_time_stats(values: DataFrame) -> DataFrame:
     """Seven statistics of each cell's whole record, missing values skipped.
 
     The quantiles come from value histograms (see
-    ``composite_wide_histogram``): a cell's whole record is the largest group
+    ``composite_wide_packed``): a cell's whole record is the largest group
     there is, and the heavily sampled station cell is its extreme case.
     """
     v = F.col("value")
@@ -302,7 +315,7 @@ def quantile_depth_mean(values: DataFrame, q: float = 0.95) -> DataFrame:
     """Strict q-quantile over time at each depth, then the strict mean over depths.
 
     The per-depth quantile comes from value histograms, as a
-    cell-depth's whole record is a large group (see ``composite_wide_histogram``).
+    cell-depth's whole record is a large group (see ``composite_wide_packed``).
     """
     v = F.col("value")
     rows = values.filter(F.col("depth").isNotNull())
@@ -315,14 +328,54 @@ def quantile_depth_mean(values: DataFrame, q: float = 0.95) -> DataFrame:
             .agg(strict(F.avg(qv), qv).alias("q95_depth_mean"), F.count(F.lit(1)).alias("n_depths")))
 
 
+PRODUCT = ["variable", "phase", "kind"]
+#: The kind of stored product that each statistic is taken from.
+KINDS = {"base_stats": ("mean", "std", "min", "max"), "quantile_stats": ("median", "quantile_05", "quantile_95")}
+
+
+def product_runs(stored: DataFrame) -> DataFrame:
+    """``variable, phase, kind, run_time``: the latest run of each stored product, one small row each."""
+    return stored.groupBy(*PRODUCT).agg(F.max("run_time").alias("run_time"))
+
+
 def latest_runs(stored: DataFrame) -> DataFrame:
     """Rows of the latest ``run_time`` of each (variable, phase, kind), exact repeats once.
 
     The latest runs are one small row per product; the statistics are joined to them, not sorted.
     """
-    product = ["variable", "phase", "kind"]
-    latest = stored.groupBy(*product).agg(F.max("run_time").alias("run_time"))
-    return stored.join(latest, [*product, "run_time"], "left_semi").distinct()
+    return stored.join(product_runs(stored), [*PRODUCT, "run_time"], "left_semi").distinct()
+
+
+def combine_runs(stored: DataFrame, runs: DataFrame) -> DataFrame:
+    """The statistics that ``runs`` names, as columns ``{stat}_{phase}``: a row per variable, month and cell.
+
+    What a product's run lacks stays NULL; older runs never fill it. Repeated rows are equal, so a maximum picks one.
+    """
+    known = F.lit(False)
+    for kind, stats in KINDS.items():
+        known = known | ((F.col("kind") == kind) & F.col("stat").isin(*stats))
+    rows = stored.filter(known & F.col("phase").isin(*PHASES)).join(runs, [*PRODUCT, "run_time"], "left_semi")
+    return rows.groupBy("variable", "month", "depth", "lat", "lon").agg(
+        *[F.max(F.when((F.col("stat") == s) & (F.col("phase") == p), F.col("value"))).alias(f"{s}_{p}")
+          for p in PHASES for s in STATS])
+
+
+def outdated_products(runs: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """How many observations behind each product and calendar month arrived after the product's latest run.
+
+    ``arrivals`` has one row per observation, with ``obs_time``, ``phase`` (NULL if unindexed) and ``ingested_at``. Each
+    observation meets the few runs of its variable and is counted in its task; only counts are shuffled.
+    """
+    keys = [*PRODUCT, "run_time", "month"]
+    observed = arrivals.select(F.col("variable").alias("v"), F.col("phase").alias("p"), "ingested_at",
+                               utc_month("obs_time").alias("month"))
+    same = (F.col("v") == F.col("variable")) & ((F.col("phase") == "alltime") | (F.col("phase") == F.col("p")))
+    counts = observed.join(F.broadcast(runs), same).groupBy(*keys).agg(  # a row per product: variables x phases x kinds
+        F.count("*").alias("n_observations"), F.count_if(F.col("ingested_at") > F.col("run_time")).alias("n_newer"))
+    months = runs.withColumn("month", F.explode(F.sequence(F.lit(1), F.lit(12))))
+    n = {c: F.coalesce(c, F.lit(0)).cast("long") for c in ("n_observations", "n_newer")}
+    return months.join(counts, keys, "left").select(
+        *PRODUCT, "month", "run_time", *[c.alias(name) for name, c in n.items()], (n["n_newer"] > 0).alias("needs_rerun"))
 
 
 def strict_min_max(values: DataFrame) -> DataFrame:

@@ -106,17 +106,19 @@ RAW_SLOTS = 131072
 RAW_SHIFT = 32769
 
 
-def latest_values(daily: DataFrame, encoding: DataFrame) -> DataFrame:
-    """Current decoded value per observation key: ``(variable, obs_time, depth, lat, lon, value)``.
+def latest_packed(daily: DataFrame, encoding: DataFrame) -> DataFrame:
+    """Current packed value per observation key: ``(variable, obs_time, depth, lat, lon, raw, value)``.
+
+    ``raw`` and the decoded ``value`` are NULL where missing.
 
     The same choice as ``current_values`` (latest ``ingested_at``, then larger
     ``raw``) for jobs that need only the value. Rows that tie on both carry the
     same raw value, so the value does not depend on the remaining tie-breaks.
     The ordering is packed into one ``decimal(38,0)``, so the reduction is a
     code-generated hash aggregate over fixed-width buffers that combines
-    map-side, and the scan reads neither file names nor grid labels. Decoding
-    happens after the reduction through a broadcast of the encoding table;
-    variables without an encoding are dropped there.
+    map-side, and the scan reads neither file names nor grid labels. Missing
+    values are told apart after the reduction through a broadcast of the encoding
+    table; variables without an encoding are dropped there.
     """
     daily = conform(daily, SCHEMAS["ocean_daily"], "ocean_daily")
     raw = F.col("raw")
@@ -127,7 +129,19 @@ def latest_values(daily: DataFrame, encoding: DataFrame) -> DataFrame:
     slot = F.pmod(F.col("__version"), F.lit(RAW_SLOTS).cast("decimal(38,0)")).cast("int")
     picked = latest.withColumn("raw", F.when(slot > 0, (slot - F.lit(RAW_SHIFT)).cast("short")))
     return (picked.join(_encoding(encoding), "variable", "inner")
-            .select(*KEY, F.when(_usable(raw), _physical(raw)).alias("value")))
+            .select(*KEY, F.when(_usable(raw), raw).alias("raw"), _physical(F.when(_usable(raw), raw)).alias("value")))
+
+
+def latest_values(daily: DataFrame, encoding: DataFrame) -> DataFrame:
+    """Current decoded value per observation key (see ``latest_packed``)."""
+    return latest_packed(daily, encoding).drop("raw")
+
+
+def latest_arrivals(daily: DataFrame, encoding: DataFrame) -> DataFrame:
+    """When the current row of each observation of a known variable arrived: ``(variable, obs_time, ..., ingested_at)``."""
+    daily = conform(daily, SCHEMAS["ocean_daily"], "ocean_daily")
+    return (daily.groupBy(*KEY).agg(F.max("ingested_at").alias("ingested_at"))
+            .join(_encoding(encoding).select("variable"), "variable", "left_semi"))
 
 
 def merge_current(existing: DataFrame, incoming: DataFrame) -> DataFrame:

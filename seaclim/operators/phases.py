@@ -54,7 +54,7 @@ def phase_months(index: DataFrame, warm: float = 0.5, cold: float = -0.5,
 
 
 def phase_lookup(index: DataFrame, **params) -> DataFrame:
-    """(month_start, phase) per index month, size-checked for broadcasting."""
+    """(month_start, phase) per index month."""
     return phase_months(index, **params).select("month_start", "phase")
 
 
@@ -94,6 +94,25 @@ def event_runs(phases: DataFrame) -> DataFrame:
             .select("phase", "run_start", "run_end", "n_months", "peak_oni", "mean_oni"))
 
 
+def event_peaks(phases: DataFrame) -> DataFrame:
+    """``phase, run_id, peak_month``: first month with the largest index of a warm event, or the smallest of a cold one."""
+    strength = F.when(F.col("phase") == "el_nino", -F.col("oni")).otherwise(F.col("oni"))
+    return (phases.filter(F.col("phase").isin(*EVENT_PHASES)).groupBy("phase", "run_id")
+            .agg(F.min(F.struct(strength, "month_start"))["month_start"].alias("peak_month")))
+
+
+def lifecycle(series: DataFrame, phases: DataFrame, keys: list[str], months: int = 12) -> DataFrame:
+    """Mean course of ``series`` (``keys, month_start, value``) from ``months`` before the events' peaks to ``months`` after.
+
+    Returns ``phase, keys, lag, mean_value, n_events`` for lags at which any event has a value. A month that lies near
+    the peaks of several events serves each of them. The few events and lags are joined to the series by month.
+    """
+    lags = event_peaks(phases).withColumn("lag", F.explode(F.sequence(F.lit(-months), F.lit(months))))
+    around = lags.withColumn("month_start", F.add_months("peak_month", F.col("lag")))
+    return (series.filter(F.col("value").isNotNull()).join(around, "month_start").groupBy("phase", *keys, "lag")
+            .agg(F.avg("value").alias("mean_value"), F.count("value").alias("n_events")))
+
+
 def _phase_rows(spark, names=CLASS_PHASES) -> DataFrame:
     return spark.createDataFrame([(p,) for p in names], "phase string")
 

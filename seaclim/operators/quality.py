@@ -72,29 +72,16 @@ def value_range(values: DataFrame) -> DataFrame:
                  F.count(F.when(v < 0, 1)).alias("n_negative"), F.count(v).alias("n_values")))
 
 
-# Two statistics count as identical when they differ by at most this share of the
-# larger magnitude: interpolated quantiles and moments of equal data can differ
-# in the last bits depending on the order of floating-point operations.
-IDENTITY_RTOL = 1e-12
-
-
-def _same(a: Column, b: Column) -> Column:
-    return F.abs(a - b) <= F.lit(IDENTITY_RTOL) * F.greatest(F.abs(a), F.abs(b))
-
-
 def phase_identity(wide: DataFrame) -> DataFrame:
-    """Per (variable, stat): how often the three phase values are all, or any two, equal.
-
-    Equality allows for floating-point rounding (``IDENTITY_RTOL``).
-    """
+    """Per (variable, stat): how often the three phase values are all, or any two, equal."""
     rows = F.array(*[F.struct(F.lit(s).alias("stat"),
                               *[F.col(f"{p}_{s}").cast("double").alias(p) for p in CLASS_PHASES])
                      for s in STATS])
     long = wide.select("variable", F.explode(rows).alias("r")).select("variable", "r.*")
     e, la, n = F.col("el_nino"), F.col("la_nina"), F.col("neutral")
     full = e.isNotNull() & la.isNotNull() & n.isNotNull()
-    all_eq = full & _same(e, la) & _same(la, n)
-    any_two = full & (_same(e, la) | _same(la, n) | _same(e, n))
+    all_eq = full & (e == la) & (la == n)
+    any_two = full & ((e == la) | (la == n) | (e == n))
     return (long.groupBy("variable", "stat")
             .agg(F.count(F.when(full, 1)).alias("n_cells"),
                  F.count(F.when(all_eq, 1)).alias("n_all_equal"),
@@ -159,3 +146,29 @@ def table_differences(left: DataFrame, right: DataFrame, keys: list[str], value_
     return (j.select(finding.alias("finding"),
                      *[F.coalesce(F.col(lk[k]), F.col(rk[k])).alias(k) for k in keys])
             .filter(F.col("finding").isNotNull()))
+
+
+def cell_differences(delivered: DataFrame, final: DataFrame) -> DataFrame:
+    """Cells of two sets of statistics that differ, per variable, phase, statistic and month.
+
+    Both have ``phase, variable, month, depth, lat, lon`` and a column per statistic. ``n_cells`` counts the cells on either
+    side, ``n_only_delivered`` and ``n_only_final`` those on one side only, ``n_differ`` those with unequal values (NULL
+    equals NULL alone); ``max_abs_diff`` is the largest difference of two values. All statistics are compared in one join.
+    """
+    group, cell = ["variable", "phase", "month"], ["depth", "lat", "lon"]
+
+    def side(df: DataFrame, name: str) -> DataFrame:
+        return df.select(*[F.col(k).alias(f"{name}_{k}") for k in group + cell], F.struct(*STATS).alias(name))
+
+    same = [F.col(f"d_{k}").eqNullSafe(F.col(f"f_{k}")) for k in group + cell]
+    joined = side(delivered, "d").join(side(final, "f"), same, "full_outer")
+    d, f = F.col("d"), F.col("f")
+    per_stat = [F.struct(F.lit(s).alias("stat"),
+                         F.count_if(d.isNotNull() & f.isNotNull() & ~d[s].eqNullSafe(f[s])).alias("n_differ"),
+                         F.max(F.abs(f[s].cast("double") - d[s].cast("double"))).alias("max_abs_diff")) for s in STATS]
+    return (joined.groupBy(*[F.coalesce(f"d_{k}", f"f_{k}").alias(k) for k in group])
+            .agg(F.count("*").alias("n_cells"), F.count_if(f.isNull()).alias("n_only_delivered"),
+                 F.count_if(d.isNull()).alias("n_only_final"), F.array(*per_stat).alias("stats"))
+            .select("variable", "phase", "month", "n_cells", "n_only_delivered", "n_only_final", F.explode("stats").alias("s"))
+            .select("variable", "phase", "s.stat", "month", "n_cells", "n_only_delivered", "n_only_final", "s.n_differ",
+                    "s.max_abs_diff"))

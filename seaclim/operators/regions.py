@@ -1,12 +1,11 @@
 """Region membership of grid cells and regional means.
 
-Regions are polygon rings in (lon, lat) degrees. Cells are matched to regions
-with a binned equi-join instead of testing every cell against every region:
-each region is expanded to the 1-degree bins its bounding box touches (a table
-whose size depends on the regions only, so it is broadcast after a size check),
-each cell computes its bin, and only cells sharing a bin with a region get the
-exact point-in-ring test. The test is an even-odd ray cast written with
-Spark's higher-order ``aggregate`` over the ring's edges, boundary inclusive.
+Regions are polygon rings in (lon, lat) degrees; an edge goes the shorter way round in longitude, so a ring
+may lie across the 0/360 meridian (but not around a pole). Cells are matched to regions with a binned
+equi-join instead of testing every cell against every region: each region is listed under the 1-degree
+bins that its bounding box touches, each cell computes its bin, and only cells sharing a bin with a region get
+the exact point-in-ring test. The test is an even-odd ray cast written with Spark's higher-order
+``aggregate`` over the ring's edges, boundary inclusive.
 """
 
 from __future__ import annotations
@@ -46,30 +45,52 @@ def point_in_ring(vertices: Column, lon: Column, lat: Column, eps: float = EPS)
     return r["inside"] | r["edge"]
 
 
+def unwrapped(vertices: Column) -> Column:
+    """The ring with whole turns added to its longitudes, so that no edge is wider than half a turn."""
+
+    def follow(ring: Column, v: Column) -> Column:
+        turns = F.round((v["lon"] - F.element_at(ring, -1)["lon"]) / 360)
+        return F.concat(ring, F.array(F.struct((v["lon"] - 360 * turns).alias("lon"), v["lat"].alias("lat"))))
+
+    first = F.transform(F.slice(vertices, 1, 1), lambda v: F.struct(v["lon"].alias("lon"), v["lat"].alias("lat")))
+    return F.aggregate(vertices, first, follow)
+
+
 def _bin(c: Column) -> Column:
     return F.floor(c / F.lit(BIN_DEGREES)).cast("int")
 
 
-def region_bins(regions: DataFrame) -> DataFrame:
-    """Regions expanded to the bins of their bounding boxes (size-checked broadcast)."""
+def _lon_bin(bin_lon: Column) -> Column:
+    return F.pmod(bin_lon, F.lit(int(360 / BIN_DEGREES)))
+
+
+def rings(regions: DataFrame) -> DataFrame:
+    """``region_id, region_name, vertices, west``: unwrapped rings with their westernmost longitude."""
     r = conform(regions, SCHEMAS["region_polygon"], "region_polygon")
+    return (r.select("region_id", "region_name", unwrapped(F.col("vertices")).alias("vertices"))
+            .withColumn("west", F.array_min(F.transform("vertices", lambda v: v["lon"]))))
+
+
+def region_bins(ring_table: DataFrame) -> DataFrame:
+    """``region_id, bin_lat, bin_lon``: the bins that each ring's bounding box touches."""
     lons = F.transform("vertices", lambda v: v["lon"])
     lats = F.transform("vertices", lambda v: v["lat"])
-    boxed = r.select("region_id", "region_name", "vertices",
-                     _bin(F.array_min(lons)).alias("lon0"), _bin(F.array_max(lons)).alias("lon1"),
-                     _bin(F.array_min(lats)).alias("lat0"), _bin(F.array_max(lats)).alias("lat1"))
-    bins = (boxed.withColumn("bin_lat", F.explode(F.sequence("lat0", "lat1")))
-            .withColumn("bin_lon", F.explode(F.sequence("lon0", "lon1")))
-            .select("region_id", "region_name", "vertices", "bin_lat", "bin_lon"))
-    return bins
+    boxed = ring_table.select("region_id", _bin(F.array_min(lons)).alias("lon0"), _bin(F.array_max(lons)).alias("lon1"),
+                              _bin(F.array_min(lats)).alias("lat0"), _bin(F.array_max(lats)).alias("lat1"))
+    return (boxed.withColumn("bin_lat", F.explode(F.sequence("lat0", "lat1")))
+            .withColumn("bin_lon", F.explode(F.array_distinct(F.transform(F.sequence("lon0", "lon1"), _lon_bin))))
+            .select("region_id", "bin_lat", "bin_lon"))
 
 
 def assign_regions(points: DataFrame, regions: DataFrame) -> DataFrame:
     """Rows of ``points`` (with lat, lon) once per region containing them."""
-    keyed = points.withColumn("bin_lat", _bin(F.col("lat"))).withColumn("bin_lon", _bin(F.col("lon")))
-    joined = keyed.join(region_bins(regions), ["bin_lat", "bin_lon"], "inner")
-    return (joined.filter(point_in_ring(F.col("vertices"), F.col("lon"), F.col("lat")))
-            .drop("bin_lat", "bin_lon", "vertices"))
+    ring_table = rings(regions)
+    keyed = points.withColumn("bin_lat", _bin(F.col("lat"))).withColumn("bin_lon", _lon_bin(_bin(F.col("lon"))))
+    joined = keyed.join(region_bins(ring_table), ["bin_lat", "bin_lon"], "inner").join(ring_table, "region_id")
+    # The point's longitude in the turn that begins at the ring's western end.
+    lon = F.col("lon") - 360 * F.floor((F.col("lon") - F.col("west") + 1e-6) / 360)
+    return (joined.filter(point_in_ring(F.col("vertices"), lon, F.col("lat")))
+            .drop("bin_lat", "bin_lon", "vertices", "west"))
 
 
 def region_cells(cells: DataFrame, regions: DataFrame) -> DataFrame:

@@ -50,6 +50,14 @@ def to_wide(composite: DataFrame, variable: str) -> DataFrame:
     return rows.groupBy(*WIDE_KEY).agg(*cols)
 
 
+def phase_rows(wide: DataFrame, variable: str) -> DataFrame:
+    """A variable's wide table as one row per phase, month and cell, with one float32 column per statistic."""
+    phases = F.array(*[F.struct(F.lit(p).alias("phase"), *[F.col(wide_name(s, variable, p)).cast("float").alias(s) for s in STATS])
+                       for p in PHASES])
+    return wide.select(F.lit(variable).alias("variable"), *WIDE_KEY, F.explode(phases).alias("r")).select(
+        "r.phase", "variable", *WIDE_KEY, *[f"r.{s}" for s in STATS])
+
+
 def unpivot_names(wide: DataFrame, keys: list[str] = WIDE_KEY) -> DataFrame:
     """Wide statistic columns to rows (variable, stat, phase, keys, value), NULLs dropped."""
     value_cols = [c for c in wide.columns if c not in keys]

@@ -64,8 +64,27 @@ def catalog_hit_rows(spark: SparkSession, root: str, variables=("temp",),
             .select(*DAILY_COLUMNS))
 
 
+def ingest_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """The catalogued files against the files that the loaded rows name, with rows that don't belong in their file."""
+    t = Tables(spark, root)
+    loaded = cat.rows_per_file(t.ocean_daily, "obs_time").unionByName(cat.rows_per_file(t.ocean_monthly, "month_time"))
+    return cat.reconcile(t.file_catalog, loaded)
+
+
 # DuckDB SQL stating what the queries above return, over the input tables as views.
 
+INGEST_RECONCILIATION_SQL = """
+WITH r AS (SELECT source_file AS path, variable, timezone('UTC', obs_time) AS t FROM ocean_daily
+           UNION ALL SELECT source_file, variable, timezone('UTC', month_time) FROM ocean_monthly),
+l AS (SELECT path, lower(trim(variable)) AS v, year, month FROM file_catalog
+      QUALIFY row_number() OVER (PARTITION BY path ORDER BY modified_at DESC, file_id DESC) = 1)
+SELECT coalesce(r.path, l.path) AS path,
+       CASE WHEN any_value(l.path) IS NULL THEN 'unlisted' WHEN count(r.path) = 0 THEN 'not_loaded' ELSE 'loaded' END AS status,
+       count(r.path) AS n_rows,
+       CASE WHEN any_value(l.path) IS NOT NULL THEN count(*) FILTER (
+         WHERE r.variable <> v OR year(t) <> year OR coalesce(month(t) <> month, false)) END AS n_misplaced
+FROM r FULL JOIN l ON r.path = l.path GROUP BY 1"""
+
 CATALOG_SEARCH_SQL = """
 SELECT path, file_id, lower(trim(variable)) AS variable, time_period, year, month FROM (
   SELECT *, row_number() OVER (PARTITION BY path ORDER BY modified_at DESC, file_id DESC) AS rn

@@ -1,8 +1,8 @@
 """Combine, deliver and verify the composite; checks on its content.
 
-The composite is computed once per job and written partitioned by variable and
-phase; combining, delivering and checking read that table (partition pruning on
-``variable``) instead of recomputing it.
+The composite is stored partitioned by variable and phase. Combining, delivering and
+checking read the newest stored one that the register of finished runs names for the
+present data, and compute it only if there is none.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from seaclim.functions.missing import STATS
 from seaclim.operators import quality
 from seaclim.operators import reshape as rsh
 from seaclim.plans.outputs import RunLog, write_parquet
-from seaclim.plans.stats import composite_daily_wide, read_composite, write_composite_daily
+from seaclim.plans.stats import composite_daily_wide, read_composite, stored_composite, write_composite_daily
 from seaclim.session import run_dir
 from seaclim.sources.tables import SCHEMAS, Tables, conform
 from seaclim.plans.stats import COMPOSITE_STATS_DAILY_SQL
@@ -37,12 +37,12 @@ def combine_variable(spark: SparkSession, composite_path: str, variable: str,
 
 def combine_stats_wide(spark: SparkSession, root: str, variable: str = "temp") -> DataFrame:
     """One wide table per cell and month holding every statistic and phase of a variable."""
-    path = combine_variable(spark, write_composite_daily(spark, root, variable=variable), variable)
+    path = combine_variable(spark, stored_composite(spark, root, variable), variable)
     return spark.read.parquet(path)
 
 
 def combine_all(spark: SparkSession, root: str, variables=VARIABLES) -> dict[str, str]:
-    composite = write_composite_daily(spark, root)
+    composite = stored_composite(spark, root)
     return {v: combine_variable(spark, composite, v) for v in variables}
 
 
@@ -93,7 +93,7 @@ def read_delivery(spark: SparkSession, path: str) -> DataFrame:
 
 def deliver_month_files(spark: SparkSession, root: str) -> DataFrame:
     """Deliver the daily composite per phase, variable and month; return it read back."""
-    return read_delivery(spark, deliver(spark, write_composite_daily(spark, root)))
+    return read_delivery(spark, deliver(spark, stored_composite(spark, root)))
 
 
 def rounded_composite(spark: SparkSession, composite_path: str) -> DataFrame:
@@ -103,12 +103,23 @@ def rounded_composite(spark: SparkSession, composite_path: str) -> DataFrame:
 
 def delivery_roundtrip_check(spark: SparkSession, root: str) -> DataFrame:
     """Keys missing from, extra in, or different in the delivery against the composite."""
-    composite = write_composite_daily(spark, root)
+    composite = stored_composite(spark, root)
     delivered = read_delivery(spark, deliver(spark, composite))
     return quality.table_differences(rounded_composite(spark, composite), delivered,
                                      DELIVERY_KEY, list(STATS))
 
 
+def delivered_vs_final_check(spark: SparkSession, root: str) -> DataFrame:
+    """Delivered month files against the combined wide tables, cell by cell: counts per variable, phase, statistic and month."""
+    composite = stored_composite(spark, root)
+    delivered = read_delivery(spark, deliver(spark, composite))
+    variables = [r.variable for r in read_composite(spark, composite).select("variable").distinct().collect()]
+    final = [rsh.phase_rows(spark.read.parquet(combine_variable(spark, composite, v)), v) for v in variables]
+    if not final:
+        final = [delivered.limit(0)]
+    return quality.cell_differences(delivered, reduce(DataFrame.unionByName, final))
+
+
 def phase_identity_check(spark: SparkSession, root: str) -> DataFrame:
     """How often the phase variants of each statistic are identical."""
     return quality.phase_identity(composite_daily_wide(spark, root))
@@ -141,6 +152,14 @@ def job_run_log(spark: SparkSession, root: str) -> DataFrame:
 
 # DuckDB SQL stating what the queries above return, over the input tables as views.
 
+DELIVERED_VS_FINAL_CHECK_SQL = "WITH comp AS (" + COMPOSITE_STATS_DAILY_SQL + ")\n" + """
+, s AS (SELECT unnest(['mean', 'std', 'min', 'max', 'median', 'quantile_05', 'quantile_95']) AS stat)
+SELECT variable, phase, stat, month, count(*) AS n_cells, 0 AS n_only_delivered, 0 AS n_only_final, 0 AS n_differ,
+       CASE WHEN count(CASE stat WHEN 'mean' THEN mean WHEN 'std' THEN std WHEN 'min' THEN min WHEN 'max' THEN max
+                       WHEN 'median' THEN median WHEN 'quantile_05' THEN quantile_05 ELSE quantile_95 END) > 0 THEN 0.0 END AS max_abs_diff
+FROM comp, s GROUP BY ALL"""
+
+
 COMPRESSED_REWRITE_SQL = "SELECT month_time, variable, depth, lat, lon, value, tile_id, source_file FROM ocean_monthly"
 
 

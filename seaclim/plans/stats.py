@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seaclim.operators import climatology as clim
-from seaclim.operators.curate import latest_values
-from seaclim.operators.phases import with_phase
+from seaclim.operators.curate import latest_arrivals, latest_packed, latest_values
+from seaclim.operators.phases import PHASES, with_phase
 from seaclim.operators.selection import year_range
+from seaclim.plans import register
 from seaclim.plans.outputs import RunLog, write_parquet
 from seaclim.session import run_dir
 from seaclim.sources.tables import Tables
@@ -30,20 +31,27 @@ def daily_current(spark: SparkSession, root: str) -> DataFrame:
 
 
 def phased_daily(spark: SparkSession, root: str, variable: str | None = None) -> DataFrame:
-    """Current daily values, of one variable if given, with the phase of their UTC month (NULL if unindexed)."""
+    """Current daily values, packed and decoded, of one variable if given, with the phase of their UTC month (NULL if unindexed)."""
     t = Tables(spark, root)
-    values = daily_current(spark, root).select(*clim.CELL, "obs_time", "value")
+    values = latest_packed(t.ocean_daily, t.var_encoding).select(*clim.CELL, "obs_time", "raw", "value")
     if variable is not None:
         values = values.filter(F.col("variable") == variable)
     return with_phase(values, "obs_time", t.climate_index)
 
 
 def composite_daily_wide(spark: SparkSession, root: str, variable: str | None = None) -> DataFrame:
-    """Dense wide composite of the daily data: one row per (cell, month), all phases.
+    """Dense wide composite of the daily data: one row per (cell, month), all phases."""
+    return clim.densify_months(clim.composite_wide_packed(phased_daily(spark, root, variable), "obs_time",
+                                                          Tables(spark, root).var_encoding))
+
+
+COMPOSITE_INPUTS = ("ocean_daily", "var_encoding", "climate_index")
 
-    Quantiles come from value histograms, so that a heavily sampled cell is spread over all tasks.
-    """
-    return clim.densify_months(clim.composite_wide_histogram(phased_daily(spark, root, variable), "obs_time"))
+
+def stored_composite(spark: SparkSession, root: str, variable: str | None = None) -> str:
+    """Folder of the newest stored daily composite of the present data, computed if there is none."""
+    return register.stored(spark, root, "composite_stats_daily", COMPOSITE_INPUTS,
+                           lambda: write_composite_daily(spark, root, variable=variable), variable)
 
 
 def write_composite_daily(spark: SparkSession, root: str, log: RunLog | None = None, variable: str | None = None) -> str:
@@ -66,8 +74,22 @@ def read_composite(spark: SparkSession, path: str) -> DataFrame:
 
 
 def composite_stats_daily(spark: SparkSession, root: str) -> DataFrame:
-    """Seven statistics per variable, phase, calendar month and cell from daily data."""
-    return read_composite(spark, write_composite_daily(spark, root))
+    """Seven statistics per variable, phase, calendar month and cell from daily data.
+
+    The run is entered in the register of finished runs, so delivery and checks find its result.
+    """
+    inputs = register.input_stamp(spark, root, COMPOSITE_INPUTS)
+    path = write_composite_daily(spark, root)
+    register.enter(spark, root, "composite_stats_daily", None, inputs, path)
+    return read_composite(spark, path)
+
+
+def composite_stats_grouping_sets(spark: SparkSession, root: str) -> DataFrame:
+    """The daily composite by GROUPING SETS, written partitioned by variable and phase; the same rows."""
+    result = clim.composite_stats_grouping_sets(phased_daily(spark, root), "obs_time")
+    path = write_parquet(result.hint("rebalance", "variable", "phase"), run_dir(spark, "composite_stats_grouping_sets"),
+                         ["variable", "phase"])
+    return read_composite(spark, path)
 
 
 def composite_stats_monthly(spark: SparkSession, root: str) -> DataFrame:
@@ -111,6 +133,26 @@ def composite_run_selection(spark: SparkSession, root: str) -> DataFrame:
     return clim.latest_runs(Tables(spark, root).stored_stats)
 
 
+def combine_latest_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Stored statistics of each product's latest run side by side, one table per variable.
+
+    The products with their latest runs are written beside the tables, as the register of this run.
+    """
+    stored = Tables(spark, root).stored_stats
+    out = run_dir(spark, "combine_latest_runs")
+    runs = write_parquet(clim.product_runs(stored), f"{out}/register")
+    wide = clim.combine_runs(stored, spark.read.parquet(runs))
+    path = write_parquet(wide.hint("rebalance", "variable"), f"{out}/tables", ["variable"])
+    return spark.read.parquet(path).select(*wide.columns)
+
+
+def products_to_rerun(spark: SparkSession, root: str) -> DataFrame:
+    """Stored statistics that are older than daily values that arrived or were corrected since, per calendar month."""
+    t = Tables(spark, root)
+    arrivals = with_phase(latest_arrivals(t.ocean_daily, t.var_encoding), "obs_time", t.climate_index)
+    return clim.outdated_products(clim.product_runs(t.stored_stats), arrivals)
+
+
 def time_of_extremes(spark: SparkSession, root: str) -> DataFrame:
     """When each cell reached its largest and smallest daily value, per calendar month."""
     return clim.time_of_extremes(daily_current(spark, root))
@@ -197,6 +239,28 @@ ALL_TIME_CELL_STATS_SQL = with_ctes(CURRENT_CTE) + f"""
 SELECT variable, depth, lat, lon, {stats_sql('value', False)} FROM cur GROUP BY ALL"""
 
 
+COMBINE_LATEST_RUNS_SQL = """
+WITH l AS (SELECT variable, phase, kind, max(run_time) AS run_time FROM stored_stats GROUP BY ALL),
+s AS (SELECT DISTINCT s.* FROM stored_stats s SEMI JOIN l USING (variable, phase, kind, run_time)
+      WHERE (kind = 'base_stats' AND stat IN ('mean', 'std', 'min', 'max')
+             OR kind = 'quantile_stats' AND stat IN ('median', 'quantile_05', 'quantile_95'))
+        AND phase IN ('alltime', 'neutral', 'la_nina', 'el_nino'))
+SELECT variable, month, depth, lat, lon, """ + ", ".join(
+    f"max(value) FILTER (WHERE stat = '{s}' AND phase = '{p}') AS {s}_{p}" for p in PHASES for s in clim.STATS) + """
+FROM s GROUP BY ALL"""
+
+
+PRODUCTS_TO_RERUN_SQL = with_ctes(CURRENT_CTE, PHASE_CTE) + """
+, l AS (SELECT variable, phase, kind, max(run_time) AS run_time FROM stored_stats GROUP BY ALL),
+o AS (SELECT variable, ingested_at, obs_time, CAST(month(timezone('UTC', obs_time)) AS INTEGER) AS month FROM cur),
+q AS (SELECT *, 'alltime' AS phase FROM o UNION ALL
+      SELECT o.*, ph.phase FROM o JOIN ph ON ph.month_start = CAST(date_trunc('month', timezone('UTC', obs_time)) AS DATE))
+SELECT l.variable, l.phase, l.kind, CAST(m.month AS INTEGER) AS month, l.run_time, count(q.variable) AS n_observations,
+       count(*) FILTER (WHERE q.ingested_at > l.run_time) AS n_newer, count(*) FILTER (WHERE q.ingested_at > l.run_time) > 0 AS needs_rerun
+FROM l JOIN range(1, 13) m(month) ON true
+LEFT JOIN q ON q.variable = l.variable AND q.phase = l.phase AND q.month = m.month GROUP BY ALL"""
+
+
 TIME_OF_EXTREMES_SQL = with_ctes(CURRENT_CTE) + """
 SELECT variable, CAST(month(timezone('UTC', obs_time)) AS INTEGER) AS month, depth, lat, lon,
        max(value) AS max_value, min(obs_time) FILTER (WHERE value = mx) AS time_of_max,

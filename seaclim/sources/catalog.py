@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seaclim.functions.sizing import positions
+from seaclim.functions.timeutil import utc_month, utc_year
 from seaclim.sources.tables import SCHEMAS, conform
 
 SEARCH_COLUMNS = ("variable", "time_period", "source", "domain")
@@ -99,3 +100,29 @@ def discover(catalog: DataFrame, extension: str = ".nc", search_string: str = "_
         cond = cond & F.col("path").contains(search_string2)
     paths = cat.filter(cond).select("path").distinct()
     return positions(paths, "path").select("path", "position")
+
+
+def rows_per_file(rows: DataFrame, time_col: str) -> DataFrame:
+    """``path, variable, year, month, n_rows``: the rows of each source file, counted before anything is joined."""
+    return (rows.groupBy(F.col("source_file").alias("path"), "variable", utc_year(time_col).alias("year"),
+                         utc_month(time_col).alias("month")).agg(F.count("*").alias("n_rows")))
+
+
+def reconcile(catalog: DataFrame, loaded: DataFrame) -> DataFrame:
+    """One row per catalogued or loaded file: ``path, status, n_rows, n_misplaced``.
+
+    status is 'loaded', 'not_loaded' (catalogued, without rows) or 'unlisted' (rows, not catalogued). ``n_misplaced`` counts
+    rows of another variable or time than the file's latest listing names; NULL for unlisted files. A listing
+    without a month covers its year. ``loaded`` comes from ``rows_per_file``.
+    """
+    listing = latest_listing(catalog).select(F.col("path").alias("listed"), F.col("variable").alias("v"),
+                                             F.col("year").alias("y"), F.col("month").alias("m"))
+    elsewhere = ((F.col("variable") != F.col("v")) | (F.col("year") != F.col("y"))
+                 | F.coalesce(F.col("month") != F.col("m"), F.lit(False)))
+    zero = F.lit(0).cast("long")
+    files = (loaded.join(listing, F.col("path") == F.col("listed"), "full_outer")
+             .groupBy(F.coalesce("path", "listed").alias("file"))
+             .agg(F.max("listed").alias("listed"), F.sum("n_rows").alias("n"), F.sum(F.when(elsewhere, F.col("n_rows"))).alias("off")))
+    status = F.when(F.col("listed").isNull(), "unlisted").when(F.col("n").isNull(), "not_loaded").otherwise("loaded")
+    return files.select(F.col("file").alias("path"), status.alias("status"), F.coalesce("n", zero).alias("n_rows"),
+                        F.when(F.col("listed").isNotNull(), F.coalesce("off", zero)).alias("n_misplaced"))

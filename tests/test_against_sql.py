@@ -63,6 +63,11 @@ PAIRS = {
     "block_mean_time": (monthly.block_mean_time, monthly.BLOCK_MEAN_TIME_SQL),
     "block_mean_space": (monthly.block_mean_space, monthly.BLOCK_MEAN_SPACE_SQL),
     "interp_linear": (monthly.interp_linear, monthly.INTERP_LINEAR_SQL),
+    "ingest_reconciliation": (catalog.ingest_reconciliation, catalog.INGEST_RECONCILIATION_SQL),
+    "composite_stats_grouping_sets": (stats.composite_stats_grouping_sets, stats.COMPOSITE_STATS_DAILY_SQL),
+    "combine_latest_runs": (stats.combine_latest_runs, stats.COMBINE_LATEST_RUNS_SQL),
+    "products_to_rerun": (stats.products_to_rerun, stats.PRODUCTS_TO_RERUN_SQL),
+    "delivered_vs_final_check": (delivery.delivered_vs_final_check, delivery.DELIVERED_VS_FINAL_CHECK_SQL),
     "catalog_search": (catalog.catalog_search, catalog.CATALOG_SEARCH_SQL),
     "catalog_unique_values": (catalog.catalog_unique_values, catalog.CATALOG_UNIQUE_VALUES_SQL),
     "catalog_latest_listing": (catalog.catalog_latest_listing, catalog.CATALOG_LATEST_LISTING_SQL),

@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from seaclim.operators import climatology as clim
 from seaclim.plans import curate, layout, monthly, stats
+from seaclim.sources.tables import Tables
 
 from .conftest import data_dir
 
@@ -64,13 +65,13 @@ def test_quantiles_use_the_partially_aggregated_percentile(spark):
     assert df.filter(F.col("median").isNotNull()).count() > 0
 
 
-def test_histogram_composite_reads_daily_data_once(spark):
+def test_composite_reads_and_reduces_daily_data_once(spark):
     root = data_dir("sf0.001")
-    wide = clim.composite_wide_histogram(stats.phased_daily(spark, root), "obs_time")
+    wide = clim.composite_wide_packed(stats.phased_daily(spark, root), "obs_time", Tables(spark, root).var_encoding)
     wide.collect()
     final = plan_text(wide).split("== Initial Plan ==")[0]
     assert final.count("ocean_daily.parquet") == 1
-    assert "ReusedExchange" in final
+    assert "SortMergeJoin" not in final
     assert "BatchEvalPython" not in final and "ArrowEvalPython" not in final
 
 

@@ -175,10 +175,13 @@ def _same_rows(a, b, key):
                 assert x == y, (k, c)
 
 
-def test_histogram_quantiles_equal_direct_ones(spark):
-    values = _odd_values(spark)
+@pytest.mark.parametrize("scale, offset", [(1.0, 0.0), (-0.25, 10.0)])
+def test_statistics_from_counts_of_packed_values_equal_direct_ones(spark, scale, offset):
+    packed = _odd_values(spark).withColumn("raw", F.col("value").cast("short"))
+    values = packed.withColumn("value", F.col("raw") * scale + offset)
+    encoding = spark.createDataFrame([(v, scale, offset) for v in ("temp", "mld")], "variable string, scale_factor double, add_offset double")
     key = ["variable", "depth", "lat", "lon", "month"]
-    _same_rows(clim.composite_wide(values, "obs_time"), clim.composite_wide_histogram(values, "obs_time"), key)
+    _same_rows(clim.composite_wide(values, "obs_time"), clim.composite_wide_packed(packed, "obs_time", encoding), key)
 
 
 @pytest.mark.parametrize("form", [clim.composite_stats_grouping_sets, clim.composite_stats_per_phase])

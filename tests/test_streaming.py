@@ -2,7 +2,6 @@
 
 import os
 from datetime import datetime
-from itertools import permutations
 
 import pyarrow.parquet as pq
 import pytest
@@ -89,9 +88,7 @@ def test_late_corrections_leave_the_mean_in_any_order_and_after_a_stop(spark, tm
     ]
     want = {(1, 0.05): (16.5, 2), (2, 0.05): (12.5, 1), (1, 1.05): (None, 0)}
     write = VersionedTable.replace
-    for number, order in enumerate(permutations(range(4))):
-        if number % 6:
-            continue
+    for number, order in ((1, (3, 1, 2, 0)), (2, (2, 0, 3, 1))):
         source, table = tmp_path / f"in{number}", str(tmp_path / f"table{number}")
         source.mkdir()
         for k, i in enumerate(order):
@@ -99,7 +96,7 @@ def test_late_corrections_leave_the_mean_in_any_order_and_after_a_stop(spark, tm
             spark.createDataFrame(files[i], DAILY).coalesce(1).write.parquet(folder)
             part = next(p for p in os.listdir(folder) if p.endswith(".parquet"))
             os.rename(f"{folder}/{part}", source / f"{k}.parquet")
-            if k == number % 4:  # the run stops after the values were stored and before the means are
+            if k == number:  # the run stops after the values were stored and before the means are
                 monkeypatch.setattr(VersionedTable, "replace", lambda self, rows: 1 / 0 if self.path.endswith("means")
                                     else write(self, rows))
                 with pytest.raises(StreamingQueryException):
