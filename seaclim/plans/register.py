@@ -20,11 +20,10 @@ RUNS_SCHEMA = "product string, variable string, inputs string, path string, fini
 
 
 def input_stamp(spark: SparkSession, root: str, tables: tuple[str, ...]) -> str:
-    """Number and checksum of the names, sizes and times of the tables' files; no data column is read."""
+    """Number and checksum of the names, sizes and times of the tables' files; their content is not read."""
     parts = []
     for name in tables:
-        files = spark.read.parquet(table_path(root, name)).select(
-            *[f"_metadata.{x}" for x in ("file_path", "file_size", "file_modification_time")]).distinct()
+        files = spark.read.format("binaryFile").load(table_path(root, name)).select("path", "length", "modificationTime")
         found = files.agg(F.count("*").alias("n"), F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)")).alias("sum")).first()
         parts.append(f"{name}:{found.n}:{found['sum']}")
     return " ".join(parts)
