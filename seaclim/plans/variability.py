@@ -9,8 +9,9 @@ from seaclim.functions.timeutil import utc_month_start
 from seaclim.operators.anomaly import anomaly
 from seaclim.operators.climatology import monthly_values
 from seaclim.operators.heatwaves import day_means, hot_spells
-from seaclim.operators.phases import lifecycle, phase_months
+from seaclim.operators.phases import lifecycle, phase_months, with_phase
 from seaclim.operators.regions import weighted_region_mean
+from seaclim.operators.significance import event_differences, false_discovery_rate
 from seaclim.operators.variability import index_response, leading_modes
 from seaclim.plans.monthly import surface_depth
 from seaclim.plans.outputs import write_parquet
@@ -56,6 +57,14 @@ def enso_lifecycle_composite(spark: SparkSession, root: str) -> DataFrame:
             .select("phase", *keys, "lag", F.col("mean_value").alias("mean_anomaly"), "n_events"))
 
 
+def composite_significance(spark: SparkSession, root: str) -> DataFrame:
+    """Where the monthly product differs between events and neutral months, per cell and calendar month."""
+    t = Tables(spark, root)
+    values = with_phase(monthly_values(t.ocean_monthly), "month_time", t.climate_index, how="inner")
+    return false_discovery_rate(event_differences(values), ["variable", "phase"]).select(
+        "phase", "variable", "month", "depth", "lat", "lon", "n_phase", "n_neutral", "difference", "p_value", "p_adjusted")
+
+
 # DuckDB SQL stating what the queries above return, over the input tables as views.
 
 MARINE_HEATWAVE_EVENTS_SQL = with_ctes(CURRENT_CTE) + """
