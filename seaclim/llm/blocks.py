@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from seaclim.session import run_dir
 
 BLOCK_BYTES = 2 << 20
+#: Blocks whose keys one range gathers; bounds its memory, and keeps the rows between blocks and ranges few.
+RANGE_BLOCKS = 8
 
 
 def pack(docs: DataFrame, name: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -56,7 +58,10 @@ def pack(docs: DataFrame, name: str, block_bytes: int = BLOCK_BYTES) -> DataFram
     table = f"{name}_{uuid.uuid4().hex}"
     (packed.write.bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), "block")
      .option("compression", "zstd").option("path", run_dir(spark, name)).saveAsTable(table))
-    return spark.table(table)
+    stored = spark.table(table)
+    # The files and what is read from them stay; only the catalogue forgets the name.
+    spark.sql(f"DROP TABLE {table}")
+    return stored
 
 
 def split(keys: np.ndarray, ranges: int) -> tuple[np.ndarray, np.ndarray]:
@@ -72,15 +77,15 @@ def joined(values: pd.Series, dtype: type) -> np.ndarray:
 
 
 def n_ranges(blocks: DataFrame) -> int:
-    """As many ranges as blocks, so that what a range gathers does not grow with the corpus."""
-    return max(1, blocks.select(F.count("*")).first()[0])
+    """A range for every few blocks, so that what a range gathers does not grow with the corpus."""
+    return max(1, -(-blocks.select(F.count("*")).first()[0] // RANGE_BLOCKS))
 
 
 def corpus_counts(blocks: DataFrame, count: Callable, ranges: int) -> DataFrame:
     """For each block, the corpus-wide sums of its keys' counts, as ``block, range, total``.
 
     ``count(ids, ends, data)`` gives a block's distinct 64-bit keys, ascending, and a count for each.
-    ``total`` holds unsigned 32-bit sums; joined by ascending range they stand in the keys' order.
+    ``total`` holds 64-bit sums; joined by ascending range they stand in the keys' order.
     Rows of block -1 tell in ``odd`` how many distinct odd keys of the range have a positive sum.
     """
 
@@ -96,9 +101,9 @@ def corpus_counts(blocks: DataFrame, count: Callable, ranges: int) -> DataFrame:
 
     def answer(group: pd.DataFrame) -> pd.DataFrame:
         keys, of = np.unique(joined(group["keys"], np.uint64), return_inverse=True)
-        total = np.bincount(of, joined(group["n"], np.uint32))
+        total = np.bincount(of, joined(group["n"], np.uint32), minlength=len(keys))
         odd = int(((keys & np.uint64(1) > 0) & (total > 0)).sum())
-        parts = np.split(total.astype(np.uint32)[of], np.cumsum([len(x) // 4 for x in group["n"]])[:-1])
+        parts = np.split(total.astype(np.int64)[of], np.cumsum([len(x) // 4 for x in group["n"]])[:-1])
         out = pd.DataFrame({"block": group["block"], "range": group["range"], "total": [x.tobytes() for x in parts], "odd": 0})
         return pd.concat([out, pd.DataFrame({"block": [-1], "range": group["range"][:1], "total": [b""], "odd": [odd]})])
 
@@ -113,4 +118,4 @@ def arrays(row) -> tuple[np.ndarray, np.ndarray, bytes]:
 
 def totals(answers: pd.DataFrame) -> np.ndarray:
     """The sums that ``corpus_counts`` gives for one block, in the order of the block's keys."""
-    return joined(answers.sort_values("range")["total"], np.uint32).astype(np.int64)
+    return joined(answers.sort_values("range")["total"], np.int64)

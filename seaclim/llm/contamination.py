@@ -12,6 +12,7 @@ Candidates are confirmed by exact containment of all shingles.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -42,23 +43,29 @@ def contained_items(docs: DataFrame, items: DataFrame, containment: float = 0.8,
     """Pairs ``doc_id, item_id, n_shingles, n_found, containment`` of documents and the items they contain.
 
     An item is contained if at least the share ``containment`` of its distinct ``width``-word
-    shingles occurs in the document. Texts that are NULL, empty or shorter than a shingle contain
-    nothing and are contained nowhere. Repeated rows count once; other columns are ignored.
+    shingles occurs in the document. An item of fewer words is one shingle of all its words. Texts that
+    are NULL or empty contain nothing and are contained nowhere. Repeated rows count once; other columns are ignored.
     """
     percent = round(containment * 10_000)
+
+    def own_shingles(widths: Iterable[int]) -> Column:
+        """The shingles of an item, as wide as it allows."""
+        return F.coalesce(*(F.when(F.col("width") == n, shingles("w", n)) for n in widths))
+
     item = (items.select(F.col(item_id_col).alias("item_id"), words(item_text_col).alias("w"))
-            .select("item_id", F.explode(shingles("w", width)).alias("h")).distinct())
+            .withColumn("width", F.least(F.size("w"), F.lit(width))).withColumn("s", own_shingles(range(1, width + 1)))
+            .select("item_id", "width", F.explode("s").alias("h")).distinct())
     smallest = Window.partitionBy("item_id").orderBy("h")
     item = (item.withColumn("q", F.count("*").over(Window.partitionBy("item_id")))
             .withColumn("place", F.row_number().over(smallest))
             .withColumn("sketched", F.col("place") <= F.floor(F.expr(f"(10000 - {percent}) * q / 10000")) + 1)
             .withColumn("size_class", F.floor(F.log2("q")).cast("int")))
     item = stored(item, "benchmark_shingles")
-    n_items = item.agg(F.count_distinct("item_id")).first()[0]
+    n_items, widths = item.agg(F.count_distinct("item_id"), F.collect_set("width")).first()
     blocks = max(1, math.ceil(n_items / ITEMS_PER_BLOCK))
 
     texts = (docs.select(F.col(id_col).alias("doc_id"), words(text_col).alias("w"))
-             .select("doc_id", shingles("w", width).alias("s")))
+             .select("doc_id", F.concat(shingles("w", width), *(shingles("w", n) for n in widths if n < width)).alias("s")))
     found = None
     for block in range(blocks):
         own = item.filter(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block)

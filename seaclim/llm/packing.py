@@ -80,12 +80,13 @@ def pack_documents(docs: DataFrame, windows: tuple[int, ...] = WINDOWS, tokenize
     sequence_id, offset, window, step_group``. A document is its text's ids and ``end_id``; each of
     them lies in exactly one piece. ``token_ids`` holds the piece's ids as little-endian unsigned
     32-bit numbers; ``offset`` is its place in the sequence, which is to be padded to ``window``.
-    A NULL or empty text is ``end_id`` alone. Repeated rows are packed as often as they occur.
+    A NULL or empty text is ``end_id`` alone. Repeated rows are packed as often as they occur, and so are
+    rows with a NULL id. The string of a special token within a text becomes that token.
     """
     definition = tokenizer_json(tokenizer)
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = Encoder(definition)
+        encoder = Encoder(definition, special=True)
         number = group = TaskContext.get().partitionId() << 33
         held: dict[int, tuple[int, np.ndarray]] = {}
         pieces: list[Piece] = []
@@ -123,10 +124,11 @@ def pack_documents(docs: DataFrame, windows: tuple[int, ...] = WINDOWS, tokenize
         if pieces:
             yield packed(True)
 
-    kind = docs.schema[id_col].dataType.simpleString()
-    return docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).mapInPandas(
-        pack, f"doc_id {kind}, start long, length long, token_ids binary, doc_tokens long, sequence_id long, "
+    # Ids travel as text, since pandas turns whole numbers beside NULLs into floats.
+    packed = docs.select(F.col(id_col).cast("string").alias("doc_id"), F.col(text_col).alias("text")).mapInPandas(
+        pack, "doc_id string, start long, length long, token_ids binary, doc_tokens long, sequence_id long, "
               "offset long, window long, step_group long")
+    return packed.withColumn("doc_id", F.col("doc_id").cast(docs.schema[id_col].dataType))
 
 
 def corpus_packing(spark: SparkSession, root: str) -> DataFrame:

@@ -26,15 +26,19 @@ def tokenizer_json(path: str | None = None) -> str:
 
 
 class Encoder(dict):
-    """Encodes texts to the tokenizer's ids, without special tokens: their strings are ordinary text."""
+    """Encodes texts to the tokenizer's ids without adding special tokens.
 
-    def __init__(self, definition: str):
+    The string of a special token within a text is ordinary text, or with ``special`` that token.
+    """
+
+    def __init__(self, definition: str, special: bool = False):
         super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
+        self.special = [x.content for x in self.tokenizer.get_added_tokens_decoder().values()] if special else []
         self.line_end = self._ids("\n")[0]
         self._forget()
 
@@ -52,6 +56,13 @@ class Encoder(dict):
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
 
+    def _with_special(self, text: str) -> np.ndarray:
+        """Ids of a text that holds special tokens; it is encoded whole, since they part it in their own way."""
+        self.tokenizer.encode_special_tokens = False
+        ids = self._ids(text)
+        self.tokenizer.encode_special_tokens = True
+        return ids
+
     def _encode_new(self) -> None:
         """Encode the new units: words as lines of one text, which costs less than a text each, and blanks alone."""
         ids, sizes = [self.ids], []
@@ -74,8 +85,10 @@ class Encoder(dict):
         """Ids of each text; none for NULL."""
         if len(self) > HELD:
             self._forget()
-        found = []
-        for text in texts:
+        found, whole = [], {}
+        for i, text in enumerate(texts):
+            if text and any(x in text for x in self.special):
+                whole[i], text = self._with_special(text), None
             units = UNIT.findall(text or "")
             found.append(np.fromiter(map(self.__getitem__, units), np.int64, len(units)))
         if self.new:
@@ -85,6 +98,8 @@ class Encoder(dict):
             n = self.begin[units + 1] - self.begin[units]
             at = np.repeat(self.begin[units] - np.cumsum(n) + n, n) + np.arange(n.sum())
             out.append(self.ids[at])
+        for i, ids in whole.items():
+            out[i] = ids
         return out
 
 

@@ -127,12 +127,20 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     """One row per capture: its response or revisit record with the request and metadata records joined to it.
 
     Returns ``capture_id, record_type, refers_to, target_uri, payload, payload_bytes, payload_digest,
-    request, metadata``. Requests and metadata name their capture as concurrent; of several the one with
-    the smallest id is taken, without one the field is NULL. Size and digest are those of the full payload:
+    request, metadata``. Requests and metadata name their capture as concurrent, or it names them; of several
+    the one with the smallest id is taken, without one the field is NULL. A record that is repeated in the
+    archive gives a row each time. Size and digest are those of the full payload:
     measured for responses, as recorded for revisits. Records without an id are left out.
     """
+    is_capture = F.col("record_type").isin("response", "revisit")
+    # Links that captures state, turned round.
+    named = (records.filter(is_capture & F.col("concurrent_to").isNotNull())
+             .select(F.col("record_id").alias("capture"), F.col("concurrent_to").alias("record_id")))
+
     def joined_record(kind: str) -> DataFrame:
-        return (records.filter(F.col("record_type") == kind).groupBy(F.col("concurrent_to").alias("record_id"))
+        own = records.filter(F.col("record_type") == kind).select("record_id", "concurrent_to", "http_header", "payload")
+        linked = own.join(named, "record_id").withColumn("concurrent_to", F.col("capture")).drop("capture")
+        return (own.unionByName(linked).groupBy(F.col("concurrent_to").alias("record_id"))
                 .agg(F.min(F.struct(F.col("record_id").alias("id"), "http_header",
                                     F.when(F.lit(kind == "metadata"), F.col("payload").cast("string")).alias("fields")))
                      .alias(kind)))
@@ -140,7 +148,7 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     revisit = F.col("record_type") == "revisit"
     declared = F.nullif(F.regexp_extract("http_header", r"(?i)content-length:\s*(\d+)", 1), F.lit(""))
     # Size and digest are taken before the joins, which then need not move payloads that nobody asks for.
-    captures = (records.filter(F.col("record_type").isin("response", "revisit") & F.col("record_id").isNotNull())
+    captures = (records.filter(is_capture & F.col("record_id").isNotNull())
                 .select("record_id", "record_type", "refers_to", "target_uri", "payload",
                         F.when(revisit, declared.cast("long"))
                         .otherwise(F.octet_length("payload")).alias("payload_bytes"),

@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from seaclim.llm.blocks import corpus_counts, pack, totals
 from seaclim.llm.chat_tree import chat_branches, escaped, read_back, unescaped
 from seaclim.llm.contamination import contained_items
 from seaclim.llm.language_model import score_texts
@@ -120,14 +121,15 @@ def test_items_are_found_by_containment(spark, docs, empty, texts):
     edited = long[100:160]
     edited[30] = "changed"
     items = [(1, " ".join(long[40:60])), (2, " ".join(edited)), (3, prose(rng, 30)), (4, "one"), (5, None), (6, ""),
-             (7, " ".join(long[-9:])), (7, " ".join(long[-9:]))]
+             (7, " ".join(long[-9:])), (7, " ".join(long[-9:])), (8, " ".join(long[7:10]))]
     table = spark.createDataFrame(items, "item_id long, text string")
     want = set()
     for j, item in items:
-        q = shingles_of(item, 5) if len(words_of(item)) >= 5 else set()
-        want |= {(i, j) for i, t in texts if q and len(words_of(t)) >= 5 and len(q & shingles_of(t, 5)) >= 0.8 * len(q)}
+        n = min(5, len(words_of(item)))
+        q = shingles_of(item, n)
+        want |= {(i, j) for i, t in texts if q and len(words_of(t)) >= n and len(q & shingles_of(t, n)) >= 0.8 * len(q)}
     assert {(r.doc_id, r.item_id) for r in contained_items(docs, table).collect()} == want
-    assert {1, 2, 7} <= {j for _, j in want}
+    assert {1, 2, 4, 7, 8} <= {j for _, j in want}
     assert contained_items(empty, table).count() == 0
     assert contained_items(docs, table.limit(0)).count() == 0
 
@@ -150,6 +152,15 @@ def test_packing_holds_every_token_once(docs, empty, texts):
     assert pack_documents(empty).count() == 0
 
 
+def test_packing_keeps_large_ids_beside_null_and_special_tokens(spark):
+    text = "a  <|endoftext|> \n b \n<|endoftext|>c"
+    rows = spark.createDataFrame([(2 ** 60 + 1, text), (None, "x"), (None, "x"), (3, None)], "doc_id long, text string").coalesce(1)
+    got = pack_documents(rows).collect()
+    assert Counter(r.doc_id for r in got) == {2 ** 60 + 1: 1, None: 2, 3: 1}
+    want = Tokenizer.from_str(tokenizer_json()).encode(text, add_special_tokens=False).ids + [0]
+    assert 50256 in want and [np.frombuffer(r.token_ids, "<u4").tolist() for r in got if r.doc_id == 2 ** 60 + 1] == [want]
+
+
 def test_all_but_the_last_window_are_full():
     rng = random.Random(2)
     for _ in range(200):
@@ -159,6 +170,15 @@ def test_all_but_the_last_window_are_full():
         assert sum(p[0] for _, own in done for p in own) == sum(p[0] for p in pieces)
 
 
+def test_corpus_counts_go_beyond_32_bits(spark):
+    blocks = pack(spark.createDataFrame([(i, "x" * 100) for i in range(5)], "doc_id long, text string").coalesce(1), "counts", 100)
+    count = lambda ids, ends, data: (np.array([2, 3 + 2 * ids[0], 2 ** 63], np.uint64), np.array([2 ** 31, 1, 0]))
+    rows = corpus_counts(blocks, count, 2).toPandas()
+    own = [totals(part).tolist() for block, part in rows.groupby("block") if block >= 0]
+    assert own == [[5 * 2 ** 31, 1, 0]] * 5 and rows["odd"].sum() == 5
+    assert not [t for t in spark.catalog.listTables() if t.name.startswith("counts")]
+
+
 def test_language_model_counts_and_beats_its_base(docs, empty, texts):
     tokens = {i: [*words_of(t), None] for i, t in texts}
     out = {i for i in tokens if zlib.crc32(str(i).encode()) % 7 == 2}
@@ -220,6 +240,17 @@ def test_archived_pages_hold_their_request_and_metadata(spark, tmp_path):
         assert got[page_id].metadata.fields == f"page: {page_id}\r\n"
 
 
+def test_captures_may_name_their_request(spark):
+    names = "record_type, record_id, concurrent_to, http_header, payload, target_uri, refers_to, payload_digest"
+    rows = [("response", "r1", "q1", "", b"page"), ("request", "q1", None, "GET 1", b""), ("metadata", "m1", "r1", "", b"m"),
+            ("response", "r2", None, "", b"page"), ("request", "q2", "r2", "GET 2", b""), ("response", "r3", "gone", "", b"")]
+    table = spark.createDataFrame([(*r, "u", None, None) for r in rows],
+                                  ", ".join(f"{x} {'binary' if x == 'payload' else 'string'}" for x in names.split(", ")))
+    got = {r.capture_id: r for r in assemble_captures(table).collect()}
+    assert {k: r.request and r.request.http_header for k, r in got.items()} == {"r1": "GET 1", "r2": "GET 2", "r3": None}
+    assert got["r1"].metadata.fields == "m" and got["r2"].metadata is None
+
+
 def test_damaged_archives_give_what_they_hold():
     good = b"WARC/1.1\r\nWARC-Type: metadata\r\nContent-Length: 2\r\n\r\nok\r\n\r\n"
     records = list(parse_records((b"noise\r\n\r\n" + good + good[:-5]).split(b"\r\n\r\n")))
