@@ -7,6 +7,8 @@ coefficient, so only passages from the start of one run of such pairs to the end
 another are compared. A coefficient of t needs t / (2 - t) of the template's pairs, so
 one of any few more than the rest must occur: a document without any of these anchors
 is passed over. Where passages overlap, the one that has most pairs of its template counts.
+If it is equally like templates of different licences, as "licensed under the terms of the"
+is, it states none.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seaclim.llm.contamination import shingles
@@ -117,8 +119,6 @@ not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.
     *((licence, f"{verb} {name}") for licence, name in _names()
       for verb in ("Licensed under", "Released under", "Distributed under", "Licensed under the terms of")),
 ]
-#: Templates of fewer word pairs are notices: their last pair, the licence's name or version, must occur.
-NOTICE = 16
 WORD = r"[\p{L}\p{N}]"
 OTHER = r"[^\p{L}\p{N}]"
 
@@ -136,15 +136,18 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
 
 def template_table(spark: SparkSession, templates: list[tuple[str, str]], share: float) -> DataFrame:
     """Templates as ``licence, known, anchors, length``: distinct pairs, those of which one must occur, number of pairs."""
-    table = (spark.createDataFrame(templates, "licence string, template string").select("licence", words("template").alias("w"))
-             .select("licence", "w", shingles("w", 2).alias("s")).withColumn("known", F.array_distinct("s")))
-    # Pairs of long words are rare in other texts.
-    weighed = F.array_distinct(F.zip_with("s", F.transform("w", lambda x, i: F.length(x) + F.length(F.get("w", i + 1))),
-                                          lambda h, n: F.struct(n.alias("n"), h.alias("h"))))
-    rare = F.transform(F.sort_array(F.filter(weighed, lambda x: x["h"].isNotNull()), asc=False), lambda x: x["h"])
+    numbered = [(i, *x) for i, x in enumerate(templates)]
+    table = (spark.createDataFrame(numbered, "template_id int, licence string, template string")
+             .select("template_id", "licence", words("template").alias("w")).withColumn("s", shingles("w", 2)))
+    sizes = F.transform("w", lambda x, i: F.length(x) + F.length(F.get("w", i + 1)))
+    pairs = (table.select("template_id", "licence", F.size("s").alias("length"), F.explode(F.arrays_zip(F.col("s").alias("h"), sizes.alias("n"))).alias("x"))
+             .select("template_id", "licence", "length", "x.*").filter("h is not null").distinct()
+             .withColumn("templates", F.count("*").over(Window.partitionBy("h"))))
+    # Pairs of few templates and of long words are rare in other texts.
+    rare = F.transform(F.sort_array(F.collect_list(F.struct("templates", -F.col("n"), "h"))), lambda x: x["h"])
     enough = F.size("known") - F.ceil(F.size("known") * share - 1e-9).cast("int") + 1
-    return table.select("licence", "known", F.when(F.size("s") < NOTICE, F.slice("s", -1, 1)).otherwise(
-        F.slice(rare, F.lit(1), enough)).alias("anchors"), F.size("s").alias("length")).filter("length > 0")
+    return (pairs.groupBy("template_id", "licence", "length").agg(rare.alias("known"))
+            .select("licence", "known", F.slice("known", F.lit(1), enough).alias("anchors"), "length"))
 
 
 def passages_like(s: Column, t: Column, similarity: float) -> Column:
@@ -177,7 +180,8 @@ def licence_passages(docs: DataFrame, templates: list[tuple[str, str]] | None =
     """The licences that each document states, as ``doc_id, licence, dice, passage``.
 
     One row per document and licence with the passage most like one of its templates (of equals the last in
-    binary order). A passage counts from a Dice coefficient of ``similarity``, and for one licence only. Texts
+    binary order). A passage counts from a Dice coefficient of ``similarity``, and for one licence only; if
+    several are equally like it, for none. Texts
     that are NULL, empty or without two words state nothing; repeated rows count once; other columns are ignored.
     """
     share = similarity / (2 - similarity)
@@ -188,6 +192,12 @@ def licence_passages(docs: DataFrame, templates: list[tuple[str, str]] | None =
                       F.array_distinct(F.flatten(F.collect_list("known"))).alias("pairs"))
     s = F.col("s")
 
+    def marked(found: Column) -> Column:
+        """Passages with ``several``: whether they are like other licences too, which then lie beside them in order."""
+        def same(x: Column, y: Column) -> Column:
+            return F.coalesce(*(F.when(x[c] != y[c], False) for c in ("common", "dice", "first", "last")), y["common"].isNotNull())
+        return F.transform(found, lambda x, i: x.withField("several", same(x, F.get(found, i - 1)) | same(x, F.get(found, i + 1))))
+
     def apart(found: Column) -> Column:
         """Of overlapping passages the one with most pairs in common, then the most similar."""
         return F.aggregate(found, F.slice(found, 1, 0), lambda kept, x: F.when(
@@ -196,7 +206,8 @@ def licence_passages(docs: DataFrame, templates: list[tuple[str, str]] | None =
 
     likely = let(F.array_intersect(s, F.col("pairs")), lambda own: F.filter("templates", lambda t: F.arrays_overlap(own, t["anchors"]) & (
         F.size(F.array_intersect(own, t["known"])) >= F.size(t["known"]) * share - 1e-9)))
-    found = let(F.sort_array(F.flatten(F.transform(likely, lambda t: passages_like(s, t, similarity))), asc=False), apart)
+    ordered = F.sort_array(F.array_distinct(F.flatten(F.transform(likely, lambda t: passages_like(s, t, similarity)))), asc=False)
+    found = F.filter(let(let(ordered, marked), apart), lambda x: ~x["several"])
     # The condition sits inside explode(): as a filter, Spark would compute the pairs anew for each use.
     rows = (docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), words(text_col).alias("w"))
             .select("doc_id", "text", shingles("w", 2).alias("s"))

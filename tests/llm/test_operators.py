@@ -323,6 +323,50 @@ def test_each_notice_names_one_licence(spark):
     assert sorted((r.doc_id, r.licence) for r in got.collect()) == [(i, x) for i, (_, x) in enumerate(texts) if x]
 
 
+def test_licences_equal_a_search_of_all_passages(spark):
+    # Made-up templates of 5 to 500 words, and texts that hold edited parts of them.
+    rng = random.Random(8)
+    templates = [(f"L{i}", " ".join(f"t{i}x{rng.randrange(3 * n)}" for _ in range(n))) for i, n in enumerate((5, 6, 9, 17, 40, 500))]
+    texts = []
+    for _ in range(12):
+        words = []
+        for _, template in rng.sample(templates[:5], 2):
+            own = template.split()
+            for _ in range(rng.randint(0, max(1, len(own) // 9))):
+                own[rng.randrange(len(own))] = "edit"
+            words += [f"o{rng.randrange(50)}" for _ in range(rng.randint(0, 9))] + own
+        texts.append(" ".join(words))
+    long = templates[5][1].split()
+    texts += [" ".join(long[:n]) for n in (300, 380, 500)]
+    pairs = lambda w: list(zip(w, w[1:]))
+    want = {}
+    for i, text in enumerate(texts):
+        own = pairs(text.split())
+        for licence, template in templates:
+            known = set(pairs(template.split()))
+            if len(known & set(own)) < len(known) * 2 / 3 - 1e-9:
+                continue
+            best = 0
+            for a in range(len(own)):
+                seen, common = set(), 0
+                for x in own[a:]:
+                    common += x in known and x not in seen
+                    seen.add(x)
+                    best = max(best, 2 * common / (len(seen) + len(known)))
+            if best >= 0.8:
+                want[i, licence] = best
+    got = licence_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), templates).collect()
+    assert {(r.doc_id, r.licence) for r in got} == set(want) and {x for _, x in want} >= {"L0", "L4", "L5"}
+    # Of several passages the one with most pairs in common is returned, which need not be the most similar.
+    assert all(0.8 <= r.dice <= want[r.doc_id, r.licence] + 1e-9 for r in got)
+
+
+def test_words_that_all_notices_share_state_nothing(spark):
+    texts = ["Licensed under the terms of the", "It is licensed under the table.", "Released under the BSD 7-Clause License", "Released under the GPL."]
+    got = licence_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.licence) for r in got) == [(2, "BSD"), (3, "GPL")]
+
+
 def test_search_is_exact(docs, empty, texts):
     tokens = {i: words_of(t) for i, t in texts}
     df = Counter(w for t in tokens.values() for w in set(t))
