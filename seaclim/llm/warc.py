@@ -138,12 +138,12 @@ def assemble_captures(records: DataFrame) -> DataFrame:
              .select(F.col("record_id").alias("capture"), F.col("concurrent_to").alias("record_id")))
 
     def joined_record(kind: str) -> DataFrame:
-        own = records.filter(F.col("record_type") == kind).select("record_id", "concurrent_to", "http_header", "payload")
-        linked = own.join(named, "record_id").withColumn("concurrent_to", F.col("capture")).drop("capture")
-        return (own.unionByName(linked).groupBy(F.col("concurrent_to").alias("record_id"))
-                .agg(F.min(F.struct(F.col("record_id").alias("id"), "http_header",
-                                    F.when(F.lit(kind == "metadata"), F.col("payload").cast("string")).alias("fields")))
-                     .alias(kind)))
+        content = F.when(F.lit(kind == "metadata"), F.col("payload").cast("string"))
+        own = records.filter(F.col("record_type") == kind).select("record_id", "concurrent_to", "http_header", content.alias("fields"))
+        links = F.array_compact(F.array_distinct(F.array("concurrent_to", "capture")))
+        return (own.join(named, "record_id", "left").select(F.explode(links).alias("link"), "record_id", "http_header", "fields")
+                .groupBy(F.col("link").alias("record_id"))
+                .agg(F.min(F.struct(F.col("record_id").alias("id"), "http_header", "fields")).alias(kind)))
 
     revisit = F.col("record_type") == "revisit"
     declared = F.nullif(F.regexp_extract("http_header", r"(?i)content-length:\s*(\d+)", 1), F.lit(""))
