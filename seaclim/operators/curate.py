@@ -7,8 +7,8 @@ later ``ingested_at``. The current row of a key is the one with the largest
 ``ingested_at``, ties going to the larger ``raw`` (NULL lowest).
 
 Selecting the current row is a ``max`` over a struct whose leading fields are
-the ordering, so it runs as a hash aggregate with map-side partial aggregation:
-no window sort, and a key repeated many times is reduced before the shuffle.
+the ordering. Rows are dealt to tasks by cell and month first (``by_cell_month``), so
+nothing is reduced, or spilled, before the shuffle.
 The same reduction is associative, commutative and idempotent, which is what
 makes batch-wise upserts and stream replays give one answer.
 """
@@ -18,11 +18,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from seaclim.functions.timeutil import utc_month_start
 from seaclim.sources.tables import SCHEMAS, conform
 
 KEY = ["variable", "obs_time", "depth", "lat", "lon"]
 CURRENT_COLUMNS = ["variable", "obs_time", "depth", "lat", "lon", "grid", "value",
                    "ingested_at", "source_file"]
+#: An observation key with its month; neighbours in time stand together in this order.
+MONTH_KEY = ["variable", "depth", "lat", "lon", "__month", "obs_time"]
 DECODED_COLUMNS = ["obs_time", "variable", "grid", "depth", "lat", "lon", "raw", "ingested_at",
                    "source_file", "value", "status"]
 
@@ -80,6 +83,17 @@ def candidate_rows(daily: DataFrame, encoding: DataFrame) -> DataFrame:
             .select(*KEY, "grid", "raw", "value", "ingested_at", "source_file"))
 
 
+def by_cell_month(rows: DataFrame) -> DataFrame:
+    """The rows dealt to tasks by cell and UTC month (``__month``), for aggregates by ``MONTH_KEY`` without a further shuffle.
+
+    Few observations repeat. To reduce them before the shuffle would fill a task's memory with their keys, spill them and
+    save next to nothing. Rows of a cell and month travel together instead and compress well; a cell with many
+    observations is spread over its months.
+    """
+    return (rows.withColumn("__month", utc_month_start("obs_time")).select(*MONTH_KEY, *[c for c in rows.columns if c not in KEY])
+            .repartition(*MONTH_KEY[:-1]))
+
+
 def reduce_current(rows: DataFrame) -> DataFrame:
     """Keep the current row per key from rows carrying ``raw`` and ``value``.
 
@@ -88,7 +102,7 @@ def reduce_current(rows: DataFrame) -> DataFrame:
     the choice deterministic between otherwise equal rows.
     """
     best = F.max(F.struct("ingested_at", "raw", "source_file", "grid", "value")).alias("best")
-    return (rows.groupBy(*KEY).agg(best)
+    return (by_cell_month(rows).groupBy(*MONTH_KEY).agg(best)
             .select(*KEY, "best.grid", "best.raw", "best.value", "best.ingested_at",
                     "best.source_file"))
 
@@ -115,8 +129,8 @@ def latest_packed(daily: DataFrame, encoding: DataFrame) -> DataFrame:
     ``raw``) for jobs that need only the value. Rows that tie on both carry the
     same raw value, so the value does not depend on the remaining tie-breaks.
     The ordering is packed into one ``decimal(38,0)``, so the reduction is a
-    code-generated hash aggregate over fixed-width buffers that combines
-    map-side, and the scan reads neither file names nor grid labels. Missing
+    code-generated hash aggregate over fixed-width buffers, and the scan reads
+    neither file names nor grid labels. Missing
     values are told apart after the reduction through a broadcast of the encoding
     table; variables without an encoding are dropped there.
     """
@@ -125,7 +139,7 @@ def latest_packed(daily: DataFrame, encoding: DataFrame) -> DataFrame:
     rank = F.when(raw.isNull(), F.lit(0)).otherwise(raw.cast("int") + F.lit(RAW_SHIFT))
     version = (F.unix_micros("ingested_at").cast("decimal(38,0)") * F.lit(RAW_SLOTS) + rank) \
         .cast("decimal(38,0)")
-    latest = daily.groupBy(*KEY).agg(F.max(version).alias("__version"))
+    latest = by_cell_month(daily.select(*KEY, "ingested_at", "raw")).groupBy(*MONTH_KEY).agg(F.max(version).alias("__version"))
     slot = F.pmod(F.col("__version"), F.lit(RAW_SLOTS).cast("decimal(38,0)")).cast("int")
     picked = latest.withColumn("raw", F.when(slot > 0, (slot - F.lit(RAW_SHIFT)).cast("short")))
     return (picked.join(_encoding(encoding), "variable", "inner")

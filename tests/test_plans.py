@@ -75,6 +75,12 @@ def test_composite_reads_and_reduces_daily_data_once(spark):
     assert "BatchEvalPython" not in final and "ArrowEvalPython" not in final
 
 
+def test_daily_rows_are_dealt_out_before_they_are_reduced(spark):
+    plan = plan_text(stats.daily_current(spark, data_dir("sf0.001")))
+    above_scan = plan[:plan.index("ocean_daily.parquet")]
+    assert "Aggregate" not in above_scan[above_scan.rindex("Exchange hashpartitioning"):]
+
+
 def test_coarsened_layouts_sort_each_file_by_its_key(spark):
     both = layout.coarsened_two_layouts(spark, data_dir("sf0.001")).withColumn(
         "file", F.input_file_name()).toPandas()
