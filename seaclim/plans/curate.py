@@ -26,14 +26,16 @@ CURATED_PARTITIONS = ["variable", "obs_year"]
 def decode_daily_values(spark: SparkSession, root: str) -> DataFrame:
     """Decode every raw daily row; write the decoded table and a quarantine of unusable rows.
 
-    The quarantine is a filtered read of the written decoded table (partitioned
-    by status), so the decoding runs once.
+    The decoded table is partitioned by status. Usable rows, nearly all, go straight to
+    their own folder, so that only the others are sorted by status to be written. The
+    quarantine is a filtered read of the written table.
     """
     t = Tables(spark, root)
     out = run_dir(spark, "decode_daily_values")
-    decoded_path = write_parquet(decode_values(t.ocean_daily, t.var_encoding), f"{out}/decoded",
-                                 ["status"])
-    decoded = spark.read.parquet(decoded_path)
+    rows = decode_values(t.ocean_daily, t.var_encoding)
+    write_parquet(rows.filter(F.col("status") == "ok").drop("status"), f"{out}/decoded/status=ok")
+    write_parquet(rows.filter(F.col("status") != "ok"), f"{out}/decoded", ["status"], mode="append")
+    decoded = spark.read.parquet(f"{out}/decoded")
     write_parquet(decoded.filter(F.col("status") != "ok"), f"{out}/quarantine")
     return decoded.select("obs_time", "variable", "grid", "depth", "lat", "lon", "raw",
                           "ingested_at", "source_file", "value", "status")

@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from seaclim.operators.curate import CURRENT_COLUMNS, current_values
-from seaclim.plans.curate import current_table
+from seaclim.plans.curate import current_table, decode_daily_values
 from seaclim.sources.tables import Tables
 from seaclim.sources.versions import VersionedTable
 from seaclim.streaming.ingest import start_ingest, stream_ingest_daily
@@ -71,6 +71,7 @@ def test_an_empty_daily_table_gives_empty_results(spark, tmp_path):
     root = write_tables(spark, str(tmp_path / "none"), ocean_daily=spark.createDataFrame([], DAILY),
                         var_encoding=spark.createDataFrame([], ENCODING))
     assert stream_ingest_daily(spark, root).count() == 0
+    assert decode_daily_values(spark, root).count() == 0
     assert stream_monthly_means(spark, root).count() == 0
 
 
