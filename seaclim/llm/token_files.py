@@ -22,50 +22,56 @@ from seaclim.session import run_dir
 END_ID = 2
 #: A shard is closed when it holds so many ids; bounds a task's memory.
 SHARD_IDS = 2_000_000
-#: Passes over a shard's symbols (later ones find next to nothing), and the fewest places for which a pair gets a rule.
-PASSES = 4
-LEAST_PLACES = 30
-#: Pairs are told apart by a hash of so many bits while they are counted.
-HASH_BITS = 17
+#: The fewest places for which a pair gets a rule.
+LEAST_PLACES = 2
 
 
 def compress(ids: np.ndarray, documents: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Re-Pair: the rules as rows of two symbols, the symbols that are left, and how many each document has.
 
     ``documents`` holds the number of ids of each document; no pair reaches across two of them. Rule ``i``
-    is symbol ``first + i``, where ``first`` is one more than the largest id. Each pass replaces all
-    pairs that are frequent enough at once; where they overlap, the first goes.
+    is symbol ``first + i``, where ``first`` is one more than the largest id. A pass replaces all pairs that
+    occur twice or more; where places overlap, the more frequent pair goes first. Passes go on until no pair is left
+    that occurs twice.
     """
     symbols = ids.astype(np.int64)
     last = np.zeros(len(symbols), bool)
     last[np.cumsum(documents)[documents > 0] - 1] = True
-    first = top = int(symbols.max(initial=-1)) + 1
+    top = int(symbols.max(initial=-1)) + 1
     rules = [np.empty((0, 2), np.int64)]
-    for _ in range(PASSES):
-        pairs = symbols[:-1] << 32 | symbols[1:]
-        slot = (pairs * -7046029254386353131).view(np.uint64) >> np.uint64(64 - HASH_BITS)
-        slot = slot.view(np.int64)
-        # One pair stands for each slot: the last written, which is more likely a frequent one.
-        stands = np.full(1 << HASH_BITS, -1, np.int64)
-        stands[slot] = pairs
-        known = (stands[slot] == pairs) & ~last[:-1]
-        places = np.bincount(slot[known], minlength=len(stands))
-        chosen = np.flatnonzero(places >= LEAST_PLACES)
-        if not len(chosen):
+    # Where a pair begins that may occur twice. One that does not never will, so only pairs with new symbols join later.
+    fresh = ~last
+    while True:
+        at = np.flatnonzero(fresh[:-1])
+        pairs, of = np.unique(symbols[at] << 32 | symbols[at + 1], return_inverse=True)
+        # Of equal pairs in a row, which overlap, every other one counts.
+        begins = (np.diff(at, prepend=-2) != 1) | (np.diff(of, prepend=-1) != 0)
+        begin = np.flatnonzero(begins)
+        counts = (np.arange(len(at)) - begin[np.cumsum(begins) - 1]) % 2 == 0
+        places = np.bincount(of[counts], minlength=len(pairs))
+        fresh[at] = places[of] >= LEAST_PLACES
+        counts &= fresh[at]
+        at, of = at[counts], of[counts]
+        if not len(at):
             break
-        number = np.full(len(stands), -1, np.int64)
-        number[chosen] = np.arange(top, top + len(chosen))
-        at = np.flatnonzero(known & (number[slot] >= 0))
-        # Of places in a row, which overlap, every other one is replaced.
-        begins = np.diff(at, prepend=-2) != 1
-        at = at[(at - at[begins][np.cumsum(begins) - 1]) % 2 == 0]
-        rules.append(np.stack([stands[chosen] >> 32, stands[chosen] & 0xFFFFFFFF], 1))
-        symbols[at] = number[slot[at]]
-        last[at] |= last[at + 1]
+        rank = np.empty(len(pairs), np.int64)
+        rank[np.argsort(-places, kind="stable")] = np.arange(len(pairs))
+        rank, touch = rank[of], np.diff(at) == 1
+        wins = np.ones(len(at), bool)
+        wins[1:] &= ~touch | (rank[1:] < rank[:-1])
+        wins[:-1] &= ~touch | (rank[:-1] < rank[1:])
+        chosen = np.bincount(of[wins], minlength=len(pairs)) >= LEAST_PLACES
+        wins &= chosen[of]
+        at, of = at[wins], of[wins]
+        number = top + np.cumsum(chosen) - 1
+        rules.append(np.stack([pairs[chosen] >> 32, pairs[chosen] & 0xFFFFFFFF], 1))
+        symbols[at] = number[of]
+        last[at] = last[at + 1]
+        fresh[at], fresh[at - 1] = ~last[at], ~last[at - 1]
         stays = np.ones(len(symbols), bool)
         stays[at + 1] = False
-        symbols, last = symbols[stays], last[stays]
-        top += len(chosen)
+        symbols, last, fresh = symbols[stays], last[stays], fresh[stays]
+        top += int(chosen.sum())
     sizes = np.zeros(len(documents), np.int64)
     sizes[documents > 0] = np.diff(np.flatnonzero(last), prepend=-1)
     return np.concatenate(rules), symbols, sizes

@@ -123,6 +123,16 @@ def test_compressed_ids_expand_to_themselves(monkeypatch, largest):
     assert largest == 300 or len(rules)
 
 
+def test_no_pair_that_occurs_twice_is_left():
+    rng = np.random.default_rng(3)
+    documents = rng.integers(1, 60, 50)
+    rules, symbols, left = compress(rng.integers(0, 12, documents.sum()), documents)
+    pieces = np.split(symbols, np.cumsum(left)[:-1])
+    # Three equal symbols in a row hold their pair twice, but not side by side.
+    seen = [pair for p in pieces for i, pair in enumerate(zip(p[:-1], p[1:])) if i == 0 or pair != (p[i - 1], p[i])]
+    assert len(seen) == len(set(seen)) and len(rules)
+
+
 def test_token_files_read_back_whole_and_from_any_place(spark, monkeypatch, tmp_path):
     rng = random.Random(5)
     texts = ODD_TEXTS + [" ".join(rng.choice(["red", "green", "blue fish", "Sun."]) for _ in range(rng.randrange(300)))
