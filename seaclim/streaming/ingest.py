@@ -34,19 +34,20 @@ def _stream_location(spark: SparkSession, source: str) -> tuple[str, str | None]
 
 
 def start_batches(spark: SparkSession, source: str, encoding: DataFrame, checkpoint: str,
-                  upsert: Callable[[DataFrame, int], None], max_files_per_trigger: int = 512, available_now: bool = True):
+                  upsert: Callable[[DataFrame, int], None], max_files_per_trigger: int | None = None, available_now: bool = True):
     """Stream the decoded daily rows of ``source`` to ``upsert`` in micro-batches; returns the ``StreamingQuery``.
 
     ``available_now`` processes everything present and stops (scheduled runs);
     otherwise the query keeps polling for new files every minute. Each
-    micro-batch rewrites the (variable, year) partitions it touches, so batches
-    of many files (``max_files_per_trigger``) keep the rewrite work close to
-    linear in the data; a file covers one variable, year and tile. After a stop
+    micro-batch rewrites the (variable, year) partitions it touches, so all files
+    that wait are taken at once: a backlog cut into batches would be rewritten with every one of them.
+    ``max_files_per_trigger`` limits a batch. After a stop
     the last batch may come again, so ``upsert`` must not count it twice.
     """
     folder, name = _stream_location(spark, source)
-    reader = spark.readStream.schema(SCHEMAS["ocean_daily"]).option("maxFilesPerTrigger",
-                                                                     max_files_per_trigger)
+    reader = spark.readStream.schema(SCHEMAS["ocean_daily"])
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if name:
         reader = reader.option("pathGlobFilter", name)
     rows = candidate_rows(reader.parquet(folder), encoding)

@@ -61,6 +61,17 @@ def test_stream_in_pieces_with_restart_equals_batch(spark, tmp_path):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
+def test_a_backlog_of_many_files_is_written_once(spark, tmp_path):
+    root = data_dir("sf0.001")
+    source = tmp_path / "incoming"
+    source.mkdir()
+    split_source(root, str(source), 520)
+    table = str(tmp_path / "curated")
+    encoding = Tables(spark, root).var_encoding
+    start_ingest(spark, str(source), encoding, table, str(tmp_path / "checkpoint")).awaitTermination()
+    assert not current_table(spark, table).superseded_runs()
+
+
 DAILY = ("obs_time timestamp, variable string, grid string, depth double, lat double, lon double, "
          "raw smallint, tile_id bigint, source_file string, ingested_at timestamp")
 ENCODING = ("variable string, scale_factor double, add_offset double, fill_value smallint, valid_min smallint, "
