@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from seaclim.functions.missing import STATS
 from seaclim.functions.timeutil import utc_date
+from seaclim.operators.curate import MONTH_KEY, by_cell_month
 from seaclim.operators.phases import CLASS_PHASES, PHASES
 
 CELL = ["variable", "depth", "lat", "lon"]
@@ -19,16 +20,15 @@ def duplicate_keys(daily: DataFrame) -> DataFrame:
     """Keys of the raw daily table with more than one row, and how the rows differ.
 
     Repeated keys are a small share of all keys, so they are found first with a
-    row count per key (a hash aggregate that reads only the key columns and
-    combines map-side); only the rows of those keys go through the costlier
+    row count per key (a hash aggregate that reads only the key columns); only the rows of those keys go through the costlier
     distinct counts and whole-row comparison. The semi join on the repeated
     keys is planned at run time: broadcast while the key list is small, a
     shuffle join when it is not.
     """
-    repeated = (daily.groupBy(*DAILY_KEY).agg(F.count(F.lit(1)).alias("__n"))
-                .filter(F.col("__n") > 1).drop("__n"))
+    repeated = (by_cell_month(daily.select(*DAILY_KEY)).groupBy(*MONTH_KEY).agg(F.count(F.lit(1)).alias("__n"))
+                .filter(F.col("__n") > 1).select(*DAILY_KEY))
     same_key = [daily[k].eqNullSafe(repeated[k]) for k in DAILY_KEY]
-    rows = daily.join(repeated, same_key, "left_semi")
+    rows = daily.join(repeated.hint("shuffle_hash"), same_key, "left_semi")
     everything = F.struct(*[F.col(c) for c in rows.columns])
     return (rows.groupBy(*DAILY_KEY)
             .agg(F.count(F.lit(1)).alias("n_rows"),

@@ -96,3 +96,7 @@ def test_coarsened_layouts_sort_each_file_by_its_key(spark):
             assert list(rows.index) == list(ordered.index), name
 
 
+
+
+def test_rows_of_repeated_keys_are_found_without_sorting_the_table(spark):
+    assert "ShuffledHashJoin" in plan_text(curate.duplicate_key_check(spark, data_dir("sf0.001")))
