@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from seaclim.llm.blocks import corpus_counts, pack, totals
+from seaclim.llm.blocks import corpus_counts, pack, split, totals
 from seaclim.llm.chat_tree import chat_branches, escaped, read_back, unescaped
 from seaclim.llm.contamination import contained_items
 from seaclim.llm.language_model import score_texts
@@ -20,7 +20,7 @@ from seaclim.llm.languages import fit, language_column
 from seaclim.llm.licences import MIT, licence_passages
 from seaclim.llm.near_duplicates import near_duplicates
 from seaclim.llm.packing import fill, pack_documents
-from seaclim.llm.repeated_text import without_repeats
+from seaclim.llm.repeated_text import anchored, without_repeats
 from seaclim.llm.search import bm25_top_k
 from seaclim.llm.suffixes import suffix_array
 from seaclim.llm.tokens import Encoder, tokenizer_json
@@ -393,3 +393,10 @@ def test_words_encoded_apart_have_the_ids_of_the_whole_text():
     whole = encoder.tokenizer.encode_batch_fast([x or "" for x in texts], add_special_tokens=False)
     for _ in range(2):
         assert [x.tolist() for x in encoder.encode(texts)] == [x.ids for x in whole]
+
+
+def test_anchors_fall_in_all_ranges_alike():
+    data = np.random.default_rng(1).integers(0, 256, 200_000).astype(np.uint8)
+    keys = np.unique(anchored(data, np.array([len(data)]), 50)[2])
+    ranges, begin = split(keys, 20)
+    assert len(ranges) == 20 and np.diff(np.append(begin, len(keys))).max() < 1.3 * len(keys) / 20
