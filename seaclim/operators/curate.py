@@ -26,6 +26,8 @@ CURRENT_COLUMNS = ["variable", "obs_time", "depth", "lat", "lon", "grid", "value
                    "ingested_at", "source_file"]
 #: An observation key with its month; neighbours in time stand together in this order.
 MONTH_KEY = ["variable", "depth", "lat", "lon", "__month", "obs_time"]
+#: Rows that one task reduces and writes.
+TASK_ROWS = 250_000
 DECODED_COLUMNS = ["obs_time", "variable", "grid", "depth", "lat", "lon", "raw", "ingested_at",
                    "source_file", "value", "status"]
 
@@ -94,6 +96,12 @@ def by_cell_month(rows: DataFrame) -> DataFrame:
             .repartition(*MONTH_KEY[:-1]))
 
 
+def _newest(rows: DataFrame, keys: list[str]) -> DataFrame:
+    best = F.max(F.struct("ingested_at", "raw", "source_file", "grid", "value")).alias("best")
+    return rows.groupBy(*keys).agg(best).select(
+        *keys, "best.grid", "best.raw", "best.value", "best.ingested_at", "best.source_file")
+
+
 def reduce_current(rows: DataFrame) -> DataFrame:
     """Keep the current row per key from rows carrying ``raw`` and ``value``.
 
@@ -101,10 +109,20 @@ def reduce_current(rows: DataFrame) -> DataFrame:
     comparison orders NULL fields first); ``source_file`` and ``grid`` only make
     the choice deterministic between otherwise equal rows.
     """
-    best = F.max(F.struct("ingested_at", "raw", "source_file", "grid", "value")).alias("best")
-    return (by_cell_month(rows).groupBy(*MONTH_KEY).agg(best)
-            .select(*KEY, "best.grid", "best.raw", "best.value", "best.ingested_at",
-                    "best.source_file"))
+    return _newest(by_cell_month(rows), MONTH_KEY).drop("__month")
+
+
+def reduce_by_year(rows: DataFrame, sizes: list[int]) -> DataFrame:
+    """As ``reduce_current``, with the rows of a variable and ``obs_year`` together in few tasks, ready to be written as one partition.
+
+    ``sizes`` are the rows of each variable and year. Large ones are cut into pieces by cell and month, so a task
+    sorts about ``TASK_ROWS`` rows in memory. The rows are shuffled once, for the reduction and for the write.
+    """
+    pieces, tasks = -(-max(sizes, default=1) // TASK_ROWS), -(-sum(sizes) // TASK_ROWS)
+    piece = F.pmod(F.xxhash64("depth", "lat", "lon", utc_month_start("obs_time")), F.lit(pieces))
+    place = ["variable", "obs_year", "__piece"]
+    dealt = rows.withColumn("__piece", piece).repartition(max(tasks, rows.sparkSession.sparkContext.defaultParallelism), *place)
+    return _newest(dealt, [*place, "depth", "lat", "lon", "obs_time"]).drop("__piece")
 
 
 def current_values(daily: DataFrame, encoding: DataFrame) -> DataFrame:
@@ -156,9 +174,3 @@ def latest_arrivals(daily: DataFrame, encoding: DataFrame) -> DataFrame:
     daily = conform(daily, SCHEMAS["ocean_daily"], "ocean_daily")
     return (daily.groupBy(*KEY).agg(F.max("ingested_at").alias("ingested_at"))
             .join(_encoding(encoding).select("variable"), "variable", "left_semi"))
-
-
-def merge_current(existing: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Upsert: reduce the union of an existing curated table (with ``raw``) and new rows."""
-    cols = [*KEY, "grid", "raw", "value", "ingested_at", "source_file"]
-    return reduce_current(existing.select(*cols).unionByName(incoming.select(*cols)))

@@ -9,8 +9,7 @@ from pyspark.sql import types as T
 from seaclim.functions.timeutil import utc_year
 from seaclim.operators import quality
 from seaclim.operators.climatology import monthly_values
-from seaclim.operators.curate import (CURRENT_COLUMNS, candidate_rows, decode_values, merge_current,
-                                      reduce_current)
+from seaclim.operators.curate import CURRENT_COLUMNS, candidate_rows, decode_values, reduce_by_year
 from seaclim.operators.phases import in_phase
 from seaclim.operators.selection import first_days
 from seaclim.plans.outputs import write_parquet
@@ -60,14 +59,17 @@ def upsert_curated(spark: SparkSession, incoming: DataFrame, table: str) -> set[
     was stopped before leaves the table unchanged. The merge keeps the latest version of a key, so rerunning
     a batch, or running batches in any order, converges to the same table.
     """
+    def partition_sizes(rows: DataFrame) -> dict[tuple, int]:
+        return {tuple(key): n for *key, n in rows.groupBy(*CURATED_PARTITIONS).count().collect()}
+
     store = current_table(spark, table)
     rows = incoming.withColumn("obs_year", utc_year("obs_time"))
-    if store.partitions():  # the first load has nothing to merge with, whatever it touches
-        touched = {tuple(r) for r in rows.select(*CURATED_PARTITIONS).distinct().collect()}
-        merged = merge_current(store.read(touched), rows)
-    else:
-        merged = reduce_current(rows)
-    return store.replace(merged.withColumn("obs_year", utc_year("obs_time")))
+    sizes = partition_sizes(rows)
+    if store.partitions():
+        columns = CURRENT_SCHEMA.names
+        rows = store.read(set(sizes)).select(columns).unionByName(rows.select(columns))
+        sizes = partition_sizes(rows)
+    return store.replace(reduce_by_year(rows, list(sizes.values())), rebalance=False)
 
 
 def curated_table(spark: SparkSession, root: str) -> str:

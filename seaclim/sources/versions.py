@@ -54,15 +54,18 @@ class VersionedTable:
             return self.spark.createDataFrame([], self.schema)
         return read_or_empty(self.spark, folders, self.schema, basePath=f"{self.path}/data")
 
-    def replace(self, rows: DataFrame) -> set[tuple]:
+    def replace(self, rows: DataFrame, rebalance: bool = True) -> set[tuple]:
         """Replace every partition that ``rows`` has rows of; returns them.
 
         A rebalance on the partition columns splits a large partition over several writers and merges small ones.
+        Rows that are dealt out that way already need none.
         """
         run = uuid.uuid4().hex
         folder = f"{self.path}/data/run={run}"
-        (rows.select(*self.schema.names).hint("rebalance", *self.partition_by)
-         .write.partitionBy(*self.partition_by).parquet(folder))
+        rows = rows.select(*self.schema.names)
+        if rebalance:
+            rows = rows.hint("rebalance", *self.partition_by)
+        rows.write.partitionBy(*self.partition_by).parquet(folder)
         written = self.spark.read.schema(self.schema).parquet(folder).select(*self.partition_by).distinct().collect()
         self._commit(run, written)
         return {tuple(r) for r in written}

@@ -5,6 +5,8 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from seaclim.functions.timeutil import utc_year
+from seaclim.operators import curate
 from seaclim.operators.curate import CURRENT_COLUMNS, candidate_rows, current_values, decode_values, latest_values
 from seaclim.plans.curate import current_table, upsert_curated
 from seaclim.sources.tables import Tables
@@ -151,3 +153,16 @@ def test_a_uri_names_the_same_tables_from_every_folder(tmp_path, monkeypatch):
     before = dataset_tag("s3a://bucket/data")
     monkeypatch.chdir(tmp_path)
     assert dataset_tag("s3a://bucket/data/") == before
+
+
+def test_rows_are_shuffled_once_to_be_reduced_and_written_by_year(spark, monkeypatch):
+    monkeypatch.setattr(curate, "TASK_ROWS", 4)  # so that a year is cut into pieces
+    rows = [row("temp", i, datetime(2001, 1, 2 + i % 3), lon=180.05 + 0.1 * (i % 7)) for i in range(30)]
+    rows += [row("mld", i, datetime(2001, 1, 2), lon=180.05 + 0.1 * (i % 2)) for i in range(5)]
+    candidates = candidate_rows(daily(spark, rows), encoding(spark)).withColumn("obs_year", utc_year("obs_time"))
+    current = curate.reduce_by_year(candidates, [30, 5])
+    before, after = (df._jdf.queryExecution().executedPlan().toString().count("Exchange ") for df in (candidates, current))
+    assert after == before + 1
+    whole = current_values(daily(spark, rows), encoding(spark)).collect()
+    assert sorted(map(str, current.select(*CURRENT_COLUMNS).collect())) == sorted(map(str, whole))
+    assert len(whole) == 9
