@@ -99,14 +99,15 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: list[str], right_cols:
 def composite_wide_packed(packed: DataFrame, time_col: str, encoding: DataFrame) -> DataFrame:
     """Same result as ``composite_wide``, from packed whole numbers (``raw``, NULL where missing).
 
-    The packed values are dealt to tasks by cell and calendar month, once, and counted there per phase and value. A
-    group's footprint is bounded by its distinct values. All seven statistics of every phase come from these counts in
+    Packed values with a ``month`` are taken to lie in tasks by cell and calendar month already (see
+    ``latest_packed``); others are dealt out so. They are counted there per phase and value. A group's footprint is bounded by its distinct values. All seven statistics of every phase come from these counts in
     one aggregate. Sums and squares stay whole numbers until the end, so they are exact and do not
     depend on the order of the rows: groups of equal samples have equal statistics.
     """
     keys = [*CELL, "month"]
-    counts = (packed.select(*CELL, utc_month(time_col).alias("month"), "phase", "raw").repartition(*keys).groupBy(*keys, "phase", "raw")
-              .agg(F.count(F.lit(1)).alias("n")))
+    if "month" not in packed.columns:
+        packed = packed.select(*CELL, utc_month(time_col).alias("month"), "phase", "raw").repartition(*keys)
+    counts = packed.groupBy(*keys, "phase", "raw").agg(F.count(F.lit(1)).alias("n"))
     raw, n = F.col("raw").cast("long"), F.col("n")
     levels = F.array(*[F.lit(q) for _, q in QUANTILES])
     aggs = [(F.count_if(raw.isNull()) == 0).alias("__complete")]

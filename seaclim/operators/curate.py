@@ -18,14 +18,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seaclim.functions.timeutil import utc_month_start
+from seaclim.functions.timeutil import utc_month, utc_month_start
 from seaclim.sources.tables import SCHEMAS, conform
 
 KEY = ["variable", "obs_time", "depth", "lat", "lon"]
 CURRENT_COLUMNS = ["variable", "obs_time", "depth", "lat", "lon", "grid", "value",
                    "ingested_at", "source_file"]
-#: An observation key with its month; neighbours in time stand together in this order.
-MONTH_KEY = ["variable", "depth", "lat", "lon", "__month", "obs_time"]
+#: An observation key with its calendar month.
+MONTH_KEY = ["variable", "depth", "lat", "lon", "month", "obs_time"]
 #: Rows that one task reduces and writes.
 TASK_ROWS = 250_000
 DECODED_COLUMNS = ["obs_time", "variable", "grid", "depth", "lat", "lon", "raw", "ingested_at",
@@ -86,13 +86,13 @@ def candidate_rows(daily: DataFrame, encoding: DataFrame) -> DataFrame:
 
 
 def by_cell_month(rows: DataFrame) -> DataFrame:
-    """The rows dealt to tasks by cell and UTC month (``__month``), for aggregates by ``MONTH_KEY`` without a further shuffle.
+    """The rows dealt to tasks by cell and UTC calendar month (``month``), for aggregates by ``MONTH_KEY`` without a further shuffle.
 
     Few observations repeat. To reduce them before the shuffle would fill a task's memory with their keys, spill them and
     save next to nothing. Rows of a cell and month travel together instead and compress well; a cell with many
-    observations is spread over its months.
+    observations is spread over its months. Statistics per cell and calendar month need no further shuffle either.
     """
-    return (rows.withColumn("__month", utc_month_start("obs_time")).select(*MONTH_KEY, *[c for c in rows.columns if c not in KEY])
+    return (rows.withColumn("month", utc_month("obs_time")).select(*MONTH_KEY, *[c for c in rows.columns if c not in KEY])
             .repartition(*MONTH_KEY[:-1]))
 
 
@@ -109,7 +109,7 @@ def reduce_current(rows: DataFrame) -> DataFrame:
     comparison orders NULL fields first); ``source_file`` and ``grid`` only make
     the choice deterministic between otherwise equal rows.
     """
-    return _newest(by_cell_month(rows), MONTH_KEY).drop("__month")
+    return _newest(by_cell_month(rows), MONTH_KEY).drop("month")
 
 
 def reduce_by_year(rows: DataFrame, sizes: list[int]) -> DataFrame:
@@ -139,9 +139,9 @@ RAW_SHIFT = 32769
 
 
 def latest_packed(daily: DataFrame, encoding: DataFrame) -> DataFrame:
-    """Current packed value per observation key: ``(variable, obs_time, depth, lat, lon, raw, value)``.
+    """Current packed value per observation key: ``(variable, obs_time, depth, lat, lon, month, raw, value)``.
 
-    ``raw`` and the decoded ``value`` are NULL where missing.
+    ``raw`` and the decoded ``value`` are NULL where missing. The rows of a cell and calendar ``month`` lie in one task.
 
     The same choice as ``current_values`` (latest ``ingested_at``, then larger
     ``raw``) for jobs that need only the value. Rows that tie on both carry the
@@ -161,12 +161,12 @@ def latest_packed(daily: DataFrame, encoding: DataFrame) -> DataFrame:
     slot = F.pmod(F.col("__version"), F.lit(RAW_SLOTS).cast("decimal(38,0)")).cast("int")
     picked = latest.withColumn("raw", F.when(slot > 0, (slot - F.lit(RAW_SHIFT)).cast("short")))
     return (picked.join(_encoding(encoding), "variable", "inner")
-            .select(*KEY, F.when(_usable(raw), raw).alias("raw"), _physical(F.when(_usable(raw), raw)).alias("value")))
+            .select(*KEY, "month", F.when(_usable(raw), raw).alias("raw"), _physical(F.when(_usable(raw), raw)).alias("value")))
 
 
 def latest_values(daily: DataFrame, encoding: DataFrame) -> DataFrame:
     """Current decoded value per observation key (see ``latest_packed``)."""
-    return latest_packed(daily, encoding).drop("raw")
+    return latest_packed(daily, encoding).drop("month", "raw")
 
 
 def latest_arrivals(daily: DataFrame, encoding: DataFrame) -> DataFrame:

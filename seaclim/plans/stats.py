@@ -31,9 +31,9 @@ def daily_current(spark: SparkSession, root: str) -> DataFrame:
 
 
 def phased_daily(spark: SparkSession, root: str, variable: str | None = None) -> DataFrame:
-    """Current daily values, packed and decoded, of one variable if given, with the phase of their UTC month (NULL if unindexed)."""
+    """Current daily values, packed and decoded, of one variable if given, with their calendar month and its phase (NULL if unindexed)."""
     t = Tables(spark, root)
-    values = latest_packed(t.ocean_daily, t.var_encoding).select(*clim.CELL, "obs_time", "raw", "value")
+    values = latest_packed(t.ocean_daily, t.var_encoding).select(*clim.CELL, "month", "obs_time", "raw", "value")
     if variable is not None:
         values = values.filter(F.col("variable") == variable)
     return with_phase(values, "obs_time", t.climate_index)

@@ -81,6 +81,12 @@ def test_daily_rows_are_dealt_out_before_they_are_reduced(spark):
     assert "Aggregate" not in above_scan[above_scan.rindex("Exchange hashpartitioning"):]
 
 
+def test_current_values_and_composite_share_one_shuffle_of_the_daily_rows(spark):
+    plan = plan_text(stats.composite_daily_wide(spark, data_dir("sf0.001")))
+    # The other one gathers the twelve months of each cell.
+    assert plan.count("Exchange hashpartitioning(variable") == 2
+
+
 def test_coarsened_layouts_sort_each_file_by_its_key(spark):
     both = layout.coarsened_two_layouts(spark, data_dir("sf0.001")).withColumn(
         "file", F.input_file_name()).toPandas()
