@@ -315,14 +315,12 @@ def time_of_extremes(values: DataFrame, time_col: str = "obs_time") -> DataFrame
 def quantile_depth_mean(values: DataFrame, q: float = 0.95) -> DataFrame:
     """Strict q-quantile over time at each depth, then the strict mean over depths.
 
-    The per-depth quantile comes from value histograms, as a
-    cell-depth's whole record is a large group (see ``composite_wide_packed``).
+    Rows are counted per value first, missing ones too, as a cell-depth's whole record is a large group. One aggregate
+    over these counts gives the quantile and tells whether a value is missing.
     """
     v = F.col("value")
-    rows = values.filter(F.col("depth").isNotNull())
-    full = rows.groupBy(*CELL).agg(complete(v).alias("__complete"))
-    quants = value_counts(rows, CELL).groupBy(*CELL).agg(weighted_quantiles(v, "__q", [("qv", q)]))
-    per_depth = join_on_keys(full, quants, CELL, ["__q"]).select(
+    counts = values.filter(F.col("depth").isNotNull()).groupBy(*CELL, "value").agg(F.count(F.lit(1)).alias("__n"))
+    per_depth = counts.groupBy(*CELL).agg(complete(v).alias("__complete"), weighted_quantiles(v, "__q", [("qv", q)])).select(
         *CELL, F.when(F.col("__complete"), F.col("__q").getItem(0)).alias("qv"))
     qv = F.col("qv")
     return (per_depth.groupBy("variable", "lat", "lon")

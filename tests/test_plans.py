@@ -87,6 +87,10 @@ def test_current_values_and_composite_share_one_shuffle_of_the_daily_rows(spark)
     assert plan.count("Exchange hashpartitioning(variable") == 2
 
 
+def test_depth_quantiles_reduce_the_daily_rows_once(spark):
+    assert plan_text(stats.quantile_depth_mean(spark, data_dir("sf0.001"))).count("ocean_daily.parquet") == 1
+
+
 def test_coarsened_layouts_sort_each_file_by_its_key(spark):
     both = layout.coarsened_two_layouts(spark, data_dir("sf0.001")).withColumn(
         "file", F.input_file_name()).toPandas()
