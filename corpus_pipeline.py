@@ -10,7 +10,6 @@ import re
 from collections.abc import Sequence
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -74,16 +73,18 @@ def without_passages(text: str, starts: Sequence[int], lengths: Sequence[int]) -
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Cut passages of ``LEAST_WORDS`` words that an earlier document already has; drop documents of which nothing is left."""
+    # So many words take up a byte each and one between them at least.
+    least = 2 * LEAST_WORDS - 1
 
-    @F.pandas_udf("string")
-    def rest(text: pd.Series, starts: pd.Series, lengths: pd.Series) -> pd.Series:
-        return pd.Series([x if s is None else without_passages(x, s, n) for x, s, n in zip(text, starts, lengths)], dtype=object)
+    def rest(data: bytes, starts: np.ndarray, lengths: np.ndarray) -> bytes:
+        return without_passages(data.decode(), starts, lengths).encode() if lengths.max() >= least else data
 
-    # So many words take up a byte each and one between them at least.
-    repeats = (without_repeats(docs, id_col="row_id").filter(F.exists("lengths", lambda n: n >= 2 * LEAST_WORDS - 1))
-               .select(F.col("doc_id").alias("row_id"), F.col("starts").alias("__starts"), F.col("lengths").alias("__lengths")))
-    return (docs.join(repeats, "row_id", "left").withColumn("text", rest("text", "__starts", "__lengths"))
-            .filter("__starts is null or trim(text) <> ''").withColumn("n_chars", F.length("text").cast("long"))
+    # The other columns travel with the texts: a join would shuffle all texts once more.
+    left = (without_repeats(docs.withColumn("__null", F.isnull("text")), id_col="row_id", cut=rest,
+                            others=[*(c for c in docs.columns if c != "text"), "__null"])
+            .select("other.*", F.when(~F.col("other.__null"), F.col("kept").cast("string")).alias("text"),
+                    F.exists("lengths", lambda n: n >= least).alias("__cut")))
+    return (left.filter("not __cut or trim(text) <> ''").withColumn("n_chars", F.length("text").cast("long"))
             .select(docs.columns))
 
 

@@ -1,6 +1,7 @@
 """The stages from documents to packed sequences, on small made-up rows."""
 
 import random
+import time
 
 from corpus_pipeline import STAGES, drop_repeated_passages, numbered, without_passages
 from seaclim.llm.tables import stored
@@ -41,3 +42,27 @@ def test_rows_without_or_with_repeated_ids_are_kept_once(spark, tmp_path):
     assert {(r.doc_id, r.text) for r in docs.collect()} == {(1, a), (1, b), (None, c), (large, d)} and docs.count() == 4
     packed = STAGES[-1][1](spark, docs, str(tmp_path)).filter("start = 0").collect()
     assert sorted(r.doc_id or 0 for r in packed) == [0, 1, 1, large]
+
+
+def test_other_columns_stay_exact_and_texts_are_not_shuffled_again(spark, tmp_path):
+    passage = prose(20, 60)
+    rows = [(2**60 + 1, passage, None, "a \"b\"\n", None, 0), (None, passage + " end", "en", None, 2**60 + 3, 1), (3, None, "en", "", 4, 2)]
+    docs = stored(spark.createDataFrame(rows, COLUMNS + ", row_id long"), "rows")
+    left = drop_repeated_passages(spark, docs, str(tmp_path))
+    assert "Join" not in left._jdf.queryExecution().optimizedPlan().toString()
+    assert {tuple(r) for r in left.collect()} == {(*rows[0][:4], len(passage), 0), (None, " end", "en", None, 4, 1), (3, None, "en", "", None, 2)}
+
+
+def test_stored_tables_leave_no_shuffle_files(spark):
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffled():
+        files = disk.getAllFiles()
+        return {files.apply(i).getName() for i in range(files.size()) if files.apply(i).getName().startswith("shuffle_")}
+
+    before = shuffled()
+    stored(spark.range(1000).repartition(3, "id"), "rows")
+    deadline = time.monotonic() + 20
+    while shuffled() - before and time.monotonic() < deadline:
+        time.sleep(0.2)
+    assert not shuffled() - before
