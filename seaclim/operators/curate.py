@@ -115,13 +115,13 @@ def reduce_current(rows: DataFrame) -> DataFrame:
 def reduce_by_year(rows: DataFrame, sizes: list[int]) -> DataFrame:
     """As ``reduce_current``, with the rows of a variable and ``obs_year`` together in few tasks, ready to be written as one partition.
 
-    ``sizes`` are the rows of each variable and year. Large ones are cut into pieces by cell and month, so a task
-    sorts about ``TASK_ROWS`` rows in memory. The rows are shuffled once, for the reduction and for the write.
+    ``sizes`` are the rows of each variable and year. Tasks take ranges of about ``TASK_ROWS`` rows in the order of variable,
+    year and a hash of cell and month, so that each sorts its rows in memory: dealt by hash, several years would meet in
+    one task while others stay empty. The rows are shuffled once, for the reduction and for the write.
     """
-    pieces, tasks = -(-max(sizes, default=1) // TASK_ROWS), -(-sum(sizes) // TASK_ROWS)
-    piece = F.pmod(F.xxhash64("depth", "lat", "lon", utc_month_start("obs_time")), F.lit(pieces))
+    tasks = max(-(-sum(sizes) // TASK_ROWS), rows.sparkSession.sparkContext.defaultParallelism)
     place = ["variable", "obs_year", "__piece"]
-    dealt = rows.withColumn("__piece", piece).repartition(max(tasks, rows.sparkSession.sparkContext.defaultParallelism), *place)
+    dealt = rows.withColumn("__piece", F.xxhash64("depth", "lat", "lon", utc_month_start("obs_time"))).repartitionByRange(tasks, *place)
     return _newest(dealt, [*place, "depth", "lat", "lon", "obs_time"]).drop("__piece")
 
 

@@ -166,3 +166,13 @@ def test_rows_are_shuffled_once_to_be_reduced_and_written_by_year(spark, monkeyp
     whole = current_values(daily(spark, rows), encoding(spark)).collect()
     assert sorted(map(str, current.select(*CURRENT_COLUMNS).collect())) == sorted(map(str, whole))
     assert len(whole) == 9
+
+
+def test_years_are_spread_evenly_over_the_tasks(spark, monkeypatch):
+    monkeypatch.setattr(curate, "TASK_ROWS", 100)
+    rows = [(datetime(year, 1 + i % 12, 2), *row("temp", i, datetime(2020, 1, 2), lon=180.05 + 0.1 * i)[1:])
+            for year in range(1993, 2013) for i in range(100)]
+    candidates = candidate_rows(daily(spark, rows), encoding(spark)).withColumn("obs_year", utc_year("obs_time"))
+    tasks = curate.reduce_by_year(candidates, [100] * 20).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in tasks) == 2000
+    assert max(r["count"] for r in tasks) <= 200
